@@ -13,17 +13,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trendmart.functions.scores import minutes_needed, reach_points, recommendation_score, rounds_by_sign, taste
+from trendmart.functions.scores import recommendation_score, taste
 from trendmart.functions.text import list_tokens
 from trendmart.operators.matching import substring_join
 from trendmart.operators.ranking import top_per_group
+from trendmart.operators.recommendations import candidates
 from trendmart.sources.scratch import materialize
 
-_VIDEO = ("video_id", "scoring_topic", "reach", "minutes_needed")
+_VIDEO = ("video_id", "video_topic", "reach", "minutes_needed")
 
 
-def best_for_viewers(viewers: DataFrame, candidates: DataFrame, picks: int = 3) -> DataFrame:
-    """Each viewer's ``picks`` best of one day's ``candidates``, by score and then by video id."""
+def best_for_viewers(viewers: DataFrame, video_days: DataFrame, picks: int = 3) -> DataFrame:
+    """Each viewer's ``picks`` best, by score and then by id, of one date's video-days from ``with_video``."""
     viewers = materialize(
         viewers.select(
             "profile_id",
@@ -32,23 +33,22 @@ def best_for_viewers(viewers: DataFrame, candidates: DataFrame, picks: int = 3)
             list_tokens("interests").alias("interests"),
         )
     )
-    shelves = materialize(_shelves(candidates, viewers.select(F.explode("interests").alias("term")), picks))
+    interests = viewers.select(F.explode("interests").alias("term"))
+    shelves = materialize(_shelves(candidates(video_days, "video_id"), interests, picks))
 
     own_shelves = F.concat(
         F.lit(["all"]),
         F.transform("preferred", lambda topic: F.concat(F.lit("topic:"), topic)),
         F.transform("interests", lambda interest: F.concat(F.lit("interest:"), interest)),
     )
-    minutes = F.col("available_time_minutes")
-    fitting = F.filter("videos", lambda video: video["minutes_needed"] <= minutes)
+    fitting = F.filter("videos", lambda video: video["minutes_needed"] <= F.col("available_time_minutes"))
     shortlist = F.concat(F.slice("videos", 1, picks), F.slice(fitting, 1, picks))
-    score = recommendation_score(F.col("taste.points"), F.col("minutes_needed") <= minutes, F.col("reach"))
     scored = (
         viewers.withColumn("shelf", F.explode(own_shelves))
         .join(shelves, "shelf")
-        .select(*viewers.columns, F.inline(shortlist))
-        .withColumn("taste", taste(F.col("scoring_topic"), F.col("preferred"), F.col("interests")))
-        .select("profile_id", "video_id", "taste.affinity", score)
+        .select(*viewers.columns, "rounds_by_sign", F.inline(shortlist))
+        .withColumn("taste", taste(F.col("video_topic"), F.col("preferred"), F.col("interests")))
+        .select("profile_id", "video_id", "taste.affinity", recommendation_score(F.col("taste.points")))
         .toDF("profile_id", "video_id", "topical_affinity", "recommendation_score")
     )
     # A video may come from several shelves. Its rows are equal, so they share a dense rank.
@@ -57,19 +57,33 @@ def best_for_viewers(viewers: DataFrame, candidates: DataFrame, picks: int = 3)
     return numbered.where(F.col("pick_no") <= picks).distinct()
 
 
-def _shelves(candidates: DataFrame, interests: DataFrame, picks: int) -> DataFrame:
+def channel_exposure(picks: DataFrame, video_days: DataFrame, channels: DataFrame) -> DataFrame:
+    """Per channel, how often its videos are among the viewers' ``picks``, which shows whom the score favours."""
+    owners = video_days.select("video_id", F.col("video_channel_id").alias("channel_id"))
+    return (
+        picks.join(owners, "video_id")
+        .groupBy("channel_id")
+        .agg(
+            F.count("*").alias("picks"),
+            F.count_if(F.col("pick_no") == 1).alias("first_picks"),
+            F.count_distinct("profile_id").alias("viewers_reached"),
+        )
+        .join(channels, "channel_id")
+        .select("channel_id", "channel_name", "picks", "first_picks", "viewers_reached")
+    )
+
+
+def _shelves(videos: DataFrame, interests: DataFrame, picks: int) -> DataFrame:
     """Per ``shelf``, the array of its ``videos`` that can be a pick for some time budget, best first."""
-    reach = reach_points(F.col("view_count"), F.col("engagement_rate"))
-    videos = candidates.withColumns({"reach": reach, "minutes_needed": minutes_needed(F.col("duration_seconds"))})
-    videos = videos.select(*_VIDEO, rounds_by_sign(F.col("reach")).alias("by_sign"))
-    by_topic = materialize(_contenders(videos, ["scoring_topic", "by_sign"], picks).drop("place"))
+    by_topic = materialize(_contenders(videos, ["video_topic", "rounds_by_sign"], picks).drop("place"))
 
-    topics = by_topic.select(F.col("scoring_topic").alias("text")).distinct()
+    topics = by_topic.select(F.col("video_topic").alias("text")).distinct()
     general = topics.select("text", F.explode(F.array(F.lit("all"), F.concat(F.lit("topic:"), "text"))))
     by_interest = substring_join(topics, interests).select("text", F.concat(F.lit("interest:"), "term"))
-    shelved = by_topic.join(general.union(by_interest).toDF("scoring_topic", "shelf"), "scoring_topic")
+    shelved = by_topic.join(general.union(by_interest).toDF("video_topic", "shelf"), "video_topic")
     best_first = F.sort_array(F.collect_list(F.struct("place", *_VIDEO)))
-    return _contenders(shelved, ["shelf", "by_sign"], picks).groupBy("shelf", "by_sign").agg(best_first.alias("videos"))
+    shelf = ["shelf", "rounds_by_sign"]
+    return _contenders(shelved, shelf, picks).groupBy(*shelf).agg(best_first.alias("videos"))
 
 
 def _contenders(videos: DataFrame, groups: Sequence[str], picks: int) -> DataFrame:
@@ -77,7 +91,7 @@ def _contenders(videos: DataFrame, groups: Sequence[str], picks: int) -> DataFra
 
     The first step leaves at most ``picks`` videos per length in minutes, which bounds the windows after it.
     """
-    group, best_first = Window.partitionBy(*groups), [F.col("reach").cast("decimal(18,2)").desc(), "video_id"]
+    group, best_first = Window.partitionBy(*groups), [F.desc("reach"), "video_id"]
     leaders = top_per_group(videos, [*groups, "minutes_needed"], best_first, picks, "place")
     placed = leaders.withColumn("place", F.row_number().over(group.orderBy(*best_first)))
 

@@ -75,7 +75,8 @@ def heavy_channels(observations: DataFrame, min_share: float = 0.0015) -> DataFr
     partial = grouped.agg(
         F.expr(f"approx_top_k_accumulate(channel_id, {_TRACKED_ITEMS})").alias("sketch"), F.count("*").alias("rows")
     )
-    merged = partial.agg(
+    # With a constant key, no input gives no group. Spark cannot combine an empty set of sketches.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {_TRACKED_ITEMS})").alias("sketch"), F.sum("rows").alias("rows")
     )
     return (

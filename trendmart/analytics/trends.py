@@ -23,7 +23,7 @@ def stories(articles: DataFrame, as_of: datetime) -> DataFrame:
     """
     has_url = F.coalesce(F.col("url") != "", F.lit(False))
     story = [F.when(has_url, F.col("url")), F.when(~has_url, F.col("article_id"))]
-    dated = articles.withColumn("date_key", snapshot_date("run_timestamp_utc", as_of))
+    dated = articles.withColumn("date_key", snapshot_date(as_of))
     return first_per_group(dated, story, ["date_key", "article_id"])
 
 

@@ -56,6 +56,33 @@ def breakouts(video_days: DataFrame, per_day: int = 10, min_views: int = 1_000)
     )
 
 
+def topic_gains(video_days: DataFrame) -> DataFrame:
+    """Per date and topic, what its videos gained since the day before. Unlike running totals, these can be summed."""
+    overnight = with_gains(video_days).where(F.col("days_between") == 1)
+    return overnight.groupBy("date_key", topic_category()).agg(
+        F.count("*").alias("video_count"),
+        F.sum("view_gain").alias("views_gained"),
+        F.sum("like_gain").alias("likes_gained"),
+        F.sum("comment_gain").alias("comments_gained"),
+        F.count_if("views_fell").alias("falling_videos"),
+    )
+
+
+def cohort_retention(observations: DataFrame) -> DataFrame:
+    """How long videos stay in the search results: per date of first sighting and age in days, the share still seen."""
+    seen = observations.groupBy("video_id").agg(F.collect_set("date_key").alias("dates"))
+    aged = seen.select(F.array_min("dates").alias("first_seen"), F.explode("dates").alias("date_key"))
+    counts = aged.groupBy("first_seen", F.datediff("date_key", "first_seen").alias("age_days")).count()
+    cohort_size = F.max("count").over(Window.partitionBy("first_seen"))
+    return counts.select(
+        "first_seen",
+        "age_days",
+        F.col("count").alias("videos_seen"),
+        cohort_size.alias("cohort_size"),
+        (F.col("count") / cohort_size).alias("retention"),
+    )
+
+
 def length_band(seconds: Column) -> Column:
     return (
         F.when(seconds == 0, "unknown")

@@ -12,31 +12,31 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trendmart.functions.scores import reach_points, rounds_by_sign
 from trendmart.operators.ranking import Order
-from trendmart.operators.recommendations import score_for_personas
-from trendmart.sources.scratch import materialize
+from trendmart.operators.recommendations import candidates, score_for_personas
 
 _LIST = ("date_key", "profile_key")
 _MOST_MINUTES = (2**63 - 1) // 60
 
 
-def watchlists(candidates: DataFrame, personas: DataFrame) -> DataFrame:
-    """Per date and persona, the videos taken in order of score, each with the ``seconds_left`` after it."""
+def watchlists(video_days: DataFrame, personas: DataFrame) -> DataFrame:
+    """Per date and persona, the videos taken in order of score, each with the ``seconds_left`` after it.
+
+    ``video_days`` went through ``with_video``. Videos of unknown length are never taken.
+    """
     budget = F.greatest(F.least("available_time_minutes", F.lit(_MOST_MINUTES)), F.lit(0)) * 60
     largest_budget = F.lit(personas.agg(F.max(budget)).first()[0] or 0)
 
     # Videos of one topic and length are in the same order for every persona, so they are cut before scoring.
     # A salted pass comes first, in case one such group holds a large share of a day.
-    reach = reach_points(F.col("view_count"), F.col("engagement_rate"))
-    alike = ["duration_seconds", "date_key", "scoring_topic", rounds_by_sign(reach)]
-    salt = F.pmod(F.xxhash64("video_id"), F.lit(candidates.sparkSession.sparkContext.defaultParallelism))
-    videos = candidates.drop("topic_name").where(F.col("duration_seconds") > 0)
+    alike = ["duration_seconds", "date_key", "video_topic", "rounds_by_sign"]
+    salt = F.pmod(F.xxhash64("video_id"), F.lit(personas.sparkSession.sparkContext.defaultParallelism))
+    videos = candidates(video_days, "video_id", "duration_seconds").where(F.col("duration_seconds") > 0)
     for groups in ([*alike, salt], alike):
-        videos = _as_many_as_fit(videos, groups, [reach.cast("decimal(18,2)").desc(), "video_id"], largest_budget)
+        videos = _as_many_as_fit(videos, groups, [F.desc("reach"), "video_id"], largest_budget)
 
     best_first = [F.desc("recommendation_score"), "video_id"]
-    scored = score_for_personas(materialize(videos), personas).select(
+    scored = score_for_personas(videos, personas).select(
         *_LIST, "video_id", "duration_seconds", "recommendation_score", budget.alias("budget")
     )
     lists = _as_many_as_fit(scored, ["duration_seconds", *_LIST], best_first, F.col("budget"))

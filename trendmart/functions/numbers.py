@@ -15,6 +15,7 @@ RATE = "decimal(12,6)"
 
 _NUMBER = rf"^{SPACE}*+([+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?){SPACE}*+\z"
 _LARGEST_LONG = 2**63 - 1
+_ORDINARY = 10**12
 
 
 def try_counter(text: Column | str) -> Column:
@@ -32,7 +33,7 @@ def counter(text: Column | str) -> Column:
 def quotient(numerator: Column, denominator: Column, places: int = 6) -> Column:
     """The exact quotient rounded once to ``places``; null if the denominator is 0.
 
-    Spark rounds the quotient of a decimal(38,6) to exactly six places. Other scales are reached by
+    In Spark, the quotient of a decimal(38,6) has exactly six places. Other scales are reached by
     moving the decimal point before and after, which avoids rounding twice.
     """
     dividend = numerator.cast("decimal(38,6)")
@@ -49,8 +50,13 @@ def engagement_count(likes: Column | str, comments: Column | str) -> Column:
 
 def engagement_rate(views: Column, likes: Column, comments: Column) -> Column:
     """Likes and comments per view, not capped; 0 without views or if the rate doesn't fit its type."""
-    rate = quotient(likes.cast("decimal(19,0)") + comments, views).try_cast(RATE)
-    return F.coalesce(rate, F.lit(0).cast(RATE))
+    # Ordinary counters are divided as longs, in millionths, which is several times faster than as decimals.
+    is_ordinary = views.between(1, _ORDINARY) & likes.between(0, _ORDINARY) & comments.between(0, _ORDINARY)
+    millionths = F.call_function("div", (likes + comments) * 2_000_000 + views, views * 2)
+    rate = F.when(is_ordinary, millionths * Decimal("0.000001")).otherwise(
+        quotient(likes.cast("decimal(19,0)") + comments, views)
+    )
+    return F.coalesce(rate.try_cast(RATE), F.lit(0).cast(RATE))
 
 
 def mean_rate(rate: Column | str = "engagement_rate") -> Column:

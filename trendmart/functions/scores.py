@@ -24,6 +24,8 @@ TOO_LONG_FIT = Decimal("0.65")
 VIEW_CAP = 100_000
 RATE_CAP = Decimal("0.04")
 
+SCORE = "decimal(18,2)"
+
 
 def trend_score(videos: Column, mentions: Column, mean_rate: Column) -> Column:
     """How strongly a topic trends, from its videos, its news mentions and its engagement."""
@@ -44,11 +46,18 @@ def taste(topic: Column, preferred: Column, interests: Column) -> Column:
     )
 
 
-def reach_points(views: Column, rate: Column) -> Column:
-    """The unrounded part of a recommendation score that is the same for every profile."""
+def reach(views: Column, rate: Column) -> dict[str, Column]:
+    """The part of a recommendation score that is the same for every profile, as two columns.
+
+    ``reach`` is already rounded to cents, like all other points, so scoring a pair is a cheap addition. That
+    gives the exactly rounded sum except where ``rounds_by_sign``: negative points that ended in half a cent
+    were rounded down, but must be rounded up in a positive score. Videos that agree in this flag keep their
+    order and their ties under any equal bonus, which shortlists rely on.
+    """
     popularity = F.least(views, F.lit(VIEW_CAP)) * (Decimal(POPULARITY_WEIGHT) / VIEW_CAP)
-    engagement = F.least(rate, F.lit(RATE_CAP)) * int(ENGAGEMENT_WEIGHT / RATE_CAP)
-    return popularity + engagement
+    exact = popularity + F.least(rate, F.lit(RATE_CAP)) * int(ENGAGEMENT_WEIGHT / RATE_CAP)
+    is_negative_half = (exact < 0) & (F.pmod(exact * 1000, F.lit(10)) == 5)
+    return {"reach": exact.cast(SCORE), "rounds_by_sign": is_negative_half}
 
 
 def minutes_needed(duration_seconds: Column) -> Column:
@@ -56,17 +65,11 @@ def minutes_needed(duration_seconds: Column) -> Column:
     return F.ceil(duration_seconds / 60)
 
 
-def recommendation_score(taste_points: Column, fits: Column, reach: Column) -> Column:
-    """The score of a video for a profile: at most 88.75, and at least 25.5 unless a counter is negative."""
-    fit = F.when(fits, Decimal(FIT_WEIGHT)).otherwise(FIT_WEIGHT * TOO_LONG_FIT)
-    return (taste_points + fit + reach).cast("decimal(18,2)")
-
-
-def rounds_by_sign(reach: Column) -> Column:
-    """Whether a video's score can be rounded up for one profile and down for another.
+def recommendation_score(taste_points: Column) -> Column:
+    """The score of a row with :func:`reach`, ``minutes_needed`` and ``available_time_minutes``.
 
-    That takes negative reach points that end in half a cent. Videos that agree in this flag and get the
-    same points from a profile keep their order and their ties whatever those points are, which is what
-    shortlists rely on.
+    It is at most 88.75, and at least 25.5 unless a counter is negative.
     """
-    return (reach < 0) & (F.pmod(reach * 1000, F.lit(10)) == 5)
+    fits = F.col("minutes_needed") <= F.col("available_time_minutes")
+    total = taste_points + F.when(fits, Decimal(FIT_WEIGHT)).otherwise(FIT_WEIGHT * TOO_LONG_FIT) + F.col("reach")
+    return F.when(F.col("rounds_by_sign") & (total >= 0), total + Decimal("0.01")).otherwise(total).cast(SCORE)

@@ -15,7 +15,10 @@ LIST_SEPARATORS = ";,|"
 
 def strip(text: Column | str) -> Column:
     """Remove Unicode white space from both ends."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    text = F.col(text) if isinstance(text, str) else text
+    # Trimming a set of characters is slow, and needless for text that starts and ends with visible ASCII.
+    is_bare = text.between("!", "~") & F.substring(text.cast("binary"), -1, 1).between(b"!", b"~")
+    return F.when(is_bare, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def or_default(text: Column | str, default: str) -> Column:
@@ -40,8 +43,9 @@ def terms(text: Column | str) -> Column:
 
 def list_tokens(text: Column | str) -> Column:
     """The distinct entries of a delimited list, stripped and lower-cased. Null gives no entries."""
-    entries = F.split(F.lower(strip(or_empty(text))), f"{SPACE}*[{LIST_SEPARATORS}]{SPACE}*")
-    return F.array_distinct(F.array_remove(entries, ""))
+    visible = f"[^{LIST_SEPARATORS}{SPACE}]++"
+    entries = F.regexp_extract_all(F.lower(or_empty(text)), F.lit(f"{visible}(?:{SPACE}++{visible})*+"), 0)
+    return F.array_distinct(entries)
 
 
 def search_text(*fields: Column | str) -> Column:

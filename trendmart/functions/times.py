@@ -5,50 +5,51 @@ from datetime import date, datetime, timezone
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from trendmart.functions.text import or_default
+
 # Spark's casts also accept "2026" or "T09:00", so the whole text is matched first.
 _DAY = r"(?!0000)\d{4}-\d\d-\d\d"
 _CLOCK = r"(?:[01]\d|2[0-3]):[0-5]\d"
-_IS_TIME = rf"^(?={_DAY}(?:[T ]{_CLOCK}(?::[0-5]\d(?:\.\d+)?)?(?:Z|[+-]{_CLOCK})?)?\z)"
+_TIME = rf"^{_DAY}(?:[T ]{_CLOCK}(?::[0-5]\d(?:\.\d+)?)?(?:Z|[+-]{_CLOCK})?)?\z"
+_FULL_UTC_TIME = rf"^{_DAY}T\d\d:\d\d:\d\dZ\z"
 
 # A period of days, hours, minutes and seconds, and the seconds in each of these units.
-_PERIOD = r"^P(?:(\d+)D)?T?(?:(\d+)H)?(?:(\d+)M)?(?:(\d+)S)?\z"
+_PERIOD = r"^P(?:(\d++)D)?T?(?:(\d++)H)?(?:(\d++)M)?(?:(\d++)S)?\z"
 _UNIT_SECONDS = (86400, 3600, 60, 1)
 
 _MICROS = 1_000_000
 
 
-def try_local_date(text: Column | str) -> Column:
+def try_local_date(text: Column) -> Column:
     """The date of a time as it is written, in its own offset; null if the time cannot be read."""
-    return F.regexp_extract(text, _IS_TIME + "(.{10})", 1).try_cast("date")
+    return F.when(text.rlike(_TIME), text.try_cast("date"))
 
 
-def snapshot_date(run_time: Column | str, as_of: datetime) -> Column:
-    """The date that a collector's run belongs to; that of ``as_of`` if the run time cannot be read."""
-    return F.coalesce(try_local_date(run_time), F.lit(as_of.astimezone(timezone.utc).date()))
+def snapshot_date(as_of: datetime) -> Column:
+    """The date that ``run_timestamp_utc`` belongs to; that of ``as_of`` if it cannot be read."""
+    return F.coalesce(try_local_date(F.col("run_timestamp_utc")), F.lit(as_of.astimezone(timezone.utc).date()))
 
 
-def try_instant(text: Column | str) -> Column:
+def try_instant(text: Column) -> Column:
     """The instant of a time; null if it cannot be read. No zone means UTC, and no clock means midnight."""
-    local = F.nullif(F.regexp_extract(text, _IS_TIME + r"(.{10}[T \d:.]*)", 1), F.lit(""))
-    omitted = F.substr(F.lit(" 00:00:00"), F.length(local) - 9)
-    as_if_utc = F.concat(local, omitted, F.lit("Z")).try_cast("timestamp")
-    return F.timestamp_micros(F.unix_micros(as_if_utc) - _offset_minutes(text) * (60 * _MICROS))
+    return F.when(text.rlike(_FULL_UTC_TIME), text.try_cast("timestamp")).when(text.rlike(_TIME), _instant(text))
+
 
+def _instant(time: Column) -> Column:
+    """Fill up the local time, read it as UTC and take off the offset.
 
-def _offset_minutes(text: Column | str) -> Column:
-    tail = F.right(text, F.lit(6))
-    minutes = tail.substr(2, 2).try_cast("bigint") * 60 + tail.substr(5, 2).try_cast("bigint")
-    has_colon = tail.substr(4, 1) == ":"
-    return F.when(tail.startswith("+"), minutes).when(tail.startswith("-") & has_colon, -minutes).otherwise(0)
+    Spark's cast would use the session's zone where there is none, and takes no zone after a clock without seconds.
+    """
+    local = F.regexp_extract(time, r"^.{10}[T \d:.]*", 0)
+    as_if_utc = F.concat(local, F.substr(F.lit(" 00:00:00"), F.length(local) - 9), F.lit("Z")).try_cast("timestamp")
+    return as_if_utc - or_default(F.regexp_extract(time, rf"[+-]{_CLOCK}", 0), "00:00").cast("interval hour to minute")
 
 
 def try_period_seconds(text: Column) -> Column:
     """The seconds of a period such as "PT4M7S"; null for other notations and beyond 32 bits."""
-    seconds = sum(
-        F.concat(F.lit("0"), F.regexp_extract(text, _PERIOD, group)).cast("double") * unit
-        for group, unit in enumerate(_UNIT_SECONDS, start=1)
-    )
-    return F.when(text.rlike(_PERIOD), seconds.try_cast("int"))
+    listed = F.when(text.rlike(_PERIOD), F.regexp_replace(text, _PERIOD, "0$1,0$2,0$3,0$4"))
+    numbers = F.split(listed, ",").try_cast("array<int>")
+    return sum(numbers[place].cast("bigint") * unit for place, unit in enumerate(_UNIT_SECONDS)).try_cast("int")
 
 
 def _whole_units(instant: Column | str, unit_seconds: int) -> Column:

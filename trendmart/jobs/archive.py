@@ -18,7 +18,12 @@ ZONES = ("raw", "processed", "all")
 
 
 def archive_zones(
-    spark: SparkSession, zone: str, target: str, prefix: str = "", landing: str | None = None, processed: str | None = None
+    spark: SparkSession,
+    zone: str,
+    target: str,
+    prefix: str = "",
+    landing: str | None = None,
+    processed: str | None = None,
 ) -> int:
     """Archive one zone or all in ``<target>/raw`` and ``<target>/processed``. Returns the number of files stored."""
     if zone not in ZONES:

@@ -44,8 +44,7 @@ class Ingested:
 
     @property
     def raw_sources(self) -> Tables:
-        """For the quality gate: a source has rows if any file was found for it, readable or not."""
-        return {"raw_video": self.records.where("is_video"), "raw_news": self.records.where("is_news")}
+        return raw_sources(self.records)
 
     def report_losses(self) -> tuple[int, int]:
         """Log and return the number of corrupt files and the number of video items without an id."""
@@ -57,6 +56,11 @@ class Ingested:
         return corrupt, dropped
 
 
+def raw_sources(paths: DataFrame) -> Tables:
+    """For the quality gate: a source has rows if any ``file_path`` belongs to it, readable or not."""
+    return {"raw_video": paths.where(documents.is_video_file()), "raw_news": paths.where(documents.is_news_file())}
+
+
 def read_landing_zone(spark: SparkSession, root: str, wanted: Column | None = None) -> DataFrame:
     """The video and news files below ``root``, or those whose path is ``wanted``. No other file is opened."""
     if wanted is None:

@@ -29,7 +29,7 @@ def merge_video_days(table: StoredTable, observations: DataFrame) -> list[date]:
     return table.merge(snapshots, lambda stored, new: best_per_day(stored.unionByName(new)))
 
 
-def upsert_batch(table: StoredTable, observations: DataFrame, batch: date) -> None:
+def upsert_batch(table: StoredTable, observations: DataFrame, batch: date | None) -> None:
     """Like :func:`merge_video_days`, noting in each row the batch that inserted it and the last that changed it."""
 
     def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
@@ -40,7 +40,7 @@ def upsert_batch(table: StoredTable, observations: DataFrame, batch: date) -> No
         )
         return merged.select(*SNAPSHOT_KEY, "first_batch", "best.*").select(*new.columns)
 
-    stamps = {"first_batch": F.lit(batch), "changed_batch": F.lit(batch)}
+    stamps = dict.fromkeys(("first_batch", "changed_batch"), F.lit(batch).cast("date"))
     table.merge(observations.select(*SNAPSHOT_KEY, *SNAPSHOT_VALUES).withColumns(stamps), combine)
 
 
@@ -50,7 +50,8 @@ def upsert_by_week(table: StoredTable, observations: DataFrame) -> None:
     deliveries = StoredTable(spark, scratch_folder(spark, "deliveries"), ["week"])
     week = week_start(utc_date("landed_at")).alias("week")
     deliveries.replace(observations.select(*SNAPSHOT_KEY, *SNAPSHOT_VALUES, week))
-    for monday in sorted(deliveries.partitions_of(deliveries.read())) or [date.min]:
+    # Without observations, one empty batch still creates the table.
+    for monday in sorted(deliveries.partitions_of(deliveries.read())) or [None]:
         upsert_batch(table, deliveries.read([monday]), monday)
 
 

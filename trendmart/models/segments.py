@@ -15,7 +15,7 @@ from trendmart.sources.scratch import materialize
 _EXACT = "decimal(28,14)"
 
 
-def segment_viewers(viewers: DataFrame, segments: int = 8, iterations: int = 2) -> DataFrame:
+def segment_viewers(viewers: DataFrame, segments: int = 8, iterations: int = 1) -> DataFrame:
     """Each viewer who prefers any topic, with a ``segment_id`` and the ``squared_distance`` to its mean."""
     members = materialize(viewers.select("profile_id", preferred_basket().alias("items")).where(F.size("items") > 0))
     points = weigh_sets(members)

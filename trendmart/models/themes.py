@@ -1,7 +1,9 @@
 """Discovering themes in the news that no tracked topic covers.
 
-A theme is a group of keywords that stories use close to each other far more often than chance would have
-it. The method needs no list of stop words and no fixed number of themes, and is linear in the text.
+Stories that name a tracked topic serve as the background. Everyday words are as common there as in the
+other, *uncovered* stories, and a tracked topic's own vocabulary is more common. The words that stand out in
+the uncovered stories are the keywords. Keywords that appear close together far more often than by chance
+form one theme. This needs no stop words and no fixed number of clusters, and is linear in the text.
 """
 
 from datetime import datetime
@@ -19,60 +21,72 @@ from trendmart.sources.scratch import materialize
 # Markup, entities and notes such as "[+4749 chars]", which come with the feed and not with the story.
 _NOISE = r"<[^<>]*+>|&#?\w++;|\[\+\d++ chars\]"
 
+# A word stands out if it is in this many standard deviations more uncovered stories than by chance.
+_MIN_DISTINCTNESS = 2
+
 # A keyword is paired with this many keywords after it.
-_REACH = 5
+_REACH = 8
 
 # A pair is a link if it is this many times as frequent as by chance, and has this much evidence in nats.
 _MIN_LIFT = 3
 _MIN_EVIDENCE = 12
 
+_KEYWORDS_SHOWN = 10
+
 
 def discover_themes(
-    articles: DataFrame,
-    tracked_topics: DataFrame,
-    as_of: datetime,
-    min_stories: int = 3,
-    max_share: float = 0.1,
-    max_coverage: float = 0.5,
-    keywords_shown: int = 10,
+    articles: DataFrame, tracked_topics: DataFrame, as_of: datetime, min_stories: int = 3, top: int = 25
 ) -> DataFrame:
-    """One row per recurring theme of which no tracked topic is named in ``max_coverage`` of its stories.
+    """The ``top`` themes that stand out most, of those in ``min_stories`` uncovered stories and on several days.
 
-    Keywords are the words that are in at least ``min_stories`` and at most ``max_share`` of the stories
-    and in no tracked topic. A story belongs to a theme if it has two of its keywords. ``theme`` is the
-    keyword to search for, ``keywords`` lists the leading ones, and ``uncovered_stories`` counts the stories
-    that name no tracked topic at all.
+    ``theme`` is the word to search for and ``keywords`` lists the theme's leading words. A story belongs to a
+    theme if it has any of its keywords. ``distinctness`` is in standard deviations; among thousands of words
+    some reach 3 or 4 by chance, whereas a real gap in the topic list scores far more.
     """
-    tracked = tracked_categories(tracked_topics)
-    told = materialize(_tokenized_stories(articles, tracked, as_of))
-    words = told.select("article_id", F.posexplode("words").alias("position", "word"))
-    frequencies = told.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
-    vocabulary = frequencies.where(
-        F.col("count").between(min_stories, max_share * told.count()) & F.col("word").rlike(r"\p{L}.|.\p{L}")
-    ).join(tracked.select(F.explode(terms("topic_category")).alias("word")), "word", "left_anti")
-    uses = materialize(
-        words.join(materialize(vocabulary), "word", "left_semi")
-        .groupBy("article_id")
-        .agg(F.array_distinct(F.sort_array(F.collect_list(F.struct("position", "word")))["word"]).alias("keywords"))
+    told = materialize(_tokenized_stories(articles, tracked_categories(tracked_topics), as_of))
+    total, uncovered = told.agg(F.count("*"), F.count_if("is_uncovered")).first()
+    # Without stories of both kinds there is no background, and words stand out by their frequency alone.
+    share = uncovered / total if 0 < uncovered < total else 0.5
+    figures = [F.count("*").alias("story_count"), F.count_if("is_uncovered").alias("uncovered_stories")]
+    by_chance = F.col("story_count") * share
+    distinctness = (F.col("uncovered_stories") - by_chance) / F.sqrt(by_chance * (1 - share))
+
+    words = told.select("article_id", "date_key", "is_uncovered", F.posexplode("words").alias("position", "word"))
+    keywords = materialize(
+        words.groupBy("word")
+        .agg(*figures)
+        .where((F.col("uncovered_stories") >= min_stories) & F.col("word").rlike(r"\p{L}.|.\p{L}"))
+        .withColumn("distinctness", distinctness)
+        .where(F.col("distinctness") >= _MIN_DISTINCTNESS)
+    )
+    uses = materialize(words.join(keywords, "word", "left_semi"))
+    links = _strongest_links(uses, keywords, total, min_stories)
+    members = connected_components(keywords.select(F.col("word").alias("node")), links).toDF("word", "component")
+
+    themes = (
+        uses.join(members, "word")
+        .groupBy("component", "article_id", "date_key", "is_uncovered")
+        .count()
+        .groupBy("component")
+        .agg(
+            *figures,
+            F.count_distinct("date_key").alias("active_days"),
+            F.min("date_key").alias("first_date"),
+            F.max("date_key").alias("last_date"),
+            F.max(F.struct("is_uncovered", "count", "article_id"))["article_id"].alias("example_article_id"),
+        )
+        .where(F.col("active_days") > 1)
     )
-
-    links = materialize(_strongest_links(uses, min_stories))
-    members = connected_components(links.select(F.col("a").alias("node")), links).toDF("word", "component")
-    hits = uses.select("article_id", F.explode("keywords").alias("word")).join(members, "word")
-    belonging = hits.groupBy("component", "article_id").count().where(F.col("count") >= 2)
-    figures = _figures(materialize(belonging.join(told.drop("words"), "article_id")))
-
     return (
-        figures.where((F.col("story_count") >= min_stories) & (F.col("active_days") >= 2))
-        .where(F.col("closest_topic_share") < max_coverage)
-        .join(_names(hits, keywords_shown), "component")
-        .select("theme", "keywords", *figures.columns[1:])
-        .orderBy(F.desc("uncovered_stories"), "theme")
+        themes.join(_names(keywords.join(members, "word")), "component")
+        .select("theme", "keywords", distinctness.alias("distinctness"), *themes.columns[1:])
+        .orderBy(F.desc("distinctness"), "theme")
+        .limit(top)
     )
 
 
 def _tokenized_stories(articles: DataFrame, tracked: DataFrame, as_of: datetime) -> DataFrame:
-    """Stories with their ``words`` and the tracked ``topics`` that they name.
+    """Stories with their distinct ``words`` in order, and whether they name no tracked topic.
 
     Here a topic must occur as whole words: as a substring, "art" would cover nearly every story.
     """
@@ -82,48 +96,35 @@ def _tokenized_stories(articles: DataFrame, tracked: DataFrame, as_of: datetime)
 
     spelled = terms("topic_category")
     whole_words = tracked.where(F.size(spelled) > 0).select(bracketed(spelled).alias("topic_category"))
-    split = stories(articles, as_of).withColumn("words", terms(F.regexp_replace("search_text", _NOISE, " ")))
-    searchable = split.select("article_id", "date_key", "title", "words", bracketed("words").alias("search_text"))
-    return TopicMatcher(whole_words).tag(searchable)
+    words = F.array_distinct(terms(F.regexp_replace("search_text", _NOISE, " "))).alias("words")
+    split = stories(articles, as_of).select("article_id", "date_key", words)
+    tagged = TopicMatcher(whole_words).tag(split.withColumn("search_text", bracketed("words")))
+    return tagged.select(*split.columns, (F.size("topics") == 0).alias("is_uncovered"))
 
 
-def _strongest_links(uses: DataFrame, min_stories: int) -> DataFrame:
+def _strongest_links(uses: DataFrame, keywords: DataFrame, total: int, min_stories: int) -> DataFrame:
     """For each keyword ``a``, the partner ``b`` with most evidence. Keeping only that one keeps themes apart."""
-    followers = F.slice("keywords", F.col("place") + 2, _REACH)
-    near = uses.select("keywords", F.posexplode("keywords").alias("place", "x")).withColumn("y", F.explode(followers))
-    pairs = materialize(near.select(F.stack(F.lit(2), "x", "y", "y", "x").alias("a", "b")).groupBy("a", "b").count())
-    margins = materialize(pairs.groupBy("a").agg(F.sum("count").cast("double").alias("with_a")))
-    by_chance = F.col("with_a") * F.col("with_b") / (margins.agg(F.sum("with_a")).first()[0] or 1)
+    in_order = F.sort_array(F.collect_list(F.struct("position", "word")))["word"]
+    frequencies = keywords.select("word", F.col("story_count").cast("double"))
+    by_chance = F.col("with_a") * F.col("with_b") / total
     evidence = F.col("count") * (F.ln(F.col("count") / by_chance) - 1) + by_chance
     significant = (
-        pairs.where(F.col("count") >= min_stories)
-        .join(margins, "a")
-        .join(margins.toDF("b", "with_b"), "b")
+        uses.groupBy("article_id")
+        .agg(in_order.alias("words"))
+        .select("words", F.posexplode("words").alias("place", "x"))
+        .withColumn("y", F.explode(F.slice("words", F.col("place") + 2, _REACH)))
+        .select(F.stack(F.lit(2), "x", "y", "y", "x").alias("a", "b"))
+        .groupBy("a", "b")
+        .count()
+        .where(F.col("count") >= min_stories)
+        .join(frequencies.toDF("a", "with_a"), "a")
+        .join(frequencies.toDF("b", "with_b"), "b")
         .where((F.col("count") >= _MIN_LIFT * by_chance) & (evidence >= _MIN_EVIDENCE))
     )
     return first_per_group(significant, ["a"], [evidence.desc(), "b"]).select("a", "b")
 
 
-def _names(hits: DataFrame, keywords_shown: int) -> DataFrame:
-    counts = hits.groupBy("component", "word").count()
-    leading = top_per_group(counts, ["component"], [F.desc("count"), "word"], keywords_shown, "place")
+def _names(keywords: DataFrame) -> DataFrame:
+    leading = top_per_group(keywords, ["component"], [F.desc("distinctness"), "word"], _KEYWORDS_SHOWN, "place")
     in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
     return leading.groupBy("component").agg(in_order[0].alias("theme"), F.array_join(in_order, ", ").alias("keywords"))
-
-
-def _figures(themed: DataFrame) -> DataFrame:
-    named = themed.select("component", F.explode("topics").alias("topic")).groupBy("component", "topic").count()
-    closest = first_per_group(named, ["component"], [F.desc("count"), "topic"])
-    totals = themed.groupBy("component").agg(
-        F.count("*").alias("story_count"),
-        F.count_if(F.size("topics") == 0).alias("uncovered_stories"),
-        F.count_distinct("date_key").alias("active_days"),
-        F.min("date_key").alias("first_date"),
-        F.max("date_key").alias("last_date"),
-        F.max_by("title", F.struct("count", "article_id")).alias("example_title"),
-    )
-    return totals.join(closest, "component", "left").select(
-        *totals.columns,
-        F.translate("topic", "<>", "").alias("closest_topic"),
-        (F.coalesce("count", F.lit(0)) / F.col("story_count")).alias("closest_topic_share"),
-    )

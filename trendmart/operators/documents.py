@@ -11,7 +11,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendmart.functions.numbers import counter
+from trendmart.functions.numbers import counter, try_counter
 from trendmart.functions.text import file_name, or_empty, path_order, topic_in_file_name
 from trendmart.functions.variants import array_at, first_set, has_key, is_object, text_at, text_if_set
 from trendmart.operators.matching import with_search_text
@@ -164,6 +164,14 @@ def _id_if_set(item: Column, path: str) -> Column:
     return F.when(is_wrapper, or_empty(text_if_set(item, f"{path}.videoId"))).otherwise(text_if_set(item, path))
 
 
+def declared_counts(files: DataFrame) -> DataFrame:
+    """Per video file: the ``video_count`` that it declares, if any, and its real number of items."""
+    stated = try_counter(text_at(F.col("payload"), "video_count")).alias("declared_count")
+    documents = parse_documents(files.where(is_video_file())).select("file_path", "landed_at", stated, *_envelope())
+    found = F.size("item").cast("bigint").alias("item_count")
+    return documents.select("file_path", "landed_at", "declared_count", found)
+
+
 def items_of(records: DataFrame) -> DataFrame:
     """All video items, those without an id included."""
     return records.where("has_item").select(

@@ -12,18 +12,20 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     Besides passing labels to neighbours, every step hooks whole trees onto smaller labels and halves the
     paths to their roots (FastSV; Zhang, Azad and Hu, 2020), so long chains take logarithmically many steps.
     """
-    links = materialize(edges.select("a", "b").union(edges.select("b", "a")).toDF("node", "neighbour"))
-    labels = materialize(nodes.select("node", F.col("node").alias("component")))
+    links = materialize(edges.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("node", "neighbour")))
+    nearest = nodes.select("node", "node").toDF(*links.columns).union(links)
+    labels = materialize(nearest.groupBy("node").agg(F.min("neighbour").alias("component")))
     while True:
         hops = labels.join(labels.toDF("component", "next"), "component")
         heard = links.join(hops.select(F.col("node").alias("neighbour"), "next"), "neighbour")
+        # A node offers the smallest label that it has heard of to itself and to the node that labels it.
         offers = hops.join(heard.groupBy("node").agg(F.min("next").alias("heard")), "node", "left").select(
             F.least("next", "heard").alias("offer"),
-            F.stack(F.lit(2), "node", "component", "component", F.lit(None)).alias("receiver", "before"),
+            F.stack(F.lit(2), "node", "component", "component", F.lit(None)).alias("receiver", "old"),
         )
-        step = materialize(offers.groupBy("receiver").agg(F.min("offer").alias("after"), F.min("before").alias("before")))
-        labels = step.select("receiver", "after").toDF("node", "component")
-        if step.where(F.col("after") != F.col("before")).isEmpty():
+        step = materialize(offers.groupBy("receiver").agg(F.min("offer").alias("new"), F.min("old").alias("old")))
+        labels = step.select("receiver", "new").toDF("node", "component")
+        if step.where(F.col("new") != F.col("old")).isEmpty():
             return labels
 
 

@@ -17,8 +17,9 @@ from trendmart.functions.text import distinct_words, search_text, strip
 from trendmart.operators.observations import topic_category
 from trendmart.sources.scratch import materialize
 
-# The most topic text that is sent to every executor, enough for some 100,000 topics.
-BROADCAST_BYTES = 2 * 1024 * 1024
+# The most topics, and the longest one, that are sent to every executor.
+BROADCAST_TOPICS = 20_000
+BROADCAST_TOPIC_BYTES = 1_000
 
 
 def with_search_text(articles: DataFrame) -> DataFrame:
@@ -34,17 +35,19 @@ def tracked_categories(tracked_topics: DataFrame) -> DataFrame:
 class TopicMatcher:
     """Tags articles with the ``topic_category`` values of ``topics`` that they mention.
 
-    A topic list of up to ``broadcast_bytes`` is sent to the executors, and each text is scanned once
-    without a shuffle. A longer list is matched by joins, with the same result.
+    A list of up to ``broadcast_topics`` short topics is sent to the executors, and each text is scanned once
+    without a shuffle. Any other list is matched by joins, with the same result.
     """
 
-    def __init__(self, topics: DataFrame, broadcast_bytes: int = BROADCAST_BYTES):
+    def __init__(self, topics: DataFrame, broadcast_topics: int = BROADCAST_TOPICS):
         worded = topics.select("topic_category").distinct().withColumn("words", distinct_words("topic_category"))
-        self.topics = materialize(worded.where(F.size("words") > 0))
-        size = self.topics.agg(F.sum(F.octet_length("topic_category"))).first()[0]
-        self._shared = None
-        if size and size <= broadcast_bytes:
-            self._shared = topics.sparkSession.sparkContext.broadcast(dict(self.topics.collect()))
+        if_short = F.when(F.octet_length("topic_category") <= BROADCAST_TOPIC_BYTES, F.struct("*"))
+        listed = [row[0] for row in worded.select(if_short).take(broadcast_topics + 1)]
+        self._shared = self._topics = None
+        if len(listed) <= broadcast_topics and all(listed):
+            self._shared = topics.sparkSession.sparkContext.broadcast({name: words for name, words in listed if words})
+        else:
+            self._topics = materialize(worded)
 
     def tag(self, articles: DataFrame) -> DataFrame:
         """Replace ``search_text`` by ``topics``, the sorted array of mentioned topics, which may be empty."""
@@ -73,7 +76,7 @@ class TopicMatcher:
                 by_rarest_word[min(words, key=uses.get)].append((topic, frozenset(words)))
 
             def topics_in(text: str) -> list[str]:
-                found = {word for _, word in automaton.iter(text)}
+                found = {word for _, word in automaton.iter(text)} if uses else set()
                 return sorted(topic for word in found for topic, words in by_rarest_word[word] if words <= found)
 
             for texts in batches:
@@ -85,7 +88,7 @@ class TopicMatcher:
         """A topic word holds no white space, so it is looked for in the distinct words of the texts."""
         keyed = articles.withColumn("text_id", F.unhex(F.sha2("search_text", 256)))
         text_words = keyed.select("text_id", F.explode(distinct_words("search_text")).alias("text"))
-        topic_words = self.topics.select("topic_category", "words", F.explode("words").alias("term"))
+        topic_words = self._topics.select("topic_category", "words", F.explode("words").alias("term"))
         inside = materialize(substring_join(text_words.select("text"), topic_words.select("term")))
         found = text_words.join(inside, "text").groupBy("text_id").agg(F.collect_set("term").alias("found"))
 

@@ -7,11 +7,11 @@ from collections.abc import Sequence
 from datetime import datetime
 from functools import lru_cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendmart.functions.numbers import counter, engagement_rate
-from trendmart.functions.text import or_default, strip
+from trendmart.functions.text import or_default, or_empty, strip
 from trendmart.functions.times import snapshot_date, try_instant, try_period_seconds
 from trendmart.operators.ranking import first_per_group
 
@@ -70,10 +70,10 @@ def clean_sightings(sightings: DataFrame, as_of: datetime) -> DataFrame:
 @lru_cache(maxsize=4)
 def _typed_columns(as_of: datetime) -> dict[str, Column]:
     return {
-        "date_key": snapshot_date("run_timestamp_utc", as_of),
+        "date_key": snapshot_date(as_of),
         "video_id": strip("video_id"),
         "video_title": or_default("title", UNTITLED_VIDEO),
-        "published_at": F.coalesce(try_instant("published_at"), F.lit(as_of)),
+        "published_at": F.coalesce(try_instant(F.col("published_at")), F.lit(as_of)),
         "channel_id": or_default("channel_id", UNKNOWN_CHANNEL_ID),
         "channel_title": or_default("channel_title", UNKNOWN_CHANNEL_TITLE),
         "topic_name": or_default(strip("topic"), UNKNOWN_TOPIC),
@@ -84,7 +84,7 @@ def _typed_columns(as_of: datetime) -> dict[str, Column]:
 
 def has_video_id() -> Column:
     """Whether a cleaned sighting says which video it saw."""
-    return F.col("video_id").isNotNull() & (F.col("video_id") != "")
+    return or_empty("video_id") != ""
 
 
 def observe_records(records: DataFrame, as_of: datetime, keep: Sequence[str] = ()) -> DataFrame:
@@ -103,6 +103,23 @@ def best_per_video(observations: DataFrame) -> DataFrame:
     return first_per_group(observations, ["video_id"], [F.desc("view_count"), "source_order"])
 
 
+def with_video(video_days: DataFrame, videos: DataFrame | None = None) -> DataFrame:
+    """Video-days with the title, publication time and duration of their video's best observation of all.
+
+    That observation's channel and lower-cased topic are added as ``video_channel_id`` and ``video_topic``.
+    It is looked up in ``videos``. Without these, ``video_days`` must hold all days of each of its videos.
+    """
+    described = {name: F.col(name) for name in ("video_title", "published_at", "duration_seconds")}
+    described |= {"video_channel_id": F.col("channel_id"), "video_topic": F.lower("topic_name")}
+    if videos is not None:
+        lookup = videos.withColumns(described).drop(*set(video_days.columns) - {"video_id", *described})
+        return video_days.drop(*described).join(lookup, "video_id")
+    # A video has one row per date, so its window stays small however often it was observed.
+    best_first = Window.partitionBy("video_id").orderBy(F.desc("view_count"), "source_order")
+    so_far = best_first.rowsBetween(Window.unboundedPreceding, 0)
+    return video_days.withColumns({name: F.first(value).over(so_far) for name, value in described.items()})
+
+
 def best_of(columns: Sequence[str], *tie_breakers: Column | str) -> Column:
     """Aggregate: a struct of the most-viewed observation's ``columns``, for use beside other aggregates."""
     # The bitwise complement reverses the order of longs and, unlike negation, cannot overflow.

@@ -7,43 +7,42 @@ audience that grows with the data, see :mod:`trendmart.analytics.audience_picks`
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendmart.functions.scores import minutes_needed, reach_points, recommendation_score, taste
+from trendmart.functions.scores import minutes_needed, reach, recommendation_score, taste
 from trendmart.functions.text import list_tokens
-from trendmart.operators.ranking import with_rank
+from trendmart.operators.ranking import value_ranks, with_rank
 from trendmart.sources.scratch import materialize
 
+_RANKING = ("date_key", "profile_key")
 
-def candidates(video_days: DataFrame, videos: DataFrame, *video_columns: str) -> DataFrame:
-    """Video-days with what scoring needs, and with any further ``video_columns``.
+# The most arrays of a hundred ranks that are broadcast, about 90 MB.
+_BROADCAST_RANK_ARRAYS = 100_000
 
-    Views, rate and ``topic_name`` are the day's own. The duration and the ``scoring_topic`` come from
-    ``videos``, which holds each video's best observation over all dates.
+
+def candidates(video_days: DataFrame, *keep: str) -> DataFrame:
+    """What scoring needs of video-days that went through ``with_video``, and the columns in ``keep``.
+
+    Views and rate are the day's own. The duration and the topic are those of the video's best observation.
     """
-    days = video_days.select("date_key", "video_id", "topic_name", "view_count", "engagement_rate")
-    scoring_topic = F.lower("topic_name").alias("scoring_topic")
-    return days.join(videos.select("video_id", scoring_topic, "duration_seconds", *video_columns), "video_id")
+    own_points = reach(F.col("view_count"), F.col("engagement_rate"))
+    minutes = minutes_needed(F.col("duration_seconds")).alias("minutes_needed")
+    return video_days.withColumns(own_points).select("date_key", "video_topic", minutes, *own_points, *keep)
 
 
 def score_for_personas(candidates: DataFrame, personas: DataFrame) -> DataFrame:
     """One row per candidate and persona, with ``topical_affinity`` and ``recommendation_score``.
 
-    ``personas`` is the profile dimension. Lists are split and matched once per topic, not once per
-    video, and the candidates then meet those tastes in an equi-join. ``candidates`` is read twice.
+    ``personas`` is the profile dimension. Lists are split and matched once per topic, not once per video, and
+    the candidates then meet those tastes in an equi-join. Both sides are materialized, so the much larger
+    result is cheap to read more than once.
     """
-    tastes = materialize(_tastes(candidates.select("scoring_topic").distinct(), personas))
-    prepared = candidates.withColumns(
-        {
-            "reach": reach_points(F.col("view_count"), F.col("engagement_rate")),
-            "minutes_needed": minutes_needed(F.col("duration_seconds")),
-        }
-    )
-    fits = F.col("minutes_needed") <= F.col("available_time_minutes")
-    return prepared.join(tastes, "scoring_topic").select(
+    candidates = materialize(candidates)
+    tastes = materialize(_tastes(candidates.select("video_topic").distinct(), personas))
+    return candidates.join(tastes, "video_topic").select(
         *candidates.columns,
         "profile_key",
         "available_time_minutes",
         F.col("affinity").alias("topical_affinity"),
-        recommendation_score(F.col("points"), fits, F.col("reach")).alias("recommendation_score"),
+        recommendation_score(F.col("points")).alias("recommendation_score"),
     )
 
 
@@ -58,11 +57,41 @@ def _tastes(topics: DataFrame, personas: DataFrame) -> DataFrame:
     return (
         topics.withColumn("profile_key", F.explode(F.sequence(F.lit(1), F.lit(personas.count()).cast("bigint"))))
         .join(lists, "profile_key")
-        .withColumn("taste", taste(F.col("scoring_topic"), F.col("preferred"), F.col("interests")))
-        .select("scoring_topic", "profile_key", "available_time_minutes", "taste.*")
+        .withColumn("taste", taste(F.col("video_topic"), F.col("preferred"), F.col("interests")))
+        .select("video_topic", "profile_key", "available_time_minutes", "taste.*")
     )
 
 
-def rank_recommendations(scores: DataFrame, top: int | None = None) -> DataFrame:
-    """Add ``recommendation_rank`` per date and persona. With ``top``, keep ranks up to it, ties included."""
-    return with_rank(scores, ["date_key", "profile_key"], "recommendation_score", "recommendation_rank", top=top)
+def rank_for_personas(candidates: DataFrame, personas: DataFrame, top: int | None = None) -> DataFrame:
+    """:func:`score_for_personas` with the ``recommendation_rank`` per date and persona.
+
+    With ``top``, only ranks up to it are kept, ties included.
+    """
+    if top is None:
+        return _with_all_ranks(score_for_personas(candidates, personas))
+
+    # Videos of one topic that fit the same budgets are in the same order for every persona. Only the leaders
+    # of such a class can rank, so the others are never scored.
+    budgets = personas.agg(F.collect_set("available_time_minutes")).first()[0]
+    missed = F.size(F.filter(F.lit(budgets).cast("array<bigint>"), lambda budget: budget < F.col("minutes_needed")))
+    classed = materialize(candidates.withColumn("budgets_missed", missed))
+    alike = ["video_topic", "date_key", "budgets_missed", "rounds_by_sign"]
+    scores = score_for_personas(with_rank(classed, alike, "reach", "place", top=top).drop("place"), personas)
+    return materialize(with_rank(scores, _RANKING, "recommendation_score", "recommendation_rank", top=top))
+
+
+def _with_all_ranks(scores: DataFrame) -> DataFrame:
+    """Like ``with_rank``, with the ranks of the hundred scores of each whole point packed into one array.
+
+    That keeps the lookup small enough to broadcast for months of data, so the scores need no shuffle.
+    """
+    points = F.floor("recommendation_score").cast("bigint")
+    place = {"points": points, "cents": ((F.col("recommendation_score") - points) * 100).cast("int")}
+    every_cent = F.sequence(F.lit(0), F.lit(99))
+    found = F.map_from_entries(F.collect_list(F.struct("cents", "rank")))
+    by_cent = F.map_values(F.map_zip_with(F.map_from_arrays(every_cent, every_cent), found, lambda key, _, rank: rank))
+    ranks = value_ranks(scores, _RANKING, "recommendation_score").withColumns(place)
+    packed = materialize(ranks.groupBy(*_RANKING, "points").agg(by_cent.alias("ranks")))
+    lookup = F.broadcast(packed) if packed.count() <= _BROADCAST_RANK_ARRAYS else packed
+    ranked = scores.withColumns(place).join(lookup, [*_RANKING, "points"])
+    return ranked.select(*scores.columns, F.col("ranks")[F.col("cents")].alias("recommendation_rank"))

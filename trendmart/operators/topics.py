@@ -25,16 +25,18 @@ def mention_counts(dated_topics: DataFrame, articles: DataFrame) -> DataFrame:
     """Per ``topic_category``, the number of articles that mention it, dated with the latest ``date_key``.
 
     All news, whatever its own date, is credited to the latest date with videos. A new day therefore
-    takes the mentions away from the day before. ``dated_topics`` is read twice.
+    takes the mentions away from the day before. ``dated_topics`` is read more than once.
     """
-    latest = dated_topics.agg(F.max("date_key")).first()[0]
-    matcher = TopicMatcher(dated_topics.select(topic_category()))
-    counts = matcher.mentions(articles.select("search_text")).groupBy("topic_category").count()
-    return matcher.topics.join(counts, "topic_category", "left").select(
-        F.lit(latest).cast("date").alias("date_key"),
-        "topic_category",
-        F.coalesce("count", F.lit(0)).alias("news_article_count"),
+    topics = dated_topics.select(topic_category())
+    mentions = TopicMatcher(topics).mentions(articles.select("search_text"))
+    counts = (
+        mentions.withColumn("articles", F.lit(1))
+        .union(topics.withColumn("articles", F.lit(0)))
+        .groupBy("topic_category")
+        .agg(F.sum("articles").alias("news_article_count"))
     )
+    latest = dated_topics.agg(F.max("date_key")).first()[0]
+    return counts.select(F.lit(latest).cast("date").alias("date_key"), "*")
 
 
 def topic_days(video_days: DataFrame, articles: DataFrame) -> DataFrame:

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from trendmart.functions.numbers import engagement_count, quotient
 from trendmart.operators.observations import COUNTERS
 from trendmart.operators.ranking import COUNTER_BAND, topic_rank, with_rank
-from trendmart.operators.recommendations import candidates, rank_recommendations, score_for_personas
+from trendmart.operators.recommendations import candidates, rank_for_personas
 from trendmart.operators.topics import topic_days
 from trendmart.schemas import FACT_TOPIC
+from trendmart.session import concurrently
 from trendmart.sources.scratch import materialize
 
 
@@ -23,26 +24,22 @@ def topic_trends(video_days: DataFrame, articles: DataFrame) -> DataFrame:
     )
 
 
-def top_videos(video_days: DataFrame, videos: DataFrame, channels: DataFrame, top: int | None = None) -> DataFrame:
-    """Each day's videos ranked by views, all of them or those ranked up to ``top``. Reads ``video_days`` twice.
+def top_videos(video_days: DataFrame, channels: DataFrame, top: int | None = None) -> DataFrame:
+    """Each day's videos ranked by views, all of them or those ranked up to ``top``.
 
-    Topic and channel are the day's own; title, publication time and duration come from ``videos``.
+    ``video_days`` went through ``with_video``. Topic and channel are the day's own.
     """
-    days = video_days.select("date_key", "video_id", "channel_id", "topic_name", *COUNTERS, "engagement_rate")
+    about = ["video_id", "video_title", "published_at", "duration_seconds", *COUNTERS, "engagement_rate"]
+    days = video_days.select("date_key", "topic_name", "channel_id", *about)
+    days, channels = concurrently(days.sparkSession, materialize, [days, channels])
     return (
         with_rank(days, ["date_key"], "view_count", "daily_view_rank", COUNTER_BAND, top)
-        .join(videos.select("video_id", "video_title", "published_at", "duration_seconds"), "video_id")
         .join(channels, "channel_id")
         .select(
             "date_key",
             "topic_name",
             "channel_name",
-            "video_id",
-            "video_title",
-            "published_at",
-            "duration_seconds",
-            *COUNTERS,
-            "engagement_rate",
+            *about,
             engagement_count("like_count", "comment_count").alias("engagement_count"),
             "daily_view_rank",
         )
@@ -50,30 +47,28 @@ def top_videos(video_days: DataFrame, videos: DataFrame, channels: DataFrame, to
 
 
 def profile_recommendations(
-    video_days: DataFrame, videos: DataFrame, personas: DataFrame, top: int | None = None
+    video_days: DataFrame, personas: DataFrame, channels: DataFrame | None = None, top: int | None = None
 ) -> DataFrame:
     """Scored videos ranked per persona and day, all of them or those ranked up to ``top``.
 
-    The result has a ``channel_name`` if ``videos`` has one. Videos are described before they are scored,
-    so the much larger set of scores meets only small tables and is never shuffled.
+    ``video_days`` went through ``with_video``. With ``channels``, the result names the video's channel. Videos
+    are described before they are scored, so the much larger set of scores meets only small tables.
     """
-    channel_name = [name for name in videos.columns if name == "channel_name"]
-    described = materialize(candidates(video_days, videos, "video_title", *channel_name))
+    channel_name = []
+    if channels is not None:
+        channel_name = ["channel_name"]
+        video_days = video_days.join(materialize(channels.toDF("video_channel_id", *channel_name)), "video_channel_id")
+    video = ["video_id", "video_title", "duration_seconds"]
+    about = ["topic_name", *channel_name, *video, "view_count", "engagement_rate"]
     return (
-        rank_recommendations(score_for_personas(described, personas), top)
+        rank_for_personas(candidates(video_days, *about), personas, top)
         .join(personas.select("profile_key", "persona", "business_goal"), "profile_key")
         .select(
             "date_key",
             "persona",
             "business_goal",
             "available_time_minutes",
-            "topic_name",
-            *channel_name,
-            "video_id",
-            "video_title",
-            "duration_seconds",
-            "view_count",
-            "engagement_rate",
+            *about,
             "topical_affinity",
             "recommendation_score",
             "recommendation_rank",

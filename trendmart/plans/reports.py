@@ -1,8 +1,9 @@
 """Reports and dashboard cards. Each takes the rows of a view, stored or computed from the feeds."""
 
+from collections.abc import Callable
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendmart.operators.observations import COUNTERS
@@ -106,3 +107,17 @@ def latest_daily_summaries(
     """Load figures of the latest days. Takes video-days, not the view, so that the mean is rounded only once."""
     summary = daily_load_summary(video_days, channel, topic, rate_digits=(12, 4))
     return summary.orderBy(F.desc("date_key")).limit(limit)
+
+
+# Each report over the tables and views of an opened warehouse, as a function of the session and today's date.
+WAREHOUSE_REPORTS: dict[str, Callable[[SparkSession, date], DataFrame]] = {
+    "trending_topics_today": lambda spark, today: trending_topics(spark.table("vw_topic_trends"), today),
+    "topic_ranking_history": lambda spark, _: topic_ranking_history(spark.table("vw_topic_trends")),
+    "most_engaging_videos": lambda spark, today: most_engaging_videos(spark.table("vw_top_videos"), today),
+    "top20_videos_per_day": lambda spark, _: most_viewed_per_day(spark.table("vw_top_videos")),
+    "profile_top3_today": lambda spark, today: profile_picks_today(spark.table("vw_profile_recommendations"), today),
+    "profile_top3_per_day": lambda spark, _: profile_picks_per_day(spark.table("vw_profile_recommendations")),
+    "latest_daily_summaries": lambda spark, _: latest_daily_summaries(
+        spark.table("fact_video_daily_metrics"), "channel_key", "topic_key"
+    ),
+}

@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendmart import schemas
-from trendmart.operators.observations import COUNTERS, best_per_day, best_per_video, channel_names, topic_category
+from trendmart.operators.observations import (
+    COUNTERS,
+    best_per_day,
+    best_per_video,
+    channel_names,
+    topic_category,
+    with_video,
+)
 from trendmart.operators.profiles import number_profiles
 from trendmart.operators.ranking import Order, number_rows
 from trendmart.operators.recommendations import candidates, score_for_personas
@@ -80,10 +87,10 @@ class StarSchema:
     @cached_property
     def fact_profile_video_recommendations(self) -> DataFrame:
         """One row per video-day and persona, with its recommendation score."""
-        days = candidates(self._video_days, self._videos, "video_key").join(self.dim_topic, "topic_name")
-        days = materialize(days.drop("video_id", "topic_name", "topic_category"))
+        days = with_video(self._video_days, self._videos).join(self.dim_topic, "topic_name")
+        scores = score_for_personas(candidates(days, "video_key", "topic_key"), self.dim_user_profile)
         order = ["profile_key", F.desc("recommendation_score"), "date_key", "video_key"]
-        return _keyed(schemas.FACT_RECOMMENDATIONS, score_for_personas(days, self.dim_user_profile), order)
+        return _keyed(schemas.FACT_RECOMMENDATIONS, scores, order)
 
     @cached_property
     def _video_days(self) -> DataFrame:

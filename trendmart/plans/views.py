@@ -33,14 +33,16 @@ TOP_VIDEOS = f"""
                sum(ties) OVER (PARTITION BY date_key, band ORDER BY view_count DESC) - ties AS above_in_band
         FROM counts
     ), ranks AS (
-        SELECT date_key, view_count, above_band + above_in_band + 1 AS daily_view_rank
-        FROM within_bands JOIN between_bands USING (date_key, band)
+        SELECT w.date_key AS rank_date, b.date_key AS band_date, view_count AS ranked_views,
+               above_band + above_in_band + 1 AS daily_view_rank
+        FROM within_bands w JOIN between_bands b ON w.date_key = b.date_key AND w.band = b.band
     )
     SELECT date_key, topic_name, channel_name, video_id, video_title, published_at, duration_seconds,
            view_count, like_count, comment_count, engagement_rate,
            try_add(like_count, comment_count) AS engagement_count, daily_view_rank
     FROM fact_video_daily_metrics
-    JOIN ranks USING (date_key, view_count)
+    -- Spark carries a filter across one join only, so both dates of the ranks are named here.
+    JOIN ranks ON rank_date = date_key AND band_date = date_key AND ranked_views = view_count
     JOIN dim_topic USING (topic_key)
     JOIN dim_channel USING (channel_key)
     JOIN dim_video USING (video_key)

@@ -3,31 +3,39 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trendmart.analytics import audience
-from trendmart.analytics.audience_picks import best_for_viewers
+from trendmart.analytics.audience_picks import best_for_viewers, channel_exposure
 from trendmart.analytics.watchlists import watchlists
-from trendmart.operators.recommendations import candidates
+from trendmart.operators.observations import channel_names
 from trendmart.queries import inputs
 from trendmart.sources.feeds import read_feed
+from trendmart.sources.scratch import materialize
 
 
 def audience_top3_today(spark: SparkSession, data_dir: str, today: date = inputs.TODAY) -> DataFrame:
     """Today's three best videos for every viewer."""
-    videos = candidates(inputs.todays_video_days(spark, data_dir, today), inputs.videos(spark, data_dir))
+    videos = inputs.described_days(spark, data_dir, F.col("date_key") == today)
     return best_for_viewers(inputs.viewers(spark, data_dir), videos)
 
 
+def recommended_channel_exposure(spark: SparkSession, data_dir: str, today: date = inputs.TODAY) -> DataFrame:
+    """The channels that today's picks for the audience go to."""
+    videos = materialize(inputs.described_days(spark, data_dir, F.col("date_key") == today))
+    picks = best_for_viewers(inputs.viewers(spark, data_dir), videos)
+    return channel_exposure(picks, videos, channel_names(inputs.observations(spark, data_dir)))
+
+
 def audience_topic_demand(spark: SparkSession, data_dir: str, today: date = inputs.TODAY) -> DataFrame:
     """The audience's preferred topics against today's supply of videos."""
-    supply, tracked = inputs.todays_video_days(spark, data_dir, today), read_feed(spark, data_dir, "tracked_topics")
-    return audience.topic_demand(inputs.viewers(spark, data_dir), supply, tracked)
+    supply = inputs.video_days(spark, data_dir).where(F.col("date_key") == today)
+    return audience.topic_demand(inputs.viewers(spark, data_dir), supply, read_feed(spark, data_dir, "tracked_topics"))
 
 
 def watchlist_within_budget(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each persona's daily time budget, filled with the best videos that still fit."""
-    videos = candidates(inputs.video_days(spark, data_dir), inputs.videos(spark, data_dir))
-    return watchlists(videos, inputs.personas(spark, data_dir))
+    return watchlists(inputs.described_days(spark, data_dir), inputs.personas(spark, data_dir))
 
 
 def topic_audience_cover(spark: SparkSession, data_dir: str) -> DataFrame:

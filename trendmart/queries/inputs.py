@@ -3,11 +3,10 @@
 from collections.abc import Sequence
 from datetime import date, datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from trendmart.operators.matching import with_search_text
-from trendmart.operators.observations import best_per_day, best_per_video, observe_records
+from trendmart.operators.observations import best_per_day, best_per_video, observe_records, with_video
 from trendmart.operators.profiles import current_viewers, number_profiles
 from trendmart.plans.star import StarSchema
 from trendmart.schemas import Tables
@@ -30,8 +29,11 @@ def video_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return best_per_day(observations(spark, data_dir))
 
 
-def todays_video_days(spark: SparkSession, data_dir: str, today: date) -> DataFrame:
-    return video_days(spark, data_dir).where(F.col("date_key") == today)
+def described_days(spark: SparkSession, data_dir: str, dates: Column | None = None) -> DataFrame:
+    """Video-days with their video, for all dates or those where the condition ``dates`` holds."""
+    if dates is None:
+        return with_video(video_days(spark, data_dir))
+    return with_video(video_days(spark, data_dir).where(dates), videos(spark, data_dir))
 
 
 def videos(spark: SparkSession, data_dir: str) -> DataFrame:

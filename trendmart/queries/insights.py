@@ -53,6 +53,16 @@ def video_view_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def topic_daily_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The views, likes and comments that each topic's videos gained on each day."""
+    return videos.topic_gains(inputs.video_days(spark, data_dir))
+
+
+def video_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each day's new videos that searches still return on the days after."""
+    return videos.cohort_retention(inputs.observations(spark, data_dir))
+
+
 def breakout_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's ten fastest-growing videos."""
     return videos.breakouts(inputs.video_days(spark, data_dir))

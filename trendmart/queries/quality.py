@@ -6,9 +6,10 @@ from datetime import datetime, time, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendmart.analytics import feed_health
+from trendmart.analytics import collectors, feed_health
 from trendmart.jobs import maintenance
 from trendmart.jobs.load import check_processed_zone
+from trendmart.operators.documents import extract_records, is_video_file, observations_of
 from trendmart.operators.observations import COUNTERS
 from trendmart.operators.profiles import clean_profiles
 from trendmart.operators.quality import constraint_rules, evaluate, integrity_rules, source_rules
@@ -71,3 +72,20 @@ def missing_topic_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of days on which a tracked topic has no observation."""
     tracked = read_feed(spark, data_dir, "tracked_topics")
     return feed_health.coverage_gaps(tracked, inputs.observations(spark, data_dir), inputs.FIRST_DAY, inputs.TODAY)
+
+
+def collector_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each video collector's skipped days, reruns and hits without a detail record."""
+    responses, details = read_feed(spark, data_dir, "search_responses"), read_feed(spark, data_dir, "video_details")
+    return collectors.collector_health(responses, details)
+
+
+def declared_count_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landing day, the video documents whose declared number of items is wrong."""
+    return collectors.envelope_audit(read_feed(spark, data_dir, "landed_files"))
+
+
+def feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per date, how far the record feed and the landed files agree on videos and their views."""
+    records = extract_records(read_feed(spark, data_dir, "landed_files").where(is_video_file()), inputs.AS_OF)
+    return collectors.reconcile(inputs.observations(spark, data_dir), observations_of(records))

@@ -2,13 +2,12 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendmart.operators.observations import COUNTERS, channel_names
+from trendmart.operators.observations import channel_names
 from trendmart.plans import rankings, reports
 from trendmart.queries import inputs
-from trendmart.sources.scratch import materialize
 
 
 def topic_trends(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,50 +27,46 @@ def topic_ranking_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.topic_ranking_history(topic_trends(spark, data_dir))
 
 
-def _ranked_videos(spark: SparkSession, data_dir: str, video_days: DataFrame, top: int | None = None) -> DataFrame:
-    days = video_days.select("date_key", "video_id", "channel_id", "topic_name", *COUNTERS, "engagement_rate")
-    channels = materialize(channel_names(inputs.observations(spark, data_dir)))
-    return rankings.top_videos(materialize(days), inputs.videos(spark, data_dir), channels, top)
+def _channels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return channel_names(inputs.observations(spark, data_dir))
 
 
 def top_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's videos with channel and topic, ranked by views."""
-    return _ranked_videos(spark, data_dir, inputs.video_days(spark, data_dir))
+    return rankings.top_videos(inputs.described_days(spark, data_dir), _channels(spark, data_dir))
 
 
 def most_engaging_videos(spark: SparkSession, data_dir: str, today: date = inputs.TODAY) -> DataFrame:
     """The ten video-days since a week ago with the highest engagement rate."""
-    days = inputs.video_days(spark, data_dir).where(F.col("date_key") >= today - reports.LOOKBACK)
-    return reports.most_engaging_videos(_ranked_videos(spark, data_dir, days), today)
+    days = inputs.described_days(spark, data_dir, F.col("date_key") >= today - reports.LOOKBACK)
+    return reports.most_engaging_videos(rankings.top_videos(days, _channels(spark, data_dir)), today)
 
 
 def top20_videos_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's twenty most viewed videos, ties included."""
-    ranked = _ranked_videos(spark, data_dir, inputs.video_days(spark, data_dir), reports.VIDEOS_PER_DAY)
-    return reports.most_viewed_per_day(ranked)
+    days, channels = inputs.described_days(spark, data_dir), _channels(spark, data_dir)
+    return reports.most_viewed_per_day(rankings.top_videos(days, channels, reports.VIDEOS_PER_DAY))
 
 
 def profile_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """All scored videos, ranked per persona and day."""
-    channels = materialize(channel_names(inputs.observations(spark, data_dir)))
-    videos, personas = inputs.videos(spark, data_dir).join(channels, "channel_id"), inputs.personas(spark, data_dir)
-    return rankings.profile_recommendations(inputs.video_days(spark, data_dir), videos, personas)
+    days, personas = inputs.described_days(spark, data_dir), inputs.personas(spark, data_dir)
+    return rankings.profile_recommendations(days, personas, _channels(spark, data_dir))
 
 
-def _best_recommendations(spark: SparkSession, data_dir: str, video_days: DataFrame) -> DataFrame:
-    videos, personas = inputs.videos(spark, data_dir), inputs.personas(spark, data_dir)
-    return rankings.profile_recommendations(video_days, videos, personas, reports.PICKS_PER_PROFILE)
+def _best_recommendations(spark: SparkSession, data_dir: str, dates: Column | None = None) -> DataFrame:
+    days, personas = inputs.described_days(spark, data_dir, dates), inputs.personas(spark, data_dir)
+    return rankings.profile_recommendations(days, personas, top=reports.PICKS_PER_PROFILE)
 
 
 def profile_top3_today(spark: SparkSession, data_dir: str, today: date = inputs.TODAY) -> DataFrame:
     """Today's three best videos for each persona, ties included."""
-    best = _best_recommendations(spark, data_dir, inputs.todays_video_days(spark, data_dir, today))
-    return reports.profile_picks_today(best, today)
+    return reports.profile_picks_today(_best_recommendations(spark, data_dir, F.col("date_key") == today), today)
 
 
 def profile_top3_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three best videos for each persona on every day, ties included."""
-    return reports.profile_picks_per_day(_best_recommendations(spark, data_dir, inputs.video_days(spark, data_dir)))
+    return reports.profile_picks_per_day(_best_recommendations(spark, data_dir))
 
 
 def daily_load_summary(spark: SparkSession, data_dir: str) -> DataFrame:

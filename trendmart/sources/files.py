@@ -12,7 +12,7 @@ import sys
 from collections import deque
 from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import partial
+from functools import lru_cache, partial
 from math import inf
 from uuid import uuid4
 
@@ -28,7 +28,8 @@ from trendmart.sources.scratch import materialize
 # Tasks carry this module's code with them, so the package need not be installed on the executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_DRAFTS = ".trendmart-drafts"
+_DRAFT_PREFIX = ".trendmart-draft-"
+_OBJECT_STORES = ("s3", "gcs", "abfs")
 _CHUNK_BYTES = 8 * 1024 * 1024
 _TASK_BYTES = 256 * 1024 * 1024
 _OPENING_BYTES = 16 * 1024
@@ -48,6 +49,7 @@ class _Folder:
     def __init__(self, uri: str):
         self.fs, root = FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
         self.root = root.rstrip("/")
+        self._make_folder = lru_cache(maxsize=10_000)(self.fs.create_dir)
 
     def locate(self, path: str) -> str:
         if {"", ".", ".."}.intersection(path.split("/")):
@@ -64,7 +66,7 @@ class _Folder:
                 "modified_ns": info.mtime_ns,
             }
             for info in self.fs.get_file_info(selector)
-            if info.base_name != _DRAFTS
+            if not info.base_name.startswith(_DRAFT_PREFIX)
         ]
 
     def open(self, path: str) -> pa.NativeFile:
@@ -72,13 +74,16 @@ class _Folder:
 
     @contextmanager
     def create(self, path: str) -> Iterator[pa.NativeFile]:
-        """Write a file under a draft name and then give it its own, so that a lost task leaves no half file."""
-        target, draft = self.locate(path), self.locate(f"{_DRAFTS}/{uuid4().hex}")
-        for location in (target, draft):
-            self.fs.create_dir(posixpath.dirname(location))
+        """Write a file that appears whole or not at all. Objects always do; files are renamed from a draft."""
+        target = draft = self.locate(path)
+        if self.fs.type_name not in _OBJECT_STORES:
+            folder = posixpath.dirname(target)
+            self._make_folder(folder)
+            draft = f"{folder}/{_DRAFT_PREFIX}{uuid4().hex}"
         with self.fs.open_output_stream(draft, compression=None) as stream:
             yield stream
-        self.fs.move(draft, target)
+        if draft != target:
+            self.fs.move(draft, target)
 
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
@@ -125,11 +130,6 @@ def read_files(listing: DataFrame, root: str) -> DataFrame:
     uri = filesystem.to_uri(listing.sparkSession, root)
     wanted = _spread(listing).select("file_path", "landed_at")
     files = wanted.mapInArrow(partial(_read, uri), "file_path string, landed_at timestamp, content binary")
-    return decode_files(files)
-
-
-def decode_files(files: DataFrame) -> DataFrame:
-    """Replace the binary ``content`` by the text ``body``, which is null if the content isn't UTF-8."""
     return files.withColumn("body", F.try_validate_utf8(F.col("content").cast("string"))).drop("content")
 
 

@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trendmart.sources import filesystem
 
+# Writer options for folders that are only read after their write has returned.
+NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """An unused location under ``spark.checkpoint.dir``, which lasts as long as the application."""
@@ -23,7 +26,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "table")
-    rows.write.parquet(folder)
+    rows.write.options(**NO_SUCCESS_FILE).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

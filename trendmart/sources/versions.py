@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from trendmart.sources import filesystem
-from trendmart.sources.scratch import materialize
+from trendmart.sources.scratch import NO_SUCCESS_FILE, materialize
 
 
 class Versions:
@@ -38,6 +38,12 @@ class Versions:
         """Make ``note`` the newest one."""
         filesystem.create_text(self.spark, self._note(self._count() + 1), json.dumps(note))
 
+    def unused_folders(self) -> list[str]:
+        """The folders that the newest version doesn't use. They may go once no writer or earlier reader is at work."""
+        note = json.dumps(self.current())
+        names = filesystem.matching_names(self.spark, f"{self.root}/write=*")
+        return [f"{self.root}/{name}" for name in names if name not in note]
+
     def _count(self) -> int:
         return filesystem.count_matching(self.spark, f"{self.root}/_versions/*.json")
 
@@ -130,10 +136,10 @@ class StoredTable:
         if self._partition_by:
             # Rebalancing gathers a small partition in one file and splits a large one over many tasks.
             balanced = rows.hint("rebalance", *self._partition_by)
-            balanced.write.save(location, self._format, partitionBy=self._partition_by)
+            balanced.write.save(location, self._format, partitionBy=self._partition_by, **NO_SUCCESS_FILE)
             written = filesystem.matching_names(self.spark, f"{location}/*=*")
         else:
-            rows.write.save(location, self._format)
+            rows.write.save(location, self._format, **NO_SUCCESS_FILE)
             written = [""]
 
         folders = note["folders"]

@@ -32,7 +32,7 @@ class TopicMentions:
 
     def apply(self, articles: DataFrame, batch_id: int) -> None:
         mentions = self._matcher.mentions(with_search_text(articles)).select(
-            snapshot_date("run_timestamp_utc", self.as_of).alias("date_key"),
+            snapshot_date(self.as_of).alias("date_key"),
             "topic_category",
             F.lit(1).alias("article_count"),
             F.col("landed_at").alias("last_landed_at"),

@@ -1,15 +1,22 @@
 """Tables that follow the stream of video records."""
 
 from abc import ABC, abstractmethod
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendmart.functions.times import utc_date, utc_hour, week_start
 from trendmart.jobs.maintenance import dated_table, merge_video_days
-from trendmart.operators.observations import best_of, clean_sightings, flatten_records, has_video_id, observe_records
-from trendmart.operators.recommendations import candidates, rank_recommendations, score_for_personas
+from trendmart.operators.observations import (
+    best_of,
+    clean_sightings,
+    flatten_records,
+    has_video_id,
+    observe_records,
+    with_video,
+)
+from trendmart.operators.recommendations import candidates, rank_for_personas
 from trendmart.operators.topics import topic_totals
 from trendmart.sources.feeds import stream_feed
 from trendmart.sources.scratch import materialize
@@ -62,12 +69,14 @@ class VideoCatalog(RecordJob):
     def apply(self, records: DataFrame) -> None:
         self.upsert(observe_records(records, self.as_of))
 
-    def upsert(self, observations: DataFrame) -> None:
+    def upsert(self, observations: DataFrame) -> date:
+        """Merge observations into the catalog, and return a date before which none of their videos was seen."""
         seen = observations.withColumns({"first_seen": F.col("date_key"), "last_seen": F.col("date_key")})
         changes = materialize(self._entries(seen))
         known = self._table.read(like=changes).join(changes, "video_id", "left_semi")
         weeks = self._table.partitions_of(known.unionByName(changes))
         self._table.replace(self._entries(self._table.read(weeks, like=changes).unionByName(changes)), weeks)
+        return min(weeks, default=date.max)
 
     def result(self) -> DataFrame:
         return self._table.read().drop("first_week").withColumnRenamed("source_order", "record_id")
@@ -121,13 +130,13 @@ class PersonaPicks(RecordJob):
     def apply(self, records: DataFrame) -> None:
         observations = materialize(observe_records(records, self.as_of))
         merge_video_days(self._video_days, observations)
-        self._catalog.upsert(observations)
+        earliest = self._catalog.upsert(observations)
 
-        videos = self._catalog.result()
-        affected = self._video_days.read().join(observations.select("video_id").distinct(), "video_id", "left_semi")
+        history = self._video_days.read().where(F.col("date_key") >= earliest)
+        affected = history.join(observations.select("video_id").distinct(), "video_id", "left_semi")
         dates = self._picks.partitions_of(affected)
-        scores = score_for_personas(materialize(candidates(self._video_days.read(dates), videos)), self._personas)
-        ranked = rank_recommendations(scores, self._top)
+        videos = candidates(with_video(self._video_days.read(dates), self._catalog.result()), "video_id")
+        ranked = rank_for_personas(videos, self._personas, self._top)
         picks = ranked.select("date_key", "profile_key", "video_id", "recommendation_score", "recommendation_rank")
         self._picks.replace(picks, dates)
 

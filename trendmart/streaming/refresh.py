@@ -11,7 +11,7 @@ from trendmart.jobs.load import publish_if_valid
 from trendmart.jobs.transform import build_tables
 from trendmart.operators.documents import extract_records, is_document
 from trendmart.sources import filesystem
-from trendmart.sources.files import decode_files, list_files, read_files
+from trendmart.sources.files import list_files, read_files
 from trendmart.sources.scratch import materialize
 from trendmart.sources.versions import StoredTable
 from trendmart.sources.zones import Warehouse
@@ -39,11 +39,15 @@ class WarehouseRefresh:
         """Take in the new files, rebuild the tables, and publish them with their views if they pass the gate."""
         personas = read_personas(self.spark, f"{self.landing}/{PERSONA_FILE}")
 
-        def take_in(files: DataFrame, batch_id: int) -> None:
-            self._records.append(extract_records(files, as_of), str(batch_id))
+        def take_in(listing: DataFrame, batch_id: int | None = None) -> None:
+            files = read_files(materialize(listing), self.landing)
+            self._records.append(extract_records(files, as_of), None if batch_id is None else str(batch_id))
 
         catch_up(self._arriving_files(), self.root, take_in)
-        self._take_in_hidden_files(as_of)
+        overlooked = self._overlooked_files()
+        if not (self._records.exists() and overlooked.isEmpty()):
+            take_in(overlooked)
+
         ingested = self.ingested()
         ingested.report_losses()
         tables = build_tables(ingested, personas) | ingested.raw_sources
@@ -56,21 +60,16 @@ class WarehouseRefresh:
     def _arriving_files(self) -> DataFrame:
         reader = self.spark.readStream.options(recursiveFileLookup=True, pathGlobFilter="*.json", maxFileAge="36500d")
         start = len(filesystem.qualified(self.spark, self.landing).rstrip("/")) + 2
-        files = reader.load(self.landing, "binaryFile", _BINARY_FILE).where(F.col("length") > 0)
-        named = files.select(F.substr("path", F.lit(start)), "modificationTime", "content")
-        return decode_files(named.toDF("file_path", "landed_at", "content")).where(is_document() & ~_has_hidden_name())
-
-    def _take_in_hidden_files(self, as_of: datetime) -> None:
-        """Spark's file stream passes over empty files and names that start with "_" or ".", but they count too."""
-        listing = list_files(self.spark, self.landing).where(is_document())
-        hidden = listing.where(_has_hidden_name() | (F.col("size_bytes") == 0))
-        if self._records.exists():
-            if hidden.isEmpty():
-                return
-            known = self._records.read().select("file_path").join(hidden, "file_path", "left_semi")
-            hidden = materialize(hidden.join(known.distinct(), "file_path", "left_anti"))
-        self._records.append(extract_records(read_files(hidden, self.landing), as_of))
-
-
-def _has_hidden_name() -> Column:
-    return F.col("file_path").rlike("/[_.]")
+        files = reader.load(self.landing, "binaryFile", _BINARY_FILE)
+        listing = files.select(F.substr("path", F.lit(start)), "length", "modificationTime")
+        return listing.toDF("file_path", "size_bytes", "landed_at").where(is_document() & ~_is_overlooked())
+
+    def _overlooked_files(self) -> DataFrame:
+        """The new documents that the stream does not deliver."""
+        listing = list_files(self.spark, self.landing).where(is_document() & _is_overlooked())
+        return listing.join(self._records.read(like=listing).select("file_path").distinct(), "file_path", "left_anti")
+
+
+def _is_overlooked() -> Column:
+    """Spark's file stream passes over empty files and names that start with "_" or ".", but they count too."""
+    return (F.col("size_bytes") == 0) | F.col("file_path").rlike("/[_.]")
