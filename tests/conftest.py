@@ -2,6 +2,9 @@ import os
 
 import pytest
 
+from tests.builders import article, profile, record, write_feeds
+from tests.odd_feeds import odd_feeds
+from trendmart.queries import inputs
 from trendmart.session import build_session
 
 
@@ -25,3 +28,21 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory):
+    return write_feeds(tmp_path_factory.mktemp("odd"), **odd_feeds(seed=2))
+
+
+@pytest.fixture(params=["data_dir", "odd_dir"])
+def any_dir(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="session")
+def small_tables(spark, tmp_path_factory):
+    """A sound star schema of three video-days and one persona."""
+    records = [record("a", day=14), record("a", 200), record("b", topic="oak", likes=3)]
+    feeds = {"video_records": records, "news_articles": [article("tea")], "user_profiles": [profile(1, "tea")]}
+    return inputs.star(spark, write_feeds(tmp_path_factory.mktemp("small"), **feeds)).tables()

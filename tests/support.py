@@ -1,7 +1,9 @@
 """Comparing results, and running the DuckDB statements over a folder of feeds."""
 
 from collections import Counter
+from contextlib import redirect_stdout
 from datetime import datetime, timezone
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -21,6 +23,12 @@ def run_statement(data_dir: str, name: str) -> pa.Table:
     return pa.table(connection.sql(statement(name)))
 
 
+def plan(result: DataFrame, mode: str = "formatted") -> str:
+    with redirect_stdout(StringIO()) as text:
+        result.explain(mode)
+    return text.getvalue()
+
+
 def rows(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows, or some of their columns, as sorted tuples. Timestamps are UTC."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
