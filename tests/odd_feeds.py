@@ -24,7 +24,8 @@ def odd_feeds(seed: int) -> dict[str, list[dict]]:
     def time_text():
         day = instant().date()
         forms = ["", "T23:30:00-02:00", " 00:10+14:00", "T10:00Z", "T10:00:00.25", "T10:00:00Z", "T10:00:00+23:59"]
-        return pick([f"{day}{form}" for form in forms] * 3 + [f"{day}T24:00", "2026-02-30", "soon", "", None])
+        strange = [f"{day}T24:00", "2026-02-30", "0001-01-01T00:00:00Z", "soon", "", None]
+        return pick([f"{day}{form}" for form in forms] * 3 + strange)
 
     def video_id():
         return pick([f"v{number}" for number in range(25)] + ["V1", " v1\xa0", "", " ", None])
@@ -69,7 +70,7 @@ def odd_feeds(seed: int) -> dict[str, list[dict]]:
     def file(number):
         items, stories = [item() for _ in range(pick(range(6)))], [sometimes(story()) for _ in range(pick(range(4)))]
         envelope = {pick(["topic", "query"]): pick(TOPICS), pick(["run_timestamp_utc", "run_timestamp"]): time_text()}
-        listed = {**envelope, pick(["items", "videos", "data", "results"]): items}
+        listed = {**envelope, "video_count": sometimes(3), pick(["items", "videos", "data", "results"]): items}
         body = json.dumps(pick([listed] * 6 + [items, item(), {"articles": stories}, stories]), indent=pick([None, 1]))
         folder = pick([*(f"raw/youtube{below}" for below in ("", "/a", "/a-b", "/_retry")), "raw/news", "input", "x"])
         name = pick(["youtube_2026-03-01_green-tea", "youtube news", "news", ".draft", "a%20b+c", "a:b", "[é]"])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import article, frame, march, observe, profile, record, write_feeds
 from tests.support import assert_same, rows, run_statement
-from trendmart.jobs.load import open_warehouse
+from trendmart.jobs.load import open_warehouse, share_warehouse
 from trendmart.operators.matching import with_search_text
 from trendmart.plans.reports import WAREHOUSE_REPORTS
 from trendmart.plans.star import StarSchema
@@ -115,6 +115,13 @@ def test_stored_view(spark, odd_dir, odd_warehouse, view):
     assert_same(spark.table(view), run_statement(odd_dir, view.removeprefix("vw_")))
 
 
+def test_shared_views_serve_other_sessions(spark, odd_dir, odd_warehouse):
+    share_warehouse(odd_warehouse, "shared")
+    reader = spark.newSession()
+    for name in (*VIEWS, "fact_video_daily_metrics"):
+        assert_same(reader.table(f"shared.{name}"), run_statement(odd_dir, name.removeprefix("vw_")))
+
+
 @pytest.mark.parametrize("report", WAREHOUSE_REPORTS)
 def test_report_from_the_warehouse(spark, odd_dir, odd_warehouse, report):
     open_warehouse(odd_warehouse)

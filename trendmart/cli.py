@@ -57,6 +57,7 @@ _ARGUMENTS = {
     "--zone": {"choices": ZONES, "default": "all"},
     "--prefix": {"default": "daily/", "help": "start of the archived objects' keys"},
     "--retry-seconds": {"type": float, "default": 300, "help": "wait before a failed stage is tried again"},
+    "--database": {"help": "database in Spark's catalog"},
     "--url": {"help": "JDBC URL"},
     "--option": {"action": "append", "metavar": "KEY=VALUE", "help": "further JDBC option"},
     "report": {"choices": list(WAREHOUSE_REPORTS)},
@@ -151,6 +152,13 @@ def _load_database(spark: SparkSession, args: Arguments) -> DataFrame:
     return load.load_database(ProcessedZone(spark, args.processed), database, args.reports)
 
 
+@_command("share", "--warehouse", "--database")
+def _share(spark: SparkSession, args: Arguments) -> str:
+    """Put the served tables and views into Spark's catalog, for other sessions and tools."""
+    load.share_warehouse(Warehouse(spark, args.warehouse), args.database)
+    return f"The database {args.database} now shows the served build"
+
+
 @_command("report", "report", "--warehouse")
 def _report(spark: SparkSession, args: Arguments) -> DataFrame:
     """Show a report from the warehouse."""

@@ -4,41 +4,57 @@ Collectors spell one field in several ways and fill the unused spellings with pl
 *set* unless it is missing, null, "", 0, false, [] or {}. The strings "0" and "false" are set.
 """
 
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The text forms of the JSON values whose meaning depends on whether they are strings.
-_AMBIGUOUS = ("", "0", "0.0", "-0.0", "false", "true", "[]", "{}")
+# The text forms of the placeholders that are not strings.
+_PLACEHOLDERS = ("0", "0.0", "-0.0", "false", "[]", "{}")
+
+
+def value_at(document: Column, path: str, as_type: str = "variant") -> Column:
+    """The value at a dotted path; null if it is missing or cannot be ``as_type``. JSON null is a variant."""
+    return F.try_variant_get(document, f"$.{path}", as_type)
+
+
+def values_at(document: Column, paths: Sequence[str]) -> Column:
+    """A struct with the values at many dotted paths. This takes one pass over the object, not one per path."""
+
+    def nested_type(paths: Sequence[str]) -> str:
+        below = defaultdict(list)
+        for key, _, rest in (path.partition(".") for path in paths):
+            below[key] += [rest] if rest else []
+        fields = ", ".join(f"{key}: {nested_type(rest)}" for key, rest in below.items())
+        return f"struct<{fields}>" if fields else "variant"
 
+    return document.try_cast(nested_type(paths))
 
-def text_at(document: Column, path: str) -> Column:
-    """A string as it is and any other value in its JSON form; null if it is missing or null."""
-    return F.try_variant_get(document, f"$.{path}", "string")
 
+def is_object(value: Column) -> Column:
+    return value.try_cast("struct<any_field: int>").isNotNull()
 
-def array_at(document: Column, path: str = "") -> Column:
-    """The elements of the array at ``path``, or of the document itself; null if that is no array."""
-    return F.try_variant_get(document, f"$.{path}" if path else "$", "array<variant>")
 
+def is_string(value: Column) -> Column:
+    return F.schema_of_variant(value) == "STRING"
 
-def is_object(document: Column, path: str = "") -> Column:
-    """Whether the value at ``path``, or the document itself, is a JSON object."""
-    return F.try_variant_get(document, f"$.{path}" if path else "$", "struct<any_field:int>").isNotNull()
 
+def first_set(values: Iterable[Column], read: Callable[[Column, Column], Column] | None = None) -> Column:
+    """The text of the first value that is set: a string as it is, and anything else in its JSON form.
 
-def has_key(document: Column, key: str) -> Column:
-    """Whether an object has the key, whatever its value."""
-    return F.try_variant_get(document, f"$.{key}", "variant").isNotNull()
+    ``read(value, text)`` may give another text for it.
+    """
 
+    def text_if_set(value: Column, text: Column) -> Column:
+        is_set = F.when(text.isin(*_PLACEHOLDERS), is_string(value)).otherwise(text != "")
+        return F.when(is_set, read(value, text) if read else text)
 
-def text_if_set(document: Column, path: str, true_as: str = "true") -> Column:
-    """The text of the value at ``path`` if it is set, else null. The boolean true gives ``true_as``."""
-    text = text_at(document, path)
-    is_string = F.schema_of_variant(F.try_variant_get(document, f"$.{path}", "variant")) == "STRING"
-    by_type = F.when(is_string & (text != ""), text).when(text == "true", true_as)
-    return F.when(text.isin(*_AMBIGUOUS), by_type).otherwise(text)
+    candidates = F.array(*values)
+    return F.get(F.array_compact(F.zip_with(candidates, candidates.try_cast("array<string>"), text_if_set)), 0)
 
 
-def first_set(document: Column, paths: tuple[str, ...], true_as: str = "true") -> Column:
-    """The text of the first of ``paths`` whose value is set."""
-    return F.coalesce(*(text_if_set(document, path, true_as) for path in paths))
+def listed_objects(document: Column, keys: Sequence[str]) -> Column:
+    """The objects in a document that is an array, or else in the first array, even an empty one, under ``keys``."""
+    arrays = (value_at(document, key, "array<variant>") for key in keys)
+    return F.filter(F.coalesce(document.try_cast("array<variant>"), *arrays, F.array()), is_object)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from trendmart.functions.times import utc_date, week_start
 from trendmart.operators.observations import COUNTERS, best_of, best_per_day
 from trendmart.operators.profiles import clean_profiles, latest_versions, rejection_reasons, valid_versions
-from trendmart.sources.scratch import materialize, scratch_folder
+from trendmart.sources.scratch import materialize
 from trendmart.sources.versions import StoredTable
 
 SNAPSHOT_KEY = ("date_key", "video_id")
@@ -46,13 +46,11 @@ def upsert_batch(table: StoredTable, observations: DataFrame, batch: date | None
 
 def upsert_by_week(table: StoredTable, observations: DataFrame) -> None:
     """Merge observations in batches by the UTC week of their ``landed_at``, each named by its Monday."""
-    spark = observations.sparkSession
-    deliveries = StoredTable(spark, scratch_folder(spark, "deliveries"), ["week"])
     week = week_start(utc_date("landed_at")).alias("week")
-    deliveries.replace(observations.select(*SNAPSHOT_KEY, *SNAPSHOT_VALUES, week))
+    batches = materialize(observations.select(*SNAPSHOT_KEY, *SNAPSHOT_VALUES, week), partition_by="week")
     # Without observations, one empty batch still creates the table.
-    for monday in sorted(deliveries.partitions_of(deliveries.read())) or [None]:
-        upsert_batch(table, deliveries.read([monday]), monday)
+    for monday in sorted(row.week for row in batches.select("week").distinct().collect()) or [None]:
+        upsert_batch(table, batches.where(F.col("week") == monday), monday)
 
 
 def split_by_lateness(observations: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -100,10 +98,11 @@ def quarantine_negative_counters(observations: DataFrame, kept: StoredTable, qua
     A quarantined one names its ``bad_columns``, and ``reaches_fact`` if it is the best of its video-day,
     in which case it would fail the gate.
     """
+    observations = materialize(observations)
     kept.replace(observations.where(~has_negative_counter()))
     suspects = materialize(observations.where(has_negative_counter()).distinct())
-    rivals = kept.read().join(suspects, list(SNAPSHOT_KEY), "left_semi")
-    winners = best_per_day(rivals.unionByName(suspects)).select("source_order", F.lit(True).alias("reaches_fact"))
+    rivals = observations.join(suspects, list(SNAPSHOT_KEY), "left_semi")
+    winners = best_per_day(rivals).select("source_order", F.lit(True).alias("reaches_fact"))
     bad_columns = F.concat_ws(",", *(F.when(F.col(name) < 0, name) for name in COUNTERS))
     explained = suspects.withColumn("bad_columns", bad_columns).join(winners, "source_order", "left")
     quarantine.replace(explained.fillna(False, ["reaches_fact"]))

@@ -22,6 +22,8 @@ def expected_engagement(videos: DataFrame, min_views: int = 100) -> DataFrame:
         F.array(*(F.array(*(F.covar_pop(feature, other) for other in variables)) for feature in features)),
     ).first()
     means, covariances = (np.nan_to_num(np.array(values, dtype=float)) for values in moments)
+    # The covariances of a constant feature are only rounding noise.
+    covariances[covariances.diagonal() < 1e-24] = 0
     slopes = np.linalg.lstsq(covariances[:, :-1], covariances[:, -1], rcond=1e-12)[0]
 
     terms = (float(slope) * (feature - float(mean)) for slope, feature, mean in zip(slopes, features, means))

@@ -7,13 +7,14 @@ because one schema for all of them would lose the difference between 0 and "0".
 
 from datetime import datetime
 from functools import cache
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendmart.functions.numbers import counter, try_counter
+from trendmart.functions.numbers import try_counter
 from trendmart.functions.text import file_name, or_empty, path_order, topic_in_file_name
-from trendmart.functions.variants import array_at, first_set, has_key, is_object, text_at, text_if_set
+from trendmart.functions.variants import first_set, is_object, is_string, listed_objects, value_at, values_at
 from trendmart.operators.matching import with_search_text
 from trendmart.operators.observations import OBSERVATION_COLUMNS, clean_sightings, has_video_id
 
@@ -35,7 +36,6 @@ COUNTER_SPELLINGS = {
     "view_count": ("view_count", "viewCount", "statistics.viewCount"),
     "like_count": ("like_count", "likeCount", "statistics.likeCount"),
     "comment_count": ("comment_count", "commentCount", "statistics.commentCount"),
-    "stated_seconds": ("duration_seconds",),
 }
 
 ARTICLE_FIELDS = ("title", "description", "content")
@@ -85,9 +85,9 @@ def parse_documents(files: DataFrame) -> DataFrame:
 
 def _is_foreign() -> Column:
     """Whether the payload is news that was filed with the videos."""
-    foreign = has_key(F.col("payload"), "articles")
+    foreign = value_at(F.col("payload"), "articles").isNotNull()
     for key in ITEM_LISTS:
-        foreign &= ~has_key(F.col("payload"), key)
+        foreign &= value_at(F.col("payload"), key).isNull()
     return foreign
 
 
@@ -117,58 +117,71 @@ def extract_records(files: DataFrame, as_of: datetime) -> DataFrame:
     with neither, such as a corrupt one, still has one row.
     """
     about_file = [name for name in files.columns if name != "body"] + ["is_video", "is_news", "status"]
-    entries = parse_documents(files).select(*about_file, _corrupt_body(), *_envelope())
-    entries = entries.select("*", F.posexplode_outer(F.arrays_zip("item", "article")).alias("position", "entry"))
-    entries = entries.select(*about_file, "body", "position", "topic", "run_timestamp_utc", "entry.*")
-    sightings = entries.select(*about_file, "body", "position", "run_timestamp_utc", *_entry_fields())
-
-    stated = F.nullif(counter("stated_seconds").try_cast("int"), F.lit(0))
-    cleaned = clean_sightings(sightings, as_of)
-    return cleaned.withColumn("duration_seconds", F.coalesce(stated, "duration_seconds")).drop("stated_seconds")
+    spellings = ["topic", "duration_seconds", *chain(ID_SPELLINGS, *(TEXT_SPELLINGS | COUNTER_SPELLINGS).values())]
+    sightings = (
+        parse_documents(files)
+        .select(*about_file, _corrupt_body(), *_envelope())
+        .select("*", F.posexplode_outer(F.arrays_zip("items", "articles")).alias("position", "entry"))
+        .withColumns({"item": values_at(F.col("entry.items"), spellings), "article": F.col("entry.articles")})
+        .select(*about_file, "body", "position", "run_timestamp_utc", *_entry_fields())
+    )
+    duration = F.coalesce("stated_seconds", "duration_seconds")
+    return clean_sightings(sightings, as_of).withColumn("duration_seconds", duration).drop("stated_seconds")
 
 
 @cache
 def _envelope() -> list[Column]:
-    """A document's lists of items and articles, and the topic and run time that its items inherit."""
+    """A document's ``items`` and ``articles``, and the topic and run time that its items inherit."""
     root = F.col("payload")
-    listed = F.filter(F.coalesce(array_at(root), *(array_at(root, key) for key in ITEM_LISTS)), lambda x: is_object(x))
-    is_item_itself = first_set(root, ID_SPELLINGS).isNotNull() & ~_is_foreign() & F.get(listed, 0).isNull()
-    articles = F.filter(F.coalesce(array_at(root), array_at(root, "articles")), lambda x: is_object(x))
-    items = F.when(is_item_itself, F.array(root)).otherwise(listed)
+
+    def first_of(keys: tuple[str, ...]) -> Column:
+        return first_set(value_at(root, key) for key in keys)
+
+    listed = listed_objects(root, ITEM_LISTS)
+    is_item_itself = first_of(ID_SPELLINGS).isNotNull() & ~_is_foreign() & (F.size(listed) == 0)
     return [
-        F.coalesce(F.when(F.col("is_video"), items), F.array()).alias("item"),
-        F.coalesce(F.when(F.col("is_news"), articles), F.array()).alias("article"),
-        F.coalesce(first_set(root, ENVELOPE_TOPIC), topic_in_file_name("file_path")).alias("topic"),
-        first_set(root, ENVELOPE_RUN_TIME).alias("run_timestamp_utc"),
+        F.when(~F.col("is_video"), F.array()).when(is_item_itself, F.array(root)).otherwise(listed).alias("items"),
+        F.when(~F.col("is_news"), F.array()).otherwise(listed_objects(root, ["articles"])).alias("articles"),
+        F.coalesce(first_of(ENVELOPE_TOPIC), topic_in_file_name("file_path")).alias("topic"),
+        first_of(ENVELOPE_RUN_TIME).alias("run_timestamp_utc"),
     ]
 
 
 @cache
 def _entry_fields() -> list[Column]:
     """The raw text of an item's and an article's fields. A spelling is chosen first and read afterwards."""
-    item, article = F.col("item"), F.col("article")
-    article_text = F.struct(*(or_empty(text_at(article, name)).alias(name) for name in ARTICLE_FIELDS))
+
+    def spelled(*paths: str) -> list[Column]:
+        return [F.col(f"item.{path}") for path in paths]
+
+    article = F.col("article")
+    article_text = F.struct(*(or_empty(value_at(article, name, "string")).alias(name) for name in ARTICLE_FIELDS))
+    stated_seconds = try_counter(first_set(spelled("duration_seconds"), _as_number)).try_cast("int")
     return [
-        item.isNotNull().alias("has_item"),
+        F.col("item").isNotNull().alias("has_item"),
         F.when(article.isNotNull(), article_text).alias("article"),
-        F.coalesce(*(_id_if_set(item, path) for path in ID_SPELLINGS)).alias("video_id"),
-        F.coalesce(text_if_set(item, "topic"), "topic").alias("topic"),
-        *(first_set(item, paths).alias(name) for name, paths in TEXT_SPELLINGS.items()),
-        *(first_set(item, paths, true_as="1").alias(name) for name, paths in COUNTER_SPELLINGS.items()),
+        first_set(spelled(*ID_SPELLINGS), _as_video_id).alias("video_id"),
+        F.coalesce(first_set(spelled("topic")), "topic").alias("topic"),
+        F.nullif(stated_seconds, F.lit(0)).alias("stated_seconds"),
+        *(first_set(spelled(*paths)).alias(name) for name, paths in TEXT_SPELLINGS.items()),
+        *(first_set(spelled(*paths), _as_number).alias(name) for name, paths in COUNTER_SPELLINGS.items()),
     ]
 
 
-def _id_if_set(item: Column, path: str) -> Column:
+def _as_number(value: Column, text: Column) -> Column:
+    return F.when((text == "true") & ~is_string(value), "1").otherwise(text)
+
+
+def _as_video_id(value: Column, text: Column) -> Column:
     """Search hits wrap the id in an object. One without an id inside still hides the later spellings."""
-    is_wrapper = is_object(item, path) & (text_at(item, path) != "{}")
-    return F.when(is_wrapper, or_empty(text_if_set(item, f"{path}.videoId"))).otherwise(text_if_set(item, path))
+    return F.when(is_object(value), or_empty(first_set([value_at(value, "videoId")]))).otherwise(text)
 
 
 def declared_counts(files: DataFrame) -> DataFrame:
     """Per video file: the ``video_count`` that it declares, if any, and its real number of items."""
-    stated = try_counter(text_at(F.col("payload"), "video_count")).alias("declared_count")
+    stated = try_counter(value_at(F.col("payload"), "video_count", "string")).alias("declared_count")
     documents = parse_documents(files.where(is_video_file())).select("file_path", "landed_at", stated, *_envelope())
-    found = F.size("item").cast("bigint").alias("item_count")
+    found = F.size("items").cast("bigint").alias("item_count")
     return documents.select("file_path", "landed_at", "declared_count", found)
 
 

@@ -4,10 +4,10 @@ Every persona has a score for every video-day, which suits a short, fixed list o
 audience that grows with the data, see :mod:`trendmart.analytics.audience_picks`.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trendmart.functions.scores import minutes_needed, reach, recommendation_score, taste
+from trendmart.functions.scores import OTHER_TOPIC_AFFINITY, minutes_needed, reach, recommendation_score, taste
 from trendmart.functions.text import list_tokens
 from trendmart.operators.ranking import value_ranks, with_rank
 from trendmart.sources.scratch import materialize
@@ -70,14 +70,25 @@ def rank_for_personas(candidates: DataFrame, personas: DataFrame, top: int | Non
     if top is None:
         return _with_all_ranks(score_for_personas(candidates, personas))
 
-    # Videos of one topic that fit the same budgets are in the same order for every persona. Only the leaders
-    # of such a class can rank, so the others are never scored.
+    scores = score_for_personas(_leaders(candidates, personas, top), personas)
+    # Without a bonus for its topic, a video must also be among the leaders of all topics.
+    contending = scores.where(F.col("leads_all_topics") | (F.col("topical_affinity") > OTHER_TOPIC_AFFINITY))
+    return materialize(with_rank(contending, _RANKING, "recommendation_score", "recommendation_rank", top=top))
+
+
+def _leaders(candidates: DataFrame, personas: DataFrame, top: int) -> DataFrame:
+    """The candidates that can rank up to ``top`` for some persona.
+
+    Videos of one date and topic that fit the same budgets are in the same order for every persona. Only the
+    leaders of such a class can rank, so the others need not be scored.
+    """
     budgets = personas.agg(F.collect_set("available_time_minutes")).first()[0]
     missed = F.size(F.filter(F.lit(budgets).cast("array<bigint>"), lambda budget: budget < F.col("minutes_needed")))
     classed = materialize(candidates.withColumn("budgets_missed", missed))
-    alike = ["video_topic", "date_key", "budgets_missed", "rounds_by_sign"]
-    scores = score_for_personas(with_rank(classed, alike, "reach", "place", top=top).drop("place"), personas)
-    return materialize(with_rank(scores, _RANKING, "recommendation_score", "recommendation_rank", top=top))
+    alike = ["date_key", "budgets_missed", "rounds_by_sign"]
+    overall = F.dense_rank().over(Window.partitionBy(*alike).orderBy(F.desc("reach")))
+    leading = value_ranks(classed, ["video_topic", *alike], "reach", top=top).drop("ties", "rank")
+    return classed.join(materialize(leading.withColumn("leads_all_topics", overall <= top)), leading.columns)
 
 
 def _with_all_ranks(scores: DataFrame) -> DataFrame:

@@ -35,7 +35,7 @@ def mention_counts(dated_topics: DataFrame, articles: DataFrame) -> DataFrame:
         .groupBy("topic_category")
         .agg(F.sum("articles").alias("news_article_count"))
     )
-    latest = dated_topics.agg(F.max("date_key")).first()[0]
+    latest = dated_topics.agg(F.max("date_key").cast("string")).first()[0]
     return counts.select(F.lit(latest).cast("date").alias("date_key"), "*")
 
 

@@ -37,13 +37,9 @@ class StarSchema:
 
     def tables(self) -> schemas.Tables:
         """All eight tables by name. Those that don't depend on each other are built side by side."""
-        waves = (
-            ("_videos", "dim_channel", "dim_topic", "dim_user_profile"),
-            ("dim_date", "dim_video", *(fact.name for fact in schemas.FACTS)),
-        )
-        for wave in waves:
-            concurrently(self._observations.sparkSession, partial(getattr, self), wave)
-        return {table.name: getattr(self, table.name) for table in schemas.STAR}
+        self._build("_videos", "dim_channel", "dim_topic", "dim_user_profile")
+        names = [table.name for table in schemas.STAR]
+        return dict(zip(names, self._build(*names)))
 
     @cached_property
     def dim_date(self) -> DataFrame:
@@ -69,11 +65,13 @@ class StarSchema:
     @cached_property
     def dim_video(self) -> DataFrame:
         """One row per video, as its most-viewed observation describes it."""
+        self._build("_videos", "dim_channel", "dim_topic")
         return materialize(schemas.DIM_VIDEO.conform(self._with_channel_and_topic_keys(self._videos)))
 
     @cached_property
     def fact_video_daily_metrics(self) -> DataFrame:
         """One row per video-day, with that day's own channel and topic. Counters are running totals."""
+        self._build("_videos", "dim_channel", "dim_topic")
         days = self._video_days.join(self._videos.select("video_id", "video_key"), "video_id")
         days = days.select("date_key", "video_key", "channel_id", "topic_name", *COUNTERS, "engagement_rate")
         return _keyed(schemas.FACT_VIDEO, self._with_channel_and_topic_keys(days), ["date_key", "video_key"])
@@ -87,6 +85,7 @@ class StarSchema:
     @cached_property
     def fact_profile_video_recommendations(self) -> DataFrame:
         """One row per video-day and persona, with its recommendation score."""
+        self._build("_videos", "dim_topic", "dim_user_profile")
         days = with_video(self._video_days, self._videos).join(self.dim_topic, "topic_name")
         scores = score_for_personas(candidates(days, "video_key", "topic_key"), self.dim_user_profile)
         order = ["profile_key", F.desc("recommendation_score"), "date_key", "video_key"]
@@ -103,6 +102,10 @@ class StarSchema:
         )
         return number_rows(videos, ["video_title", "video_id"], "video_key")
 
+    def _build(self, *parts: str) -> list[DataFrame]:
+        """Build ``parts`` side by side. Whatever two of them share must have been built before."""
+        return concurrently(self._observations.sparkSession, partial(getattr, self), parts)
+
     def _with_channel_and_topic_keys(self, rows: DataFrame) -> DataFrame:
         return rows.join(self.dim_channel, "channel_id").join(self.dim_topic, "topic_name")
 

@@ -9,7 +9,7 @@ distinct values and joined back, as in :func:`trendmart.operators.ranking.value_
 from pyspark.sql import DataFrame, SparkSession
 
 from trendmart.operators.ranking import COUNTER_BAND
-from trendmart.schemas import Tables
+from trendmart.schemas import STAR, Tables
 
 TOPIC_TRENDS = """
     SELECT date_key, topic_name, video_count, news_article_count, total_views, total_likes, total_comments,
@@ -111,5 +111,28 @@ def create_views(spark: SparkSession) -> None:
 
 def evaluate_view(spark: SparkSession, name: str, tables: Tables) -> DataFrame:
     """A view's rows over ``tables``, leaving the session's own tables and views as they are."""
-    bindings = ", ".join(f"{table} AS (SELECT * FROM {{{table}}})" for table in tables)
-    return spark.sql(f"WITH {bindings} SELECT * FROM ({VIEWS[name]})", **tables)
+    return spark.sql(_bound(VIEWS[name], {table: f"{{{table}}}" for table in tables}), **tables)
+
+
+def create_lasting_views(spark: SparkSession, database: str, folder: str) -> None:
+    """Put the Parquet tables in ``folder`` and the four views into a catalog ``database``, for other sessions.
+
+    A catalog replaces its entries one at a time. Each view therefore names the files itself, so that it never
+    joins tables of two builds.
+    """
+    files = {table.name: f"parquet.{_quoted(f'{folder}/{table.name}')}" for table in STAR}
+    definitions = {table.name: f"SELECT {', '.join(table.columns)} FROM {files[table.name]}" for table in STAR}
+    definitions |= {name: _bound(definition, files) for name, definition in VIEWS.items()}
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
+    for name, definition in definitions.items():
+        spark.sql(f"CREATE OR REPLACE VIEW {_quoted(database)}.{name} AS {definition}")
+
+
+def _bound(definition: str, sources: dict[str, str]) -> str:
+    """A view's definition, with the tables that it names standing for ``sources``."""
+    bindings = (f"{table} AS (SELECT * FROM {source})" for table, source in sources.items() if table in definition)
+    return f"WITH {', '.join(bindings)} SELECT * FROM ({definition})"
+
+
+def _quoted(identifier: str) -> str:
+    return "`" + identifier.replace("`", "``") + "`"

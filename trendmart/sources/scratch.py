@@ -17,16 +17,17 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{_application_folder(spark, _shared_folder(spark))}/{label}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once, as a Parquet table in the shared folder, and return that table.
 
     Besides cutting lineage, this gives the planner a measured size in place of a guess. A join with the
     table is broadcast only if that size is under ``spark.sql.autoBroadcastJoinThreshold``. Otherwise it
-    is a plain shuffle join, whose hot keys adaptive execution splits over many tasks.
+    is a plain shuffle join, whose hot keys adaptive execution splits over many tasks. With
+    ``partition_by``, a filter on that column reads only its own files.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "table")
-    rows.write.options(**NO_SUCCESS_FILE).parquet(folder)
+    rows.write.options(**NO_SUCCESS_FILE).parquet(folder, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

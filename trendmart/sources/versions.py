@@ -108,10 +108,12 @@ class StoredTable:
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], batch: str | None = None
     ) -> list | None:
-        """Replace the partitions that ``changes`` touch by ``combine(stored, changes)``, and return them."""
+        """Replace the partitions that ``changes`` touch by ``combine(stored, changes)``, and return them.
+
+        If the table is divided, ``changes`` is read twice.
+        """
         if self.has_batch(batch):
             return []
-        changes = materialize(changes) if self._partition_by else changes
         touched = self.partitions_of(changes)
         self.replace(combine(self.read(touched, like=changes), changes), touched, batch)
         return touched

@@ -132,7 +132,7 @@ class PersonaPicks(RecordJob):
         merge_video_days(self._video_days, observations)
         earliest = self._catalog.upsert(observations)
 
-        history = self._video_days.read().where(F.col("date_key") >= earliest)
+        history = self._video_days.read().where(F.col("date_key") >= earliest.isoformat())
         affected = history.join(observations.select("video_id").distinct(), "video_id", "left_semi")
         dates = self._picks.partitions_of(affected)
         videos = candidates(with_video(self._video_days.read(dates), self._catalog.result()), "video_id")
