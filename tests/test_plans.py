@@ -5,20 +5,19 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import plan
+from tests.support import assert_same, plan, run_statement
+from trendmart.operators import joins, recommendations
 from trendmart.operators.ranking import COUNTER_BAND, with_rank
 from trendmart.operators.searches import hit_details
 from trendmart.queries import cleaning, inputs, reports, star
+from trendmart.queries.audience import audience_top3_today
 from trendmart.session import temporary_settings
 from trendmart.sources.scratch import materialize
 
-# Nothing is broadcast, and a few kilobytes already count as a full partition.
-AS_IF_LARGE = {
+# Nothing is broadcast, and adaptive execution does not come to the rescue.
+UNAIDED = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "10k",
+    "spark.sql.adaptive.enabled": "false",
     "spark.sql.shuffle.partitions": "64",
 }
 
@@ -59,19 +58,33 @@ def hot_ids(spark):
     return materialize(spark.range(60_000, numPartitions=8).select(F.xxhash64("id").alias("id"), key.alias("key")))
 
 
-def splits_a_hot_key(build, spark) -> bool:
-    with temporary_settings(spark, AS_IF_LARGE):
-        result = build()
-        result.toArrow()
-        return "skew=true" in plan(result, "simple")
+@pytest.fixture
+def unaided(spark, monkeypatch):
+    monkeypatch.setattr(joins, "parallelism", lambda _: 8)
+    with temporary_settings(spark, UNAIDED):
+        yield
+
+
+def largest_task_share(result) -> float:
+    sizes = [size for _, size in result.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+def test_a_lookup_spreads_a_hot_key_and_loses_no_row(spark, hot_ids, unaided, how):
+    rows = hot_ids.withColumn("key", F.nullif("key", F.lit(1)))
+    table = spark.range(80_000).selectExpr("int(id % 40000) AS key", "id AS value")
+    plain, salted = rows.join(table, "key", how), joins.lookup(rows, table, "key", how=how)
+    assert_same(salted, plain)
+    assert largest_task_share(salted) < 0.15 < 0.33 < largest_task_share(plain)
 
-def test_a_tied_value_is_ranked_by_several_tasks(spark, hot_ids):
+
+def test_a_tied_value_is_ranked_by_several_tasks(hot_ids, unaided):
     rows = hot_ids.withColumn("day", F.col("key") % 2)
-    assert splits_a_hot_key(lambda: with_rank(rows, ["day"], "key", "rank", COUNTER_BAND), spark)
+    assert largest_task_share(with_rank(rows, ["day"], "key", "rank", COUNTER_BAND)) < 0.15
 
 
-def test_a_much_hit_video_is_joined_by_several_tasks(spark, hot_ids):
+def test_a_much_hit_video_is_joined_by_several_tasks(spark, hot_ids, unaided):
     responses = hot_ids.selectExpr(
         "id AS response_id",
         "key % 2 AS run_id",
@@ -81,4 +94,13 @@ def test_a_much_hit_video_is_joined_by_several_tasks(spark, hot_ids):
     details = spark.range(60_000).selectExpr(
         "id AS detail_id", "id % 2 AS run_id", "id AS fetched_at", "hex(id) AS video_id"
     )
-    assert splits_a_hot_key(lambda: hit_details(responses, details), spark)
+    assert largest_task_share(hit_details(responses, details)) < 0.15
+
+
+@pytest.mark.parametrize("query", [star.fact_video_daily_metrics, reports.profile_recommendations, audience_top3_today])
+def test_results_are_the_same_when_nothing_is_small_enough_to_broadcast(spark, odd_dir, monkeypatch, query):
+    monkeypatch.setattr(recommendations, "_BROADCAST_RANK_ARRAYS", 0)
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        result = query(spark, odd_dir)
+        assert "Broadcast" not in plan(result) and "Cartesian" not in plan(result)
+        assert_same(result, run_statement(odd_dir, query.__name__))

@@ -2,7 +2,6 @@
 
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
-from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -36,9 +35,9 @@ def test_daily_distinct_counts(spark, any_dir):
 
 def test_rolling_reach(spark, any_dir):
     days = grouped(run_statement(any_dir, "observations"), 2, "date_key", "topic_category", "video_id", "channel_id")
-    expected = []
+    numbered, expected = {(day.toordinal(), topic): seen for (day, topic), seen in days.items()}, []
     for day, topic in days:
-        window = [days[key] for back in range(7) if (key := (day - timedelta(back), topic)) in days]
+        window = [numbered[key] for back in range(7) if (key := (day.toordinal() - back, topic)) in numbered]
         expected.append((day, topic, len(window), *distinct_counts([row for seen in window for row in seen])))
     assert rows(insights.approx_rolling_reach(spark, any_dir)) == expected
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from trendmart.functions.scores import recommendation_score, taste
 from trendmart.functions.text import list_tokens
+from trendmart.operators.joins import lookup
 from trendmart.operators.matching import substring_join
 from trendmart.operators.ranking import top_per_group
 from trendmart.operators.recommendations import candidates
@@ -44,8 +45,7 @@ def best_for_viewers(viewers: DataFrame, video_days: DataFrame, picks: int = 3)
     fitting = F.filter("videos", lambda video: video["minutes_needed"] <= F.col("available_time_minutes"))
     shortlist = F.concat(F.slice("videos", 1, picks), F.slice(fitting, 1, picks))
     scored = (
-        viewers.withColumn("shelf", F.explode(own_shelves))
-        .join(shelves, "shelf")
+        lookup(viewers.withColumn("shelf", F.explode(own_shelves)), shelves, "shelf")
         .select(*viewers.columns, "rounds_by_sign", F.inline(shortlist))
         .withColumn("taste", taste(F.col("video_topic"), F.col("preferred"), F.col("interests")))
         .select("profile_id", "video_id", "taste.affinity", recommendation_score(F.col("taste.points")))
@@ -61,7 +61,7 @@ def channel_exposure(picks: DataFrame, video_days: DataFrame, channels: DataFram
     """Per channel, how often its videos are among the viewers' ``picks``, which shows whom the score favours."""
     owners = video_days.select("video_id", F.col("video_channel_id").alias("channel_id"))
     return (
-        picks.join(owners, "video_id")
+        lookup(materialize(picks), owners, "video_id")
         .groupBy("channel_id")
         .agg(
             F.count("*").alias("picks"),

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendmart.functions.numbers import mean_rate, quotient
+from trendmart.operators.joins import lookup
 from trendmart.operators.observations import topic_category
 from trendmart.operators.ranking import COUNTER_BAND, top_per_group, value_ranks
 from trendmart.sources.scratch import materialize
@@ -116,8 +117,7 @@ def engagement_rollup(videos: DataFrame) -> DataFrame:
     )
     middle = F.shiftright("video_count", 1) + 1
     return (
-        value_ranks(grouped, ["group"], "view_count", COUNTER_BAND)
-        .join(materialize(totals), "group")
+        lookup(value_ranks(grouped, ["group"], "view_count", COUNTER_BAND), materialize(totals), "group")
         .where(middle.between(F.col("rank"), F.col("rank") + F.col("ties") - 1))
         .withColumnRenamed("view_count", "median_views")
         .select("group.*", "video_count", "total_views", "median_views", "avg_engagement_rate")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from trendmart.operators.ranking import Order
 from trendmart.operators.recommendations import candidates, score_for_personas
+from trendmart.session import parallelism
 
 _LIST = ("date_key", "profile_key")
 _MOST_MINUTES = (2**63 - 1) // 60
@@ -30,7 +31,7 @@ def watchlists(video_days: DataFrame, personas: DataFrame) -> DataFrame:
     # Videos of one topic and length are in the same order for every persona, so they are cut before scoring.
     # A salted pass comes first, in case one such group holds a large share of a day.
     alike = ["duration_seconds", "date_key", "video_topic", "rounds_by_sign"]
-    salt = F.pmod(F.xxhash64("video_id"), F.lit(personas.sparkSession.sparkContext.defaultParallelism))
+    salt = F.pmod(F.xxhash64("video_id"), F.lit(parallelism(personas.sparkSession)))
     videos = candidates(video_days, "video_id", "duration_seconds").where(F.col("duration_seconds") > 0)
     for groups in ([*alike, salt], alike):
         videos = _as_many_as_fit(videos, groups, [F.desc("reach"), "video_id"], largest_budget)

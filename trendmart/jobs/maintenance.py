@@ -74,7 +74,7 @@ def backfill(table: StoredTable, late: DataFrame) -> DataFrame:
         arrivals.join(before, "date_key", "full")
         .join(figures("after"), "date_key")
         .fillna(0)
-        .withColumn("rewritten", F.col("date_key").isin(rewritten))
+        .withColumn("rewritten", F.col("date_key").isin([day.isoformat() for day in rewritten]))
     )
 
 

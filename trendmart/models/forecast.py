@@ -10,6 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from trendmart.operators.joins import lookup
 from trendmart.sources.scratch import materialize
 
 # Fractions are counted in hundredths from -2 to 2, which makes the medians exact and their input small.
@@ -42,11 +43,8 @@ def forecast_views(video_days: DataFrame, first_forecast: date) -> DataFrame:
     cases = materialize(forecast_cases(video_days)).withColumns({"growth": growth, "band": band})
     model = _median_fractions(cases.where((F.col("date_key") < first_forecast) & (F.col("growth") != 0)))
     predicted = F.col("previous_views") * F.exp(F.coalesce("fraction", F.lit(0.0)) * F.col("growth"))
-    return (
-        cases.where(F.col("date_key") >= first_forecast)
-        .join(materialize(model), "band", "left")
-        .select("date_key", "video_id", "previous_views", "actual_views", predicted.alias("predicted_views"))
-    )
+    later = lookup(cases.where(F.col("date_key") >= first_forecast), materialize(model), "band", how="left")
+    return later.select("date_key", "video_id", "previous_views", "actual_views", predicted.alias("predicted_views"))
 
 
 def _median_fractions(training: DataFrame) -> DataFrame:

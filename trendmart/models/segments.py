@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendmart.operators.itemsets import greedy_cover, weigh_sets
+from trendmart.operators.joins import lookup
 from trendmart.operators.profiles import preferred_basket
 from trendmart.sources.scratch import materialize
 
@@ -31,7 +32,7 @@ def segment_viewers(viewers: DataFrame, segments: int = 8, iterations: int = 1)
     own = F.filter("distances", lambda distance: distance["segment_id"] == F.col("segment_id"))[0]["squared"]
     placed = _with_distances(assigned).select("point", "segment_id", own.alias("squared_distance"))
     counted = members.select("profile_id", F.size("items").alias("token_count"), _point_id().alias("point"))
-    return counted.join(materialize(placed), "point").drop("point")
+    return lookup(counted, materialize(placed), "point").drop("point")
 
 
 def _point_id() -> Column:
@@ -54,8 +55,8 @@ def _with_distances(assigned: DataFrame) -> DataFrame:
         return F.struct(squared.alias("squared"), F.lit(segment_id).alias("segment_id"))
 
     distances = F.array(*(distance(*mean) for mean in means)).cast("array<struct<squared: double, segment_id: int>>")
-    per_point = coordinates.drop("segment_id").join(masses, "item").groupBy("point").agg(distances.alias("distances"))
-    return assigned.join(per_point, "point")
+    per_point = lookup(coordinates.drop("segment_id"), masses, "item").groupBy("point")
+    return assigned.join(per_point.agg(distances.alias("distances")), "point")
 
 
 def _exact_sum(value: Column, as_type: str = _EXACT) -> Column:

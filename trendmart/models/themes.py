@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from trendmart.analytics.trends import stories
 from trendmart.functions.text import terms
 from trendmart.operators.graphs import connected_components
+from trendmart.operators.joins import lookup
 from trendmart.operators.matching import TopicMatcher, tracked_categories
 from trendmart.operators.ranking import first_per_group, top_per_group
 from trendmart.sources.scratch import materialize
@@ -59,12 +60,12 @@ def discover_themes(
         .withColumn("distinctness", distinctness)
         .where(F.col("distinctness") >= _MIN_DISTINCTNESS)
     )
-    uses = materialize(words.join(keywords, "word", "left_semi"))
+    uses = materialize(lookup(words, keywords, "word", how="left_semi"))
     links = _strongest_links(uses, keywords, total, min_stories)
     members = connected_components(keywords.select(F.col("word").alias("node")), links).toDF("word", "component")
 
     themes = (
-        uses.join(members, "word")
+        lookup(uses, members, "word")
         .groupBy("component", "article_id", "date_key", "is_uncovered")
         .count()
         .groupBy("component")

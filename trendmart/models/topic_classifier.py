@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendmart.functions.text import or_empty, terms
+from trendmart.operators.joins import lookup
 from trendmart.operators.observations import UNKNOWN_TOPIC, best_of
 from trendmart.sources.scratch import materialize
 
@@ -45,8 +46,7 @@ def train(labelled: DataFrame) -> DataFrame:
 def predict(model: DataFrame, videos: DataFrame, fallback: str | None) -> DataFrame:
     """Add ``predicted_topic`` and, as ``confidence``, its share of the votes. Without votes: ``fallback`` and 0."""
     winners = (
-        videos.select("video_id", F.explode(_features()).alias("feature"))
-        .join(model, "feature")
+        lookup(videos.select("video_id", F.explode(_features()).alias("feature")), model, "feature")
         .groupBy("video_id", "topic")
         .agg(F.sum("vote").alias("votes"))
         .groupBy("video_id")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from trendmart.operators.joins import lookup
 from trendmart.sources.scratch import materialize
 
 
@@ -16,7 +17,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     nearest = nodes.select("node", "node").toDF(*links.columns).union(links)
     labels = materialize(nearest.groupBy("node").agg(F.min("neighbour").alias("component")))
     while True:
-        hops = labels.join(labels.toDF("component", "next"), "component")
+        hops = lookup(labels, labels.toDF("component", "next"), "component")
         heard = links.join(hops.select(F.col("node").alias("neighbour"), "next"), "neighbour")
         # A node offers the smallest label that it has heard of to itself and to the node that labels it.
         offers = hops.join(heard.groupBy("node").agg(F.min("next").alias("heard")), "node", "left").select(
@@ -37,14 +38,14 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     """
     size = max(nodes.count(), 1)
     outgoing = materialize(edges.groupBy("source").agg(F.sum("weight").alias("outgoing")))
-    shares = edges.join(outgoing, "source").select("source", "target", F.col("weight") / F.col("outgoing"))
+    shares = lookup(edges, outgoing, "source").select("source", "target", F.col("weight") / F.col("outgoing"))
     # An empty share from each node to itself keeps nodes that receive nothing in the result of every step.
     shares = materialize(shares.union(nodes.select("node", "node", F.lit(0.0))).toDF("node", "target", "share"))
 
     scores = nodes.select("node", F.lit(1 / size).alias("score"))
     for _ in range(iterations):
         passed_on = damping * F.sum(F.col("score") * F.col("share"))
-        received = shares.join(scores, "node").groupBy("target").agg(passed_on.alias("received"))
+        received = lookup(shares, scores, "node").groupBy("target").agg(passed_on.alias("received"))
         flow = Observation()
         received = materialize(received.observe(flow, F.sum("received").alias("total")))
         # What did not flow along edges, the damped part and the scores of dead ends, is shared equally.

@@ -11,6 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trendmart.operators.joins import lookup
 from trendmart.sources.scratch import materialize
 
 
@@ -69,17 +70,17 @@ def association_rules(sets: DataFrame, min_count: int, min_share: Fraction, min_
     needed = max(min_count, ceil(min_share * total))
 
     singles = materialize(item_counts(sets).where(F.col("holders") >= needed))
+    members = sets.select(F.sha2(F.to_json("items"), 256).alias("set_id"), "weight", F.explode("items").alias("item"))
     pruned = (
-        sets.select(F.sha2(F.to_json("items"), 256).alias("set_id"), "weight", F.explode("items").alias("item"))
-        .join(singles, "item", "left_semi")
+        lookup(members, singles, "item", how="left_semi")
         .groupBy("set_id", "weight")
         .agg(F.sort_array(F.collect_list("item")).alias("items"))
     )
     tails = materialize(_split_heads(pruned.drop("set_id"), "a"))
     pairs = materialize(_count_last(tails, "b").where(F.col("shared") >= needed))
     partners = materialize(pairs.groupBy("a").agg(F.collect_list("b").alias("partners")))
-    promising = tails.join(partners, "a").select("a", F.array_intersect("items", "partners").alias("items"), "weight")
-    triples = _count_last(_split_heads(promising, "b"), "c").where(F.col("shared") >= needed)
+    promising = lookup(tails, partners, "a").withColumn("items", F.array_intersect("items", "partners"))
+    triples = _count_last(_split_heads(promising.drop("partners"), "b"), "c").where(F.col("shared") >= needed)
 
     frequent_pairs = pairs.select(F.array("a", "b").alias("items"), "shared")
     frequent = frequent_pairs.union(triples.select(F.array("a", "b", "c"), "shared"))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendmart.functions.text import distinct_words, search_text, strip
+from trendmart.operators.joins import lookup
 from trendmart.operators.observations import topic_category
 from trendmart.sources.scratch import materialize
 
@@ -90,20 +91,20 @@ class TopicMatcher:
         text_words = keyed.select("text_id", F.explode(distinct_words("search_text")).alias("text"))
         topic_words = self._topics.select("topic_category", "words", F.explode("words").alias("term"))
         inside = materialize(substring_join(text_words.select("text"), topic_words.select("term")))
-        found = text_words.join(inside, "text").groupBy("text_id").agg(F.collect_set("term").alias("found"))
+        per_text = lookup(text_words, inside, "text").groupBy("text_id")
+        found = materialize(per_text.agg(F.collect_set("term").alias("found")))
 
         uses = topic_words.groupBy("term").agg(F.count("*").alias("uses"))
         rarest = F.min(F.struct("uses", "term"))["term"].alias("term")
         anchored = topic_words.join(materialize(uses), "term").groupBy("topic_category", "words").agg(rarest)
         tags = (
-            found.withColumn("term", F.explode("found"))
-            .join(materialize(anchored), "term")
+            lookup(found.withColumn("term", F.explode("found")), materialize(anchored), "term")
             .where(F.size(F.array_except("words", "found")) == 0)
             .groupBy("text_id")
             .agg(F.sort_array(F.collect_list("topic_category")).alias("topics"))
         )
-        none = F.array().cast("array<string>")
-        return keyed.join(materialize(tags), "text_id", "left").withColumn("topics", F.coalesce("topics", none))
+        tagged = lookup(keyed, materialize(tags), "text_id", how="left")
+        return tagged.withColumn("topics", F.coalesce("topics", F.array()))
 
 
 def substring_join(texts: DataFrame, terms: DataFrame) -> DataFrame:
@@ -123,5 +124,5 @@ def substring_join(texts: DataFrame, terms: DataFrame) -> DataFrame:
         .withColumn("start", F.explode(F.sequence(F.lit(1), last_start)))
         .select("text_id", F.substr("bytes", "start", "length").alias("piece"))
     )
-    hits = pieces.join(terms, F.col("piece") == F.col("term").cast("binary")).select("text_id", "term").distinct()
-    return hits.join(keyed, "text_id").select("text", "term")
+    hits = lookup(pieces, terms.withColumn("piece", F.col("term").cast("binary")), "piece")
+    return hits.select("text_id", "term").distinct().join(keyed, "text_id").select("text", "term")

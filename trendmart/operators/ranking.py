@@ -6,6 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trendmart.operators.joins import lookup
 from trendmart.sources.scratch import materialize
 
 # Width of the bands that integer counters are ranked in; one task sorts at most this many values of a band.
@@ -83,12 +84,12 @@ def _rows_above(groups: Sequence[str], value: str) -> Column:
 def with_rank(
     rows: DataFrame, groups: Sequence[str], value: str, name: str, band: int | None = None, top: int | None = None
 ) -> DataFrame:
-    """SQL's ``RANK()`` by descending ``value``, for groups too large for a window. Reads ``rows`` twice.
+    """SQL's ``RANK()`` by descending ``value``, for groups too large for a window. Rereads ``rows``.
 
     ``band`` and ``top`` are those of :func:`value_ranks`; rows ranked after ``top`` are left out.
     """
     ranks = value_ranks(rows, groups, value, band, top).select(*groups, value, F.col("rank").alias(name))
-    return rows.join(materialize(ranks), [*groups, value])
+    return lookup(rows, materialize(ranks), *groups, value)
 
 
 def topic_rank(period: str) -> Column:

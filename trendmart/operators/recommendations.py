@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from trendmart.functions.scores import OTHER_TOPIC_AFFINITY, minutes_needed, reach, recommendation_score, taste
 from trendmart.functions.text import list_tokens
+from trendmart.operators.joins import lookup
 from trendmart.operators.ranking import value_ranks, with_rank
 from trendmart.sources.scratch import materialize
 
@@ -37,7 +38,7 @@ def score_for_personas(candidates: DataFrame, personas: DataFrame) -> DataFrame:
     """
     candidates = materialize(candidates)
     tastes = materialize(_tastes(candidates.select("video_topic").distinct(), personas))
-    return candidates.join(tastes, "video_topic").select(
+    return lookup(candidates, tastes, "video_topic").select(
         *candidates.columns,
         "profile_key",
         "available_time_minutes",
@@ -88,7 +89,7 @@ def _leaders(candidates: DataFrame, personas: DataFrame, top: int) -> DataFrame:
     alike = ["date_key", "budgets_missed", "rounds_by_sign"]
     overall = F.dense_rank().over(Window.partitionBy(*alike).orderBy(F.desc("reach")))
     leading = value_ranks(classed, ["video_topic", *alike], "reach", top=top).drop("ties", "rank")
-    return classed.join(materialize(leading.withColumn("leads_all_topics", overall <= top)), leading.columns)
+    return lookup(classed, materialize(leading.withColumn("leads_all_topics", overall <= top)), *leading.columns)
 
 
 def _with_all_ranks(scores: DataFrame) -> DataFrame:
@@ -103,6 +104,8 @@ def _with_all_ranks(scores: DataFrame) -> DataFrame:
     by_cent = F.map_values(F.map_zip_with(F.map_from_arrays(every_cent, every_cent), found, lambda key, _, rank: rank))
     ranks = value_ranks(scores, _RANKING, "recommendation_score").withColumns(place)
     packed = materialize(ranks.groupBy(*_RANKING, "points").agg(by_cent.alias("ranks")))
-    lookup = F.broadcast(packed) if packed.count() <= _BROADCAST_RANK_ARRAYS else packed
-    ranked = scores.withColumns(place).join(lookup, [*_RANKING, "points"])
+    if packed.count() <= _BROADCAST_RANK_ARRAYS:
+        ranked = scores.withColumns(place).join(F.broadcast(packed), [*_RANKING, "points"])
+    else:
+        ranked = lookup(scores.withColumns(place), packed, *_RANKING, "points")
     return ranked.select(*scores.columns, F.col("ranks")[F.col("cents")].alias("recommendation_rank"))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trendmart.operators.joins import lookup
 from trendmart.operators.ranking import first_per_group
 
 # The number of results that a search asks for. Anything after them is not part of its answer.
@@ -24,6 +25,4 @@ def hit_details(responses: DataFrame, details: DataFrame, results: int = RESULTS
     """Each hit with the last detail record that its run fetched. Hits without one vanish; copies count once."""
     hits = top_hits(first_per_group(responses, ["response_id"], ["run_at"]), results)
     latest = first_per_group(details, ["run_id", "video_id"], [F.desc("fetched_at"), F.desc("detail_id")])
-    # With a key of its own the join gets its own shuffle, in which a much-hit video can be split over tasks.
-    key = F.struct("run_id", "video_id")
-    return hits.withColumn("key", key).join(latest.withColumn("key", key).drop("run_id", "video_id"), "key").drop("key")
+    return lookup(hits, latest, "run_id", "video_id")

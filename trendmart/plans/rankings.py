@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendmart.functions.numbers import engagement_count, quotient
+from trendmart.operators.joins import lookup
 from trendmart.operators.observations import COUNTERS
 from trendmart.operators.ranking import COUNTER_BAND, topic_rank, with_rank
 from trendmart.operators.recommendations import candidates, rank_for_personas
@@ -32,17 +33,10 @@ def top_videos(video_days: DataFrame, channels: DataFrame, top: int | None = Non
     about = ["video_id", "video_title", "published_at", "duration_seconds", *COUNTERS, "engagement_rate"]
     days = video_days.select("date_key", "topic_name", "channel_id", *about)
     days, channels = concurrently(days.sparkSession, materialize, [days, channels])
-    return (
-        with_rank(days, ["date_key"], "view_count", "daily_view_rank", COUNTER_BAND, top)
-        .join(channels, "channel_id")
-        .select(
-            "date_key",
-            "topic_name",
-            "channel_name",
-            *about,
-            engagement_count("like_count", "comment_count").alias("engagement_count"),
-            "daily_view_rank",
-        )
+    ranked = with_rank(days, ["date_key"], "view_count", "daily_view_rank", COUNTER_BAND, top)
+    count = engagement_count("like_count", "comment_count").alias("engagement_count")
+    return lookup(ranked, channels, "channel_id").select(
+        "date_key", "topic_name", "channel_name", *about, count, "daily_view_rank"
     )
 
 
@@ -54,14 +48,15 @@ def profile_recommendations(
     ``video_days`` went through ``with_video``. With ``channels``, the result names the video's channel. Videos
     are described before they are scored, so the much larger set of scores meets only small tables.
     """
-    channel_name = []
-    if channels is not None:
-        channel_name = ["channel_name"]
-        video_days = video_days.join(materialize(channels.toDF("video_channel_id", *channel_name)), "video_channel_id")
-    video = ["video_id", "video_title", "duration_seconds"]
-    about = ["topic_name", *channel_name, *video, "view_count", "engagement_rate"]
+    about = ["topic_name", "video_id", "video_title", "duration_seconds", "view_count", "engagement_rate"]
+    if channels is None:
+        videos = candidates(video_days, *about)
+    else:
+        parts = [candidates(video_days, *about, "video_channel_id"), channels.toDF("video_channel_id", "channel_name")]
+        videos = lookup(*concurrently(personas.sparkSession, materialize, parts), "video_channel_id")
+        about.insert(1, "channel_name")
     return (
-        rank_for_personas(candidates(video_days, *about), personas, top)
+        rank_for_personas(videos, personas, top)
         .join(personas.select("profile_key", "persona", "business_goal"), "profile_key")
         .select(
             "date_key",

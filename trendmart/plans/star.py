@@ -6,14 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendmart import schemas
-from trendmart.operators.observations import (
-    COUNTERS,
-    best_per_day,
-    best_per_video,
-    channel_names,
-    topic_category,
-    with_video,
-)
+from trendmart.operators.joins import lookup
+from trendmart.operators.observations import best_per_day, best_per_video, channel_names, topic_category, with_video
 from trendmart.operators.profiles import number_profiles
 from trendmart.operators.ranking import Order, number_rows
 from trendmart.operators.recommendations import candidates, score_for_personas
@@ -72,9 +66,9 @@ class StarSchema:
     def fact_video_daily_metrics(self) -> DataFrame:
         """One row per video-day, with that day's own channel and topic. Counters are running totals."""
         self._build("_videos", "dim_channel", "dim_topic")
-        days = self._video_days.join(self._videos.select("video_id", "video_key"), "video_id")
-        days = days.select("date_key", "video_key", "channel_id", "topic_name", *COUNTERS, "engagement_rate")
-        return _keyed(schemas.FACT_VIDEO, self._with_channel_and_topic_keys(days), ["date_key", "video_key"])
+        video_keys = self._videos.select("video_id", "video_key")
+        days = self._with_channel_and_topic_keys(self._video_days).join(video_keys, "video_id")
+        return _keyed(schemas.FACT_VIDEO, days, ["date_key", "video_key"])
 
     @cached_property
     def fact_topic_daily_metrics(self) -> DataFrame:
@@ -86,7 +80,7 @@ class StarSchema:
     def fact_profile_video_recommendations(self) -> DataFrame:
         """One row per video-day and persona, with its recommendation score."""
         self._build("_videos", "dim_topic", "dim_user_profile")
-        days = with_video(self._video_days, self._videos).join(self.dim_topic, "topic_name")
+        days = with_video(lookup(self._video_days, self.dim_topic, "topic_name"), self._videos)
         scores = score_for_personas(candidates(days, "video_key", "topic_key"), self.dim_user_profile)
         order = ["profile_key", F.desc("recommendation_score"), "date_key", "video_key"]
         return _keyed(schemas.FACT_RECOMMENDATIONS, scores, order)
@@ -107,7 +101,7 @@ class StarSchema:
         return concurrently(self._observations.sparkSession, partial(getattr, self), parts)
 
     def _with_channel_and_topic_keys(self, rows: DataFrame) -> DataFrame:
-        return rows.join(self.dim_channel, "channel_id").join(self.dim_topic, "topic_name")
+        return lookup(lookup(rows, self.dim_channel, "channel_id"), self.dim_topic, "topic_name")
 
 
 def calendar_dimension(dated: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from trendmart.jobs.daily import Locations, run_daily
 from trendmart.jobs.gate import GateFailed
 from trendmart.jobs.ingestion import ingest, restore_landing_zone
 from trendmart.jobs.transform import build_processed_zone, build_tables
+from trendmart.operators.joins import lookup
 from trendmart.operators.quality import control_totals, union_all
 from trendmart.queries import inputs
 from trendmart.sources.database import Database
@@ -76,14 +77,12 @@ def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     trends = zone.table(schemas.FACT_TOPIC).select("date_key", "topic_key", "trend_score")
     scores = zone.table(schemas.FACT_RECOMMENDATIONS).groupBy("date_key", "video_key")
+    days = lookup(zone.table(schemas.FACT_VIDEO), zone.table(schemas.DIM_TOPIC), "topic_key")
+    days = lookup(lookup(days, trends, "date_key", "topic_key"), zone.table(schemas.DIM_CHANNEL), "channel_key")
     context = [*videos.columns[1:], "channel_name", "topic_name", "trend_score", "best_score"]
     return (
-        zone.table(schemas.FACT_VIDEO)
-        .join(scores.agg(F.max("recommendation_score").alias("best_score")), ["date_key", "video_key"], "left")
+        days.join(scores.agg(F.max("recommendation_score").alias("best_score")), ["date_key", "video_key"], "left")
         .join(videos, "video_key")
-        .join(zone.table(schemas.DIM_CHANNEL), "channel_key")
-        .join(zone.table(schemas.DIM_TOPIC), "topic_key")
-        .join(trends, ["date_key", "topic_key"])
         .select(*schemas.FACT_VIDEO.columns, *context)
     )
 

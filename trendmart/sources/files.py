@@ -9,19 +9,19 @@ import hashlib
 import posixpath
 import shutil
 import sys
-from collections import deque
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import lru_cache, partial
-from math import inf
 from uuid import uuid4
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendmart.session import parallelism
 from trendmart.sources import filesystem
 from trendmart.sources.scratch import materialize
 
@@ -34,8 +34,8 @@ _CHUNK_BYTES = 8 * 1024 * 1024
 _TASK_BYTES = 256 * 1024 * 1024
 _OPENING_BYTES = 16 * 1024
 
-# How many entries a task lists in each pass before it hands its remaining folders on to other tasks.
-_LISTING_PASSES = (1_000, 20_000, inf)
+# Folders down to this depth are shared out anew among the tasks. Each deeper one stays with its parent's task.
+_SHARED_LEVELS = 4
 _ENTRY = pa.schema(
     {"file_path": pa.string(), "is_folder": pa.bool_(), "size_bytes": pa.int64(), "modified_ns": pa.int64()}
 )
@@ -96,32 +96,32 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
         "'' AS file_path", "true AS is_folder", "0L AS size_bytes", "0L AS modified_ns"
     )
     schema = entries.schema.toNullable()
-    for number, allowance in enumerate(_LISTING_PASSES):
-        if number:
-            entries = entries.repartition(spark.sparkContext.defaultParallelism, "file_path")
-        entries = entries.mapInArrow(partial(_descend, uri, allowance), schema)
+    for _ in range(_SHARED_LEVELS):
+        entries = entries.mapInArrow(partial(_open_folders, uri, False), schema)
+        entries = entries.repartition(parallelism(spark), "file_path")
+    entries = entries.mapInArrow(partial(_open_folders, uri, True), schema)
     landed_at = F.timestamp_micros(F.expr("modified_ns div 1000"))
     return materialize(entries.select("file_path", "size_bytes", landed_at.alias("landed_at")))
 
 
-def _descend(uri: str, allowance: float, batches: Batches) -> Batches:
-    root, folders = _Folder(uri), deque()
+def _open_folders(uri: str, to_any_depth: bool, batches: Batches) -> Batches:
+    """Replace each folder among the entries by what it holds."""
+    root = _Folder(uri)
+
+    def opened(entries: pa.RecordBatch) -> Batches:
+        yield entries.filter(pc.invert(entries["is_folder"]))
+        for folder in entries.filter(entries["is_folder"])["file_path"].to_pylist():
+            held = pa.RecordBatch.from_pylist(root.entries(folder), entries.schema)
+            yield from opened(held) if to_any_depth else [held]
+
     for batch in batches:
-        entries = batch.to_pylist()
-        while True:
-            folders.extend(entry for entry in entries if entry["is_folder"])
-            yield pa.RecordBatch.from_pylist([entry for entry in entries if not entry["is_folder"]], _ENTRY)
-            if not folders or allowance <= 0:
-                break
-            entries = root.entries(folders.popleft()["file_path"])
-            allowance -= len(entries)
-    yield pa.RecordBatch.from_pylist(list(folders), _ENTRY)
+        yield from opened(batch.cast(_ENTRY))
 
 
 def _spread(listing: DataFrame) -> DataFrame:
     """Share out a listing by the bytes that it stands for, which Spark cannot see in its few columns."""
     work = listing.agg(F.sum(F.col("size_bytes") + _OPENING_BYTES)).first()[0] or 0
-    tasks = max(listing.sparkSession.sparkContext.defaultParallelism, work // _TASK_BYTES)
+    tasks = max(parallelism(listing.sparkSession), work // _TASK_BYTES)
     return listing.repartition(tasks, "file_path")
 
 

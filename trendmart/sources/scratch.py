@@ -6,6 +6,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trendmart.session import is_local
 from trendmart.sources import filesystem
 
 # Writer options for folders that are only read after their write has returned.
@@ -20,10 +21,8 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once, as a Parquet table in the shared folder, and return that table.
 
-    Besides cutting lineage, this gives the planner a measured size in place of a guess. A join with the
-    table is broadcast only if that size is under ``spark.sql.autoBroadcastJoinThreshold``. Otherwise it
-    is a plain shuffle join, whose hot keys adaptive execution splits over many tasks. With
-    ``partition_by``, a filter on that column reads only its own files.
+    Besides cutting lineage, this gives the planner a measured size in place of a guess, so the table is
+    broadcast only if it really is small. With ``partition_by``, a filter on that column reads only its files.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "table")
@@ -36,7 +35,7 @@ def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(filesystem.make_temporary_folder(spark, f"file:{tempfile.gettempdir()}"))
     return context.getCheckpointDir()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from trendmart.functions.numbers import counter
 from trendmart.operators.searches import top_hits
-from trendmart.session import temporary_settings
+from trendmart.session import parallelism, temporary_settings
 from trendmart.sources.feeds import stream_feed
 
 _PAIR = "response_id bigint, detail_id bigint, hit_pos int, video_id string, wait_seconds bigint, view_count bigint"
@@ -36,7 +36,7 @@ class SearchDetails:
         settings = {
             "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
             "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-            "spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism),
+            "spark.sql.shuffle.partitions": str(parallelism(self.spark)),
         }
         with temporary_settings(self.spark, settings):
             query = writer.trigger(availableNow=True).start(f"{self.root}/pairs", "parquet")
