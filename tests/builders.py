@@ -13,9 +13,12 @@ from pyspark.sql.types import StructType
 
 from trendmart.operators.observations import observe_records
 from trendmart.operators.profiles import PROFILE_FIELDS
-from trendmart.queries.inputs import AS_OF
+from trendmart.queries.period import Period
 from trendmart.sources.feeds import FEED_SCHEMAS
 
+PERIOD = Period()
+AS_OF = PERIOD.as_of
+
 _ids = count(1)
 
 

@@ -2,7 +2,17 @@
 
 import pytest
 
-from tests.builders import small_landing_zone, write_tree
+from tests.builders import (
+    article,
+    deliver,
+    detail,
+    profile,
+    record,
+    search,
+    small_landing_zone,
+    write_feeds,
+    write_tree,
+)
 from tests.support import rows
 from trendmart.cli import main
 
@@ -26,10 +36,39 @@ def test_from_landed_files_to_a_report(spark, tmp_path, capsys):
     assert rows(spark.read.parquet(str(tmp_path / "save")), "topic_name", "news_article_count") == [("oak", 1)]
     assert run("sql", "SELECT sum(view_count) + 1000 FROM vw_top_videos", at="warehouse") == 0
     assert "1350" in capsys.readouterr().out
+    assert run("share", "--database=mart", at="warehouse") == 0
+    assert spark.table("mart.dim_video").count() == 2
 
 
-def test_a_query_by_name(spark, data_dir, capsys):
-    assert main(["query", "dim_date", "--data", data_dir]) == 0
-    assert "Monday" in capsys.readouterr().out
+def test_a_query_by_name_follows_the_clock(spark, tmp_path, capsys):
+    data_dir = write_feeds(tmp_path, video_records=[record("a", topic="oak", day=3), record("b", topic="elm")])
+    assert main(["query", "trending_topics_today", "--data", data_dir, "--as-of", "2026-03-04T01:00+02:00"]) == 0
+    shown = capsys.readouterr().out
+    assert "oak" in shown and "elm" not in shown
     with pytest.raises(SystemExit):
         main(["query", "no_such_query", "--data", data_dir])
+
+
+@pytest.mark.parametrize(
+    "command, shown",
+    [
+        ("land-videos --data {0} --landing {0}/out", "Landed 1 documents"),
+        ("land-news --data {0} --landing {0}/out --quarantine {0}/refused", "Landed 0 documents"),
+        ("stream-records topic-metrics --inbox {0}/video_records --output {0}/out", "tea"),
+        ("stream-picks --inbox {0}/video_records --output {0}/out --data {0}", "60.02"),
+        ("stream-mentions --inbox {0}/news_articles --output {0}/out --data {0}", "tea"),
+        ("stream-searches --inbox {0}/search_responses --detail-inbox {0}/video_details --output {0}/out", "clip"),
+    ],
+)
+def test_jobs_on_feeds(spark, tmp_path, capsys, command, shown):
+    feeds = {
+        "video_records": [record("clip")],
+        "news_articles": [article("tea")],
+        "search_responses": [search(1, "tea", ["clip"])],
+        "video_details": [detail(1, "clip")],
+    }
+    for feed, delivery in feeds.items():
+        deliver(tmp_path / feed, feed, delivery)
+    data_dir = write_feeds(tmp_path, **feeds, user_profiles=[profile(1, "tea")], tracked_topics=[(1, "tea")])
+    assert main([word.format(data_dir) for word in command.split()]) == 0
+    assert shown in capsys.readouterr().out

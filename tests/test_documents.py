@@ -3,10 +3,9 @@
 import json
 from datetime import date
 
-from tests.builders import frame, march
+from tests.builders import AS_OF, frame, march
 from tests.support import rows
 from trendmart.operators import documents
-from trendmart.queries.inputs import AS_OF
 
 
 def files(spark, bodies: dict[str, str]):

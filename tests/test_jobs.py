@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import (
+    AS_OF,
     detail,
     frame,
     march,
@@ -25,7 +26,6 @@ from trendmart.jobs.gate import GateFailed
 from trendmart.jobs.transform import build_processed_zone
 from trendmart.operators.documents import corrupt_files_of, extract_records, is_document
 from trendmart.operators.quality import control_totals
-from trendmart.queries.inputs import AS_OF
 from trendmart.queries.warehouse import archive_processed_zone
 from trendmart.schemas import DIM_CHANNEL, STAR
 from trendmart.sources.database import Database

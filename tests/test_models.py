@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import article, frame, march, observe, profile, record, write_feeds
+from tests.builders import PERIOD, article, frame, march, observe, profile, record, write_feeds
 from tests.support import rows, run_statement
 from trendmart.models.engagement import expected_engagement
 from trendmart.models.forecast import forecast_views
@@ -49,7 +49,7 @@ def test_the_forecast_beats_repeating_yesterday(spark, data_dir):
     cases = [
         (day, video_id, views[day.toordinal() - 1, video_id], count)
         for day, video_id, count in snapshots
-        if day >= inputs.THIS_MONDAY and all((day.toordinal() - back, video_id) in views for back in range(3))
+        if day >= PERIOD.this_monday and all((day.toordinal() - back, video_id) in views for back in range(3))
     ]
     result = rows(learning.next_day_view_forecast(spark, data_dir))
     assert [row[:4] for row in result] == cases
@@ -72,7 +72,7 @@ def test_a_forecast_does_not_see_its_own_day(spark):
 def test_the_classifier_beats_guessing_and_is_repeatable(spark, data_dir):
     catalog = rows(run_statement(data_dir, "stream_video_catalog"), "video_id", "topic_name", "first_seen")
     labels = {video_id: topic.lower() for video_id, topic, _ in catalog}
-    known = {video_id for video_id, _, day in catalog if day < inputs.LAST_MONDAY and labels[video_id] != "unknown"}
+    known = {video_id for video_id, _, day in catalog if day < PERIOD.last_monday and labels[video_id] != "unknown"}
     taught = Counter(labels[video_id] for video_id in known)
     result = rows(learning.video_topic_classifier(spark, data_dir))
     assert [row[:2] for row in result] == [item for item in labels.items() if item[0] not in known]
@@ -120,7 +120,7 @@ def test_segments_of_an_audience_with_few_tastes(spark):
 
 def test_topics_taken_off_the_list_are_discovered(spark, data_dir):
     tracked = read_feed(spark, data_dir, "tracked_topics").where(~F.lower("topic").rlike("debating|sauna"))
-    themes = discover_themes(inputs.articles(spark, data_dir), tracked, inputs.AS_OF).collect()
+    themes = discover_themes(inputs.articles(spark, data_dir), tracked, PERIOD.as_of).collect()
     assert [theme.theme for theme in themes[:2]] == ["debating", "sauna"]
 
 

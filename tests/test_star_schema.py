@@ -5,7 +5,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import article, frame, march, observe, profile, record, write_feeds
+from tests.builders import PERIOD, article, frame, march, observe, profile, record, write_feeds
 from tests.support import assert_same, rows, run_statement
 from trendmart.jobs.load import open_warehouse, share_warehouse
 from trendmart.operators.matching import with_search_text
@@ -43,7 +43,7 @@ def one_day(spark):
 def test_tables_have_their_declared_types_and_sizes(one_day):
     assert [one_day[table.name].dtypes for table in STAR] == [list(table.types.items()) for table in STAR]
     assert [one_day[table.name].count() for table in STAR] == [1, 3, 3, 3, 6, 6, 3, 18]
-    assert rows(one_day["dim_date"]) == [(inputs.TODAY, 2026, 3, 15, "Sunday", True)]
+    assert rows(one_day["dim_date"]) == [(PERIOD.today, 2026, 3, 15, "Sunday", True)]
 
 
 def test_trend_scores(spark, one_day):
@@ -65,16 +65,16 @@ def test_ties_share_a_rank_and_stay_in_the_reports(spark, one_day):
     register_tables(one_day)
     create_views(spark)
     assert [rank for (rank,) in rows(spark.table("vw_top_videos"), "daily_view_rank")] == [1, 1, 1, 4, 4, 4]
-    picks = WAREHOUSE_REPORTS["profile_top3_today"](spark, inputs.TODAY).collect()
+    picks = WAREHOUSE_REPORTS["profile_top3_today"](spark, PERIOD.today).collect()
     assert [pick.recommendation_rank for pick in picks] == [1, 2, 3, 1, 1, 3, 3, 1, 1, 3, 3]
 
 
 def test_views_follow_a_reload_and_keep_dates_without_facts(spark, one_day):
     register_tables(one_day)
     create_views(spark)
-    assert rows(spark.table("vw_daily_load_summary")) == [(inputs.TODAY, 6, 3, 3, 6900, 540, 81, Decimal("0.089125"))]
+    assert rows(spark.table("vw_daily_load_summary")) == [(PERIOD.today, 6, 3, 3, 6900, 540, 81, Decimal("0.089125"))]
     register_tables({"fact_video_daily_metrics": one_day["fact_video_daily_metrics"].limit(0)})
-    assert rows(spark.table("vw_daily_load_summary")) == [(inputs.TODAY, 0, 0, 0, None, None, None, None)]
+    assert rows(spark.table("vw_daily_load_summary")) == [(PERIOD.today, 0, 0, 0, None, None, None, None)]
 
 
 def test_a_renamed_channel_has_one_row_with_its_latest_smallest_title(spark):
@@ -86,7 +86,7 @@ def test_a_renamed_channel_has_one_row_with_its_latest_smallest_title(spark):
 def test_a_day_keeps_its_own_topic_but_is_scored_by_the_best_one(spark):
     records = [record("v", 10, "a", day=14), record("v", 20, "b"), record("v", 20, "c")]
     scores = star(spark, records, profiles=[profile(1, "b")]).fact_profile_video_recommendations
-    assert rows(scores, "date_key", "topic_key", "topical_affinity") == [(march(14).date(), 1, 1), (inputs.TODAY, 2, 1)]
+    assert rows(scores, "date_key", "topic_key", "topical_affinity") == [(march(14).date(), 1, 1), (PERIOD.today, 2, 1)]
 
 
 def test_all_news_goes_to_the_latest_date_and_to_every_spelling(spark):
@@ -125,13 +125,13 @@ def test_shared_views_serve_other_sessions(spark, odd_dir, odd_warehouse):
 @pytest.mark.parametrize("report", WAREHOUSE_REPORTS)
 def test_report_from_the_warehouse(spark, odd_dir, odd_warehouse, report):
     open_warehouse(odd_warehouse)
-    assert_same(WAREHOUSE_REPORTS[report](spark, inputs.TODAY), run_statement(odd_dir, report))
+    assert_same(WAREHOUSE_REPORTS[report](spark, PERIOD.today), run_statement(odd_dir, report))
 
 
 @pytest.mark.parametrize("view", VIEWS)
 def test_a_date_filter_prunes_every_fact_scan_of_a_view(spark, odd_warehouse, view, capsys):
     open_warehouse(odd_warehouse)
-    spark.table(view).where(F.col("date_key") == inputs.TODAY).explain("formatted")
+    spark.table(view).where(F.col("date_key") == PERIOD.today).explain("formatted")
     scans = [node for node in capsys.readouterr().out.split("\n\n") if "/fact_" in node]
     assert scans
     assert all("2026-03-15" in scan.split("PartitionFilters:")[1].splitlines()[0] for scan in scans)

@@ -4,6 +4,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.builders import (
+    AS_OF,
     article,
     deliver,
     detail,
@@ -20,7 +21,6 @@ from tests.support import assert_same, rows
 from trendmart.jobs.ingestion import PERSONA_FILE, ingest, read_landing_zone, read_personas
 from trendmart.jobs.transform import build_tables
 from trendmart.operators.profiles import number_profiles
-from trendmart.queries.inputs import AS_OF
 from trendmart.sources.versions import Versions
 from trendmart.streaming.mentions import TopicMentions
 from trendmart.streaming.records import LandingMonitor, PersonaPicks, TopicMetrics, VideoCatalog

@@ -19,7 +19,8 @@ from trendmart.operators.profiles import number_profiles
 from trendmart.operators.quality import control_totals
 from trendmart.plans.reports import WAREHOUSE_REPORTS
 from trendmart.queries.catalog import all_queries
-from trendmart.session import build_session
+from trendmart.queries.period import AS_OF_SETTING, utc_instant
+from trendmart.session import build_session, temporary_settings
 from trendmart.sources.database import Database
 from trendmart.sources.feeds import read_feed
 from trendmart.sources.files import list_files
@@ -35,12 +36,6 @@ Handler = Callable[[SparkSession, Arguments], DataFrame | str]
 
 _RECORD_JOBS = {"catalog": VideoCatalog, "topic-metrics": TopicMetrics, "monitor": LandingMonitor}
 
-
-def _instant(text: str) -> datetime:
-    parsed = datetime.fromisoformat(text)
-    return parsed.astimezone(timezone.utc) if parsed.tzinfo else parsed.replace(tzinfo=timezone.utc)
-
-
 # The arguments that subcommands choose from.
 _ARGUMENTS = {
     "--data": {"help": "folder of the Parquet feeds"},
@@ -208,7 +203,8 @@ def _stream_searches(spark: SparkSession, args: Arguments) -> DataFrame:
 @_command("query", "query", "--data")
 def _query(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run a ready-made query on the feeds."""
-    return all_queries()[args.query](spark, args.data)
+    with temporary_settings(spark, {AS_OF_SETTING: args.as_of.isoformat()}):
+        return all_queries()[args.query](spark, args.data)
 
 
 @_command("unused", "root")
@@ -226,8 +222,7 @@ def _parser() -> argparse.ArgumentParser:
         for argument in (*required, *optional):
             necessity = {"required": argument in required} if argument.startswith("--") else {}
             command.add_argument(argument, **_ARGUMENTS[argument], **necessity)
-        if handler is not _query:
-            command.add_argument("--as-of", type=_instant, default=datetime.now(timezone.utc), help="default: now")
+        command.add_argument("--as-of", type=utc_instant, default=datetime.now(timezone.utc), help="default: now")
         command.add_argument("--save", help="new folder for the whole result as Parquet, which is then not shown")
     return parser
 

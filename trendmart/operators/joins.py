@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendmart.session import parallelism
+from trendmart.session import estimated_bytes, parallelism
 
 # Every key with at least this share of the rows is found and spread. At most 1 / share keys are.
 _HOT_SHARE = 0.002
@@ -17,7 +17,7 @@ def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "inner") ->
     finds the hot ones. Their rows are salted over many tasks, and their table rows are copied to each.
     """
     spark = rows.sparkSession
-    if table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= spark._jconf.autoBroadcastJoinThreshold():
+    if estimated_bytes(table) <= spark._jconf.autoBroadcastJoinThreshold():
         return rows.join(F.broadcast(table), list(keys), how)
 
     digest = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType.simpleString()) for key in keys))

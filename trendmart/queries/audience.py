@@ -1,7 +1,5 @@
 """Recommendations for viewers and personas, and analyses of what they want."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,25 +8,29 @@ from trendmart.analytics.audience_picks import best_for_viewers, channel_exposur
 from trendmart.analytics.watchlists import watchlists
 from trendmart.operators.observations import channel_names
 from trendmart.queries import inputs
+from trendmart.queries.period import period
 from trendmart.sources.feeds import read_feed
 from trendmart.sources.scratch import materialize
 
 
-def audience_top3_today(spark: SparkSession, data_dir: str, today: date = inputs.TODAY) -> DataFrame:
+def audience_top3_today(spark: SparkSession, data_dir: str) -> DataFrame:
     """Today's three best videos for every viewer."""
+    today = period(spark).today
     videos = inputs.described_days(spark, data_dir, F.col("date_key") == today)
     return best_for_viewers(inputs.viewers(spark, data_dir), videos)
 
 
-def recommended_channel_exposure(spark: SparkSession, data_dir: str, today: date = inputs.TODAY) -> DataFrame:
+def recommended_channel_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """The channels that today's picks for the audience go to."""
+    today = period(spark).today
     videos = materialize(inputs.described_days(spark, data_dir, F.col("date_key") == today))
     picks = best_for_viewers(inputs.viewers(spark, data_dir), videos)
     return channel_exposure(picks, videos, channel_names(inputs.observations(spark, data_dir)))
 
 
-def audience_topic_demand(spark: SparkSession, data_dir: str, today: date = inputs.TODAY) -> DataFrame:
+def audience_topic_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audience's preferred topics against today's supply of videos."""
+    today = period(spark).today
     supply = inputs.video_days(spark, data_dir).where(F.col("date_key") == today)
     return audience.topic_demand(inputs.viewers(spark, data_dir), supply, read_feed(spark, data_dir, "tracked_topics"))
 

@@ -10,12 +10,14 @@ from trendmart.operators.observations import COUNTERS, clean_sightings, flatten_
 from trendmart.operators.profile_files import check_headers
 from trendmart.operators.searches import hit_details
 from trendmart.queries import inputs
-from trendmart.sources.feeds import read_feed
+from trendmart.queries.period import period
+from trendmart.sources.feeds import read_feed, read_packed_files
 from trendmart.sources.scratch import scratch_folder
 
 
 def _cleaned_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_sightings(flatten_records(read_feed(spark, data_dir, "video_records"), ["record_id"]), inputs.AS_OF)
+    records = read_feed(spark, data_dir, "video_records")
+    return clean_sightings(flatten_records(records, ["record_id"]), period(spark).as_of)
 
 
 def clean_video_counters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,13 +59,13 @@ def search_hit_details(spark: SparkSession, data_dir: str) -> DataFrame:
 def _restored(spark: SparkSession, data_dir: str, feed: str) -> str:
     """A new folder with the files that are packed in ``feed``."""
     root = scratch_folder(spark, feed)
-    ingestion.restore_landing_zone(read_feed(spark, data_dir, feed), root)
+    ingestion.restore_landing_zone(read_packed_files(spark, data_dir, feed), root)
     return root
 
 
 def _ingested(spark: SparkSession, data_dir: str, wanted: Column) -> ingestion.Ingested:
     files = ingestion.read_landing_zone(spark, _restored(spark, data_dir, "landed_files"), wanted)
-    return ingestion.ingest(files, inputs.AS_OF, scratch_folder(spark, "quarantine"))
+    return ingestion.ingest(files, period(spark).as_of, scratch_folder(spark, "quarantine"))
 
 
 def discover_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,8 +75,8 @@ def discover_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unnest_video_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The items of all video documents, with the topic and date that they inherit."""
-    files = read_feed(spark, data_dir, "landed_files").where(documents.is_video_file())
-    items = documents.items_of(documents.extract_records(files, inputs.AS_OF))
+    files = read_packed_files(spark, data_dir).where(documents.is_video_file())
+    items = documents.items_of(documents.extract_records(files, period(spark).as_of))
     return items.select("file_path", "item_pos", "topic_name", "date_key")
 
 

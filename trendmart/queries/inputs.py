@@ -1,7 +1,6 @@
-"""The feeds of a data folder in the form that the operators take, and the period that the queries report on."""
+"""The feeds of a data folder in the form that the operators take."""
 
 from collections.abc import Sequence
-from datetime import date, datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -9,20 +8,13 @@ from trendmart.operators.matching import with_search_text
 from trendmart.operators.observations import best_per_day, best_per_video, observe_records, with_video
 from trendmart.operators.profiles import current_viewers, number_profiles
 from trendmart.plans.star import StarSchema
+from trendmart.queries.period import period
 from trendmart.schemas import Tables
 from trendmart.sources.feeds import read_feed
 
-AS_OF = datetime(2026, 3, 15, 23, 59, 59, tzinfo=timezone.utc)
-TODAY = AS_OF.date()
-FIRST_DAY = date(2026, 2, 2)
-
-# The Mondays of this week and the last. Audits compare with a build of that time, and models train up to it.
-THIS_MONDAY = date(2026, 3, 9)
-LAST_MONDAY = date(2026, 3, 2)
-
 
 def observations(spark: SparkSession, data_dir: str, keep: Sequence[str] = ()) -> DataFrame:
-    return observe_records(read_feed(spark, data_dir, "video_records"), AS_OF, keep)
+    return observe_records(read_feed(spark, data_dir, "video_records"), period(spark).as_of, keep)
 
 
 def video_days(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from trendmart.analytics import channels, sketches, topic_links, trends, videos
 from trendmart.operators.observations import topic_category
 from trendmart.operators.searches import hit_details
 from trendmart.queries import inputs
+from trendmart.queries.period import period
 from trendmart.sources.feeds import read_feed
 from trendmart.sources.scratch import scratch_folder
 from trendmart.sources.versions import StoredTable
@@ -13,12 +14,14 @@ from trendmart.sources.versions import StoredTable
 
 def dated_topic_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily trend scores in which each news story counts once, on its own day."""
-    return trends.dated_trends(inputs.video_days(spark, data_dir), inputs.articles(spark, data_dir), inputs.AS_OF)
+    days, articles = inputs.video_days(spark, data_dir), inputs.articles(spark, data_dir)
+    return trends.dated_trends(days, articles, period(spark).as_of)
 
 
 def weekly_topic_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Topics ranked week by week, with each video counted once per week."""
-    return trends.weekly_trends(inputs.observations(spark, data_dir), inputs.articles(spark, data_dir), inputs.AS_OF)
+    observations, articles = inputs.observations(spark, data_dir), inputs.articles(spark, data_dir)
+    return trends.weekly_trends(observations, articles, period(spark).as_of)
 
 
 def topic_momentum(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,13 +32,14 @@ def topic_momentum(spark: SparkSession, data_dir: str) -> DataFrame:
 def trend_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The past topic scores and ranks that a rebuild changes, against a build from the start of this week."""
     observations = inputs.observations(spark, data_dir, ["landed_at"])
-    return trends.restatement(observations, inputs.articles(spark, data_dir), inputs.THIS_MONDAY)
+    return trends.restatement(observations, inputs.articles(spark, data_dir), period(spark).this_monday)
 
 
 def news_video_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic, whether news coverage leads or follows the appearance of new videos."""
     observations, articles = inputs.observations(spark, data_dir), inputs.articles(spark, data_dir)
-    return trends.news_video_lag(observations, articles, inputs.AS_OF, inputs.FIRST_DAY, inputs.TODAY)
+    dates = period(spark)
+    return trends.news_video_lag(observations, articles, dates.as_of, dates.first_day, dates.today)
 
 
 def video_view_growth(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from trendmart.models.segments import segment_viewers
 from trendmart.models.themes import discover_themes
 from trendmart.models.topic_classifier import classify_new_videos
 from trendmart.queries import inputs
+from trendmart.queries.period import period
 from trendmart.sources.feeds import read_feed
 
 
@@ -19,12 +20,12 @@ def audience_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def video_topic_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted topics of the videos that are new since last week's Monday or have no known topic."""
     observations = inputs.observations(spark, data_dir, ["snippet.title AS raw_title", "snippet.description"])
-    return classify_new_videos(observations, inputs.LAST_MONDAY)
+    return classify_new_videos(observations, period(spark).last_monday)
 
 
 def next_day_view_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """This week's view totals, each forecast from the two days before it."""
-    return forecast_views(inputs.video_days(spark, data_dir), inputs.THIS_MONDAY)
+    return forecast_views(inputs.video_days(spark, data_dir), period(spark).this_monday)
 
 
 def expected_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,4 +35,5 @@ def expected_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def news_theme_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recurring news themes that no tracked topic covers, as candidates for new searches."""
-    return discover_themes(inputs.articles(spark, data_dir), read_feed(spark, data_dir, "tracked_topics"), inputs.AS_OF)
+    tracked = read_feed(spark, data_dir, "tracked_topics")
+    return discover_themes(inputs.articles(spark, data_dir), tracked, period(spark).as_of)

@@ -14,8 +14,9 @@ from trendmart.operators.observations import COUNTERS
 from trendmart.operators.profiles import clean_profiles
 from trendmart.operators.quality import constraint_rules, evaluate, integrity_rules, source_rules
 from trendmart.queries import inputs
+from trendmart.queries.period import period
 from trendmart.schemas import DIM_USER_PROFILE, STAR
-from trendmart.sources.feeds import read_feed
+from trendmart.sources.feeds import read_feed, read_packed_files
 from trendmart.sources.scratch import scratch_folder
 from trendmart.sources.versions import StoredTable
 from trendmart.sources.zones import ProcessedZone
@@ -24,7 +25,7 @@ from trendmart.sources.zones import ProcessedZone
 def validate_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gate's report on the eight CSV tables: presence, uniqueness, non-negative metrics and foreign keys."""
     zone = ProcessedZone(spark, scratch_folder(spark, "processed"))
-    zone.publish(inputs.star(spark, data_dir).tables(), inputs.AS_OF.isoformat())
+    zone.publish(inputs.star(spark, data_dir).tables(), period(spark).as_of.isoformat())
     sources, rules = inputs.raw_sources(spark, data_dir), source_rules() + integrity_rules()
     return check_processed_zone(zone, scratch_folder(spark, "reports"), sources, rules).report
 
@@ -54,7 +55,7 @@ def quarantine_negative_counters(spark: SparkSession, data_dir: str) -> DataFram
 
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values of daily facts that dimensions built at the start of this week would lack."""
-    built_at = datetime.combine(inputs.THIS_MONDAY, time(), timezone.utc)
+    built_at = datetime.combine(period(spark).this_monday, time(), timezone.utc)
     return feed_health.orphans(inputs.observations(spark, data_dir, ["landed_at"]), built_at)
 
 
@@ -70,8 +71,8 @@ def defaulted_field_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_topic_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of days on which a tracked topic has no observation."""
-    tracked = read_feed(spark, data_dir, "tracked_topics")
-    return feed_health.coverage_gaps(tracked, inputs.observations(spark, data_dir), inputs.FIRST_DAY, inputs.TODAY)
+    tracked, dates = read_feed(spark, data_dir, "tracked_topics"), period(spark)
+    return feed_health.coverage_gaps(tracked, inputs.observations(spark, data_dir), dates.first_day, dates.today)
 
 
 def collector_health(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,10 +83,10 @@ def collector_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def declared_count_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landing day, the video documents whose declared number of items is wrong."""
-    return collectors.envelope_audit(read_feed(spark, data_dir, "landed_files"))
+    return collectors.envelope_audit(read_packed_files(spark, data_dir))
 
 
 def feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per date, how far the record feed and the landed files agree on videos and their views."""
-    records = extract_records(read_feed(spark, data_dir, "landed_files").where(is_video_file()), inputs.AS_OF)
+    records = extract_records(read_packed_files(spark, data_dir).where(is_video_file()), period(spark).as_of)
     return collectors.reconcile(inputs.observations(spark, data_dir), observations_of(records))

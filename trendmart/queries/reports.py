@@ -1,13 +1,12 @@
 """The four views and seven reports, straight from the feeds."""
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendmart.operators.observations import channel_names
 from trendmart.plans import rankings, reports
 from trendmart.queries import inputs
+from trendmart.queries.period import period
 
 
 def topic_trends(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,8 +14,9 @@ def topic_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     return rankings.topic_trends(inputs.video_days(spark, data_dir), inputs.articles(spark, data_dir))
 
 
-def trending_topics_today(spark: SparkSession, data_dir: str, today: date = inputs.TODAY) -> DataFrame:
+def trending_topics_today(spark: SparkSession, data_dir: str) -> DataFrame:
     """Today's topics, best ranked first."""
+    today = period(spark).today
     # Earlier dates have no bearing on today's rows, but a later one would take the news credit from them.
     days = inputs.video_days(spark, data_dir).where(F.col("date_key") >= today)
     return reports.trending_topics(rankings.topic_trends(days, inputs.articles(spark, data_dir)), today)
@@ -36,8 +36,9 @@ def top_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     return rankings.top_videos(inputs.described_days(spark, data_dir), _channels(spark, data_dir))
 
 
-def most_engaging_videos(spark: SparkSession, data_dir: str, today: date = inputs.TODAY) -> DataFrame:
+def most_engaging_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten video-days since a week ago with the highest engagement rate."""
+    today = period(spark).today
     days = inputs.described_days(spark, data_dir, F.col("date_key") >= today - reports.LOOKBACK)
     return reports.most_engaging_videos(rankings.top_videos(days, _channels(spark, data_dir)), today)
 
@@ -59,8 +60,9 @@ def _best_recommendations(spark: SparkSession, data_dir: str, dates: Column | No
     return rankings.profile_recommendations(days, personas, top=reports.PICKS_PER_PROFILE)
 
 
-def profile_top3_today(spark: SparkSession, data_dir: str, today: date = inputs.TODAY) -> DataFrame:
+def profile_top3_today(spark: SparkSession, data_dir: str) -> DataFrame:
     """Today's three best videos for each persona, ties included."""
+    today = period(spark).today
     return reports.profile_picks_today(_best_recommendations(spark, data_dir, F.col("date_key") == today), today)
 
 

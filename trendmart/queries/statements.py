@@ -2,6 +2,7 @@
 
 Each file in ``sql`` is one SELECT over the feeds. A line ``-- uses: a, b`` lets it read other files as if
 they were tables. With ``a=c`` the file ``c`` stands in for ``a``, also in everything else that is used.
+The statements report on the default period.
 """
 
 from importlib.resources import files

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from trendmart.jobs.ingestion import restore_landing_zone
 from trendmart.plans.views import evaluate_view
 from trendmart.queries import inputs
+from trendmart.queries.period import period
 from trendmart.sources.feeds import read_feed
 from trendmart.sources.scratch import scratch_folder
 from trendmart.streaming.mentions import TopicMentions
@@ -21,29 +22,29 @@ def _after_all_records(job: RecordJob, data_dir: str) -> DataFrame:
 
 def stream_video_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog of videos, each at its most-viewed observation."""
-    return _after_all_records(VideoCatalog(spark, scratch_folder(spark, "catalog"), inputs.AS_OF), data_dir)
+    return _after_all_records(VideoCatalog(spark, scratch_folder(spark, "catalog"), period(spark).as_of), data_dir)
 
 
 def stream_topic_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily topic totals, corrected whenever a better snapshot of a video arrived."""
-    return _after_all_records(TopicMetrics(spark, scratch_folder(spark, "topic_metrics"), inputs.AS_OF), data_dir)
+    return _after_all_records(TopicMetrics(spark, scratch_folder(spark, "topics"), period(spark).as_of), data_dir)
 
 
 def stream_profile_top3(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each persona's three best videos of every day, ties included."""
-    job = PersonaPicks(spark, scratch_folder(spark, "picks"), inputs.AS_OF, inputs.personas(spark, data_dir))
+    job = PersonaPicks(spark, scratch_folder(spark, "picks"), period(spark).as_of, inputs.personas(spark, data_dir))
     return _after_all_records(job, data_dir)
 
 
 def stream_landing_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume, unusable records and lateness per hour of landing, without redeliveries."""
-    return _after_all_records(LandingMonitor(spark, scratch_folder(spark, "monitor"), inputs.AS_OF), data_dir)
+    return _after_all_records(LandingMonitor(spark, scratch_folder(spark, "monitor"), period(spark).as_of), data_dir)
 
 
 def stream_topic_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily news mentions of the tracked topics."""
     tracked = read_feed(spark, data_dir, "tracked_topics")
-    job = TopicMentions(spark, scratch_folder(spark, "mentions"), inputs.AS_OF, tracked)
+    job = TopicMentions(spark, scratch_folder(spark, "mentions"), period(spark).as_of, tracked)
     replay(read_feed(spark, data_dir, "news_articles"), "landed_at", job.run)
     return job.result()
 
@@ -67,5 +68,5 @@ def refresh_on_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     job = WarehouseRefresh(spark, landing, scratch_folder(spark, "refresh"))
     for delivery in deliveries(read_feed(spark, data_dir, "landed_files"), "landed_at", 2):
         restore_landing_zone(delivery, landing, read_feed(spark, data_dir, "user_profiles"))
-        verdict = job.run(inputs.AS_OF)
+        verdict = job.run(period(spark).as_of)
     return evaluate_view(spark, "vw_topic_trends", verdict.tables)

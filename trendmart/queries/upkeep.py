@@ -10,8 +10,9 @@ from trendmart.jobs.load import publish_if_valid
 from trendmart.operators.quality import union_all
 from trendmart.plans.star import StarSchema
 from trendmart.queries import inputs
+from trendmart.queries.period import period
 from trendmart.schemas import FACT_VIDEO
-from trendmart.sources.feeds import read_feed
+from trendmart.sources.feeds import read_feed, read_packed_files
 from trendmart.sources.scratch import materialize, scratch_folder
 from trendmart.sources.versions import StoredTable
 from trendmart.sources.zones import Warehouse
@@ -75,5 +76,5 @@ def guarded_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 def compact_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the landed files as JSON Lines, and count the documents and records that are read back from those."""
     zone = CompactedZone(spark, scratch_folder(spark, "compacted"))
-    zone.compact(read_feed(spark, data_dir, "landed_files"))
-    return zone.contents(inputs.AS_OF)
+    zone.compact(read_packed_files(spark, data_dir))
+    return zone.contents(period(spark).as_of)

@@ -14,9 +14,9 @@ from trendmart.jobs.ingestion import ingest, restore_landing_zone
 from trendmart.jobs.transform import build_processed_zone, build_tables
 from trendmart.operators.joins import lookup
 from trendmart.operators.quality import control_totals, union_all
-from trendmart.queries import inputs
+from trendmart.queries.period import period
 from trendmart.sources.database import Database
-from trendmart.sources.feeds import read_feed
+from trendmart.sources.feeds import read_feed, read_packed_files
 from trendmart.sources.scratch import scratch_folder
 from trendmart.sources.versions import StoredTable
 from trendmart.sources.zones import ProcessedZone, Warehouse
@@ -46,7 +46,7 @@ def land_news_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _landing_zone(spark: SparkSession, data_dir: str) -> str:
     root = scratch_folder(spark, "landing")
-    restore_landing_zone(read_feed(spark, data_dir, "landed_files"), root, read_feed(spark, data_dir, "user_profiles"))
+    restore_landing_zone(read_packed_files(spark, data_dir), root, read_feed(spark, data_dir, "user_profiles"))
     return root
 
 
@@ -54,7 +54,7 @@ def daily_warehouse_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole daily job, and give each table's figures: from the warehouse, or from the rejected build."""
     locations = Locations.below(scratch_folder(spark, "output"), _landing_zone(spark, data_dir))
     try:
-        tables, published = run_daily(spark, locations, inputs.AS_OF, ARCHIVE_PREFIX).tables(), True
+        tables, published = run_daily(spark, locations, period(spark).as_of, ARCHIVE_PREFIX).tables(), True
     except GateFailed as refusal:
         log.warning("%s", refusal)
         tables, published = refusal.verdict.tables, False
@@ -64,14 +64,14 @@ def daily_warehouse_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the raw zone, and list the stored objects with their sizes and checksums."""
     root = scratch_folder(spark, "landing")
-    restore_landing_zone(read_feed(spark, data_dir, "landed_files"), root)
+    restore_landing_zone(read_packed_files(spark, data_dir), root)
     return archive.archive_raw(spark, root, scratch_folder(spark, "archive"), ARCHIVE_PREFIX)
 
 
 def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the eight CSV tables from the landed files, and read each video-day back with its context."""
     zone, quarantine = ProcessedZone(spark, scratch_folder(spark, "processed")), scratch_folder(spark, "quarantine")
-    build_processed_zone(spark, _landing_zone(spark, data_dir), zone.root, quarantine, inputs.AS_OF)
+    build_processed_zone(spark, _landing_zone(spark, data_dir), zone.root, quarantine, period(spark).as_of)
     videos = zone.table_with_text(schemas.DIM_VIDEO, "published_at").select(
         "video_key", "video_id", "video_title", F.col("published_at").alias("published_at_text")
     )
@@ -89,13 +89,13 @@ def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _built_tables(spark: SparkSession, data_dir: str) -> schemas.Tables:
     """The eight tables of the landed files, which are parsed as they lie packed in their table."""
-    ingested = ingest(read_feed(spark, data_dir, "landed_files"), inputs.AS_OF, scratch_folder(spark, "quarantine"))
+    ingested = ingest(read_packed_files(spark, data_dir), period(spark).as_of, scratch_folder(spark, "quarantine"))
     return build_tables(ingested, read_feed(spark, data_dir, "user_profiles"))
 
 
 def _processed_zone(spark: SparkSession, data_dir: str) -> ProcessedZone:
     zone = ProcessedZone(spark, scratch_folder(spark, "processed"))
-    zone.publish(_built_tables(spark, data_dir), inputs.AS_OF.isoformat())
+    zone.publish(_built_tables(spark, data_dir), period(spark).as_of.isoformat())
     return zone
 
 
@@ -134,7 +134,7 @@ def load_sql_database(spark: SparkSession, data_dir: str) -> DataFrame:
 def create_analytics_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the four SQL views over the stored tables, and give the daily totals of each as SQL sees it."""
     warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
-    warehouse.publish(_built_tables(spark, data_dir), inputs.AS_OF.isoformat())
+    warehouse.publish(_built_tables(spark, data_dir), period(spark).as_of.isoformat())
     load.open_warehouse(warehouse)
     ranks_and_measures = {
         "vw_topic_trends": ("daily_topic_rank", "trend_score"),

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trendmart.session import estimated_bytes
+
 _VIDEO = """
     video_id string,
     snippet struct<title: string, description: string, published_at: string,
@@ -34,12 +36,21 @@ FEED_SCHEMAS = {
     "tracked_topics": "topic_no bigint, topic string",
 }
 
+# By default, Spark gives a task no less of a table than this.
+_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+
 
 def read_feed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
     """Read ``<data_dir>/<feed>.parquet``, which may be one file or a folder of them."""
     return spark.read.schema(FEED_SCHEMAS[feed]).parquet(f"{data_dir}/{feed}.parquet")
 
 
+def read_packed_files(spark: SparkSession, data_dir: str, feed: str = "landed_files") -> DataFrame:
+    """Read a feed of whole files. A few packed megabytes are seconds of parsing, so even they go to all cores."""
+    files, cores = read_feed(spark, data_dir, feed), spark.sparkContext.defaultParallelism
+    return files.repartition(cores, "file_path") if estimated_bytes(files) < cores * _SMALLEST_SPLIT_BYTES else files
+
+
 def stream_feed(spark: SparkSession, inbox: str, feed: str, batch_bytes: int = 2**40) -> DataFrame:
     """Stream the Parquet files of a feed as they arrive in ``inbox``. A backlog is taken in several batches."""
     return spark.readStream.schema(FEED_SCHEMAS[feed]).option("maxBytesPerTrigger", batch_bytes).parquet(inbox)
