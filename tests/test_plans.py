@@ -9,7 +9,7 @@ from tests.support import assert_same, plan, run_statement
 from trendmart.operators import joins, recommendations
 from trendmart.operators.ranking import COUNTER_BAND, with_rank
 from trendmart.operators.searches import hit_details
-from trendmart.queries import cleaning, inputs, reports, star
+from trendmart.queries import cleaning, inputs, insights, reports, star
 from trendmart.queries.audience import audience_top3_today
 from trendmart.session import temporary_settings
 from trendmart.sources.scratch import materialize
@@ -104,3 +104,9 @@ def test_results_are_the_same_when_nothing_is_small_enough_to_broadcast(spark, o
         result = query(spark, odd_dir)
         assert "Broadcast" not in plan(result) and "Cartesian" not in plan(result)
         assert_same(result, run_statement(odd_dir, query.__name__))
+
+
+def test_no_window_or_join_of_a_report_gathers_everything(spark, odd_dir):
+    for query in (reports.top_videos, reports.topic_trends, insights.engagement_rollup, insights.topic_overlap):
+        steps = plan(query(spark, odd_dir))
+        assert not re.search("SinglePartition|Cartesian|NestedLoop|BatchEvalPython", steps), query.__name__

@@ -12,7 +12,7 @@ from tests.odd_feeds import TEXTS
 from tests.support import assert_same, rows
 from trendmart.schemas import DIM_CHANNEL, FACT_TOPIC, STAR
 from trendmart.sources.files import copy_files, list_files, read_files, write_files
-from trendmart.sources.scratch import materialize
+from trendmart.sources.scratch import materialize, scratch_folder
 from trendmart.sources.versions import StoredTable, Versions
 from trendmart.sources.zones import MissingInput, ProcessedZone, Warehouse, read_csv_table
 
@@ -31,8 +31,8 @@ def test_every_file_is_read(spark, tmp_path):
     assert bodies == {path: None if path == "z.gz" else body.decode() for path, body in AWKWARD_FILES.items()}
 
 
-def test_a_tree_too_large_for_one_pass_is_listed_once(spark, tmp_path):
-    paths = [f"{a}/{b}/deep/{c}" for a in range(30) for b in range(20) for c in range(3)] + ["top"]
+def test_a_wide_and_deep_tree_is_listed_once(spark, tmp_path):
+    paths = [f"{a}/{b}/far/far/far/down/{c}" for a in range(30) for b in range(20) for c in range(3)] + ["top"]
     listing = list_files(spark, write_tree(tmp_path, dict.fromkeys(paths, "x")))
     assert rows(listing, "file_path", "size_bytes") == [(path, 1) for path in sorted(paths)]
 
@@ -58,6 +58,14 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in file
 
 
+def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
+    monkeypatch.setattr(type(spark.conf), "get", lambda *_: None)
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(spark, "table")
+
+
 def test_a_write_changes_only_its_partitions(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path), ["part"])
     table.replace(frame(spark, "part int, x string", [(1, "a"), (2, "b"), (3, "c")]))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendmart.functions.times import utc_date, week_start
+from trendmart.operators.joins import lookup
 from trendmart.operators.observations import COUNTERS, best_of, best_per_day
 from trendmart.operators.profiles import clean_profiles, latest_versions, rejection_reasons, valid_versions
 from trendmart.sources.scratch import materialize
@@ -101,7 +102,7 @@ def quarantine_negative_counters(observations: DataFrame, kept: StoredTable, qua
     observations = materialize(observations)
     kept.replace(observations.where(~has_negative_counter()))
     suspects = materialize(observations.where(has_negative_counter()).distinct())
-    rivals = observations.join(suspects, list(SNAPSHOT_KEY), "left_semi")
+    rivals = lookup(observations, suspects.select(*SNAPSHOT_KEY).distinct(), *SNAPSHOT_KEY, how="left_semi")
     winners = best_per_day(rivals).select("source_order", F.lit(True).alias("reaches_fact"))
     bad_columns = F.concat_ws(",", *(F.when(F.col(name) < 0, name) for name in COUNTERS))
     explained = suspects.withColumn("bad_columns", bad_columns).join(winners, "source_order", "left")

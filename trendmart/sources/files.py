@@ -30,7 +30,11 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _DRAFT_PREFIX = ".trendmart-draft-"
 _OBJECT_STORES = ("s3", "gcs", "abfs")
+
+# The most content that a task gathers before it passes it on.
 _CHUNK_BYTES = 8 * 1024 * 1024
+
+# The work to give one task, where opening a file counts like reading some more bytes.
 _TASK_BYTES = 256 * 1024 * 1024
 _OPENING_BYTES = 16 * 1024
 
@@ -74,7 +78,7 @@ class _Folder:
 
     @contextmanager
     def create(self, path: str) -> Iterator[pa.NativeFile]:
-        """Write a file that appears whole or not at all. Objects always do; files are renamed from a draft."""
+        """Write a file that appears only once it is closed. Objects always do; files are renamed from a draft."""
         target = draft = self.locate(path)
         if self.fs.type_name not in _OBJECT_STORES:
             folder = posixpath.dirname(target)
