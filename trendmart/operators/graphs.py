@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from trendmart.operators.joins import lookup
+from trendmart.operators.joins import hot_keys, lookup, salted_join
 from trendmart.sources.scratch import materialize
 
 
@@ -16,9 +16,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     links = materialize(edges.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("node", "neighbour")))
     nearest = nodes.select("node", "node").toDF(*links.columns).union(links)
     labels = materialize(nearest.groupBy("node").agg(F.min("neighbour").alias("component")))
+    hubs = hot_keys(links, "neighbour")
     while True:
         hops = lookup(labels, labels.toDF("component", "next"), "component")
-        heard = links.join(hops.select(F.col("node").alias("neighbour"), "next"), "neighbour")
+        heard = salted_join(links, hops.select(F.col("node").alias("neighbour"), "next"), "neighbour", hot=hubs)
         # A node offers the smallest label that it has heard of to itself and to the node that labels it.
         offers = hops.join(heard.groupBy("node").agg(F.min("next").alias("heard")), "node", "left").select(
             F.least("next", "heard").alias("offer"),
@@ -43,9 +44,10 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     shares = materialize(shares.union(nodes.select("node", "node", F.lit(0.0))).toDF("node", "target", "share"))
 
     scores = nodes.select("node", F.lit(1 / size).alias("score"))
+    hubs = hot_keys(shares, "node")
     for _ in range(iterations):
         passed_on = damping * F.sum(F.col("score") * F.col("share"))
-        received = lookup(shares, scores, "node").groupBy("target").agg(passed_on.alias("received"))
+        received = lookup(shares, scores, "node", hot=hubs).groupBy("target").agg(passed_on.alias("received"))
         flow = Observation()
         received = materialize(received.observe(flow, F.sum("received").alias("total")))
         # What did not flow along edges, the damped part and the scores of dead ends, is shared equally.

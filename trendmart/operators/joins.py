@@ -1,29 +1,58 @@
-"""A join for keys that may be very unevenly used."""
+"""Joins for keys that may be very unevenly used."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from itertools import chain
+from math import ceil
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendmart.session import estimated_bytes, parallelism
 
-# Every key with at least this share of the rows is found and spread. At most 1 / share keys are.
-_HOT_SHARE = 0.002
+# The most frequent keys that are looked for. Any other key has less than one row in this many.
+_WATCHED_KEYS = 500
+
+# By the digest of a key: the number of tasks to spread its rows over.
+HotKeys = dict[int, int]
 
 
-def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
-    """Join ``rows`` with a ``table`` that has few rows per key. ``how`` is inner, left or left_semi.
+def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "inner", hot: HotKeys | None = None) -> DataFrame:
+    """Join ``rows`` with a ``table`` that has few rows per key. ``how`` is inner, left, left_semi or left_anti.
 
     The table should be materialized, so that its size is measured and not guessed. If it is within
-    ``spark.sql.autoBroadcastJoinThreshold`` it is broadcast. Otherwise one more pass over the keys of ``rows``
-    finds the hot ones. Their rows are salted over many tasks, and their table rows are copied to each.
+    ``spark.sql.autoBroadcastJoinThreshold`` it is broadcast. Otherwise the join is salted, after one more pass
+    over ``rows`` to find the hot keys. A caller that knows them already passes them as ``hot``.
     """
-    spark = rows.sparkSession
-    if estimated_bytes(table) <= spark._jconf.autoBroadcastJoinThreshold():
+    if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
+    return salted_join(rows, table, *keys, how=how, hot=hot_keys(rows, *keys) if hot is None else hot)
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a materialized table is within the session's limit for broadcasts."""
+    return estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+
 
-    digest = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType.simpleString()) for key in keys))
-    is_hot = digest.isin(rows.select(digest.alias("digest")).freqItems(["digest"], _HOT_SHARE).first()[0])
-    ways = F.when(is_hot, parallelism(spark)).otherwise(1)
+def hot_keys(rows: DataFrame, *keys: str) -> HotKeys:
+    """The keys that hold more than half of a task's fair share of ``rows``, from a sketch of fixed size."""
+    frequent = F.call_function("approx_top_k", _digest(rows, keys), F.lit(_WATCHED_KEYS))
+    total, leaders = rows.agg(F.count("*"), frequent).first()
+    tasks = parallelism(rows.sparkSession)
+    return {digest: ceil(4 * tasks * count / total) for digest, count in leaders if 2 * tasks * count > total}
+
+
+def salted_join(rows: DataFrame, table: DataFrame, *keys: str, how: str = "inner", hot: HotKeys) -> DataFrame:
+    """Join with the ``hot`` keys of ``rows`` spread over many tasks, and their table rows copied to each."""
+    if not hot:
+        return rows.join(table, list(keys), how)
+    digest = _digest(rows, keys)
+    spread = F.expr(f"map({', '.join(f'{number}L' for number in chain.from_iterable(hot.items()))})")
+    ways = F.when(digest.isin(list(hot)), spread[digest]).otherwise(1).cast("int")
     # The salt is the row's input partition, which splits even identical rows and is the same when a task is retried.
     salted = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), ways))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def _digest(rows: DataFrame, keys: Sequence[str]) -> Column:
+    return F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType.simpleString()) for key in keys))

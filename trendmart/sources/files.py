@@ -47,7 +47,7 @@ _ENTRY = pa.schema(
 Batches = Iterator[pa.RecordBatch]
 
 
-class _Folder:
+class Folder:
     """A task's access to the files below one root."""
 
     def __init__(self, uri: str):
@@ -76,6 +76,10 @@ class _Folder:
     def open(self, path: str) -> pa.NativeFile:
         return self.fs.open_input_stream(self.locate(path), compression=None)
 
+    def read_range(self, path: str, start: int, size: int) -> bytes:
+        with self.fs.open_input_file(self.locate(path)) as file:
+            return file.read_at(size, start)
+
     @contextmanager
     def create(self, path: str) -> Iterator[pa.NativeFile]:
         """Write a file that appears only once it is closed. Objects always do; files are renamed from a draft."""
@@ -110,7 +114,7 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
 
 def _open_folders(uri: str, to_any_depth: bool, batches: Batches) -> Batches:
     """Replace each folder among the entries by what it holds."""
-    root = _Folder(uri)
+    root = Folder(uri)
 
     def opened(entries: pa.RecordBatch) -> Batches:
         yield entries.filter(pc.invert(entries["is_folder"]))
@@ -138,7 +142,7 @@ def read_files(listing: DataFrame, root: str) -> DataFrame:
 
 
 def _read(uri: str, batches: Batches) -> Batches:
-    root = _Folder(uri)
+    root = Folder(uri)
     for batch in batches:
         contents, held = [], 0
         for done, path in enumerate(batch["file_path"].to_pylist(), start=1):
@@ -161,7 +165,7 @@ def write_files(files: DataFrame, root: str) -> int:
 
 
 def _write(uri: str, batches: Batches) -> Batches:
-    root = _Folder(uri)
+    root = Folder(uri)
     for batch in batches:
         for path, body in zip(batch["file_path"].to_pylist(), batch["body"]):
             with root.create(path) as stream:
@@ -182,7 +186,7 @@ def copy_files(listing: DataFrame, source: str, target: str) -> DataFrame:
 
 
 def _copy(source_uri: str, target_uri: str, batches: Batches) -> Batches:
-    source, target = _Folder(source_uri), _Folder(target_uri)
+    source, target = Folder(source_uri), Folder(target_uri)
     for batch in batches:
         stored = []
         for path, key in zip(batch["file_path"].to_pylist(), batch["object_key"].to_pylist()):
