@@ -1,7 +1,8 @@
 """Comparing results, and running the DuckDB statements over a folder of feeds."""
 
 from collections import Counter
-from contextlib import redirect_stdout
+from collections.abc import Iterator
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timezone
 from io import StringIO
 from pathlib import Path
@@ -9,7 +10,8 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
 from trendmart.queries.statements import statement
 from trendmart.sources.feeds import FEED_SCHEMAS
@@ -29,6 +31,27 @@ def plan(result: DataFrame, mode: str = "formatted") -> str:
     return text.getvalue()
 
 
+@contextmanager
+def executed_plans() -> Iterator[list[str]]:
+    """Gathers the physical plan of everything that is written or collected inside the block, from any thread."""
+    plans = []
+
+    def recording(action):
+        def run(subject, *arguments, **options):
+            result = subject._df if isinstance(subject, DataFrameWriter) else subject
+            plans.append(result._jdf.queryExecution().executedPlan().toString())
+            return action(subject, *arguments, **options)
+
+        return run
+
+    actions = {DataFrameWriter: ("parquet", "csv", "save", "saveAsTable"), ClassicDataFrame: ("collect", "toArrow")}
+    with pytest.MonkeyPatch.context() as patch:
+        for owner, names in actions.items():
+            for name in names:
+                patch.setattr(owner, name, recording(getattr(owner, name)))
+        yield plans
+
+
 def rows(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows, or some of their columns, as sorted tuples. Timestamps are UTC."""
     table = result.toArrow() if isinstance(result, DataFrame) else result

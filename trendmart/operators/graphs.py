@@ -47,7 +47,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     hubs = hot_keys(shares, "node")
     for _ in range(iterations):
         passed_on = damping * F.sum(F.col("score") * F.col("share"))
-        received = lookup(shares, scores, "node", hot=hubs).groupBy("target").agg(passed_on.alias("received"))
+        received = salted_join(shares, scores, "node", hot=hubs).groupBy("target").agg(passed_on.alias("received"))
         flow = Observation()
         received = materialize(received.observe(flow, F.sum("received").alias("total")))
         # What did not flow along edges, the damped part and the scores of dead ends, is shared equally.

@@ -16,16 +16,18 @@ _WATCHED_KEYS = 500
 HotKeys = dict[int, int]
 
 
-def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "inner", hot: HotKeys | None = None) -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, *keys: str, how: str = "inner", keys_of: DataFrame | None = None
+) -> DataFrame:
     """Join ``rows`` with a ``table`` that has few rows per key. ``how`` is inner, left, left_semi or left_anti.
 
     The table should be materialized, so that its size is measured and not guessed. If it is within
-    ``spark.sql.autoBroadcastJoinThreshold`` it is broadcast. Otherwise the join is salted, after one more pass
-    over ``rows`` to find the hot keys. A caller that knows them already passes them as ``hot``.
+    ``spark.sql.autoBroadcastJoinThreshold`` it is broadcast. Otherwise the join is salted, after one more pass to
+    find the hot keys. Where ``rows`` are costly to compute, ``keys_of`` names a stored input to make that pass over.
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
-    return salted_join(rows, table, *keys, how=how, hot=hot_keys(rows, *keys) if hot is None else hot)
+    return salted_join(rows, table, *keys, how=how, hot=hot_keys(rows if keys_of is None else keys_of, *keys))
 
 
 def fits_broadcast(table: DataFrame) -> bool:
