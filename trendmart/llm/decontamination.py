@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from trendmart.llm.batches import Batches, chunks, list_array, plain_words, window_hashes
 from trendmart.llm.tables import packed, texts_by_id, unpacked
-from trendmart.operators.joins import hot_keys, lookup
+from trendmart.operators.joins import lookup
 from trendmart.sources.scratch import materialize
 
 MIN_MATCH, THRESHOLD = 5, 0.5
@@ -66,7 +66,7 @@ def benchmark_matches(
     telling = _telling_seeds(item_seeds, doc_seeds, threshold, min_match)
     pairs = materialize(lookup(doc_seeds, telling, "seed").select("doc_id", "item_id").distinct())
     with_words = lookup(pairs, excerpts.drop("seeds"), "doc_id")
-    with_words = lookup(with_words, items.drop("seeds"), "item_id", hot=hot_keys(pairs, "item_id"))
+    with_words = lookup(with_words, items.drop("seeds"), "item_id", keys_of=pairs)
     return with_words.mapInArrow(partial(_tile_pairs, min_match), _MATCH).where(F.col("coverage") >= threshold)
 
 

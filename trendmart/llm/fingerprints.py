@@ -22,10 +22,10 @@ _PARAGRAPH_BITS = 16
 
 def with_fingerprints(documents: DataFrame) -> DataFrame:
     """Add or replace ``fingerprint``, made from ``text``. Every row stands alone: nothing is shuffled or dropped."""
-    return documents.withColumn("fingerprint", fingerprint(F.col("text")))
+    return documents.withColumn("fingerprint", fingerprint("text"))
 
 
-def fingerprint(text: Column) -> Column:
+def fingerprint(text: Column | str) -> Column:
     """The fingerprint of a text, as an array of ``LANES`` signed 32-bit integers."""
     paragraphs = F.array_remove(F.split(F.coalesce(text, F.lit("")), "\n"), "")
     digests = F.transform(paragraphs, lambda paragraph: F.unhex(F.sha2(paragraph, 256)))
@@ -38,12 +38,12 @@ def fingerprint(text: Column) -> Column:
     return F.aggregate(digests, zeros, add_paragraph, lambda sums: F.transform(sums, _wrapped))
 
 
-def insert_paragraphs(lanes: Column, text: Column) -> Column:
+def insert_paragraphs(lanes: Column, text: Column | str) -> Column:
     """The fingerprint ``lanes`` after the paragraphs of ``text`` have been inserted, anywhere."""
     return F.zip_with(lanes, fingerprint(text), lambda old, change: _wrapped(old.cast("bigint") + change))
 
 
-def delete_paragraphs(lanes: Column, text: Column) -> Column:
+def delete_paragraphs(lanes: Column, text: Column | str) -> Column:
     """The fingerprint ``lanes`` after the paragraphs of ``text`` have been deleted."""
     return F.zip_with(lanes, fingerprint(text), lambda old, change: _wrapped(old.cast("bigint") - change))
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from trendmart.llm.minhash import CirculantMinHash
 from trendmart.llm.tables import packed, texts_by_id, unpacked
 from trendmart.operators.graphs import connected_components
-from trendmart.operators.joins import hot_keys, lookup
+from trendmart.operators.joins import lookup
 from trendmart.operators.ranking import first_per_group
 from trendmart.sources.scratch import materialize
 
@@ -92,7 +92,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those pairs of ids whose full sets are similar enough."""
     pairs = materialize(pairs.toDF("a", "b").distinct())
     with_first = lookup(pairs, sets.toDF("a", "first"), "a")
-    with_both = lookup(with_first, sets.toDF("b", "second"), "b", hot=hot_keys(pairs, "b"))
+    with_both = lookup(with_first, sets.toDF("b", "second"), "b", keys_of=pairs)
     sizes = F.size("first").cast("bigint") + F.size("second")
     overlap = F.size(F.array_intersect("first", "second")).cast("bigint")
     return with_both.where((100 + percent) * overlap >= percent * sizes).select("a", "b")
