@@ -105,6 +105,7 @@ def test_segments_are_tight_and_repeatable(spark, data_dir):
     assert set(segments) == set(range(8))
     means = np.array([vectors[segments == segment].mean(axis=0) for segment in range(8)])
     assert distances == pytest.approx(((vectors - means[segments]) ** 2).sum(axis=1), abs=1e-10)
+    assert distances == pytest.approx(((vectors[:, None] - means) ** 2).sum(axis=2).min(axis=1), abs=1e-10)
     assert distances.sum() <= 0.85 * ((vectors - vectors.mean(axis=0)) ** 2).sum()
     with temporary_settings(spark, OTHER_PARTITIONING):
         assert rows(learning.audience_segments(spark, data_dir)) == result
@@ -138,3 +139,14 @@ def test_a_theme_is_no_everyday_word_no_markup_and_no_repeated_story(spark, tmp_
         ("kiln, solar", 12, 5),
         ("steam", 6, 5),
     ]
+
+
+@pytest.mark.parametrize("planted", [0, 30])
+def test_all_planted_themes_come_back_whole_and_noise_gives_none(spark, tmp_path, planted):
+    draw, everyday = random.Random(7), [f"word{number}" for number in range(3_000)]
+    themes = [sorted(f"theme{theme}part{part}" for part in range(12)) for theme in range(planted)]
+    subjects = [["tea"]] * 2_000 + [[]] * 500 + themes * 15
+    texts = [subject + draw.sample(everyday, 30) for subject in subjects]
+    news = [article(" ".join(draw.sample(text, len(text))), draw.randint(1, 9)) for text in texts]
+    found = learning.news_theme_discovery(spark, write_feeds(tmp_path, news_articles=news, tracked_topics=[(1, "tea")]))
+    assert rows(found, "keywords", "uncovered_stories") == sorted((", ".join(theme), 15) for theme in themes)

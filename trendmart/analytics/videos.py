@@ -70,17 +70,23 @@ def topic_gains(video_days: DataFrame) -> DataFrame:
 
 
 def cohort_retention(observations: DataFrame) -> DataFrame:
-    """How long videos stay in the search results: per date of first sighting and age in days, the share still seen."""
+    """How long videos stay in the search results: per date of first sighting and age in days, the share still seen.
+
+    A cohort has a row for every age up to the last observed date, also where none of its videos was seen.
+    """
     seen = observations.groupBy("video_id").agg(F.collect_set("date_key").alias("dates"))
     aged = seen.select(F.array_min("dates").alias("first_seen"), F.explode("dates").alias("date_key"))
-    counts = aged.groupBy("first_seen", F.datediff("date_key", "first_seen").alias("age_days")).count()
-    cohort_size = F.max("count").over(Window.partitionBy("first_seen"))
-    return counts.select(
+    counts = materialize(aged.groupBy("first_seen", F.datediff("date_key", "first_seen").alias("age_days")).count())
+    last_day = counts.agg(F.max(F.unix_date("first_seen") + F.col("age_days"))).first()[0] or 0
+    cohorts = counts.groupBy("first_seen").agg(F.collect_list(F.struct("age_days", "count")).alias("counts"))
+    by_age = F.map_from_entries("counts")
+    videos_seen = F.coalesce(by_age[F.col("age_days")], F.lit(0))
+    return cohorts.withColumn("age_days", F.explode(F.sequence(F.lit(0), last_day - F.unix_date("first_seen")))).select(
         "first_seen",
         "age_days",
-        F.col("count").alias("videos_seen"),
-        cohort_size.alias("cohort_size"),
-        (F.col("count") / cohort_size).alias("retention"),
+        videos_seen.alias("videos_seen"),
+        by_age[0].alias("cohort_size"),
+        (videos_seen / by_age[0]).alias("retention"),
     )
 
 

@@ -15,9 +15,15 @@ from trendmart.sources.scratch import materialize
 
 _EXACT = "decimal(28,14)"
 
+# Distances that differ by less than this are equal but for rounding, and no reason to move.
+_ROUNDING = 1e-12
 
-def segment_viewers(viewers: DataFrame, segments: int = 8, iterations: int = 1) -> DataFrame:
-    """Each viewer who prefers any topic, with a ``segment_id`` and the ``squared_distance`` to its mean."""
+
+def segment_viewers(viewers: DataFrame, segments: int = 8) -> DataFrame:
+    """Each viewer who prefers any topic, with a ``segment_id`` and the ``squared_distance`` to its mean.
+
+    Points move to their nearest mean until none is nearer to another than to its own.
+    """
     members = materialize(viewers.select("profile_id", preferred_basket().alias("items")).where(F.size("items") > 0))
     points = weigh_sets(members)
 
@@ -25,14 +31,15 @@ def segment_viewers(viewers: DataFrame, segments: int = 8, iterations: int = 1)
     seeds = [pick.item for pick in greedy_cover(points, segments - 1)]
     holds_seed = (F.when(F.array_contains("items", seed), number) for number, seed in enumerate(seeds))
     assigned = points.withColumns({"point": _point_id(), "segment_id": F.coalesce(*holds_seed, F.lit(len(seeds)))})
-    for _ in range(iterations):
-        nearest = F.array_min("distances")["segment_id"]
-        assigned = materialize(_with_distances(assigned).withColumn("segment_id", nearest).drop("distances"))
-
     own = F.filter("distances", lambda distance: distance["segment_id"] == F.col("segment_id"))[0]["squared"]
-    placed = _with_distances(assigned).select("point", "segment_id", own.alias("squared_distance"))
+    nearest = F.array_min("distances")
+    moves = nearest["squared"] < own - _ROUNDING
+    while not (measured := materialize(_with_distances(assigned))).where(moves).isEmpty():
+        better = F.when(moves, nearest["segment_id"]).otherwise(F.col("segment_id"))
+        assigned = measured.withColumn("segment_id", better).drop("distances")
+
     counted = members.select("profile_id", F.size("items").alias("token_count"), _point_id().alias("point"))
-    return lookup(counted, materialize(placed), "point").drop("point")
+    return lookup(counted, measured.select("point", "segment_id", own.alias("squared_distance")), "point").drop("point")
 
 
 def _point_id() -> Column:

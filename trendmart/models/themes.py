@@ -2,11 +2,12 @@
 
 Stories that name a tracked topic serve as the background. Everyday words are as common there as in the
 other, *uncovered* stories, and a tracked topic's own vocabulary is more common. The words that stand out in
-the uncovered stories are the keywords. Keywords that appear close together far more often than by chance
-form one theme. This needs no stop words and no fixed number of clusters, and is linear in the text.
+the uncovered stories by more than chance allows are the keywords. Keywords that share stories far more often
+than by chance form one theme. This needs no stop words and no fixed number of clusters.
 """
 
 from datetime import datetime
+from math import log
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,54 +15,46 @@ from pyspark.sql import functions as F
 from trendmart.analytics.trends import stories
 from trendmart.functions.text import terms
 from trendmart.operators.graphs import connected_components
+from trendmart.operators.itemsets import pair_counts, weigh_sets
 from trendmart.operators.joins import lookup
 from trendmart.operators.matching import TopicMatcher, tracked_categories
-from trendmart.operators.ranking import first_per_group, top_per_group
+from trendmart.operators.ranking import first_per_group
 from trendmart.sources.scratch import materialize
 
 # Markup, entities and notes such as "[+4749 chars]", which come with the feed and not with the story.
 _NOISE = r"<[^<>]*+>|&#?\w++;|\[\+\d++ chars\]"
 
-# A word stands out if it is in this many standard deviations more uncovered stories than by chance.
-_MIN_DISTINCTNESS = 2
-
-# A keyword is paired with this many keywords after it.
-_REACH = 8
+# The most that the probability may be of reporting any keyword at all when there is only noise.
+_FALSE_ALARM = 0.05
 
 # A pair is a link if it is this many times as frequent as by chance, and has this much evidence in nats.
 _MIN_LIFT = 3
 _MIN_EVIDENCE = 12
 
-_KEYWORDS_SHOWN = 10
-
 
-def discover_themes(
-    articles: DataFrame, tracked_topics: DataFrame, as_of: datetime, min_stories: int = 3, top: int = 25
-) -> DataFrame:
-    """The ``top`` themes that stand out most, of those in ``min_stories`` uncovered stories and on several days.
+def discover_themes(articles: DataFrame, tracked_topics: DataFrame, as_of: datetime, min_stories: int = 3) -> DataFrame:
+    """Every theme that stands out, of those in ``min_stories`` uncovered stories and on several days; best first.
 
-    ``theme`` is the word to search for and ``keywords`` lists the theme's leading words. A story belongs to a
-    theme if it has any of its keywords. ``distinctness`` is in standard deviations; among thousands of words
-    some reach 3 or 4 by chance, whereas a real gap in the topic list scores far more.
+    ``theme`` is the word to search for and ``keywords`` lists all the theme's words. A story belongs to a theme if
+    it has any of them. ``distinctness`` is in standard deviations. There are no rows if nothing stands out, or if
+    the stories are all of one kind, so that nothing can be compared.
     """
     told = materialize(_tokenized_stories(articles, tracked_categories(tracked_topics), as_of))
     total, uncovered = told.agg(F.count("*"), F.count_if("is_uncovered")).first()
-    # Without stories of both kinds there is no background, and words stand out by their frequency alone.
-    share = uncovered / total if 0 < uncovered < total else 0.5
+    share = (uncovered + 0.5) / (total + 1)
     figures = [F.count("*").alias("story_count"), F.count_if("is_uncovered").alias("uncovered_stories")]
     by_chance = F.col("story_count") * share
     distinctness = (F.col("uncovered_stories") - by_chance) / F.sqrt(by_chance * (1 - share))
 
-    words = told.select("article_id", "date_key", "is_uncovered", F.posexplode("words").alias("position", "word"))
-    keywords = materialize(
-        words.groupBy("word")
-        .agg(*figures)
-        .where((F.col("uncovered_stories") >= min_stories) & F.col("word").rlike(r"\p{L}.|.\p{L}"))
-        .withColumn("distinctness", distinctness)
-        .where(F.col("distinctness") >= _MIN_DISTINCTNESS)
-    )
+    words = told.select("article_id", "date_key", "is_uncovered", F.explode("words").alias("word"))
+    tested = words.where(F.col("word").rlike(r"\p{L}.|.\p{L}")).groupBy("word").agg(*figures)
+    tested = materialize(tested.where(F.col("story_count") >= min_stories).withColumn("distinctness", distinctness))
+    # Each word is a test of its own, so each gets an equal part of the chance of a false alarm (Bonferroni).
+    is_significant = _surprise(share) >= log(max(tested.count(), 1) / _FALSE_ALARM)
+    is_common = (F.col("distinctness") > 0) & (F.col("uncovered_stories") >= min_stories)
+    keywords = materialize(tested.where(is_common & is_significant))
     uses = materialize(lookup(words, keywords, "word", how="left_semi"))
-    links = _strongest_links(uses, keywords, total, min_stories)
+    links = _strongest_links(uses, total, min_stories)
     members = connected_components(keywords.select(F.col("word").alias("node")), links).toDF("word", "component")
 
     themes = (
@@ -82,10 +75,16 @@ def discover_themes(
         themes.join(_names(keywords.join(members, "word")), "component")
         .select("theme", "keywords", distinctness.alias("distinctness"), *themes.columns[1:])
         .orderBy(F.desc("distinctness"), "theme")
-        .limit(top)
     )
 
 
+def _surprise(share: float) -> Column:
+    """Minus the logarithm of Chernoff's bound on the chance that a word's stories are so unevenly uncovered."""
+    stories, uncovered = F.col("story_count"), F.col("uncovered_stories")
+    kinds = (uncovered, share), (stories - uncovered, 1 - share)
+    return sum(F.when(count > 0, count * F.ln(count / stories / expected)).otherwise(0) for count, expected in kinds)
+
+
 def _tokenized_stories(articles: DataFrame, tracked: DataFrame, as_of: datetime) -> DataFrame:
     """Stories with their distinct ``words`` in order, and whether they name no tracked topic.
 
@@ -103,29 +102,22 @@ def _tokenized_stories(articles: DataFrame, tracked: DataFrame, as_of: datetime)
     return tagged.select(*split.columns, (F.size("topics") == 0).alias("is_uncovered"))
 
 
-def _strongest_links(uses: DataFrame, keywords: DataFrame, total: int, min_stories: int) -> DataFrame:
-    """For each keyword ``a``, the partner ``b`` with most evidence. Keeping only that one keeps themes apart."""
-    in_order = F.sort_array(F.collect_list(F.struct("position", "word")))["word"]
-    frequencies = keywords.select("word", F.col("story_count").cast("double"))
-    by_chance = F.col("with_a") * F.col("with_b") / total
-    evidence = F.col("count") * (F.ln(F.col("count") / by_chance) - 1) + by_chance
+def _strongest_links(uses: DataFrame, total: int, min_stories: int) -> DataFrame:
+    """For each keyword ``a``, the partner ``b`` with most evidence from anywhere in the same stories.
+
+    Taking only that one keeps themes apart.
+    """
+    per_story = uses.groupBy("article_id").agg(F.sort_array(F.collect_list("word")).alias("items"))
+    shared, by_chance = F.col("shared"), F.col("holders_a") / max(total, 1) * F.col("holders_b")
     significant = (
-        uses.groupBy("article_id")
-        .agg(in_order.alias("words"))
-        .select("words", F.posexplode("words").alias("place", "x"))
-        .withColumn("y", F.explode(F.slice("words", F.col("place") + 2, _REACH)))
-        .select(F.stack(F.lit(2), "x", "y", "y", "x").alias("a", "b"))
-        .groupBy("a", "b")
-        .count()
-        .where(F.col("count") >= min_stories)
-        .join(frequencies.toDF("a", "with_a"), "a")
-        .join(frequencies.toDF("b", "with_b"), "b")
-        .where((F.col("count") >= _MIN_LIFT * by_chance) & (evidence >= _MIN_EVIDENCE))
+        pair_counts(weigh_sets(per_story))
+        .withColumn("evidence", shared * (F.ln(shared / by_chance) - 1) + by_chance)
+        .where((shared >= min_stories) & (shared >= _MIN_LIFT * by_chance) & (F.col("evidence") >= _MIN_EVIDENCE))
+        .select("evidence", F.stack(F.lit(2), "a", "b", "b", "a").alias("a", "b"))
     )
-    return first_per_group(significant, ["a"], [evidence.desc(), "b"]).select("a", "b")
+    return first_per_group(significant, ["a"], [F.desc("evidence"), "b"]).select("a", "b")
 
 
 def _names(keywords: DataFrame) -> DataFrame:
-    leading = top_per_group(keywords, ["component"], [F.desc("distinctness"), "word"], _KEYWORDS_SHOWN, "place")
-    in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
-    return leading.groupBy("component").agg(in_order[0].alias("theme"), F.array_join(in_order, ", ").alias("keywords"))
+    in_order = F.sort_array(F.collect_list(F.struct(-F.col("distinctness"), "word")))["word"]
+    return keywords.groupBy("component").agg(in_order[0].alias("theme"), F.array_join(in_order, ", ").alias("keywords"))
