@@ -3,9 +3,14 @@
 import json
 from datetime import date
 
+import pytest
+from pyspark.errors import PySparkException
+
 from tests.builders import AS_OF, frame, march
 from tests.support import rows
+from trendmart.jobs.ingestion import ingest
 from trendmart.operators import documents
+from trendmart.session import REPEATED_KEYS_SETTING
 
 
 def files(spark, bodies: dict[str, str]):
@@ -42,6 +47,7 @@ def test_paths_decide_the_feed(spark):
 
 def test_only_one_whole_json_value_is_ok(spark):
     broken = ["", " ", '{"a": 1', '{"a": 1} x', "{}{}", "1, 2", "[1]]", "{'a': 1}", '{"a": NaN}', "<html>"]
+    broken += ['"a", "b": 1', '1], "b": [2', '["' + "x" * 21_000_000]
     expected = dict.fromkeys(broken, ("corrupt", None, False)) | {
         '\n {"a": 1, "a": 2}\n': ("ok", "object", False),
         "[]": ("ok", "array", False),
@@ -55,6 +61,20 @@ def test_only_one_whole_json_value_is_ok(spark):
     assert {bodies[row[0]]: row[1:] for row in found} == expected
 
 
+@pytest.mark.parametrize("body", [json.dumps(["x" * 21_000_000]), "[" * 2_000 + "]" * 2_000], ids=["long", "deep"])
+def test_valid_json_beyond_the_parser_fails_by_name(spark, body):
+    with pytest.raises(PySparkException, match="raw/news/huge.json is valid JSON"):
+        documents.classify_files(files(spark, {"raw/news/huge.json": body})).collect()
+
+
+def test_the_last_repeated_key_counts_and_the_session_keeps_its_settings(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(REPEATED_KEYS_SETTING, "false")
+    landed = files(session, {"raw/youtube/a.json": '{"id": "first", "id": "last"}'})
+    assert rows(ingest(landed, AS_OF, str(tmp_path)).observations, "video_id") == [("last",)]
+    assert session.conf.get(REPEATED_KEYS_SETTING) == "false"
+
+
 def test_where_the_items_are(spark):
     a, b = {"id": "a"}, {"id": "b"}
     cases = [

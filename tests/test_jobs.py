@@ -1,5 +1,6 @@
 """What the batch jobs store, and how they behave when they are repeated, refused or interrupted."""
 
+import hashlib
 import json
 
 import pytest
@@ -19,17 +20,19 @@ from tests.builders import (
     video_document,
     write_tree,
 )
-from tests.support import assert_same, rows, run_statement
+from tests.support import assert_same, executed_plans, rows, run_statement
 from trendmart.jobs import archive, daily, ingestion, landing, load, maintenance
 from trendmart.jobs.compaction import CompactedZone
 from trendmart.jobs.gate import GateFailed
+from trendmart.jobs.stable_keys import StableKeys
 from trendmart.jobs.transform import build_processed_zone
-from trendmart.operators.documents import corrupt_files_of, extract_records, is_document
+from trendmart.operators.documents import extract_records, is_document, skipped_files_of
 from trendmart.operators.quality import control_totals
 from trendmart.queries.warehouse import archive_processed_zone
 from trendmart.schemas import DIM_CHANNEL, STAR
 from trendmart.sources.database import Database
 from trendmart.sources.feeds import read_feed
+from trendmart.sources.files import list_files
 from trendmart.sources.versions import StoredTable
 from trendmart.sources.zones import MissingInput, ProcessedZone, Warehouse
 
@@ -38,13 +41,42 @@ def ingest_folder(spark, root, tmp_path):
     return ingestion.ingest(ingestion.read_landing_zone(spark, root), AS_OF, str(tmp_path / "quarantine"))
 
 
+def archived_objects(root) -> dict[str, bytes]:
+    return {path: content for path, content in read_tree(root).items() if archive.MANIFEST not in path}
+
+
+def test_a_file_that_vanishes_after_the_listing_is_reported_and_skipped(spark, tmp_path):
+    root, quarantine = write_tree(tmp_path / "landing", small_landing_zone()), str(tmp_path / "quarantine")
+    listing = list_files(spark, root)
+    (tmp_path / "landing/raw/youtube/a/tea.json").unlink()
+    ingested = ingestion.ingest(ingestion.read_landing_zone(spark, root, listing), AS_OF, quarantine)
+    assert ingested.report_losses() == (1, 1, 0) and ingested.observations.count() == 1
+    assert rows(StoredTable(spark, quarantine).read())[0] == ("raw/youtube/a/tea.json", "missing", None)
+    assert archive.archive_raw(spark, root, str(tmp_path / "archive"), listing=listing).count() == 3
+
+
+def test_the_raw_archive_copies_only_what_changed(spark, tmp_path):
+    root, target = write_tree(tmp_path / "landing", small_landing_zone()), tmp_path / "archive"
+    first = rows(archive.archive_raw(spark, root, str(target)))
+    written_at = {path: (target / path).stat().st_mtime_ns for path in archived_objects(target)}
+    assert rows(archive.archive_raw(spark, root, str(target))) == first
+
+    write_tree(tmp_path / "landing", {"raw/youtube/b/oak.json": video_document("oak", 15, v1=999), "raw/new": "x"})
+    stored = rows(archive.archive_raw(spark, root, str(target)), "object_key", "sha256")
+    originals = read_tree(tmp_path / "landing/raw")
+    assert archived_objects(target) == originals
+    assert dict(stored) == {path: hashlib.sha256(content).hexdigest() for path, content in originals.items()}
+    rewritten = [path for path, time in written_at.items() if (target / path).stat().st_mtime_ns != time]
+    assert rewritten == ["youtube/b/oak.json"]
+
+
 def test_ingestion_reports_and_quarantines_what_it_skips(spark, tmp_path):
     root = write_tree(tmp_path / "landing", small_landing_zone() | {"raw/youtube/no id.json": '[{}, {"id": " "}]'})
     ingested = ingest_folder(spark, root, tmp_path)
-    assert ingested.report_losses() == (1, 2)
+    assert ingested.report_losses() == (1, 0, 2)
     assert ingested.observations.count() == 3
     quarantined = StoredTable(spark, str(tmp_path / "quarantine")).read()
-    assert rows(quarantined) == [("raw/youtube/b/cut off.json", '{"items": [')]
+    assert rows(quarantined) == [("raw/youtube/b/cut off.json", "not JSON", '{"items": [')]
 
 
 def test_a_video_rerun_replaces_only_its_own_document(spark, tmp_path):
@@ -66,6 +98,16 @@ def test_a_video_rerun_replaces_only_its_own_document(spark, tmp_path):
     ]
 
 
+def test_landed_paths_sort_by_date_slug_collector_and_topic(spark, tmp_path):
+    in_order = [(-(2**63), "c"), (-10, "c"), (-9, "c"), (2, "C"), (2, "c"), (2, "c#"), (2, "c++"), (10, "C"), (1, "c-")]
+    searches = [search(1, topic, [f"v{n}"], collector_id=collector) for n, (collector, topic) in enumerate(in_order)]
+    details = frame(spark, "video_details", [detail(1, f"v{n}") for n in range(len(in_order))])
+    landing.land_video_searches(frame(spark, "search_responses", searches), details, str(tmp_path))
+    seen = ingest_folder(spark, str(tmp_path), tmp_path).observations.orderBy("source_order").collect()
+    assert [row.video_id for row in seen] == [f"v{n}" for n in range(len(in_order))]
+    assert rows(landing.landed_searches(spark, str(tmp_path)), "collector_id", "topic") == sorted(in_order)
+
+
 def test_a_refused_news_reply_replaces_nothing_and_is_kept_once(spark, tmp_path):
     root, refusals = str(tmp_path / "landing"), StoredTable(spark, str(tmp_path / "refusals"))
     for response_id, status in [(1, "ok"), (2, "ok"), (3, "OK"), (3, "OK")]:
@@ -76,17 +118,23 @@ def test_a_refused_news_reply_replaces_nothing_and_is_kept_once(spark, tmp_path)
     assert rows(ingest_folder(spark, root, tmp_path).articles, "title") == [("t2",)]
 
 
-def test_archiving_again_leaves_no_stale_records(spark, small_tables, tmp_path):
+def test_archiving_again_leaves_no_stale_records(spark, small_tables, tmp_path, monkeypatch):
     root, target = write_tree(tmp_path / "landing", small_landing_zone()), str(tmp_path / "archive")
     zone = ProcessedZone(spark, str(tmp_path / "processed"))
     many_parts = spark.range(40, numPartitions=4).select("id", F.lit("x"), F.lit("y")).toDF(*DIM_CHANNEL.columns)
     zone.publish(small_tables | {DIM_CHANNEL.name: many_parts}, "first")
     stored = archive.archive_zones(spark, "all", target, "p//", root, zone.root)
-    assert stored == len(read_tree(tmp_path / "archive"))
+    assert stored == len(archived_objects(tmp_path / "archive"))
     assert read_tree(tmp_path / "archive/raw/p") == read_tree(tmp_path / "landing/raw")
 
     zone.publish(small_tables, "second")
-    archive.archive_zones(spark, "processed", target, "p", processed=zone.root)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(archive, "_spread_records", lambda *_: 1 / 0)
+        archive.archive_zones(spark, "processed", target, "p", processed=zone.root)
+    with pytest.raises(MissingInput, match="no finished publication"):
+        archive.archived_tables(spark, f"{target}/processed", "p")
+    stored = archive.archive_zones(spark, "processed", target, "p", processed=zone.root)
+    assert stored == len(archived_objects(tmp_path / "archive/processed"))
     archived = archive.archived_tables(spark, f"{target}/processed", "p")
     assert rows(archived, "table_name", "row_count") == rows(control_totals(small_tables), "table_name", "row_count")
 
@@ -109,7 +157,8 @@ def test_loads_replace_everything_and_a_refused_one_changes_nothing(spark, small
     zone, warehouse = ProcessedZone(spark, str(tmp_path / "processed")), Warehouse(spark, str(tmp_path / "warehouse"))
     reports = str(tmp_path / "reports")
     with Database.embedded(spark) as database:
-        stale = {name: table.union(table) for name, table in small_tables.items()}
+        former_channel = frame(spark, DIM_CHANNEL.ddl, [(9, "gone", "Gone")])
+        stale = small_tables | {DIM_CHANNEL.name: small_tables[DIM_CHANNEL.name].union(former_channel)}
         warehouse.publish(stale, "stale")
         database.replace_tables(stale)
         zone.publish(small_tables, "good")
@@ -134,7 +183,10 @@ def test_the_daily_run_retries_a_stage_and_stops_at_the_gate(spark, tmp_path, mo
         return archive.archive_processed(*arguments)
 
     monkeypatch.setattr(daily, "archive_processed", flaky_archive)
-    served = daily.run_daily(spark, at, AS_OF).served()
+    with executed_plans() as plans:
+        served = daily.run_daily(spark, at, AS_OF, database="daily_mart").served()
+    # One listing is of the landing zone, and one of the build that is archived.
+    assert sum("modified_ns" in plan for plan in plans) == 2
     archived = read_tree(tmp_path / "archive/processed")
     assert archived and not outages
 
@@ -143,7 +195,7 @@ def test_the_daily_run_retries_a_stage_and_stops_at_the_gate(spark, tmp_path, mo
         daily.run_daily(spark, at, AS_OF)
     assert Warehouse(spark, at.warehouse).served() == served
     assert read_tree(tmp_path / "archive/processed") == archived
-    assert rows(spark.table("vw_top_videos"), "view_count") == [(50,), (100,), (200,)]
+    assert rows(spark.newSession().table("daily_mart.vw_top_videos"), "view_count") == [(50,), (100,), (200,)]
     assert spark.read.parquet(at.reports).select("check").distinct().count() == 2
 
 
@@ -155,11 +207,37 @@ def test_compacted_files_read_like_the_originals(spark, odd_dir, tmp_path):
     records = extract_records(zone.files(), AS_OF)
     readable = originals.where("status = 'ok'")
     assert_same(*(side.withColumn("article", F.to_json("article")) for side in (records, readable)))
-    assert_same(zone.corrupt_files().drop("landed_at"), corrupt_files_of(originals))
+    assert_same(zone.skipped_files().drop("landed_at"), skipped_files_of(originals))
     lines = [line for path in tmp_path.rglob("part-*") for line in path.read_bytes().splitlines()]
     assert all("file_path" in json.loads(line) for line in lines)
 
 
+def test_a_file_that_lands_again_on_another_date_is_compacted_once(spark, tmp_path):
+    zone = CompactedZone(spark, str(tmp_path))
+    first = [("raw/news/a.json", march(1), "[1]"), ("raw/news/b.json", march(2), "{")]
+    first.append(("raw/news/c.json", march(2), "3"))
+    again = [("raw/news/a.json", march(3), "[2]"), ("raw/news/b.json", march(3), "{}")]
+    for files in (first, again):
+        zone.compact(frame(spark, "landed_files", files))
+    assert rows(zone.files()) == [*again, first[2]] and zone.skipped_files().isEmpty()
+
+
+def test_stable_keys_survive_stops_repeats_and_later_batches(spark, tmp_path, monkeypatch):
+    keys, append = StableKeys(spark, str(tmp_path)), StoredTable.append
+    first, second = observe(spark, [record("m"), record("Z")]), observe(spark, [record("m"), record("a", topic="elm")])
+    keys.add_batch(first, march(2).date())
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(StoredTable, "append", lambda *arguments: append(*arguments) or 1 / 0)
+        keys.add_batch(second, march(9).date())
+    for batch, day in ((second, 9), (first, 2)):
+        keys.add_batch(batch, march(day).date())
+    assert rows(keys.keys().withColumn("first_batch", F.day("first_batch"))) == [
+        ("channel", "c", 1, 2),
+        *[("topic", "elm", 2, 9), ("topic", "tea", 1, 2)],
+        *[("video", "Z", 1, 2), ("video", "a", 3, 9), ("video", "m", 2, 2)],
+    ]
+
+
 def test_an_upsert_keeps_the_better_row_and_can_be_repeated(spark, tmp_path):
     table = maintenance.dated_table(spark, str(tmp_path))
     lower_id = record("tie", 5)

@@ -5,12 +5,15 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same, plan, run_statement
-from trendmart.operators import joins, recommendations
+from tests.support import assert_same, executed_plans, plan, run_statement
+from trendmart.operators import joins
+from trendmart.operators.graphs import page_rank
 from trendmart.operators.ranking import COUNTER_BAND, with_rank
 from trendmart.operators.searches import hit_details
+from trendmart.plans.views import evaluate_view
 from trendmart.queries import cleaning, inputs, insights, reports, star
 from trendmart.queries.audience import audience_top3_today
+from trendmart.schemas import STAR
 from trendmart.session import temporary_settings
 from trendmart.sources.scratch import materialize
 
@@ -22,6 +25,13 @@ UNAIDED = {
 }
 
 
+def all_plans(query, spark, data_dir) -> str:
+    """The plans of every step of a query, not only of the last."""
+    with executed_plans() as plans:
+        query(spark, data_dir).toArrow()
+    return "\n".join(plans)
+
+
 def test_only_the_needed_fields_are_read(spark, data_dir):
     assert "ReadSchema: struct<run_timestamp_utc:string,video_id:string>" in plan(star.dim_date(spark, data_dir))
     assert "snippet:struct<channel_id:string>" in plan(reports.daily_load_summary(spark, data_dir))
@@ -44,7 +54,7 @@ def test_every_text_is_matched_once_without_a_shuffle(spark, data_dir):
 
 
 def test_every_document_is_parsed_once(spark, data_dir):
-    assert plan(cleaning.unnest_video_documents(spark, data_dir)).count("parseJson") == 1
+    assert all_plans(cleaning.unnest_video_documents, spark, data_dir).count("parseJson") == 1
 
 
 def test_scores_are_ranked_without_shuffling_them(spark, data_dir):
@@ -98,15 +108,56 @@ def test_a_much_hit_video_is_joined_by_several_tasks(spark, hot_ids, unaided):
 
 
 @pytest.mark.parametrize("query", [star.fact_video_daily_metrics, reports.profile_recommendations, audience_top3_today])
-def test_results_are_the_same_when_nothing_is_small_enough_to_broadcast(spark, odd_dir, monkeypatch, query):
-    monkeypatch.setattr(recommendations, "_BROADCAST_RANK_ARRAYS", 0)
-    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        result = query(spark, odd_dir)
-        assert "Broadcast" not in plan(result) and "Cartesian" not in plan(result)
-        assert_same(result, run_statement(odd_dir, query.__name__))
-
-
-def test_no_window_or_join_of_a_report_gathers_everything(spark, odd_dir):
-    for query in (reports.top_videos, reports.topic_trends, insights.engagement_rollup, insights.topic_overlap):
-        steps = plan(query(spark, odd_dir))
-        assert not re.search("SinglePartition|Cartesian|NestedLoop|BatchEvalPython", steps), query.__name__
+def test_results_are_the_same_when_nothing_is_small_enough_to_broadcast(spark, odd_dir, query):
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), executed_plans() as plans:
+        assert_same(query(spark, odd_dir), run_statement(odd_dir, query.__name__))
+    steps = "\n".join(plans)
+    assert "Join" in steps and "Broadcast" not in steps and "Cartesian" not in steps
+
+
+@pytest.mark.parametrize(
+    "query", [reports.top_videos, reports.topic_trends, insights.engagement_rollup, insights.topic_overlap]
+)
+def test_no_window_or_join_of_a_report_gathers_everything(spark, odd_dir, query):
+    steps = all_plans(query, spark, odd_dir)
+    assert "Join" in steps and not re.search("Cartesian|NestedLoop|BatchEvalPython", steps)
+    # Only the one row that an aggregation makes of each task's input may go to a single task.
+    assert all("Aggregate(keys=[]" in source for source in re.findall(r"SinglePartition.*\n(.*)", steps))
+
+
+def test_candidates_are_written_once(spark, odd_dir):
+    with executed_plans() as plans:
+        reports.profile_recommendations(spark, odd_dir)
+    assert sum("video_title" in steps for steps in plans) == 1
+
+
+def test_page_rank_looks_for_hot_keys_once(spark, hot_ids, unaided):
+    edges = hot_ids.limit(300).selectExpr("key AS source", "key + 1 AS target", "1 AS weight")
+    with executed_plans() as plans:
+        page_rank(spark.range(300).toDF("node"), materialize(edges), 3, 0.85)
+    assert sum(bool(re.search(r"approx_top_k\(xxhash64\(node", steps)) for steps in plans) == 1
+
+
+def shuffle_sizes(node) -> list[list[int]]:
+    """For each shuffle in a physical plan, the rows that it gives to each task."""
+    children = [node.children().apply(number) for number in range(node.children().size())]
+    below = [sizes for child in children for sizes in shuffle_sizes(child)]
+    if node.nodeName() != "Exchange":
+        return below
+    return [[rows.size() for rows in node.execute().toJavaRDD().glom().collect()], *below]
+
+
+@pytest.mark.parametrize("view", ["vw_top_videos", "vw_profile_recommendations"])
+def test_no_task_of_a_view_gets_a_hot_channel_view_count_or_score(spark, unaided, view):
+    videos, hot = 6_000, "if(id % 3 = 0, 0, id)"
+    values = {"date_key": "DATE '2026-03-15'", "topic_key": "id % 240", "profile_key": "id % 50"}
+    values |= {"channel_key": hot, "view_count": f"{hot} * 1000", "recommendation_score": f"{hot} % 50"}
+
+    def table(declared):
+        columns = (f"{'id' if name == declared.key else values.get(name, 'id')} AS {name}" for name in declared.columns)
+        return materialize(declared.conform(spark.range(videos, numPartitions=2).selectExpr(*columns)))
+
+    result = evaluate_view(spark, view, {declared.name: table(declared) for declared in STAR[1:]})
+    shuffles = shuffle_sizes(result._jdf.queryExecution().executedPlan())
+    assert result.count() == videos and max(map(sum, shuffles)) == videos
+    assert max(map(max, shuffles)) < 0.15 * videos

@@ -1,17 +1,20 @@
 """The star schema, its views and its reports on scenarios that were worked out by hand."""
 
 from decimal import Decimal
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import PERIOD, article, frame, march, observe, profile, record, write_feeds
 from tests.support import assert_same, rows, run_statement
-from trendmart.jobs.load import open_warehouse, share_warehouse
+from trendmart.jobs.gate import run_gate
 from trendmart.operators.matching import with_search_text
-from trendmart.plans.reports import WAREHOUSE_REPORTS
+from trendmart.plans.catalog import open_warehouse, share_warehouse
+from trendmart.plans.dashboard import served_reports
+from trendmart.plans.reports import ORDERS
 from trendmart.plans.star import StarSchema
-from trendmart.plans.views import VIEWS, create_views, evaluate_view, register_tables
+from trendmart.plans.views import VIEWS, evaluate_view
 from trendmart.queries import inputs, reports
 from trendmart.schemas import STAR
 from trendmart.sources.zones import Warehouse
@@ -61,20 +64,46 @@ def test_recommendation_scores(one_day):
     assert {f"{affinity} {score}" for affinity, score in scores} == expected
 
 
-def test_ties_share_a_rank_and_stay_in_the_reports(spark, one_day):
-    register_tables(one_day)
-    create_views(spark)
-    assert [rank for (rank,) in rows(spark.table("vw_top_videos"), "daily_view_rank")] == [1, 1, 1, 4, 4, 4]
-    picks = WAREHOUSE_REPORTS["profile_top3_today"](spark, PERIOD.today).collect()
+def reader_of(warehouse):
+    session = warehouse.spark.newSession()
+    open_warehouse(Warehouse(session, warehouse.root))
+    return session
+
+
+def test_ties_share_a_rank_and_stay_in_the_reports(spark, one_day, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.publish(one_day, "one day")
+    assert rows(reader_of(warehouse).table("vw_top_videos"), "daily_view_rank") == [(1,)] * 3 + [(4,)] * 3
+    picks = served_reports(warehouse, PERIOD.today)["profile_top3_today"].collect()
     assert [pick.recommendation_rank for pick in picks] == [1, 2, 3, 1, 1, 3, 3, 1, 1, 3, 3]
 
 
-def test_views_follow_a_reload_and_keep_dates_without_facts(spark, one_day):
-    register_tables(one_day)
-    create_views(spark)
-    assert rows(spark.table("vw_daily_load_summary")) == [(PERIOD.today, 6, 3, 3, 6900, 540, 81, Decimal("0.089125"))]
-    register_tables({"fact_video_daily_metrics": one_day["fact_video_daily_metrics"].limit(0)})
-    assert rows(spark.table("vw_daily_load_summary")) == [(PERIOD.today, 0, 0, 0, None, None, None, None)]
+def test_views_follow_a_reload_and_keep_dates_without_facts(spark, one_day, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.publish(one_day, "one day")
+    reader = reader_of(warehouse)
+    assert rows(reader.table("vw_daily_load_summary")) == [(PERIOD.today, 6, 3, 3, 6900, 540, 81, Decimal("0.089125"))]
+    warehouse.publish(one_day | {"fact_video_daily_metrics": one_day["fact_video_daily_metrics"].limit(0)}, "empty")
+    share_warehouse(warehouse)
+    assert rows(reader.table("vw_daily_load_summary")) == [(PERIOD.today, 0, 0, 0, None, None, None, None)]
+
+
+def test_reports_come_in_their_order(spark, tmp_path):
+    records = [record(name, views, day=day) for day in (14, 15, 13) for name, views in (("a", 10_000), ("b", 20_000))]
+    data_dir = write_feeds(tmp_path, video_records=records, user_profiles=[profile(2), profile(1)])
+    days = (15, 14, 13)
+    videos = reports.top20_videos_per_day(spark, data_dir).collect()
+    assert [(row.date_key.day, row.daily_view_rank) for row in videos] == list(product(days, (1, 2)))
+    picks = reports.profile_top3_per_day(spark, data_dir).collect()
+    in_order = list(product(days, ("Persona 1", "Persona 2"), (1, 2)))
+    assert [(row.date_key.day, row.persona, row.recommendation_rank) for row in picks] == in_order
+    assert [row.date_key.day for row in reports.latest_daily_summaries(spark, data_dir).collect()] == list(days)
+
+
+def test_a_total_beyond_64_bits_reaches_the_gate(spark, tmp_path):
+    tables = star(spark, [record(name, 6 * 10**18) for name in "ab"], profiles=[profile(1)]).tables()
+    assert run_gate(tables, str(tmp_path), "huge").broken == [("fact_topic_daily_metrics", "not_null", "", 1)]
+    assert rows(evaluate_view(spark, "vw_daily_load_summary", tables), "total_views", "total_likes") == [(None, 0)]
 
 
 def test_a_renamed_channel_has_one_row_with_its_latest_smallest_title(spark):
@@ -110,28 +139,25 @@ def odd_warehouse(spark, odd_dir, tmp_path_factory):
 
 
 @pytest.mark.parametrize("view", VIEWS)
-def test_stored_view(spark, odd_dir, odd_warehouse, view):
-    open_warehouse(odd_warehouse)
-    assert_same(spark.table(view), run_statement(odd_dir, view.removeprefix("vw_")))
+def test_stored_view(odd_dir, odd_warehouse, view):
+    assert_same(reader_of(odd_warehouse).table(view), run_statement(odd_dir, view.removeprefix("vw_")))
 
 
 def test_shared_views_serve_other_sessions(spark, odd_dir, odd_warehouse):
-    share_warehouse(odd_warehouse, "shared")
+    share_warehouse(Warehouse(spark, odd_warehouse.root, "shared"))
     reader = spark.newSession()
     for name in (*VIEWS, "fact_video_daily_metrics"):
         assert_same(reader.table(f"shared.{name}"), run_statement(odd_dir, name.removeprefix("vw_")))
 
 
-@pytest.mark.parametrize("report", WAREHOUSE_REPORTS)
-def test_report_from_the_warehouse(spark, odd_dir, odd_warehouse, report):
-    open_warehouse(odd_warehouse)
-    assert_same(WAREHOUSE_REPORTS[report](spark, PERIOD.today), run_statement(odd_dir, report))
+@pytest.mark.parametrize("report", ORDERS)
+def test_report_from_the_warehouse(odd_dir, odd_warehouse, report):
+    assert_same(served_reports(odd_warehouse, PERIOD.today)[report], run_statement(odd_dir, report))
 
 
 @pytest.mark.parametrize("view", VIEWS)
-def test_a_date_filter_prunes_every_fact_scan_of_a_view(spark, odd_warehouse, view, capsys):
-    open_warehouse(odd_warehouse)
-    spark.table(view).where(F.col("date_key") == PERIOD.today).explain("formatted")
+def test_a_date_filter_prunes_every_fact_scan_of_a_view(odd_warehouse, view, capsys):
+    reader_of(odd_warehouse).table(view).where(F.col("date_key") == PERIOD.today).explain("formatted")
     scans = [node for node in capsys.readouterr().out.split("\n\n") if "/fact_" in node]
     assert scans
     assert all("2026-03-15" in scan.split("PartitionFilters:")[1].splitlines()[0] for scan in scans)

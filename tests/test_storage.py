@@ -3,6 +3,7 @@
 import hashlib
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from tests.builders import frame, read_tree, write_tree
 from tests.odd_feeds import TEXTS
 from tests.support import assert_same, rows
 from trendmart.schemas import DIM_CHANNEL, FACT_TOPIC, STAR
+from trendmart.sources import files
 from trendmart.sources.files import copy_files, list_files, read_files, write_files
 from trendmart.sources.scratch import materialize, scratch_folder
 from trendmart.sources.versions import StoredTable, Versions
@@ -37,13 +39,36 @@ def test_a_wide_and_deep_tree_is_listed_once(spark, tmp_path):
     assert rows(listing, "file_path", "size_bytes") == [(path, 1) for path in sorted(paths)]
 
 
+def test_a_flat_folder_is_passed_on_in_pages(tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "_PAGE_NAMES", 10)
+    write_tree(tmp_path, {str(number): "" for number in range(25)})
+    root = pa.RecordBatch.from_pylist([{"file_path": "", "is_folder": True}], files._ENTRY)
+    assert [len(page) for page in files._open_folders(tmp_path.as_uri(), False, [root])] == [0, 10, 10, 5]
+
+
+def test_only_lasting_faults_are_skipped(tmp_path, monkeypatch):
+    errors = {"forbidden": PermissionError(), "passing": TimeoutError()}
+
+    def refuse(_, path):
+        raise errors[path]
+
+    def read(path):
+        return next(files._read(tmp_path.as_uri(), [pa.record_batch({"file_path": [path], "size_bytes": [1]})]))
+
+    monkeypatch.setattr(files.Folder, "open", refuse)
+    assert read("forbidden")["fault"].to_pylist() == ["forbidden"]
+    with pytest.raises(TimeoutError):
+        read("passing")
+
+
 def test_copies_are_exact(spark, tmp_path):
-    files = AWKWARD_FILES | {"large": bytes(range(256)) * 4_000}
-    source = write_tree(tmp_path / "source", files)
+    originals = AWKWARD_FILES | {"large": bytes(range(256)) * 4_000}
+    source = write_tree(tmp_path / "source", originals)
     listing = list_files(spark, source).withColumn("object_key", F.col("file_path"))
     stored = copy_files(listing, source, str(tmp_path / "target"))
-    assert read_tree(tmp_path / "target") == files
-    assert rows(stored) == sorted((path, len(body), hashlib.sha256(body).hexdigest()) for path, body in files.items())
+    assert read_tree(tmp_path / "target") == originals
+    expected = sorted((path, len(body), hashlib.sha256(body).hexdigest()) for path, body in originals.items())
+    assert rows(stored, "object_key", "size_bytes", "sha256") == expected
 
 
 @pytest.mark.parametrize("path", ["../outside", "/absolute", "a//b"])

@@ -11,17 +11,22 @@ from tests.builders import (
     frame,
     march,
     profile,
+    read_tree,
     record,
     search,
     small_landing_zone,
     video_document,
+    write_feeds,
     write_tree,
 )
-from tests.support import assert_same, rows
+from tests.support import assert_same, executed_plans, rows
+from trendmart.jobs.archive import archived_tables
+from trendmart.jobs.collection import collect_and_refresh
 from trendmart.jobs.ingestion import PERSONA_FILE, ingest, read_landing_zone, read_personas
 from trendmart.jobs.transform import build_tables
 from trendmart.operators.profiles import number_profiles
-from trendmart.sources.versions import Versions
+from trendmart.queries import streams
+from trendmart.sources.versions import StoredTable, Versions
 from trendmart.streaming.mentions import TopicMentions
 from trendmart.streaming.records import LandingMonitor, PersonaPicks, TopicMetrics, VideoCatalog
 from trendmart.streaming.refresh import WarehouseRefresh
@@ -117,9 +122,61 @@ def test_refreshes_equal_a_full_rebuild_and_publish_only_sound_tables(spark, tmp
     run_with_a_stop(job.run, AS_OF)
     verdict = job.run(AS_OF)
     assert not verdict.passed and job.warehouse.served() == served
+    assert_equals_a_full_build(job, verdict, tmp_path)
 
+
+def test_a_refresh_takes_in_replaced_files_and_rebuilds_only_after_a_change(spark, tmp_path):
+    job = WarehouseRefresh(spark, write_tree(tmp_path / "landing", small_landing_zone()), str(tmp_path / "refresh"))
+    first = job.run(AS_OF)
+    served = job.warehouse.served()
+    with executed_plans() as plans:
+        assert job.run(AS_OF).report_folder == first.report_folder and job.warehouse.served() == served
+    assert not any("parseJson" in plan for plan in plans)
+
+    write_tree(tmp_path / "landing", {"raw/youtube/a/tea.json": video_document("tea", 14, v3=300, v2=70)})
+    (tmp_path / "landing/raw/youtube/b/cut off.json").unlink()
+    assert_equals_a_full_build(job, run_with_a_stop(job.run, AS_OF), tmp_path)
+    shown = spark.newSession().table(f"{job.warehouse.database}.vw_top_videos")
+    assert rows(shown, "video_id", "view_count") == [("v1", 200), ("v2", 70), ("v3", 300)]
+
+
+def test_collecting_the_same_responses_again_changes_nothing(spark, tmp_path):
+    landing = write_tree(tmp_path / "landing", {PERSONA_FILE: small_landing_zone()[PERSONA_FILE]})
+    job = WarehouseRefresh(spark, landing, str(tmp_path / "mart"))
+    news = [(n, 1, march(15), "q", status, None, 1, [{"title": "tea"}]) for n, status in enumerate(["ok", "no"])]
+    feeds = {"search_responses": [search(1, "tea", ["a"])], "video_details": [detail(1, "a")], "news_responses": news}
+    builds = []
+    for _ in range(2):
+        assert collect_and_refresh(*(frame(spark, *feed) for feed in feeds.items()), job, AS_OF).passed
+        builds.append(job.warehouse.served())
+    assert builds[0] == builds[1] and StoredTable(spark, f"{job.root}/refusals").read().count() == 1
+    assert read_tree(tmp_path / "mart/archive/raw/daily") == read_tree(tmp_path / "landing/raw")
+    assert set(rows(archived_tables(spark, f"{job.root}/archive/processed", "daily"), "row_count")) == {(1,)}
+
+
+def test_a_same_day_rerun_leaves_nothing_of_its_first_run(spark, tmp_path):
+    replies = [("error", 0), ("ok", 5), ("ok", 2), ("error", 0)]
+    rerun = search(2, "oak", ["c"], march(15, 18))
+    feeds = {
+        "search_responses": [search(1, "tea", ["a", "b"]), search(1, "oak", ["b"]), rerun],
+        "video_details": [detail(1, "a", views=1), detail(1, "b", views=10), detail(2, "c", views=100)],
+        "news_responses": [
+            (hour, 1, march(15, hour), "q", status, None, 9, [{"title": "oak"}] * size)
+            for hour, (status, size) in enumerate(replies)
+        ],
+        "user_profiles": [profile(1)],
+    }
+    found = streams.collect_and_refresh(spark, write_feeds(tmp_path, **feeds))
+    assert rows(found, "round_no", "topic_name", "total_views", "news_article_count", "published") == [
+        *[(1, "oak", 10, 0, False), (1, "tea", 1, 0, False)],
+        *[(2, "oak", 100, 2, True), (2, "tea", 11, 0, True)],
+    ]
+
+
+def assert_equals_a_full_build(job, verdict, tmp_path):
+    spark, landing = job.spark, job.landing
     everything = ingest(read_landing_zone(spark, landing), AS_OF, str(tmp_path / "quarantine"))
     assert job.ingested().records.count() == everything.records.count()
-    assert_same(job.ingested().corrupt_files, everything.corrupt_files)
+    assert_same(job.ingested().skipped_files, everything.skipped_files)
     for name, rebuilt in build_tables(everything, read_personas(spark, f"{landing}/{PERSONA_FILE}")).items():
         assert_same(verdict.tables[name], rebuilt)

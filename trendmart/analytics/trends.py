@@ -141,6 +141,37 @@ def news_video_lag(
     )
 
 
+def backtest(video_days: DataFrame, articles: DataFrame, as_of: datetime) -> DataFrame:
+    """Per date, how well the trend score and each of its terms rank the topics by the views that they go on to gain.
+
+    A topic's outcome is what its videos of that date have gained by the next. The measure is Spearman's correlation.
+    """
+    days = materialize(video_days.select("date_key", "video_id", "topic_name", "view_count", "engagement_rate"))
+    history = Window.partitionBy("video_id").orderBy("date_key")
+    followed = days.where(F.col("view_count") > 0).withColumns(
+        {
+            "gain": F.lead("view_count").over(history) - F.col("view_count"),
+            "days_between": F.datediff(F.lead("date_key").over(history), "date_key"),
+        }
+    )
+    outcomes = followed.where(F.col("days_between") == 1).groupBy("date_key", topic_category())
+    outcomes = outcomes.agg(F.sum(F.col("gain").cast("decimal(19,0)")).alias("outcome"))
+    predictors = ["trend_score", "video_count", "story_count", "avg_engagement_rate"]
+
+    def twice_the_mean_place(value: str) -> Column:
+        ascending = Window.partitionBy("date_key", "predictor").orderBy(value)
+        return F.rank().over(ascending) + F.count("*").over(ascending)
+
+    return (
+        dated_trends(days, articles, as_of)
+        .join(outcomes, ["date_key", "topic_category"])
+        .unpivot(["date_key", "outcome"], predictors, "predictor", "value")
+        .withColumns({"x": twice_the_mean_place("value"), "y": twice_the_mean_place("outcome")})
+        .groupBy("date_key", "predictor")
+        .agg(F.count("*").alias("topic_count"), F.round(_pearson("x", "y"), 6).alias("rank_correlation"))
+    )
+
+
 def _pearson(x: str, y: str) -> Column:
     """Aggregate: the correlation of two counts from exact sums, so that a constant series gives null and not noise."""
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trendmart.jobs import landing, load
 from trendmart.jobs.archive import ZONES, archive_zones
+from trendmart.jobs.collection import collect_and_refresh
 from trendmart.jobs.compaction import CompactedZone
 from trendmart.jobs.daily import Locations, run_daily
 from trendmart.jobs.gate import GateFailed
@@ -17,7 +18,9 @@ from trendmart.jobs.ingestion import raw_sources, read_landing_zone
 from trendmart.jobs.transform import build_processed_zone
 from trendmart.operators.profiles import number_profiles
 from trendmart.operators.quality import control_totals
-from trendmart.plans.reports import WAREHOUSE_REPORTS
+from trendmart.plans.catalog import open_warehouse, share_warehouse
+from trendmart.plans.dashboard import dashboard_cards, served_reports
+from trendmart.plans.reports import ORDERS
 from trendmart.queries.catalog import all_queries
 from trendmart.queries.period import AS_OF_SETTING, utc_instant
 from trendmart.session import build_session, temporary_settings
@@ -52,10 +55,11 @@ _ARGUMENTS = {
     "--zone": {"choices": ZONES, "default": "all"},
     "--prefix": {"default": "daily/", "help": "start of the archived objects' keys"},
     "--retry-seconds": {"type": float, "default": 300, "help": "wait before a failed stage is tried again"},
-    "--database": {"help": "database in Spark's catalog"},
+    "--database": {"help": "name of the warehouse in Spark's catalog; it is remembered"},
+    "--max-lateness": {"help": "how late a delivery can be, such as '10 days'; older state is dropped"},
     "--url": {"help": "JDBC URL"},
     "--option": {"action": "append", "metavar": "KEY=VALUE", "help": "further JDBC option"},
-    "report": {"choices": list(WAREHOUSE_REPORTS)},
+    "report": {"choices": list(ORDERS)},
     "statement": {"help": "Spark SQL over the eight tables and four views"},
     "query": {"choices": list(all_queries()), "metavar": "query", "help": "%(choices)s"},
     "job": {"choices": list(_RECORD_JOBS)},
@@ -72,18 +76,28 @@ def _command(name: str, *required: str, optional: Sequence[str] = ()) -> Callabl
     return register
 
 
-@_command("daily", "--landing", "--output", optional=["--prefix", "--retry-seconds"])
+@_command("daily", "--landing", "--output", optional=["--prefix", "--retry-seconds", "--database"])
 def _daily(spark: SparkSession, args: Arguments) -> DataFrame:
     """Archive, build, check and publish the warehouse."""
     locations = Locations.below(args.output, args.landing)
-    warehouse = run_daily(spark, locations, args.as_of, args.prefix, args.retry_seconds)
+    warehouse = run_daily(spark, locations, args.as_of, args.prefix, args.retry_seconds, args.database)
     return control_totals(warehouse.tables())
 
 
-@_command("refresh", "--landing", "--output")
+@_command("refresh", "--landing", "--output", optional=["--database"])
 def _refresh(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Take in newly landed files and refresh the warehouse."""
-    verdict = WarehouseRefresh(spark, args.landing, args.output).run(args.as_of)
+    """Take in new and replaced files and refresh the warehouse."""
+    verdict = WarehouseRefresh(spark, args.landing, args.output, args.database).run(args.as_of)
+    verdict.require_pass()
+    return control_totals(verdict.tables)
+
+
+@_command("collect", "--data", "--landing", "--output", optional=["--prefix", "--database"])
+def _collect(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Land the services' responses, archive them and refresh the warehouse."""
+    feeds = (read_feed(spark, args.data, feed) for feed in ("search_responses", "video_details", "news_responses"))
+    refresh = WarehouseRefresh(spark, args.landing, args.output, args.database)
+    verdict = collect_and_refresh(*feeds, refresh, args.as_of, args.prefix)
     verdict.require_pass()
     return control_totals(verdict.tables)
 
@@ -132,39 +146,44 @@ def _validate(spark: SparkSession, args: Arguments) -> DataFrame:
     return verdict.report
 
 
-@_command("load", "--processed", "--warehouse", "--reports")
+@_command("load", "--processed", "--warehouse", "--reports", optional=["--database"])
 def _load(spark: SparkSession, args: Arguments) -> DataFrame:
     """Check the CSV tables and load them into the warehouse."""
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = Warehouse(spark, args.warehouse, args.database)
     load.load_warehouse(ProcessedZone(spark, args.processed), warehouse, args.reports)
     return control_totals(warehouse.tables())
 
 
 @_command("load-database", "--processed", "--url", "--reports", optional=["--option"])
 def _load_database(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Check the CSV tables and load them into a SQL database."""
+    """Check the CSV tables and load them into a SQL database, with constraints and views."""
     database = Database(args.url, dict(option.split("=", 1) for option in args.option or ()))
     return load.load_database(ProcessedZone(spark, args.processed), database, args.reports)
 
 
 @_command("share", "--warehouse", "--database")
 def _share(spark: SparkSession, args: Arguments) -> str:
-    """Put the served tables and views into Spark's catalog, for other sessions and tools."""
-    load.share_warehouse(Warehouse(spark, args.warehouse), args.database)
+    """Put the served tables and views into another catalog, or under another name."""
+    share_warehouse(Warehouse(spark, args.warehouse, args.database))
     return f"The database {args.database} now shows the served build"
 
 
 @_command("report", "report", "--warehouse")
 def _report(spark: SparkSession, args: Arguments) -> DataFrame:
     """Show a report from the warehouse."""
-    load.open_warehouse(Warehouse(spark, args.warehouse))
-    return WAREHOUSE_REPORTS[args.report](spark, args.as_of.date())
+    return served_reports(Warehouse(spark, args.warehouse), args.as_of.date())[args.report]
+
+
+@_command("dashboard", "--warehouse")
+def _dashboard(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Show all seven reports from one build of the warehouse, as one table."""
+    return dashboard_cards(Warehouse(spark, args.warehouse), args.as_of.date())
 
 
 @_command("sql", "statement", "--warehouse")
 def _sql(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run SQL on the warehouse."""
-    load.open_warehouse(Warehouse(spark, args.warehouse))
+    open_warehouse(Warehouse(spark, args.warehouse))
     return spark.sql(args.statement)
 
 
@@ -192,10 +211,10 @@ def _stream_mentions(spark: SparkSession, args: Arguments) -> DataFrame:
     return job.result()
 
 
-@_command("stream-searches", "--inbox", "--detail-inbox", "--output")
+@_command("stream-searches", "--inbox", "--detail-inbox", "--output", optional=["--max-lateness"])
 def _stream_searches(spark: SparkSession, args: Arguments) -> DataFrame:
     """Pair new search responses and detail records."""
-    job = SearchDetails(spark, args.output)
+    job = SearchDetails(spark, args.output, args.max_lateness)
     job.run(args.inbox, args.detail_inbox)
     return job.result()
 

@@ -59,6 +59,11 @@ def engagement_rate(views: Column, likes: Column, comments: Column) -> Column:
     return F.coalesce(rate.try_cast(RATE), F.lit(0).cast(RATE))
 
 
+def counter_total(counter: str) -> Column:
+    """Aggregate: the exact sum of a counter. It is null if it doesn't fit 64 bits, which the gate then reports."""
+    return F.sum(F.col(counter).cast("decimal(28,0)")).try_cast("bigint")
+
+
 def mean_rate(rate: Column | str = "engagement_rate") -> Column:
     """Aggregate: the unweighted mean of rates."""
     return quotient(F.sum(rate), F.count(rate)).cast(RATE)

@@ -9,13 +9,19 @@ from trendmart.operators.quality import union_all
 from trendmart.schemas import STAR, Table
 from trendmart.sources import filesystem
 from trendmart.sources.files import copy_files, list_files, write_files
-from trendmart.sources.scratch import materialize
-from trendmart.sources.zones import ProcessedZone, csv_header, read_csv_table
+from trendmart.sources.scratch import scratch_folder
+from trendmart.sources.versions import StoredTable, Versions
+from trendmart.sources.zones import CSV_DIALECT, MissingInput, ProcessedZone, csv_header, read_csv_table
 
 log = logging.getLogger(__name__)
 
 ZONES = ("raw", "processed", "all")
 
+# The folder in which an archive keeps its account of what it holds.
+MANIFEST = "_manifest"
+
+_STORED = ("object_key", "size_bytes", "sha256")
+
 
 def archive_zones(
     spark: SparkSession,
@@ -40,48 +46,82 @@ def _key_start(prefix: str) -> str:
     return f"{folder}/" if folder else ""
 
 
-def archive_raw(spark: SparkSession, landing: str, target: str, prefix: str = "") -> DataFrame:
-    """Copy all of ``<landing>/raw``, whatever the names and contents, and list the stored objects."""
-    raw = f"{landing}/raw"
-    listing = list_files(spark, raw).withColumn("object_key", F.concat(F.lit(_key_start(prefix)), "file_path"))
-    stored = copy_files(listing, raw, target)
-    log.info("Stored %d raw files in %s", stored.count(), target)
-    return stored
+def archive_raw(
+    spark: SparkSession, landing: str, target: str, prefix: str = "", listing: DataFrame | None = None
+) -> DataFrame:
+    """Archive all of ``<landing>/raw``, whatever the names and contents, and list the objects stored under the prefix.
+
+    A manifest in the archive has the size and time of each copied file, and only files that differ from it are
+    copied. Those that cannot be opened are reported and skipped. ``listing`` may be one of the landing zone.
+    """
+    start, manifest = _key_start(prefix), StoredTable(spark, f"{target}/{MANIFEST}")
+    raw = (list_files(spark, landing) if listing is None else listing).where(F.col("file_path").startswith("raw/"))
+    wanted = raw.withColumn("object_key", F.concat(F.lit(start), F.substr("file_path", F.lit(len("raw/") + 1))))
+    changed = wanted.join(manifest.read(like=wanted), ["object_key", "size_bytes", "landed_at"], "left_anti")
+    attempts = copy_files(changed, landing, target)
+    copied, skipped = attempts.agg(F.count("sha256"), F.count("fault")).first()
+    if copied or not manifest.exists():
+        stored = attempts.where(F.col("fault").isNull()).drop("fault")
+        manifest.merge(stored, lambda earlier, new: new.unionByName(earlier.join(new, "object_key", "left_anti")))
+    log.info("Stored %d new or changed raw files in %s", copied, target)
+    if skipped:
+        log.warning("Skipped %d raw files that are missing or forbidden", skipped)
+    return manifest.read().where(F.col("object_key").startswith(start)).select(*_STORED)
 
 
 def archive_processed(spark: SparkSession, processed: str, target: str, prefix: str = "") -> DataFrame:
     """Copy the served CSV tables to ``<prefix>/<table>/part-<n>.csv``, and list the stored objects.
 
-    The names repeat in every publication, so new parts take the place of old ones. If a table now has fewer
-    parts, the remaining names become parts without records. No stale record is left and nothing is removed.
+    Nothing is removed, and every name that an earlier publication used is written again. The archive's manifest
+    names no build for the prefix while the parts are being replaced, so readers can tell if that was interrupted.
     """
-    folder, start = ProcessedZone(spark, processed).require_served().folder, _key_start(prefix)
-    table = F.substring_index("file_path", "/", 1)
-    part_no = F.row_number().over(Window.partitionBy(table).orderBy("file_path")) - 1
-    key = F.concat(F.lit(start), table, F.format_string("/part-%06d.csv", part_no))
-    parts = list_files(spark, folder).where(F.col("file_path").rlike(r"^[^/]+/[^/._][^/]*\.csv$"))
-    stored = copy_files(materialize(parts.withColumn("object_key", key)), folder, target)
-
-    spare = [_spare_parts(spark, table, folder, target, start) for table in STAR]
-    if spare := [parts for parts in spare if parts is not None]:
-        write_files(union_all(spare), target)
-    log.info("Stored %d processed files in %s", stored.count(), target)
-    return stored
-
-
-def _spare_parts(spark: SparkSession, table: Table, folder: str, target: str, start: str) -> DataFrame | None:
-    """Header-only files for the part names that an earlier publication used and this one doesn't."""
-    header = csv_header(spark, table, f"{folder}/{table.name}")
-    current = filesystem.count_matching(spark, f"{folder}/{table.name}/*.csv")
-    archived = filesystem.count_matching(spark, f"{target}/{start}{table.name}/part-*.csv")
-    if archived <= current:
-        return None
-    path = F.concat(F.lit(start + table.name), F.format_string("/part-%06d.csv", "id"))
-    return spark.range(current, archived).select(path.alias("file_path"), F.lit(header + "\n").alias("body"))
+    build, start = ProcessedZone(spark, processed).require_served(), _key_start(prefix)
+    manifest = Versions(spark, f"{target}/{MANIFEST}")
+    builds = manifest.current() or {}
+    manifest.commit(builds | {start: None})
+
+    def parts(root: str, table: Table) -> int:
+        return filesystem.count_matching(spark, f"{root}{table.name}/*.csv")
+
+    used_names = {table.name: parts(f"{target}/{start}", table) for table in STAR}
+    shrunk = [table for table in STAR if parts(f"{build.folder}/", table) < used_names[table.name]]
+    others = [table for table in STAR if table not in shrunk]
+    stored = _copy_parts(spark, others, build.folder, target, start)
+    if shrunk:
+        respread = scratch_folder(spark, "parts")
+        for table in shrunk:
+            _spread_records(spark, table, f"{build.folder}/{table.name}", respread, used_names[table.name])
+        stored = stored.union(_copy_parts(spark, shrunk, respread, target, start))
+
+    files, faults = stored.agg(F.count("*"), F.count("fault")).first()
+    if faults:
+        raise MissingInput(f"{faults} files of the build in {build.folder} cannot be read")
+    manifest.commit(builds | {start: build.name})
+    log.info("Stored %d processed files in %s", files, target)
+    return stored.select(*_STORED)
+
+
+def _copy_parts(spark: SparkSession, tables: list[Table], folder: str, target: str, start: str) -> DataFrame:
+    table_name = F.substring_index("file_path", "/", 1)
+    part_no = F.row_number().over(Window.partitionBy(table_name).orderBy("file_path")) - 1
+    key = F.concat(F.lit(start), table_name, F.format_string("/part-%06d.csv", part_no))
+    is_part = F.col("file_path").rlike(r"^[^/]+/[^/._][^/]*\.csv$") & table_name.isin([table.name for table in tables])
+    return copy_files(list_files(spark, folder).where(is_part).withColumn("object_key", key), folder, target)
+
+
+def _spread_records(spark: SparkSession, table: Table, source: str, root: str, parts: int) -> None:
+    """Rewrite a table as exactly so many ``parts``. Those that the records do not reach hold only the header."""
+    folder = f"{root}/{table.name}"
+    read_csv_table(spark, table, source).repartition(parts).write.options(**CSV_DIALECT).csv(folder)
+    missing = spark.range(filesystem.count_matching(spark, f"{folder}/*.csv"), parts)
+    header = F.lit(csv_header(spark, table, source) + "\n").alias("body")
+    write_files(missing.select(F.format_string("rest-%d.csv", "id").alias("file_path"), header), folder)
 
 
 def archived_tables(spark: SparkSession, target: str, prefix: str = "") -> DataFrame:
     """Per table, what the processed archive holds: its key prefix, records, header and number of files."""
+    if (Versions(spark, f"{target}/{MANIFEST}").current() or {}).get(_key_start(prefix)) is None:
+        raise MissingInput(f"{target} holds no finished publication under the prefix {prefix!r}")
 
     def describe(table: Table) -> DataFrame:
         object_prefix = _key_start(prefix) + table.name

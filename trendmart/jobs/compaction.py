@@ -10,13 +10,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendmart.functions.times import utc_date
-from trendmart.operators.documents import extract_records, is_document, is_video_file, parse_documents
+from trendmart.operators.documents import (
+    extract_records,
+    is_document,
+    is_video_file,
+    parse_documents,
+    repeated_keys_allowed,
+)
 from trendmart.operators.observations import has_video_id
+from trendmart.sources.scratch import materialize
 from trendmart.sources.versions import StoredTable
 
 QUARANTINE = "quarantine"
 
-_DOCUMENT_KEY = ',"document":'
+_TIME_KEY, _DOCUMENT_KEY = ',"landed_at":', ',"document":'
 _TIMES = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
@@ -27,18 +34,32 @@ class CompactedZone:
         self._lines = StoredTable(spark, root, ["landing_date", "feed"], file_format="text")
 
     def compact(self, files: DataFrame) -> None:
-        """Rewrite the landing dates of ``files``, which must hold all files of those dates."""
+        """Put the lines of ``files`` in place of any earlier ones of their paths, whatever date those had."""
         files = files.where(is_document()).withColumn("landing_date", utc_date("landed_at"))
         ok = F.col("status") == "ok"
         feeds = F.array_compact(F.array(F.when(F.col("is_video"), "video"), F.when(F.col("is_news"), "news")))
         opening = F.rtrim(F.to_json(F.struct("file_path", "landed_at"), _TIMES), F.lit("}"))
         line = F.concat(opening, F.lit(_DOCUMENT_KEY), F.regexp_replace("body", r"[\r\n]\s*", ""), F.lit("}"))
-        lines = parse_documents(files).select(
-            "landing_date",
-            F.explode(F.when(ok, feeds).otherwise(F.lit([QUARANTINE]))).alias("feed"),
-            F.when(ok, line).otherwise(F.to_json(F.struct("file_path", "landed_at", "body"), _TIMES)).alias("value"),
-        )
-        self._lines.replace_own_partitions(lines)
+        skipped = F.to_json(F.struct("file_path", "landed_at", "reason", "body"), _TIMES)
+        with repeated_keys_allowed(files.sparkSession):
+            lines = parse_documents(files).select(
+                "landing_date",
+                F.explode(F.when(ok, feeds).otherwise(F.lit([QUARANTINE]))).alias("feed"),
+                F.when(ok, line).otherwise(skipped).alias("value"),
+            )
+            if self._lines.exists():
+                self._supersede(materialize(lines))
+            else:
+                self._lines.replace(lines)
+
+    def _supersede(self, lines: DataFrame) -> None:
+        """Rewrite only the dates that gain or lose a line."""
+        path = F.substring_index("value", _TIME_KEY, 1).alias("path")
+        paths = lines.select(path)
+        outdated = self._lines.read().select("landing_date", path).join(paths, "path", "left_semi")
+        dates = self._lines.partitions_of(lines.select("landing_date").union(outdated.select("landing_date")))
+        staying = self._lines.read(dates).select("*", path).join(paths, "path", "left_anti").drop("path")
+        self._lines.replace(lines.unionByName(staying), dates)
 
     def documents(self) -> DataFrame:
         """One file row per line, with its ``feed`` and ``landing_date``. A file of both feeds appears twice."""
@@ -53,16 +74,14 @@ class CompactedZone:
         """Each compacted file once, ready for ingestion."""
         return self.documents().where((F.col("feed") == "video") | ~is_video_file()).drop("feed", "landing_date")
 
-    def corrupt_files(self) -> DataFrame:
-        file = F.from_json("value", "file_path string, landed_at timestamp, body string", _TIMES)
+    def skipped_files(self) -> DataFrame:
+        file = F.from_json("value", "file_path string, landed_at timestamp, reason string, body string", _TIMES)
         return self._lines.read().where(F.col("feed") == QUARANTINE).select(file.alias("file")).select("file.*")
 
     def contents(self, as_of: datetime) -> DataFrame:
         """Per feed and landing date: its documents, and the observations or articles that ingestion finds in them."""
         is_record = F.when(F.col("feed") == "video", has_video_id()).otherwise(F.col("article").isNotNull())
         is_first = F.coalesce("position", F.lit(0)) == 0
-        return (
-            extract_records(self.documents(), as_of)
-            .groupBy("feed", "landing_date")
-            .agg(F.count_if(is_first).alias("document_count"), F.count_if(is_record).alias("record_count"))
-        )
+        counts = F.count_if(is_first).alias("document_count"), F.count_if(is_record).alias("record_count")
+        with repeated_keys_allowed(self._lines.spark):
+            return materialize(extract_records(self.documents(), as_of).groupBy("feed", "landing_date").agg(*counts))

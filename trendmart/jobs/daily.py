@@ -11,8 +11,9 @@ from pyspark.sql import SparkSession
 
 from trendmart.jobs.archive import archive_processed, archive_raw
 from trendmart.jobs.gate import GateFailed
-from trendmart.jobs.load import check_processed_zone, serve
+from trendmart.jobs.load import check_build, serve
 from trendmart.jobs.transform import build_processed_zone
+from trendmart.sources.files import list_files
 from trendmart.sources.zones import MissingInput, ProcessedZone, Warehouse
 
 log = logging.getLogger(__name__)
@@ -39,11 +40,17 @@ class Locations:
 
 
 def run_daily(
-    spark: SparkSession, at: Locations, as_of: datetime, archive_prefix: str = "daily/", retry_seconds: float = 0
+    spark: SparkSession,
+    at: Locations,
+    as_of: datetime,
+    archive_prefix: str = "daily/",
+    retry_seconds: float = 0,
+    database: str | None = None,
 ) -> Warehouse:
-    """Archive the raw zone, build, check, archive the build and publish it with its views.
+    """Archive the raw zone, build, check, archive the build and publish it with its views in ``database``.
 
-    Raises :class:`GateFailed` before anything is published if the build breaks a rule. A stage that fails
+    The landing zone is listed once, so the archive and the build see the same files. Raises
+    :class:`GateFailed` before anything is published if the build breaks a rule. A stage that fails
     otherwise is tried once more. Every stage gives the same result when it is repeated, so after a stop
     the whole run is simply started again.
     """
@@ -58,11 +65,14 @@ def run_daily(
             time.sleep(retry_seconds)
             return job(*arguments, **options)
 
-    warehouse = Warehouse(spark, at.warehouse)
-    stage(archive_raw, spark, at.landing, f"{at.archive}/raw", archive_prefix)
-    ingested = stage(build_processed_zone, spark, at.landing, at.processed, at.quarantine, as_of, require_videos=False)
-    verdict = stage(check_processed_zone, ProcessedZone(spark, at.processed), at.reports, ingested.raw_sources)
+    warehouse, listing = Warehouse(spark, at.warehouse, database), stage(list_files, spark, at.landing)
+    stage(archive_raw, spark, at.landing, f"{at.archive}/raw", archive_prefix, listing)
+    ingested = stage(
+        build_processed_zone, spark, at.landing, at.processed, at.quarantine, as_of, listing=listing, gated=True
+    )
+    tables = stage(ProcessedZone(spark, at.processed).tables) | ingested.raw_sources
+    build, verdict = stage(check_build, tables, warehouse, at.reports, as_of.isoformat())
     verdict.require_pass()
     stage(archive_processed, spark, at.processed, f"{at.archive}/processed", archive_prefix)
-    stage(serve, verdict, warehouse, as_of.isoformat())
+    stage(serve, build, verdict, warehouse)
     return warehouse

@@ -3,8 +3,9 @@
 import logging
 from dataclasses import dataclass
 from datetime import datetime
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendmart.operators import documents
@@ -24,6 +25,12 @@ log = logging.getLogger(__name__)
 PERSONA_FILE = "input/user_profiles.csv"
 
 
+class Losses(NamedTuple):
+    corrupt_files: int
+    unreadable_files: int
+    items_without_id: int
+
+
 @dataclass(frozen=True)
 class Ingested:
     """What a set of landed files holds."""
@@ -39,21 +46,25 @@ class Ingested:
         return documents.articles_of(self.records)
 
     @property
-    def corrupt_files(self) -> DataFrame:
-        return documents.corrupt_files_of(self.records)
+    def skipped_files(self) -> DataFrame:
+        return documents.skipped_files_of(self.records)
 
     @property
     def raw_sources(self) -> Tables:
         return raw_sources(self.records)
 
-    def report_losses(self) -> tuple[int, int]:
-        """Log and return the number of corrupt files and the number of video items without an id."""
-        corrupt, dropped = self.records.agg(
-            F.count_if(F.col("status") == "corrupt"), F.count_if(F.col("has_item") & ~has_video_id())
-        ).first()
-        level = logging.WARNING if corrupt or dropped else logging.INFO
-        log.log(level, "Skipped %d corrupt files and %d video items without an id", corrupt, dropped)
-        return corrupt, dropped
+    def report_losses(self) -> Losses:
+        """Log and return what ingestion has skipped."""
+        files = (F.count_if(F.col("status") == status) for status in ("corrupt", "unreadable"))
+        losses = Losses(*self.records.agg(*files, F.count_if(F.col("has_item") & ~has_video_id())).first())
+        level = logging.WARNING if any(losses) else logging.INFO
+        log.log(level, "Skipped %d corrupt files, %d unreadable files and %d video items without an id", *losses)
+        return losses
+
+    def set_apart(self, quarantine: str) -> None:
+        """Report the losses, and store the skipped files with their reasons in ``quarantine``."""
+        StoredTable(self.records.sparkSession, quarantine).replace(self.skipped_files)
+        self.report_losses()
 
 
 def raw_sources(paths: DataFrame) -> Tables:
@@ -61,18 +72,21 @@ def raw_sources(paths: DataFrame) -> Tables:
     return {"raw_video": paths.where(documents.is_video_file()), "raw_news": paths.where(documents.is_news_file())}
 
 
-def read_landing_zone(spark: SparkSession, root: str, wanted: Column | None = None) -> DataFrame:
-    """The video and news files below ``root``, or those whose path is ``wanted``. No other file is opened."""
-    if wanted is None:
-        wanted = documents.is_document()
-    return read_files(list_files(spark, root).where(wanted), root)
+def read_landing_zone(spark: SparkSession, root: str, listing: DataFrame | None = None) -> DataFrame:
+    """The video and news files below ``root``, or in a ``listing`` of it. No other file is opened."""
+    return read_files((list_files(spark, root) if listing is None else listing).where(documents.is_document()), root)
 
 
 def restore_landing_zone(packed_files: DataFrame, root: str, personas: DataFrame | None = None) -> None:
     """Lay out a landing zone that was packed into a table, one row per file, as folders again."""
     write_files(packed_files, root)
     if personas is not None:
-        write_files(persona_file(personas, PERSONA_FILE), root)
+        place_personas(personas, root)
+
+
+def place_personas(personas: DataFrame, root: str) -> None:
+    """Write raw persona rows as the persona file of the landing zone in ``root``."""
+    write_files(persona_file(personas, PERSONA_FILE), root)
 
 
 def discover(spark: SparkSession, root: str, quarantine: str) -> DataFrame:
@@ -80,16 +94,17 @@ def discover(spark: SparkSession, root: str, quarantine: str) -> DataFrame:
     listing = list_files(spark, root)
     wanted = documents.is_document()
     files = read_files(listing.where(wanted), root).unionByName(listing.where(~wanted), allowMissingColumns=True)
-    classified = materialize(documents.classify_files(files))
-    StoredTable(spark, quarantine).replace(documents.corrupt_files_of(classified))
-    return classified.drop("body")
+    with documents.repeated_keys_allowed(spark):
+        classified = materialize(documents.classify_files(files))
+    StoredTable(spark, quarantine).replace(documents.skipped_files_of(classified))
+    return classified.drop("reason", "body")
 
 
 def ingest(files: DataFrame, as_of: datetime, quarantine: str) -> Ingested:
-    """Parse ``files`` once. Corrupt ones are skipped, reported and copied to ``quarantine``."""
-    ingested = Ingested(materialize(documents.extract_records(files, as_of)))
-    StoredTable(files.sparkSession, quarantine).replace(ingested.corrupt_files)
-    ingested.report_losses()
+    """Parse ``files`` once. Corrupt and unreadable ones are skipped, reported and put in ``quarantine``."""
+    with documents.repeated_keys_allowed(files.sparkSession):
+        ingested = Ingested(materialize(documents.extract_records(files, as_of)))
+    ingested.set_apart(quarantine)
     return ingested
 
 

@@ -1,7 +1,8 @@
 """The extraction jobs: turning the services' replies into JSON documents in the landing zone.
 
 A document's file name is made of everything that identifies it. A rerun on the same day therefore
-replaces its own document and no other.
+replaces its own document and no other. Ingestion breaks ties by path, and the paths of video documents sort by
+date, slug, collector and topic.
 """
 
 import logging
@@ -30,7 +31,10 @@ _ITEM = """struct<
     statistics: struct<viewCount: string, likeCount: string, commentCount: string>,
     contentDetails: struct<duration: string>
 >"""
+
+# As much of a slug and of a topic as the name of a folder and of a file has room for.
 _LONGEST_FOLDER_SLUG = 200
+_TOPIC_BYTES_IN_NAME = 80
 
 
 def _last_of_day(responses: DataFrame, *keys: str) -> DataFrame:
@@ -38,6 +42,15 @@ def _last_of_day(responses: DataFrame, *keys: str) -> DataFrame:
     return first_per_group(dated, ["collector_id", "run_date", *keys], [F.desc("run_at"), F.desc("response_id")])
 
 
+def _in_numeric_order(number: Column) -> Column:
+    """Text that sorts like the number: 19 digits, which after a minus sign count up from the lowest long."""
+    return F.format_string("%s%019d", F.when(number < 0, "-").otherwise(""), number.bitwiseAND(2**63 - 1))
+
+
+def _number_of(text: Column) -> Column:
+    return F.abs(text.cast("bigint")) + F.when(text.startswith("-"), -(2**63)).otherwise(0)
+
+
 def _document(**fields: Column) -> Column:
     document = F.struct(*(value.alias(name) for name, value in fields.items()))
     return F.to_json(document, {"ignoreNullFields": "false"}).alias("body")
@@ -54,10 +67,11 @@ def land_video_searches(responses: DataFrame, details: DataFrame, root: str, res
     items = F.coalesce("items", F.array().cast(f"array<{_ITEM}>"))
     # Topics such as "c++" and "c#" share a slug; the digest of the exact topic keeps their files apart.
     path = F.format_string(
-        f"{VIDEO_FOLDER}/date=%s/slug=%s/collector_%d_%s.json",
+        f"{VIDEO_FOLDER}/date=%s/slug=%s/collector_%s_%s-%s.json",
         F.col("run_date").cast("string"),
         slug("topic").substr(1, _LONGEST_FOLDER_SLUG),
-        "collector_id",
+        _in_numeric_order(F.col("collector_id")),
+        F.hex(F.col("topic").cast("binary").substr(1, _TOPIC_BYTES_IN_NAME)),
         F.sha1("topic"),
     )
     body = _document(
@@ -81,7 +95,8 @@ def land_news_responses(responses: DataFrame, root: str, refusals: StoredTable)
     refused = responses.where(~accepted).withColumn("run_date", utc_date("run_at"))
     refusals.add_new(refused.drop("total_results", "articles"), "response_id")
 
-    path = F.format_string(f"{NEWS_FOLDER}/date=%s/collector_%d.json", F.col("run_date").cast("string"), "collector_id")
+    collector = _in_numeric_order(F.col("collector_id"))
+    path = F.format_string(f"{NEWS_FOLDER}/date=%s/collector_%s.json", F.col("run_date").cast("string"), collector)
     body = _document(
         status=F.col("status"),
         totalResults=F.col("total_results"),
@@ -110,7 +125,7 @@ def _read_back(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     name = r"^date=([^/]+)/(?:slug=[^/]+/)?collector_(-?\d+)[^/]*\.json$"
     files = read_files(list_files(spark, folder).where(F.col("file_path").rlike(name)), folder)
     return files.select(
-        F.regexp_extract("file_path", name, 2).cast("bigint").alias("collector_id"),
+        _number_of(F.regexp_extract("file_path", name, 2)).alias("collector_id"),
         F.regexp_extract("file_path", name, 1).cast("date").alias("run_date"),
         F.from_json("body", schema).alias("document"),
     ).select("collector_id", "run_date", "document.*")

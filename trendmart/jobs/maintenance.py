@@ -102,7 +102,8 @@ def quarantine_negative_counters(observations: DataFrame, kept: StoredTable, qua
     observations = materialize(observations)
     kept.replace(observations.where(~has_negative_counter()))
     suspects = materialize(observations.where(has_negative_counter()).distinct())
-    rivals = lookup(observations, suspects.select(*SNAPSHOT_KEY).distinct(), *SNAPSHOT_KEY, how="left_semi")
+    suspect_days = materialize(suspects.select(*SNAPSHOT_KEY).distinct())
+    rivals = lookup(observations, suspect_days, *SNAPSHOT_KEY, how="left_semi")
     winners = best_per_day(rivals).select("source_order", F.lit(True).alias("reaches_fact"))
     bad_columns = F.concat_ws(",", *(F.when(F.col(name) < 0, name) for name in COUNTERS))
     explained = suspects.withColumn("bad_columns", bad_columns).join(winners, "source_order", "left")

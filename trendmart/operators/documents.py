@@ -2,14 +2,16 @@
 
 The operators take *files*, rows of ``file_path``, ``landed_at`` and ``body``, wherever these come from:
 folders, a packed table, compacted lines or a stream. Documents stay VARIANT until a field is chosen,
-because one schema for all of them would lose the difference between 0 and "0".
+because one schema for all of them would lose the difference between 0 and "0". Unless the session comes from
+``build_session``, build and compute their results inside :func:`repeated_keys_allowed`.
 """
 
+from contextlib import AbstractContextManager
 from datetime import datetime
 from functools import cache
 from itertools import chain
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendmart.functions.numbers import try_counter
@@ -17,6 +19,7 @@ from trendmart.functions.text import file_name, or_empty, path_order, topic_in_f
 from trendmart.functions.variants import first_set, is_object, is_string, listed_objects, value_at, values_at
 from trendmart.operators.matching import with_search_text
 from trendmart.operators.observations import OBSERVATION_COLUMNS, clean_sightings, has_video_id
+from trendmart.session import REPEATED_KEYS_SETTING, temporary_settings
 
 # The keys that a video document may keep its items, its topic and its run time under, in order of precedence.
 ITEM_LISTS = ("items", "videos", "data", "results")
@@ -40,6 +43,16 @@ COUNTER_SPELLINGS = {
 
 ARTICLE_FIELDS = ("title", "description", "content")
 
+_STRICT_WITHOUT_LIMITS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    **dict.fromkeys(("maxStringLen", "maxNumLen", "maxNestingDepth"), str(2**31 - 1)),
+}
+_BEYOND_THE_PARSER = (
+    " is valid JSON that Spark cannot parse. Split it if it has over 128 MB, a string of over 20 million characters"
+    f" or over 1,000 levels. If it repeats a key, turn on {REPEATED_KEYS_SETTING}."
+)
+
 
 def _belongs_to(service: str) -> Column:
     path = F.col("file_path")
@@ -62,27 +75,50 @@ def is_document() -> Column:
     return is_video_file() | is_news_file()
 
 
+def repeated_keys_allowed(spark: SparkSession) -> AbstractContextManager:
+    """Inside this block, the last of an object's repeated keys counts. Spark has no other way to say so."""
+    return temporary_settings(spark, {REPEATED_KEYS_SETTING: "true"})
+
+
 def parse_documents(files: DataFrame) -> DataFrame:
-    """Add ``is_video``, ``is_news``, a ``status`` (ok, corrupt or ignored) and the ``payload`` of ok files.
+    """Add ``is_video``, ``is_news``, a ``status``, the ``payload`` of ok files and the ``reason`` for skipped ones.
 
-    Turns on ``spark.sql.variant.allowDuplicateKeys``, so that the last of repeated keys counts.
+    The status is ok, corrupt, ignored, or unreadable for a file that comes with a ``fault``. Valid JSON is never
+    called corrupt: if it is beyond the limits of Spark's parser, the job fails and names the file.
     """
-    files.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     wanted = F.col("is_video") | F.col("is_news")
+    fault = F.col("fault") if "fault" in files.columns else F.lit(None).cast("string")
     # Spark stops after the first JSON value and would accept anything behind it. So the body is parsed as
     # the first element of an array whose second element, the body's own hash, must follow directly.
     seal = F.xxhash64("body")
     sealed = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(","), seal.cast("string"), F.lit("]")))
-    intact = F.try_variant_get("sealed", "$[1]", "bigint") == seal
+    status = (
+        F.when(~wanted, "ignored")
+        .when(fault.isNotNull(), "unreadable")
+        .when(F.try_variant_get("sealed", "$[1]", "bigint") == seal, "ok")
+        .when(_is_json(F.col("body"), seal), F.raise_error(F.concat("file_path", F.lit(_BEYOND_THE_PARSER))))
+        .otherwise("corrupt")
+    )
     return (
         files.withColumns({"is_video": is_video_file(), "is_news": is_news_file()})
         .withColumn("sealed", F.when(wanted, sealed))
-        .withColumn("status", F.when(~wanted, "ignored").when(intact, "ok").otherwise("corrupt"))
+        .withColumn("status", status)
         .withColumn("payload", F.when(F.col("status") == "ok", F.try_variant_get("sealed", "$[0]", "variant")))
-        .drop("sealed")
+        .withColumn("reason", F.when(F.col("status") == "corrupt", "not JSON").otherwise(fault))
+        .drop("sealed", "fault")
     )
 
 
+def _is_json(body: Column, seal: Column) -> Column:
+    """Whether text is one JSON value of any size. Nothing else is valid both as a member and as an element."""
+
+    def reaches_seal(before: str, after: str) -> Column:
+        text = F.concat(F.lit(before), body, F.lit(after), seal.cast("string"), F.lit("}"))
+        return F.from_json(text, "seal bigint", _STRICT_WITHOUT_LIMITS)["seal"] == seal
+
+    return reaches_seal('{"body":', ',"seal":') & reaches_seal('{"body":[', '],"seal":')
+
+
 def _is_foreign() -> Column:
     """Whether the payload is news that was filed with the videos."""
     foreign = value_at(F.col("payload"), "articles").isNotNull()
@@ -102,6 +138,7 @@ def classify_files(files: DataFrame) -> DataFrame:
         "status",
         F.when(F.col("status") == "ok", root_type).alias("root_type"),
         (F.col("is_video") & _is_foreign()).alias("is_foreign"),
+        "reason",
         _corrupt_body(),
     )
 
@@ -116,11 +153,11 @@ def extract_records(files: DataFrame, as_of: datetime) -> DataFrame:
     Row ``position`` of a file holds its video item and its article of that number, if it has them. A file
     with neither, such as a corrupt one, still has one row.
     """
-    about_file = [name for name in files.columns if name != "body"] + ["is_video", "is_news", "status"]
+    documents = parse_documents(files)
+    about_file = [name for name in documents.columns if name not in ("body", "payload")]
     spellings = ["topic", "duration_seconds", *chain(ID_SPELLINGS, *(TEXT_SPELLINGS | COUNTER_SPELLINGS).values())]
     sightings = (
-        parse_documents(files)
-        .select(*about_file, _corrupt_body(), *_envelope())
+        documents.select(*about_file, _corrupt_body(), *_envelope())
         .select("*", F.posexplode_outer(F.arrays_zip("items", "articles")).alias("position", "entry"))
         .withColumns({"item": values_at(F.col("entry.items"), spellings), "article": F.col("entry.articles")})
         .select(*about_file, "body", "position", "run_timestamp_utc", *_entry_fields())
@@ -208,6 +245,6 @@ def articles_of(records: DataFrame) -> DataFrame:
     return with_search_text(articles.select("file_path", place, "article.*"))
 
 
-def corrupt_files_of(records: DataFrame) -> DataFrame:
-    """Path and whole body of the files that are not JSON. Takes records or classified files."""
-    return records.where(F.col("status") == "corrupt").select("file_path", "body")
+def skipped_files_of(records: DataFrame) -> DataFrame:
+    """The corrupt and unreadable files with the ``reason`` and any ``body``. Takes records or classified files."""
+    return records.where(F.col("status").isin("corrupt", "unreadable")).select("file_path", "reason", "body")

@@ -14,9 +14,7 @@ from trendmart.operators.ranking import value_ranks, with_rank
 from trendmart.sources.scratch import materialize
 
 _RANKING = ("date_key", "profile_key")
-
-# The most arrays of a hundred ranks that are broadcast, about 90 MB.
-_BROADCAST_RANK_ARRAYS = 100_000
+_CLASS = ("date_key", "budgets_missed", "rounds_by_sign")
 
 
 def candidates(video_days: DataFrame, *keep: str) -> DataFrame:
@@ -37,7 +35,11 @@ def score_for_personas(candidates: DataFrame, personas: DataFrame) -> DataFrame:
     result is cheap to read more than once.
     """
     candidates = materialize(candidates)
-    tastes = materialize(_tastes(candidates.select("video_topic").distinct(), personas))
+    return _scores(candidates, candidates, personas)
+
+
+def _scores(candidates: DataFrame, topics: DataFrame, personas: DataFrame) -> DataFrame:
+    tastes = materialize(_tastes(topics.select("video_topic").distinct(), personas))
     return lookup(candidates, tastes, "video_topic").select(
         *candidates.columns,
         "profile_key",
@@ -48,7 +50,7 @@ def score_for_personas(candidates: DataFrame, personas: DataFrame) -> DataFrame:
 
 
 def _tastes(topics: DataFrame, personas: DataFrame) -> DataFrame:
-    """Each persona's affinity and points for each topic. Profile keys are dense, so they can be counted out."""
+    """The affinity and points of every pair of a topic and a persona: the product of two short lists."""
     lists = personas.select(
         "profile_key",
         "available_time_minutes",
@@ -71,14 +73,15 @@ def rank_for_personas(candidates: DataFrame, personas: DataFrame, top: int | Non
     if top is None:
         return _with_all_ranks(score_for_personas(candidates, personas))
 
-    scores = score_for_personas(_leaders(candidates, personas, top), personas)
+    classed, leading = _leaders(candidates, personas, top)
+    scores = _scores(lookup(classed, leading, *_CLASS, "video_topic", "reach"), leading, personas)
     # Without a bonus for its topic, a video must also be among the leaders of all topics.
     contending = scores.where(F.col("leads_all_topics") | (F.col("topical_affinity") > OTHER_TOPIC_AFFINITY))
     return materialize(with_rank(contending, _RANKING, "recommendation_score", "recommendation_rank", top=top))
 
 
-def _leaders(candidates: DataFrame, personas: DataFrame, top: int) -> DataFrame:
-    """The candidates that can rank up to ``top`` for some persona.
+def _leaders(candidates: DataFrame, personas: DataFrame, top: int) -> tuple[DataFrame, DataFrame]:
+    """The candidates with their classes, and the reaches in each class that can rank up to ``top`` for some persona.
 
     Videos of one date and topic that fit the same budgets are in the same order for every persona. Only the
     leaders of such a class can rank, so the others need not be scored.
@@ -86,16 +89,15 @@ def _leaders(candidates: DataFrame, personas: DataFrame, top: int) -> DataFrame:
     budgets = personas.agg(F.collect_set("available_time_minutes")).first()[0]
     missed = F.size(F.filter(F.lit(budgets).cast("array<bigint>"), lambda budget: budget < F.col("minutes_needed")))
     classed = materialize(candidates.withColumn("budgets_missed", missed))
-    alike = ["date_key", "budgets_missed", "rounds_by_sign"]
-    overall = F.dense_rank().over(Window.partitionBy(*alike).orderBy(F.desc("reach")))
-    leading = value_ranks(classed, ["video_topic", *alike], "reach", top=top).drop("ties", "rank")
-    return lookup(classed, materialize(leading.withColumn("leads_all_topics", overall <= top)), *leading.columns)
+    overall = F.dense_rank().over(Window.partitionBy(*_CLASS).orderBy(F.desc("reach")))
+    leading = value_ranks(classed, ["video_topic", *_CLASS], "reach", top=top).drop("ties", "rank")
+    return classed, materialize(leading.withColumn("leads_all_topics", overall <= top))
 
 
 def _with_all_ranks(scores: DataFrame) -> DataFrame:
     """Like ``with_rank``, with the ranks of the hundred scores of each whole point packed into one array.
 
-    That keeps the lookup small enough to broadcast for months of data, so the scores need no shuffle.
+    That keeps the lookup small enough to broadcast for longer, and the scores then need no shuffle.
     """
     points = F.floor("recommendation_score").cast("bigint")
     place = {"points": points, "cents": ((F.col("recommendation_score") - points) * 100).cast("int")}
@@ -104,8 +106,5 @@ def _with_all_ranks(scores: DataFrame) -> DataFrame:
     by_cent = F.map_values(F.map_zip_with(F.map_from_arrays(every_cent, every_cent), found, lambda key, _, rank: rank))
     ranks = value_ranks(scores, _RANKING, "recommendation_score").withColumns(place)
     packed = materialize(ranks.groupBy(*_RANKING, "points").agg(by_cent.alias("ranks")))
-    if packed.count() <= _BROADCAST_RANK_ARRAYS:
-        ranked = scores.withColumns(place).join(F.broadcast(packed), [*_RANKING, "points"])
-    else:
-        ranked = lookup(scores.withColumns(place), packed, *_RANKING, "points")
+    ranked = lookup(scores.withColumns(place), packed, *_RANKING, "points")
     return ranked.select(*scores.columns, F.col("ranks")[F.col("cents")].alias("recommendation_rank"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendmart.operators.joins import lookup
+from trendmart.operators.joins import fits_broadcast, hot_keys, salted_join
 from trendmart.operators.ranking import first_per_group
 
 # The number of results that a search asks for. Anything after them is not part of its answer.
@@ -25,4 +25,6 @@ def hit_details(responses: DataFrame, details: DataFrame, results: int = RESULTS
     """Each hit with the last detail record that its run fetched. Hits without one vanish; copies count once."""
     hits = top_hits(first_per_group(responses, ["response_id"], ["run_at"]), results)
     latest = first_per_group(details, ["run_id", "video_id"], [F.desc("fetched_at"), F.desc("detail_id")])
-    return lookup(hits, latest, "run_id", "video_id")
+    # The latest records are no more than the stored ones, whose size is known.
+    hot = {} if fits_broadcast(details) else hot_keys(hits, "run_id", "video_id")
+    return salted_join(hits, latest, "run_id", "video_id", hot=hot)

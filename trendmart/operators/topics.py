@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendmart.functions.numbers import mean_rate
+from trendmart.functions.numbers import counter_total, mean_rate
 from trendmart.functions.scores import trend_score
 from trendmart.operators.matching import TopicMatcher
 from trendmart.operators.observations import topic_category
@@ -14,9 +14,9 @@ def topic_totals(video_days: DataFrame) -> DataFrame:
     """Per date and topic: the number of videos, the sums of their counters and their mean rate."""
     return video_days.groupBy("date_key", "topic_name").agg(
         F.count("*").alias("video_count"),
-        F.sum("view_count").alias("total_views"),
-        F.sum("like_count").alias("total_likes"),
-        F.sum("comment_count").alias("total_comments"),
+        counter_total("view_count").alias("total_views"),
+        counter_total("like_count").alias("total_likes"),
+        counter_total("comment_count").alias("total_comments"),
         mean_rate().alias("avg_engagement_rate"),
     )
 

@@ -7,7 +7,7 @@ This is the short way from the feeds to an answer: it assigns no surrogate keys
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendmart.functions.numbers import engagement_count, quotient
+from trendmart.functions.numbers import counter_total, engagement_count, quotient
 from trendmart.operators.joins import lookup
 from trendmart.operators.observations import COUNTERS
 from trendmart.operators.ranking import COUNTER_BAND, topic_rank, with_rank
@@ -35,7 +35,7 @@ def top_videos(video_days: DataFrame, channels: DataFrame, top: int | None = Non
     days, channels = concurrently(days.sparkSession, materialize, [days, channels])
     ranked = with_rank(days, ["date_key"], "view_count", "daily_view_rank", COUNTER_BAND, top)
     count = engagement_count("like_count", "comment_count").alias("engagement_count")
-    return lookup(ranked, channels, "channel_id").select(
+    return lookup(ranked, channels, "channel_id", keys_of=days).select(
         "date_key", "topic_name", "channel_name", *about, count, "daily_view_rank"
     )
 
@@ -49,14 +49,12 @@ def profile_recommendations(
     are described before they are scored, so the much larger set of scores meets only small tables.
     """
     about = ["topic_name", "video_id", "video_title", "duration_seconds", "view_count", "engagement_rate"]
-    if channels is None:
-        videos = candidates(video_days, *about)
-    else:
-        parts = [candidates(video_days, *about, "video_channel_id"), channels.toDF("video_channel_id", "channel_name")]
-        videos = lookup(*concurrently(personas.sparkSession, materialize, parts), "video_channel_id")
+    if channels is not None:
+        names = materialize(channels.toDF("video_channel_id", "channel_name"))
+        video_days = lookup(video_days, names, "video_channel_id")
         about.insert(1, "channel_name")
     return (
-        rank_for_personas(videos, personas, top)
+        rank_for_personas(candidates(video_days, *about), personas, top)
         .join(personas.select("profile_key", "persona", "business_goal"), "profile_key")
         .select(
             "date_key",
@@ -71,28 +69,24 @@ def profile_recommendations(
     )
 
 
-def daily_load_summary(
-    video_days: DataFrame,
-    channel: str = "channel_id",
-    topic: str = "topic_name",
-    rate_digits: tuple[int, int] = (16, 10),
-) -> DataFrame:
+def daily_load_summary(video_days: DataFrame, rate_digits: tuple[int, int] = (16, 10)) -> DataFrame:
     """Per date: its distinct videos, channels and topics, its counter totals and its mean rate.
 
-    ``channel`` and ``topic`` name the columns that identify them, and ``rate_digits`` is the precision
-    and scale of the mean.
+    ``rate_digits`` is the precision and scale of the mean.
     """
     precision, places = rate_digits
-    cells = video_days.groupBy("date_key", channel, topic).agg(
-        F.count("*").alias("videos"), *(F.sum(name).alias(name) for name in (*COUNTERS, "engagement_rate"))
+    cells = video_days.groupBy("date_key", "channel_id", "topic_name").agg(
+        F.count("*").alias("videos"),
+        F.sum("engagement_rate").alias("engagement_rate"),
+        *(F.sum(F.col(name).cast("decimal(19,0)")).alias(name) for name in COUNTERS),
     )
     mean = quotient(F.sum("engagement_rate"), F.sum("videos"), places)
     return cells.groupBy("date_key").agg(
         F.sum("videos").alias("videos_loaded"),
-        F.count_distinct(channel).alias("channels_loaded"),
-        F.count_distinct(topic).alias("topics_loaded"),
-        F.sum("view_count").alias("total_views"),
-        F.sum("like_count").alias("total_likes"),
-        F.sum("comment_count").alias("total_comments"),
+        F.count_distinct("channel_id").alias("channels_loaded"),
+        F.count_distinct("topic_name").alias("topics_loaded"),
+        counter_total("view_count").alias("total_views"),
+        counter_total("like_count").alias("total_likes"),
+        counter_total("comment_count").alias("total_comments"),
         mean.cast(f"decimal({precision},{places})").alias("avg_engagement_rate"),
     )

@@ -1,9 +1,8 @@
 """Reports and dashboard cards. Each takes the rows of a view, stored or computed from the feeds."""
 
-from collections.abc import Callable
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendmart.operators.observations import COUNTERS
@@ -13,6 +12,21 @@ LOOKBACK = timedelta(days=7)
 PICKS_PER_PROFILE = 3
 VIDEOS_PER_DAY = 20
 
+# The columns that each report is sorted by. A minus sign means descending.
+ORDERS = {
+    "trending_topics_today": ("daily_topic_rank",),
+    "topic_ranking_history": ("-date_key", "daily_topic_rank", "topic_name"),
+    "most_engaging_videos": ("-engagement_rate", "-date_key", "video_id"),
+    "top20_videos_per_day": ("-date_key", "daily_view_rank"),
+    "profile_top3_today": ("persona", "recommendation_rank"),
+    "profile_top3_per_day": ("-date_key", "persona", "recommendation_rank"),
+    "latest_daily_summaries": ("-date_key",),
+}
+
+
+def order_of(report: str) -> list[Column]:
+    return [F.desc(key[1:]) if key.startswith("-") else F.asc(key) for key in ORDERS[report]]
+
 
 def _short_rate(name: str) -> Column:
     return F.col(name).cast("decimal(12,4)").alias(name)
@@ -30,25 +44,24 @@ def trending_topics(topic_trends: DataFrame, today: date) -> DataFrame:
             "trend_score",
             "daily_topic_rank",
         )
-        .orderBy("daily_topic_rank")
+        .orderBy(order_of("trending_topics_today"))
     )
 
 
 def topic_ranking_history(topic_trends: DataFrame, limit: int = 100) -> DataFrame:
     """The newest rows of the daily topic ranking."""
-    newest_first = topic_trends.orderBy(F.desc("date_key"), "daily_topic_rank", "topic_name")
+    newest_first = topic_trends.orderBy(order_of("topic_ranking_history"))
     return newest_first.drop("total_likes", "total_comments").limit(limit)
 
 
-def most_engaging_videos(top_videos: DataFrame, today: date, limit: int = 10) -> DataFrame:
+def most_engaging_videos(top_videos: DataFrame, today: date, limit: int = 10, with_ids: bool = False) -> DataFrame:
     """The video-days since a week ago with the highest rate as shown, however few views they have."""
+    shown = ["topic_name", "channel_name", "video_title", "view_count", "engagement_rate", "daily_view_rank"]
     return (
         top_videos.where(F.col("date_key") >= today - LOOKBACK)
         .withColumn("engagement_rate", _short_rate("engagement_rate"))
-        .orderBy(F.desc("engagement_rate"), F.desc("date_key"), "video_id")
-        .select(
-            "date_key", "topic_name", "channel_name", "video_title", "view_count", "engagement_rate", "daily_view_rank"
-        )
+        .orderBy(order_of("most_engaging_videos"))
+        .select("date_key", *shown, *["video_id"] * with_ids)
         .limit(limit)
     )
 
@@ -60,7 +73,7 @@ def most_viewed_per_day(top_videos: DataFrame, top: int = VIDEOS_PER_DAY) -> Dat
         .select(
             "date_key", "topic_name", "channel_name", "video_title", *COUNTERS, "engagement_rate", "daily_view_rank"
         )
-        .orderBy(F.desc("date_key"), "daily_view_rank")
+        .orderBy(order_of("top20_videos_per_day"))
     )
 
 
@@ -79,7 +92,7 @@ def profile_picks_today(recommendations: DataFrame, today: date, top: int = PICK
             F.col("recommendation_score").cast("decimal(18,1)").alias("recommendation_score"),
             "recommendation_rank",
         )
-        .orderBy("persona", "recommendation_rank")
+        .orderBy(order_of("profile_top3_today"))
     )
 
 
@@ -97,27 +110,16 @@ def profile_picks_per_day(recommendations: DataFrame, top: int = PICKS_PER_PROFI
             "recommendation_score",
             "recommendation_rank",
         )
-        .orderBy(F.desc("date_key"), "persona", "recommendation_rank")
+        .orderBy(order_of("profile_top3_per_day"))
     )
 
 
-def latest_daily_summaries(
-    video_days: DataFrame, channel: str = "channel_id", topic: str = "topic_name", limit: int = 30
-) -> DataFrame:
-    """Load figures of the latest days. Takes video-days, not the view, so that the mean is rounded only once."""
-    summary = daily_load_summary(video_days, channel, topic, rate_digits=(12, 4))
-    return summary.orderBy(F.desc("date_key")).limit(limit)
-
-
-# Each report over the tables and views of an opened warehouse, as a function of the session and today's date.
-WAREHOUSE_REPORTS: dict[str, Callable[[SparkSession, date], DataFrame]] = {
-    "trending_topics_today": lambda spark, today: trending_topics(spark.table("vw_topic_trends"), today),
-    "topic_ranking_history": lambda spark, _: topic_ranking_history(spark.table("vw_topic_trends")),
-    "most_engaging_videos": lambda spark, today: most_engaging_videos(spark.table("vw_top_videos"), today),
-    "top20_videos_per_day": lambda spark, _: most_viewed_per_day(spark.table("vw_top_videos")),
-    "profile_top3_today": lambda spark, today: profile_picks_today(spark.table("vw_profile_recommendations"), today),
-    "profile_top3_per_day": lambda spark, _: profile_picks_per_day(spark.table("vw_profile_recommendations")),
-    "latest_daily_summaries": lambda spark, _: latest_daily_summaries(
-        spark.table("fact_video_daily_metrics"), "channel_key", "topic_key"
-    ),
-}
+def latest_days(daily_summary: DataFrame, limit: int = 30) -> DataFrame:
+    """The load figures of the latest days, newest first, with the mean rate to four places."""
+    shown = daily_summary.withColumn("avg_engagement_rate", _short_rate("avg_engagement_rate"))
+    return shown.orderBy(order_of("latest_daily_summaries")).limit(limit)
+
+
+def latest_daily_summaries(video_days: DataFrame) -> DataFrame:
+    """:func:`latest_days` straight from video-days, where the mean needs to be rounded only once."""
+    return latest_days(daily_load_summary(video_days, rate_digits=(12, 4)))

@@ -101,7 +101,7 @@ class StarSchema:
         return concurrently(self._observations.sparkSession, partial(getattr, self), parts)
 
     def _with_channel_and_topic_keys(self, rows: DataFrame) -> DataFrame:
-        return lookup(lookup(rows, self.dim_channel, "channel_id"), self.dim_topic, "topic_name")
+        return lookup(lookup(rows, self.dim_channel, "channel_id"), self.dim_topic, "topic_name", keys_of=rows)
 
 
 def calendar_dimension(dated: DataFrame) -> DataFrame:

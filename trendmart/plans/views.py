@@ -1,15 +1,19 @@
 """The four SQL views over a stored star schema.
 
-The views are SQL text that names the eight tables, so they hold no data and follow a reload. A day of
-videos or scores is too large for one ``RANK()`` window. Those ranks are worked out on the counts of
-distinct values and joined back, as in :func:`trendmart.operators.ranking.value_ranks`. A filter on
-``date_key`` still reaches every scan of a fact.
+The views are SQL text that names the eight tables, so they hold no data. A day of videos or scores is too
+large for one ``RANK()`` window. Those ranks are worked out on the counts of distinct values and joined back,
+as in :func:`trendmart.operators.ranking.value_ranks`. A filter on ``date_key`` still reaches every scan of a fact.
+
+One channel, view count or score may have a large share of the rows. Joins on these are salted by the video. The
+smaller side gets only the salts that really occur, so it never has more rows than the fact.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from trendmart.operators.ranking import COUNTER_BAND
-from trendmart.schemas import STAR, Tables
+from trendmart.schemas import Tables
+
+_SALT = "int(pmod(video_key, 1024))"
 
 TOPIC_TRENDS = """
     SELECT date_key, topic_name, video_count, news_article_count, total_views, total_likes, total_comments,
@@ -19,67 +23,87 @@ TOPIC_TRENDS = """
 """
 
 TOP_VIDEOS = f"""
-    WITH counts AS (
-        SELECT date_key, view_count, floor(view_count / {COUNTER_BAND}) AS band, count(*) AS ties
-        FROM fact_video_daily_metrics
+    WITH days AS (
+        SELECT *, {_SALT} AS salt FROM fact_video_daily_metrics
+    ), counts AS (
+        SELECT date_key, view_count, floor(view_count / {COUNTER_BAND}) AS band, count(*) AS ties,
+               collect_set(salt) AS salts
+        FROM days
         GROUP BY date_key, view_count
     ), between_bands AS (
         SELECT date_key, band,
-               sum(sum(ties)) OVER (PARTITION BY date_key ORDER BY band DESC) - sum(ties) AS above_band
-        FROM counts
+               sum(count(*)) OVER (PARTITION BY date_key ORDER BY band DESC) - count(*) AS above_band
+        FROM (SELECT date_key, floor(view_count / {COUNTER_BAND}) AS band FROM days)
         GROUP BY date_key, band
     ), within_bands AS (
-        SELECT date_key, band, view_count,
+        SELECT date_key, band, view_count, salts,
                sum(ties) OVER (PARTITION BY date_key, band ORDER BY view_count DESC) - ties AS above_in_band
         FROM counts
     ), ranks AS (
         SELECT w.date_key AS rank_date, b.date_key AS band_date, view_count AS ranked_views,
-               above_band + above_in_band + 1 AS daily_view_rank
+               explode(salts) AS rank_salt, above_band + above_in_band + 1 AS daily_view_rank
         FROM within_bands w JOIN between_bands b ON w.date_key = b.date_key AND w.band = b.band
+    ), channels AS (
+        SELECT date_key, channel_key, explode(salts) AS salt, channel_name
+        FROM (SELECT date_key, channel_key, collect_set(salt) AS salts FROM days GROUP BY date_key, channel_key)
+        JOIN dim_channel USING (channel_key)
     )
     SELECT date_key, topic_name, channel_name, video_id, video_title, published_at, duration_seconds,
            view_count, like_count, comment_count, engagement_rate,
            try_add(like_count, comment_count) AS engagement_count, daily_view_rank
-    FROM fact_video_daily_metrics
+    FROM days
     -- Spark carries a filter across one join only, so both dates of the ranks are named here.
-    JOIN ranks ON rank_date = date_key AND band_date = date_key AND ranked_views = view_count
+    JOIN ranks ON rank_date = date_key AND band_date = date_key AND ranked_views = view_count AND rank_salt = salt
     JOIN dim_topic USING (topic_key)
-    JOIN dim_channel USING (channel_key)
+    JOIN channels USING (date_key, channel_key, salt)
     JOIN dim_video USING (video_key)
 """
 
-PROFILE_RECOMMENDATIONS = """
-    WITH ranks AS (
-        SELECT date_key, profile_key, recommendation_score,
+PROFILE_RECOMMENDATIONS = f"""
+    WITH scores AS (
+        SELECT *, {_SALT} AS salt FROM fact_profile_video_recommendations
+    ), ranks AS (
+        SELECT date_key, profile_key, recommendation_score, collect_set(salt) AS salts,
                sum(count(*)) OVER (PARTITION BY date_key, profile_key ORDER BY recommendation_score DESC)
                    - count(*) + 1 AS recommendation_rank
-        FROM fact_profile_video_recommendations
+        FROM scores
         GROUP BY date_key, profile_key, recommendation_score
+    ), personal_ranks AS (
+        SELECT date_key, profile_key, recommendation_score, explode(salts) AS salt, recommendation_rank,
+               persona, business_goal, available_time_minutes
+        FROM ranks JOIN dim_user_profile USING (profile_key)
+    ), videos AS (
+        SELECT *, {_SALT} AS salt FROM dim_video
+    ), channels AS (
+        SELECT channel_key, explode(salts) AS salt, channel_name
+        FROM (SELECT channel_key, collect_set(salt) AS salts FROM videos GROUP BY channel_key)
+        JOIN dim_channel USING (channel_key)
     ), described AS (
         SELECT date_key, video_key, channel_name, video_id, video_title, duration_seconds,
                view_count, engagement_rate
-        FROM dim_video JOIN dim_channel USING (channel_key) JOIN fact_video_daily_metrics USING (video_key)
+        FROM videos JOIN channels USING (channel_key, salt) JOIN fact_video_daily_metrics USING (video_key)
     )
     SELECT date_key, persona, business_goal, available_time_minutes, topic_name, channel_name, video_id,
            video_title, duration_seconds, view_count, engagement_rate, topical_affinity,
            recommendation_score, recommendation_rank
-    FROM fact_profile_video_recommendations
-    JOIN ranks USING (date_key, profile_key, recommendation_score)
+    FROM scores
+    JOIN personal_ranks USING (date_key, profile_key, recommendation_score, salt)
     JOIN described USING (date_key, video_key)
     JOIN dim_topic USING (topic_key)
-    JOIN dim_user_profile USING (profile_key)
 """
 
 DAILY_LOAD_SUMMARY = """
     WITH cells AS (
-        SELECT date_key, channel_key, topic_key, count(*) AS videos, sum(view_count) AS views,
-               sum(like_count) AS likes, sum(comment_count) AS comments, sum(engagement_rate) AS rates
+        SELECT date_key, channel_key, topic_key, count(*) AS videos, sum(view_count::decimal(19)) AS views,
+               sum(like_count::decimal(19)) AS likes, sum(comment_count::decimal(19)) AS comments,
+               sum(engagement_rate) AS rates
         FROM fact_video_daily_metrics
         GROUP BY date_key, channel_key, topic_key
     ), days AS (
         SELECT date_key, sum(videos) AS videos, count(DISTINCT channel_key) AS channels,
-               count(DISTINCT topic_key) AS topics, sum(views) AS total_views, sum(likes) AS total_likes,
-               sum(comments) AS total_comments, CAST(sum(rates) * 10000 AS decimal(38,6)) AS shifted_rates
+               count(DISTINCT topic_key) AS topics, try_cast(sum(views) AS bigint) AS total_views,
+               try_cast(sum(likes) AS bigint) AS total_likes, try_cast(sum(comments) AS bigint) AS total_comments,
+               CAST(sum(rates) * 10000 AS decimal(38,6)) AS shifted_rates
         FROM cells
         GROUP BY date_key
     )
@@ -97,42 +121,12 @@ VIEWS = {
 }
 
 
-def register_tables(tables: Tables) -> None:
-    """Make the tables known to the session's SQL under their names."""
-    for name, rows in tables.items():
-        rows.createOrReplaceTempView(name)
-
-
-def create_views(spark: SparkSession) -> None:
-    """Create or replace the four views over the tables that the session knows."""
-    for name, definition in VIEWS.items():
-        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {definition}")
-
-
 def evaluate_view(spark: SparkSession, name: str, tables: Tables) -> DataFrame:
     """A view's rows over ``tables``, leaving the session's own tables and views as they are."""
-    return spark.sql(_bound(VIEWS[name], {table: f"{{{table}}}" for table in tables}), **tables)
-
-
-def create_lasting_views(spark: SparkSession, database: str, folder: str) -> None:
-    """Put the Parquet tables in ``folder`` and the four views into a catalog ``database``, for other sessions.
+    return spark.sql(bound_to(VIEWS[name], {table: f"{{{table}}}" for table in tables}), **tables)
 
-    A catalog replaces its entries one at a time. Each view therefore names the files itself, so that it never
-    joins tables of two builds.
-    """
-    files = {table.name: f"parquet.{_quoted(f'{folder}/{table.name}')}" for table in STAR}
-    definitions = {table.name: f"SELECT {', '.join(table.columns)} FROM {files[table.name]}" for table in STAR}
-    definitions |= {name: _bound(definition, files) for name, definition in VIEWS.items()}
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
-    for name, definition in definitions.items():
-        spark.sql(f"CREATE OR REPLACE VIEW {_quoted(database)}.{name} AS {definition}")
 
-
-def _bound(definition: str, sources: dict[str, str]) -> str:
+def bound_to(definition: str, sources: dict[str, str]) -> str:
     """A view's definition, with the tables that it names standing for ``sources``."""
     bindings = (f"{table} AS (SELECT * FROM {source})" for table, source in sources.items() if table in definition)
     return f"WITH {', '.join(bindings)} SELECT * FROM ({definition})"
-
-
-def _quoted(identifier: str) -> str:
-    return "`" + identifier.replace("`", "``") + "`"

@@ -12,7 +12,8 @@ from trendmart.operators.searches import hit_details
 from trendmart.queries import inputs
 from trendmart.queries.period import period
 from trendmart.sources.feeds import read_feed, read_packed_files
-from trendmart.sources.scratch import scratch_folder
+from trendmart.sources.files import list_files
+from trendmart.sources.scratch import materialize, scratch_folder
 
 
 def _cleaned_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +65,8 @@ def _restored(spark: SparkSession, data_dir: str, feed: str) -> str:
 
 
 def _ingested(spark: SparkSession, data_dir: str, wanted: Column) -> ingestion.Ingested:
-    files = ingestion.read_landing_zone(spark, _restored(spark, data_dir, "landed_files"), wanted)
+    root = _restored(spark, data_dir, "landed_files")
+    files = ingestion.read_landing_zone(spark, root, list_files(spark, root).where(wanted))
     return ingestion.ingest(files, period(spark).as_of, scratch_folder(spark, "quarantine"))
 
 
@@ -76,8 +78,9 @@ def discover_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def unnest_video_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The items of all video documents, with the topic and date that they inherit."""
     files = read_packed_files(spark, data_dir).where(documents.is_video_file())
-    items = documents.items_of(documents.extract_records(files, period(spark).as_of))
-    return items.select("file_path", "item_pos", "topic_name", "date_key")
+    with documents.repeated_keys_allowed(spark):
+        items = documents.items_of(documents.extract_records(files, period(spark).as_of))
+        return materialize(items.select("file_path", "item_pos", "topic_name", "date_key"))
 
 
 def ingest_video_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,6 +42,11 @@ def news_video_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.news_video_lag(observations, articles, dates.as_of, dates.first_day, dates.today)
 
 
+def trend_score_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per date, whether the trend score points to the topics that gain most views overnight better than its terms."""
+    return trends.backtest(inputs.video_days(spark, data_dir), inputs.articles(spark, data_dir), period(spark).as_of)
+
+
 def video_view_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each video's gains between consecutive snapshots."""
     return videos.with_gains(inputs.video_days(spark, data_dir)).select(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from trendmart.analytics import collectors, feed_health
 from trendmart.jobs import maintenance
 from trendmart.jobs.load import check_processed_zone
-from trendmart.operators.documents import extract_records, is_video_file, observations_of
+from trendmart.operators.documents import extract_records, is_video_file, observations_of, repeated_keys_allowed
 from trendmart.operators.observations import COUNTERS
 from trendmart.operators.profiles import clean_profiles
 from trendmart.operators.quality import constraint_rules, evaluate, integrity_rules, source_rules
@@ -17,7 +17,7 @@ from trendmart.queries import inputs
 from trendmart.queries.period import period
 from trendmart.schemas import DIM_USER_PROFILE, STAR
 from trendmart.sources.feeds import read_feed, read_packed_files
-from trendmart.sources.scratch import scratch_folder
+from trendmart.sources.scratch import materialize, scratch_folder
 from trendmart.sources.versions import StoredTable
 from trendmart.sources.zones import ProcessedZone
 
@@ -83,10 +83,12 @@ def collector_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def declared_count_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landing day, the video documents whose declared number of items is wrong."""
-    return collectors.envelope_audit(read_packed_files(spark, data_dir))
+    with repeated_keys_allowed(spark):
+        return materialize(collectors.envelope_audit(read_packed_files(spark, data_dir)))
 
 
 def feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per date, how far the record feed and the landed files agree on videos and their views."""
-    records = extract_records(read_packed_files(spark, data_dir).where(is_video_file()), period(spark).as_of)
-    return collectors.reconcile(inputs.observations(spark, data_dir), observations_of(records))
+    with repeated_keys_allowed(spark):
+        records = extract_records(read_packed_files(spark, data_dir).where(is_video_file()), period(spark).as_of)
+        return materialize(collectors.reconcile(inputs.observations(spark, data_dir), observations_of(records)))

@@ -1,13 +1,18 @@
 """The streaming jobs, each fed its whole feed in several deliveries with a stop after every one."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from trendmart.jobs.ingestion import restore_landing_zone
+from trendmart.functions.times import utc_date
+from trendmart.jobs import collection
+from trendmart.jobs.ingestion import place_personas, restore_landing_zone
+from trendmart.operators.joins import lookup
+from trendmart.operators.quality import union_all
 from trendmart.plans.views import evaluate_view
 from trendmart.queries import inputs
 from trendmart.queries.period import period
 from trendmart.sources.feeds import read_feed
-from trendmart.sources.scratch import scratch_folder
+from trendmart.sources.scratch import materialize, scratch_folder
 from trendmart.streaming.mentions import TopicMentions
 from trendmart.streaming.records import LandingMonitor, PersonaPicks, RecordJob, TopicMetrics, VideoCatalog
 from trendmart.streaming.refresh import WarehouseRefresh
@@ -70,3 +75,25 @@ def refresh_on_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
         restore_landing_zone(delivery, landing, read_feed(spark, data_dir, "user_profiles"))
         verdict = job.run(period(spark).as_of)
     return evaluate_view(spark, "vw_topic_trends", verdict.tables)
+
+
+def collect_and_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Go from the responses to the warehouse twice, for the first runs of each day and then for the reruns.
+
+    Returns the topic trends of the tables after each of the two, and whether they were published.
+    """
+    job = WarehouseRefresh(spark, scratch_folder(spark, "landing"), scratch_folder(spark, "collection"))
+    place_personas(read_feed(spark, data_dir, "user_profiles"), job.landing)
+    feeds = (read_feed(spark, data_dir, feed) for feed in ("search_responses", "news_responses"))
+    details, results = read_feed(spark, data_dir, "video_details"), []
+    for number, (searches, news) in enumerate(zip(*map(_first_runs_and_reruns, feeds)), start=1):
+        verdict = collection.collect_and_refresh(searches, details, news, job, period(spark).as_of)
+        trends = evaluate_view(spark, "vw_topic_trends", verdict.tables)
+        results.append(trends.select(F.lit(number).alias("round_no"), "*", F.lit(verdict.passed).alias("published")))
+    return union_all(results)
+
+
+def _first_runs_and_reruns(responses: DataFrame) -> list[DataFrame]:
+    days = responses.groupBy("collector_id", utc_date("run_at").alias("run_date"))
+    firsts = materialize(days.agg(F.min("run_at").alias("run_at")))
+    return [lookup(responses, firsts, "collector_id", "run_at", how=how) for how in ("left_semi", "left_anti")]

@@ -7,6 +7,7 @@ from trendmart.analytics.channels import name_history
 from trendmart.jobs import maintenance
 from trendmart.jobs.compaction import CompactedZone
 from trendmart.jobs.load import publish_if_valid
+from trendmart.jobs.stable_keys import StableKeys
 from trendmart.operators.quality import union_all
 from trendmart.plans.star import StarSchema
 from trendmart.queries import inputs
@@ -26,6 +27,13 @@ def upsert_video_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().withColumnRenamed("source_order", "record_id")
 
 
+def stable_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give channels, topics and videos lasting keys, week of landing by week, and return the stored key tables."""
+    keys = StableKeys(spark, scratch_folder(spark, "keys"))
+    keys.add_by_week(inputs.observations(spark, data_dir, ["landed_at"]))
+    return keys.keys()
+
+
 def merge_profile_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the audience feed, in two deliveries, into a stored table of current profiles, and return that table."""
     profiles, quarantine = (StoredTable(spark, scratch_folder(spark, name)) for name in ("profiles", "quarantine"))

@@ -1,6 +1,7 @@
 """The jobs that land, build, archive and load the warehouse, each with an account of what it stored."""
 
 import logging
+from collections.abc import Callable
 from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,10 +15,12 @@ from trendmart.jobs.ingestion import ingest, restore_landing_zone
 from trendmart.jobs.transform import build_processed_zone, build_tables
 from trendmart.operators.joins import lookup
 from trendmart.operators.quality import control_totals, union_all
+from trendmart.plans.catalog import share_warehouse
+from trendmart.plans.dashboard import CARD_SCHEMA, dashboard_cards
 from trendmart.queries.period import period
 from trendmart.sources.database import Database
 from trendmart.sources.feeds import read_feed, read_packed_files
-from trendmart.sources.scratch import scratch_folder
+from trendmart.sources.scratch import materialize, scratch_folder
 from trendmart.sources.versions import StoredTable
 from trendmart.sources.zones import ProcessedZone, Warehouse
 
@@ -25,9 +28,22 @@ log = logging.getLogger(__name__)
 
 ARCHIVE_PREFIX = "daily/"
 
-# The session setting that names the database for load_sql_database.
+# The session setting that names the SQL database.
 JDBC_URL_SETTING = "spark.trendmart.jdbc.url"
 
+# The rank and the measure of each view that its daily totals sum up.
+_VIEW_FIGURES = {
+    "vw_topic_trends": ("daily_topic_rank", "trend_score"),
+    "vw_top_videos": ("daily_view_rank", "engagement_count"),
+    "vw_profile_recommendations": ("recommendation_rank", "recommendation_score"),
+    "vw_daily_load_summary": ("0", "total_views"),
+}
+_VIEW_TOTALS = """
+    view_name string, date_key date, row_count bigint, rank_total bigint, measure_total decimal(38,4),
+    topic_count bigint, channel_count bigint
+"""
+_CONSTRAINT = "table_name string, constraint_type string, column_names string, referenced_table string"
+
 
 def land_video_searches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land one video document per collector, day and topic, and list the documents from their files."""
@@ -77,8 +93,9 @@ def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     trends = zone.table(schemas.FACT_TOPIC).select("date_key", "topic_key", "trend_score")
     scores = zone.table(schemas.FACT_RECOMMENDATIONS).groupBy("date_key", "video_key")
-    days = lookup(zone.table(schemas.FACT_VIDEO), zone.table(schemas.DIM_TOPIC), "topic_key")
-    days = lookup(lookup(days, trends, "date_key", "topic_key"), zone.table(schemas.DIM_CHANNEL), "channel_key")
+    facts = zone.table(schemas.FACT_VIDEO)
+    days = lookup(facts, materialize(trends.join(zone.table(schemas.DIM_TOPIC), "topic_key")), "date_key", "topic_key")
+    days = lookup(days, zone.table(schemas.DIM_CHANNEL), "channel_key", keys_of=facts)
     context = [*videos.columns[1:], "channel_name", "topic_name", "trend_score", "best_score"]
     return (
         days.join(scores.agg(F.max("recommendation_score").alias("best_score")), ["date_key", "video_key"], "left")
@@ -88,9 +105,9 @@ def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _built_tables(spark: SparkSession, data_dir: str) -> schemas.Tables:
-    """The eight tables of the landed files, which are parsed as they lie packed in their table."""
+    """The eight tables and two raw sources of the landed files, which are parsed as they lie packed in their table."""
     ingested = ingest(read_packed_files(spark, data_dir), period(spark).as_of, scratch_folder(spark, "quarantine"))
-    return build_tables(ingested, read_feed(spark, data_dir, "user_profiles"))
+    return build_tables(ingested, read_feed(spark, data_dir, "user_profiles")) | ingested.raw_sources
 
 
 def _processed_zone(spark: SparkSession, data_dir: str) -> ProcessedZone:
@@ -117,37 +134,73 @@ def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return load.warehouse_slices(warehouse.tables())
 
 
-def load_sql_database(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the CSV tables into a SQL database, and give each table's figures from there; none if refused.
+def _from_loaded_database(
+    spark: SparkSession, data_dir: str, schema: str, read: Callable[[Database, DataFrame], DataFrame], loads: int = 1
+) -> DataFrame:
+    """What ``read`` makes of the loaded database and its tables' figures, or no rows of ``schema`` after a refusal.
 
     The database is the one in ``spark.trendmart.jdbc.url``, or else one inside this process.
     """
-    url = spark.conf.get(JDBC_URL_SETTING, None)
+    url, zone = spark.conf.get(JDBC_URL_SETTING, None), _processed_zone(spark, data_dir)
     with nullcontext(Database(url)) if url else Database.embedded(spark) as database:
         try:
-            return load.load_database(_processed_zone(spark, data_dir), database, scratch_folder(spark, "reports"))
+            for _ in range(loads):
+                totals = load.load_database(zone, database, scratch_folder(spark, "reports"))
         except GateFailed as refusal:
             log.warning("%s", refusal)
-            return spark.createDataFrame([], load.DATABASE_TOTALS)
+            return spark.createDataFrame([], schema)
+        return materialize(read(database, totals))
+
+
+def load_sql_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the CSV tables into a SQL database, and give each table's figures from there; none if refused."""
+    return _from_loaded_database(spark, data_dir, load.DATABASE_TOTALS, lambda _, totals: totals)
+
+
+def sql_database_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load a SQL database twice, and list the constraints that it enforces with their tables' rows; none if refused."""
+
+    def constraints(database: Database, totals: DataFrame) -> DataFrame:
+        enforced = spark.createDataFrame(database.constraints(spark), _CONSTRAINT)
+        return enforced.join(totals.select("table_name", "row_count"), "table_name")
+
+    return _from_loaded_database(spark, data_dir, f"{_CONSTRAINT}, row_count bigint", constraints, loads=2)
+
+
+def sql_database_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load a SQL database, and give the daily totals of the four views inside it; none if refused."""
+
+    def view_totals(database: Database, _: DataFrame) -> DataFrame:
+        counted = {"topic_count": "topic_name", "channel_count": "channel_name"}
+        return union_all(_daily_totals(view, database.read_by_date(spark, view), counted) for view in _VIEW_FIGURES)
+
+    return _from_loaded_database(spark, data_dir, _VIEW_TOTALS, view_totals)
 
 
 def create_analytics_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the four SQL views over the stored tables, and give the daily totals of each as SQL sees it."""
     warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
     warehouse.publish(_built_tables(spark, data_dir), period(spark).as_of.isoformat())
-    load.open_warehouse(warehouse)
-    ranks_and_measures = {
-        "vw_topic_trends": ("daily_topic_rank", "trend_score"),
-        "vw_top_videos": ("daily_view_rank", "engagement_count"),
-        "vw_profile_recommendations": ("recommendation_rank", "recommendation_score"),
-        "vw_daily_load_summary": ("0", "total_views"),
-    }
-    return union_all(
-        spark.sql(f"""
-            SELECT '{view}' AS view_name, date_key, count(*) AS row_count, sum({rank}) AS rank_total,
-                   sum(CAST({measure} AS decimal(28,4))) AS measure_total
-            FROM {view}
-            GROUP BY date_key
-        """)
-        for view, (rank, measure) in ranks_and_measures.items()
+    share_warehouse(warehouse)
+    return union_all(_daily_totals(view, spark.table(f"{warehouse.database}.{view}"), {}) for view in _VIEW_FIGURES)
+
+
+def _daily_totals(view: str, rows: DataFrame, counted: dict[str, str]) -> DataFrame:
+    """Per date, a view's rows, ranks and measure, and the distinct values of those ``counted`` columns that it has."""
+    rank, measure = _VIEW_FIGURES[view]
+    return rows.groupBy(F.lit(view).alias("view_name"), "date_key").agg(
+        F.count("*").alias("row_count"),
+        F.sum(F.expr(rank)).alias("rank_total"),
+        F.sum(F.col(measure).cast("decimal(28,4)")).alias("measure_total"),
+        *(
+            (F.count_distinct(column) if column in rows.columns else F.lit(None).cast("bigint")).alias(name)
+            for name, column in counted.items()
+        ),
     )
+
+
+def served_dashboard_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the warehouse, and answer the seven reports from its views; no rows if the gate refuses the build."""
+    warehouse, reports = Warehouse(spark, scratch_folder(spark, "warehouse")), scratch_folder(spark, "reports")
+    verdict = load.publish_if_valid(_built_tables(spark, data_dir), warehouse, reports, period(spark).as_of.isoformat())
+    return dashboard_cards(warehouse, period(spark).today) if verdict.passed else spark.createDataFrame([], CARD_SCHEMA)

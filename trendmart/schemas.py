@@ -7,7 +7,10 @@ from pyspark.sql import DataFrame
 
 @dataclass(frozen=True)
 class Table:
-    """The declaration of one warehouse table. Its first column is its own key."""
+    """The declaration of one warehouse table. Its first column is its own key.
+
+    A fact's ``ranking`` is the columns that its rows are ranked within, followed by the one that they are ranked by.
+    """
 
     name: str
     types: dict[str, str]
@@ -15,6 +18,7 @@ class Table:
     non_negative: tuple[str, ...] = ()
     optional: tuple[str, ...] = ()
     control_column: str | None = None
+    ranking: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -118,6 +122,7 @@ FACT_VIDEO = Table(
     },
     natural_key=("date_key", "video_key"),
     control_column="view_count",
+    ranking=("date_key", "view_count"),
 )
 
 FACT_TOPIC = Table(
@@ -136,6 +141,7 @@ FACT_TOPIC = Table(
     },
     natural_key=("date_key", "topic_key"),
     control_column="trend_score",
+    ranking=("date_key", "trend_score"),
 )
 
 FACT_RECOMMENDATIONS = Table(
@@ -151,6 +157,7 @@ FACT_RECOMMENDATIONS = Table(
     },
     natural_key=("date_key", "profile_key", "video_key"),
     control_column="recommendation_score",
+    ranking=("date_key", "profile_key", "recommendation_score"),
 )
 
 DIMENSIONS = (DIM_DATE, DIM_CHANNEL, DIM_TOPIC, DIM_USER_PROFILE, DIM_VIDEO)
@@ -159,4 +166,6 @@ FACTS = (FACT_VIDEO, FACT_TOPIC, FACT_RECOMMENDATIONS)
 # In load order: every table comes after those that it points to.
 STAR = DIMENSIONS + FACTS
 
+DIMENSION_OF_KEY = {dimension.key: dimension.name for dimension in DIMENSIONS}
+
 Tables = dict[str, DataFrame]

@@ -11,8 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# Results don't depend on any of these.
+REPEATED_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
+
+# The results of jobs and queries don't depend on any of these.
 RECOMMENDED_SETTINGS = {
+    REPEATED_KEYS_SETTING: "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

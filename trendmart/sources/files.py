@@ -6,17 +6,21 @@ Arrow's file systems (local or mounted, HDFS, S3, GCS, Azure). Paths are relativ
 """
 
 import hashlib
+import os
 import posixpath
 import shutil
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import lru_cache, partial
+from itertools import accumulate, batched, groupby
+from typing import TypeVar
 from uuid import uuid4
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,11 +32,21 @@ from trendmart.sources.scratch import materialize
 # Tasks carry this module's code with them, so the package need not be installed on the executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# The columns of a listing, which together tell one version of a file from another.
+FILE_VERSION = ("file_path", "size_bytes", "landed_at")
+
+# Faults that trying again would not mend. Any other error fails the task, which Spark then retries.
+_LASTING_FAULTS = {FileNotFoundError: "missing", PermissionError: "forbidden"}
+
 _DRAFT_PREFIX = ".trendmart-draft-"
 _OBJECT_STORES = ("s3", "gcs", "abfs")
 
-# The most content that a task gathers before it passes it on.
+# The content, and the names of a folder, that a task gathers before it passes them on.
 _CHUNK_BYTES = 8 * 1024 * 1024
+_PAGE_NAMES = 10_000
+
+# The remote files that a task works on at once.
+_OPEN_FILES = 16
 
 # The work to give one task, where opening a file counts like reading some more bytes.
 _TASK_BYTES = 256 * 1024 * 1024
@@ -45,6 +59,7 @@ _ENTRY = pa.schema(
 )
 
 Batches = Iterator[pa.RecordBatch]
+Result = TypeVar("Result")
 
 
 class Folder:
@@ -53,6 +68,7 @@ class Folder:
     def __init__(self, uri: str):
         self.fs, root = FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
         self.root = root.rstrip("/")
+        self._is_mounted = self.fs.type_name == "local"
         self._make_folder = lru_cache(maxsize=10_000)(self.fs.create_dir)
 
     def locate(self, path: str) -> str:
@@ -60,18 +76,31 @@ class Folder:
             raise ValueError(f"Not a plain relative path: {path!r}")
         return f"{self.root}/{path}"
 
-    def entries(self, folder: str) -> list[dict]:
-        selector = FileSelector(self.locate(folder) if folder else self.root, allow_not_found=True)
-        return [
-            {
-                "file_path": posixpath.join(folder, info.base_name),
-                "is_folder": info.type == FileType.Directory,
-                "size_bytes": info.size,
-                "modified_ns": info.mtime_ns,
-            }
-            for info in self.fs.get_file_info(selector)
-            if not info.base_name.startswith(_DRAFT_PREFIX)
-        ]
+    def entries(self, folder: str) -> Iterator[dict]:
+        """What a folder holds. A mounted one gives its names as they come, and :meth:`described` adds the rest."""
+        location = self.locate(folder) if folder else self.root
+        if not self._is_mounted:
+            for info in self.fs.get_file_info(FileSelector(location, allow_not_found=True)):
+                yield _entry(posixpath.join(folder, info.base_name), info)
+        elif os.path.isdir(location):
+            with os.scandir(location) as found:
+                for entry in found:
+                    yield {"file_path": posixpath.join(folder, entry.name), "is_folder": entry.is_dir()}
+
+    def described(self, files: pa.RecordBatch) -> pa.RecordBatch:
+        """Entries of files with their sizes and times, without those that are gone by now."""
+        if not self._is_mounted:
+            return files
+        paths = files["file_path"].to_pylist()
+        found = zip(paths, self.fs.get_file_info([self.locate(path) for path in paths]))
+        return pa.RecordBatch.from_pylist([_entry(path, info) for path, info in found if info.is_file], _ENTRY)
+
+    def each(self, action: Callable[..., Result], *arguments: Iterable) -> list[Result]:
+        """Like ``map``. On a remote file system several calls wait for their answers at once."""
+        if self._is_mounted:
+            return list(map(action, *arguments))
+        with ThreadPoolExecutor(_OPEN_FILES) as pool:
+            return list(pool.map(action, *arguments))
 
     def open(self, path: str) -> pa.NativeFile:
         return self.fs.open_input_stream(self.locate(path), compression=None)
@@ -94,6 +123,10 @@ class Folder:
             self.fs.move(draft, target)
 
 
+def _entry(path: str, info: FileInfo) -> dict:
+    return dict(zip(_ENTRY.names, (path, info.type == FileType.Directory, info.size, info.mtime_ns)))
+
+
 def list_files(spark: SparkSession, root: str) -> DataFrame:
     """Every file below ``root``, at any depth: ``file_path``, ``size_bytes`` and ``landed_at``.
 
@@ -117,10 +150,13 @@ def _open_folders(uri: str, to_any_depth: bool, batches: Batches) -> Batches:
     root = Folder(uri)
 
     def opened(entries: pa.RecordBatch) -> Batches:
-        yield entries.filter(pc.invert(entries["is_folder"]))
+        files = entries.filter(pc.invert(entries["is_folder"]))
+        yield root.described(files) if to_any_depth else files
         for folder in entries.filter(entries["is_folder"])["file_path"].to_pylist():
-            held = pa.RecordBatch.from_pylist(root.entries(folder), entries.schema)
-            yield from opened(held) if to_any_depth else [held]
+            finished = (entry for entry in root.entries(folder) if _DRAFT_PREFIX not in entry["file_path"])
+            for page in batched(finished, _PAGE_NAMES):
+                held = pa.RecordBatch.from_pylist(page, _ENTRY)
+                yield from opened(held) if to_any_depth else [held]
 
     for batch in batches:
         yield from opened(batch.cast(_ENTRY))
@@ -134,29 +170,38 @@ def _spread(listing: DataFrame) -> DataFrame:
 
 
 def read_files(listing: DataFrame, root: str) -> DataFrame:
-    """``file_path``, ``landed_at`` and ``body`` of the listed files. A body that isn't UTF-8 is null."""
+    """The listed files with their ``body``, which is null if it isn't UTF-8 or if the file has a ``fault``."""
     uri = filesystem.to_uri(listing.sparkSession, root)
-    wanted = _spread(listing).select("file_path", "landed_at")
-    files = wanted.mapInArrow(partial(_read, uri), "file_path string, landed_at timestamp, content binary")
+    wanted = _spread(listing).select(*FILE_VERSION)
+    schema = wanted.schema.toNullable().add("fault", "string").add("content", "binary")
+    files = wanted.mapInArrow(partial(_read, uri), schema)
     return files.withColumn("body", F.try_validate_utf8(F.col("content").cast("string"))).drop("content")
 
 
 def _read(uri: str, batches: Batches) -> Batches:
     root = Folder(uri)
-    for batch in batches:
-        contents, held = [], 0
-        for done, path in enumerate(batch["file_path"].to_pylist(), start=1):
+
+    def read(path: str) -> tuple[str | None, bytes | None]:
+        try:
             with root.open(path) as stream:
-                contents.append(stream.read())
-            held += len(contents[-1])
-            if held >= _CHUNK_BYTES or done == len(batch):
-                rows = batch.slice(done - len(contents), len(contents))
-                yield rows.append_column("content", pa.array(contents, pa.binary()))
-                contents, held = [], 0
+                return None, stream.read()
+        except tuple(_LASTING_FAULTS) as fault:
+            return _LASTING_FAULTS[type(fault)], None
+
+    for batch in batches:
+        totals = enumerate(accumulate(batch["size_bytes"].to_pylist()))
+        for _, chunk in groupby(totals, key=lambda total: total[1] // _CHUNK_BYTES):
+            rows = batch.take([row for row, _ in chunk])
+            faults, contents = zip(*root.each(read, rows["file_path"].to_pylist()))
+            rows = rows.append_column("fault", pa.array(faults, pa.string()))
+            yield rows.append_column("content", pa.array(contents, pa.binary()))
 
 
 def write_files(files: DataFrame, root: str) -> int:
-    """Store each ``body`` as UTF-8 under its ``file_path``, in place of a file of that name. Returns their number."""
+    """Store each ``body`` as UTF-8 under its ``file_path``, in place of a file of that name. Returns their number.
+
+    A file that has this content already is left alone, so that it doesn't count as changed.
+    """
     spark = files.sparkSession
     filesystem.make_folder(spark, root)
     contents = files.select("file_path", F.col("body").cast("binary"))
@@ -166,36 +211,54 @@ def write_files(files: DataFrame, root: str) -> int:
 
 def _write(uri: str, batches: Batches) -> Batches:
     root = Folder(uri)
+
+    def write(path: str, body: pa.BinaryScalar) -> None:
+        content = body.as_buffer()
+        if root.fs.get_file_info(root.locate(path)).size == len(content):
+            with root.open(path) as stream:
+                if stream.read() == content:
+                    return
+        with root.create(path) as stream:
+            stream.write(content)
+
     for batch in batches:
-        for path, body in zip(batch["file_path"].to_pylist(), batch["body"]):
-            with root.create(path) as stream:
-                stream.write(body.as_buffer())
+        root.each(write, batch["file_path"].to_pylist(), batch["body"])
         yield pa.record_batch({"files": [len(batch)]})
 
 
 def copy_files(listing: DataFrame, source: str, target: str) -> DataFrame:
     """Copy each listed file byte for byte to its ``object_key`` below ``target``.
 
-    Returns ``object_key``, ``size_bytes`` and ``sha256`` as read back from the stored objects.
+    Returns ``object_key`` and ``landed_at`` as listed, and ``size_bytes`` and ``sha256`` as read back from the stored
+    objects. For a file that cannot be opened, these two are null and ``fault`` says why.
     """
     spark = listing.sparkSession
     filesystem.make_folder(spark, target)
     copy = partial(_copy, filesystem.to_uri(spark, source), filesystem.to_uri(spark, target))
-    moves = _spread(listing).select("file_path", "object_key")
-    return materialize(moves.mapInArrow(copy, "object_key string, size_bytes bigint, sha256 string"))
+    moves = _spread(listing).select("file_path", "object_key", "landed_at")
+    schema = "object_key string, landed_at timestamp, size_bytes bigint, sha256 string, fault string"
+    return materialize(moves.mapInArrow(copy, schema))
 
 
 def _copy(source_uri: str, target_uri: str, batches: Batches) -> Batches:
     source, target = Folder(source_uri), Folder(target_uri)
+
+    def copy(path: str, key: str) -> dict:
+        try:
+            original = source.open(path)
+        except tuple(_LASTING_FAULTS) as fault:
+            return {"fault": _LASTING_FAULTS[type(fault)]}
+        with original, target.create(key) as duplicate:
+            shutil.copyfileobj(original, duplicate)
+        digest, size = hashlib.sha256(), 0
+        with target.open(key) as duplicate:
+            while chunk := duplicate.read(shutil.COPY_BUFSIZE):
+                digest.update(chunk)
+                size += len(chunk)
+        return {"size_bytes": size, "sha256": digest.hexdigest()}
+
+    outcome = pa.schema({"size_bytes": pa.int64(), "sha256": pa.string(), "fault": pa.string()})
     for batch in batches:
-        stored = []
-        for path, key in zip(batch["file_path"].to_pylist(), batch["object_key"].to_pylist()):
-            with source.open(path) as original, target.create(key) as duplicate:
-                shutil.copyfileobj(original, duplicate)
-            digest, size = hashlib.sha256(), 0
-            with target.open(key) as duplicate:
-                while chunk := duplicate.read(shutil.COPY_BUFSIZE):
-                    digest.update(chunk)
-                    size += len(chunk)
-            stored.append({"object_key": key, "size_bytes": size, "sha256": digest.hexdigest()})
-        yield pa.RecordBatch.from_pylist(stored)
+        outcomes = target.each(copy, batch["file_path"].to_pylist(), batch["object_key"].to_pylist())
+        listed, stored = batch.drop_columns("file_path"), pa.RecordBatch.from_pylist(outcomes, outcome)
+        yield pa.record_batch(listed.columns + stored.columns, listed.column_names + stored.column_names)

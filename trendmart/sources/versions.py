@@ -95,15 +95,10 @@ class StoredTable:
 
     def replace(self, rows: DataFrame, partitions: Iterable | None = None, batch: str | None = None) -> None:
         """Put ``rows`` in place of the given ``partitions``, or of everything."""
-        names = None if partitions is None else self._names(partitions)
-        self._write(rows, lambda stored, written: stored if names is None else names, batch)
-
-    def replace_own_partitions(self, rows: DataFrame) -> None:
-        """Put ``rows`` in place of the partitions that they belong to."""
-        self._write(rows, lambda stored, written: written)
+        self._write(rows, None if partitions is None else self._names(partitions), batch)
 
     def append(self, rows: DataFrame, batch: str | None = None) -> None:
-        self._write(rows, lambda stored, written: (), batch)
+        self._write(rows, [], batch)
 
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], batch: str | None = None
@@ -128,8 +123,8 @@ class StoredTable:
     def _names(self, partitions: Iterable) -> list[str]:
         return sorted({f"{self._partition_by[0]}={value}" for value in partitions})
 
-    def _write(self, rows: DataFrame, outdated: Callable[[list, list], Iterable], batch: str | None = None) -> None:
-        """``outdated`` picks, from the stored and the written partitions, those whose earlier files drop out."""
+    def _write(self, rows: DataFrame, outdated: list[str] | None, batch: str | None) -> None:
+        """The earlier files of the ``outdated`` partitions drop out; ``None`` means all."""
         if self.has_batch(batch):
             return
         note = self._versions.current() or {"folders": {}, "batches": []}
@@ -145,7 +140,7 @@ class StoredTable:
             written = [""]
 
         folders = note["folders"]
-        for name in outdated(list(folders), written):
+        for name in list(folders) if outdated is None else outdated:
             folders.pop(name, None)
         for name in written:
             folders[name] = [*folders.get(name, ()), write]

@@ -1,75 +1,104 @@
-"""The streaming form of the daily run: take in newly landed files and refresh the warehouse."""
+"""The streaming form of the daily run: take in new and replaced files, and refresh the warehouse."""
 
+from dataclasses import asdict
 from datetime import datetime
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendmart.jobs.gate import Verdict
+from trendmart.jobs.gate import Verdict, stored_verdict
 from trendmart.jobs.ingestion import PERSONA_FILE, Ingested, read_personas
-from trendmart.jobs.load import publish_if_valid
+from trendmart.jobs.load import check_build, serve
 from trendmart.jobs.transform import build_tables
-from trendmart.operators.documents import extract_records, is_document
+from trendmart.operators.documents import extract_records, is_document, repeated_keys_allowed
 from trendmart.sources import filesystem
-from trendmart.sources.files import list_files, read_files
+from trendmart.sources.files import FILE_VERSION, list_files, read_files
 from trendmart.sources.scratch import materialize
-from trendmart.sources.versions import StoredTable
-from trendmart.sources.zones import Warehouse
+from trendmart.sources.versions import StoredTable, Versions
+from trendmart.sources.zones import Build, Warehouse
 from trendmart.streaming.runner import catch_up
 
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
-
 
 class WarehouseRefresh:
-    """Keeps the warehouse equal to a full rebuild over everything that has landed.
+    """Keeps the warehouse equal to a full rebuild over what the landing zone holds.
 
-    Each file is parsed once, into stored observations and articles. The eight tables are then rebuilt from
-    those, because one new file can move news credit, winners and keys anywhere in them. A file that is
-    rewritten under its old name is not read again; the daily run takes in such corrections.
+    The executors list the zone, and the paths whose size or time differs from what was taken in go into a small
+    manifest. The stream reads those manifests, so it never lists the zone itself. Each version of a file is parsed
+    once, into stored observations and articles that take the place of the earlier version's. The eight tables are
+    then rebuilt from those, because one file can move news credit, winners and keys anywhere in them.
     """
 
-    def __init__(self, spark: SparkSession, landing: str, root: str):
+    def __init__(self, spark: SparkSession, landing: str, root: str, database: str | None = None):
         self.spark = spark
         self.landing = landing
         self.root = root
-        self.warehouse = Warehouse(spark, f"{root}/warehouse")
+        self.warehouse = Warehouse(spark, f"{root}/warehouse", database)
         self._records = StoredTable(spark, f"{root}/records")
+        self._builds = Versions(spark, f"{root}/builds")
 
-    def run(self, as_of: datetime) -> Verdict:
-        """Take in the new files, rebuild the tables, and publish them with their views if they pass the gate."""
-        personas = read_personas(self.spark, f"{self.landing}/{PERSONA_FILE}")
-
-        def take_in(listing: DataFrame, batch_id: int | None = None) -> None:
-            files = read_files(materialize(listing), self.landing)
-            self._records.append(extract_records(files, as_of), None if batch_id is None else str(batch_id))
+    def run(self, as_of: datetime, listing: DataFrame | None = None) -> Verdict:
+        """Take in what changed, and publish the tables with their views if they pass the gate.
 
-        catch_up(self._arriving_files(), self.root, take_in)
-        overlooked = self._overlooked_files()
-        if not (self._records.exists() and overlooked.isEmpty()):
-            take_in(overlooked)
-
-        ingested = self.ingested()
-        ingested.report_losses()
-        tables = build_tables(ingested, personas) | ingested.raw_sources
-        return publish_if_valid(tables, self.warehouse, f"{self.root}/reports", as_of.isoformat())
+        If no document and no persona changed, nothing is rebuilt and the last verdict is given again. Files that
+        could not be read are tried again in every run. A caller that has listed the zone may pass its ``listing``.
+        """
+        personas = read_personas(self.spark, f"{self.landing}/{PERSONA_FILE}")
+        documents = (list_files(self.spark, self.landing) if listing is None else listing).where(is_document())
+        inbox = f"{self.root}/manifests"
+        self._changed_paths(documents).write.mode("append").parquet(inbox)
+        manifests = self.spark.readStream.schema("file_path string").parquet(inbox)
+        with repeated_keys_allowed(self.spark):
+            catch_up(manifests, self.root, partial(self._take_in, documents, as_of))
+
+        build, verdict = self._current_build(personas, as_of)
+        if verdict.passed:
+            serve(build, verdict, self.warehouse)
+        return verdict
 
     def ingested(self) -> Ingested:
-        """The observations, articles and corrupt files of all runs so far."""
+        """The observations, articles and skipped files of the documents as they were last taken in."""
         return Ingested(self._records.read())
 
-    def _arriving_files(self) -> DataFrame:
-        reader = self.spark.readStream.options(recursiveFileLookup=True, pathGlobFilter="*.json", maxFileAge="36500d")
-        start = len(filesystem.qualified(self.spark, self.landing).rstrip("/")) + 2
-        files = reader.load(self.landing, "binaryFile", _BINARY_FILE)
-        listing = files.select(F.substr("path", F.lit(start)), "length", "modificationTime")
-        return listing.toDF("file_path", "size_bytes", "landed_at").where(is_document() & ~_is_overlooked())
+    def _changed_paths(self, documents: DataFrame) -> DataFrame:
+        """The paths of the documents that are new, replaced or gone, or that could not be read."""
+        if not self._records.exists():
+            return documents.select("file_path")
+        compared = documents.withColumn("is_there", F.lit(True)).join(self._files(), list(FILE_VERSION), "full")
+        is_settled = F.col("is_there") & (F.col("status") != "unreadable")
+        return compared.where(~F.coalesce(is_settled, F.lit(False))).select("file_path").distinct()
+
+    def _take_in(self, documents: DataFrame, as_of: datetime, manifest: DataFrame, batch_id: int) -> None:
+        """Replace the records of the manifest's paths by those of the files as they are now. This can be repeated."""
+        paths = materialize(manifest.distinct())
+        if paths.isEmpty() and self._records.exists():
+            return
+        records = extract_records(read_files(documents.join(paths, "file_path", "left_semi"), self.landing), as_of)
+        stored = self._records.read(like=records)
+        if stored.select("file_path").distinct().join(paths, "file_path").isEmpty():
+            self._records.append(records)
+        else:
+            self._records.replace(records.unionByName(stored.join(paths, "file_path", "left_anti")))
+
+    def _files(self) -> DataFrame:
+        return self._records.read().select(*FILE_VERSION, "status").distinct()
+
+    def _current_build(self, personas: DataFrame, as_of: datetime) -> tuple[Build, Verdict]:
+        """The checked build of the stored records: the last one if its input was the same, else a new one."""
+        digests = [_digest(self._files()), _digest(personas)]
+        last = self._builds.current()
+        if last and last["digests"] == digests and filesystem.exists(self.spark, last["build"]["folder"]):
+            build = Build(**last["build"])
+            return build, stored_verdict(self.warehouse.tables(build), last["report"])
 
-    def _overlooked_files(self) -> DataFrame:
-        """The new documents that the stream does not deliver."""
-        listing = list_files(self.spark, self.landing).where(is_document() & _is_overlooked())
-        return listing.join(self._records.read(like=listing).select("file_path").distinct(), "file_path", "left_anti")
+        ingested = self.ingested()
+        ingested.set_apart(f"{self.root}/quarantine")
+        tables = build_tables(ingested, personas) | ingested.raw_sources
+        build, verdict = check_build(tables, self.warehouse, f"{self.root}/reports", as_of.isoformat())
+        self._builds.commit({"digests": digests, "build": asdict(build), "report": verdict.report_folder})
+        return build, verdict
 
 
-def _is_overlooked() -> Column:
-    """Spark's file stream passes over empty files and names that start with "_" or ".", but they count too."""
-    return (F.col("size_bytes") == 0) | F.col("file_path").rlike("/[_.]")
+def _digest(rows: DataFrame) -> int:
+    """A number that depends on the rows but not on their order."""
+    return rows.agg(F.bit_xor(F.xxhash64(*rows.columns))).first()[0] or 0
