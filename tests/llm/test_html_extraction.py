@@ -27,7 +27,8 @@ def texts(result) -> list[str]:
 def nameless_page(seed: int, article_words: int) -> tuple[str, str]:
     """A page whose markup names nothing, and its article. On some, the article is not the longest text."""
     headline, paragraphs = prose(seed, 3), [prose(seed + 100 * n, article_words) for n in range(1, 3 + seed % 2)]
-    remarks = "".join(f"<div class=c><h4>{seed}{n}</h4><p>{prose(seed + n + 900, 40)}</div>" for n in range(2 + seed % 3))
+    readers = range(1000 + 10 * seed, 1002 + 10 * seed + seed % 3)
+    remarks = "".join(f"<div class=c><h4>{reader}</h4><p>{prose(reader, 40)}</div>" for reader in readers)
     page = (
         f"<body><div><a href=/>Home</a> <a href=/{seed}>{prose(seed + 700, 9)}</a></div>"
         f"<div><div><h1>{headline}</h1><div><p>{'<p>'.join(paragraphs)}<p>Tell your friends!</p></div></div>"

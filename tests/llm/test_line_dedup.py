@@ -35,7 +35,10 @@ def test_odd_rows(spark, batches):
         (None, "ten chars!", None, 0),
     ]
     result = drop_repeated_lines(with_clashing_columns(documents(spark, [case[:2] for case in cases])), batches)
-    expected = [(n, text if kept is None else kept, (text or "").count("\n") + 1, lost) for n, text, kept, lost in cases]
+    expected = [
+        (doc_id, text if kept is None else kept, (text or "").count("\n") + 1, dropped)
+        for doc_id, text, kept, dropped in cases
+    ]
     assert rows(result, "doc_id", "text", "n_lines", "n_dropped") == [expected[-1], *expected[:-1]]
     assert untouched_columns(result) == set(CLASHING_NAMES)
 

@@ -1,5 +1,6 @@
 """The toxicity classifier. The sentences, rude ones included, and the groups in them are made up for the tests."""
 
+import os
 import random
 from zlib import crc32
 
@@ -82,9 +83,10 @@ def test_a_model_without_evidence_scores_everything_alike(spark, labels, predict
     assert 0 < first == second < 1 and (first >= 0.5) == predicted
 
 
-def test_accuracy_on_held_out_documents(spark, data_dir):
-    larger = data_dir.replace("sf0.01", "sf0.1")
-    judged = queries.document_toxicity(spark, larger).where("held_out").join(read_table(spark, larger, "labels"), "doc_id")
+def test_accuracy_on_held_out_documents(spark):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    held_out = queries.document_toxicity(spark, data_dir).where("held_out")
+    judged = held_out.join(read_table(spark, data_dir, "labels"), "doc_id")
     truth, predicted = np.array(rows(judged, "toxic", "predicted")).T
     assert predicted[truth == 1].mean() >= 0.85 and predicted[truth == 0].mean() <= 0.01
 

@@ -64,7 +64,8 @@ def test_the_model_judges_unseen_urls_by_parts_of_their_host_and_path(spark):
 
     odd = [(None, "block"), ("https://a.test/", None), ("https://a.test/", "maybe")]
     model = train_url_model(frame(spark, LABELLED, [row for number in range(30) for row in site(number)] + odd))
-    unseen = [*site(977), ("http://m.bigcasino.invalid/page/1", "block"), ("x://town.test/page/" + "1" * 99_999, "allow")]
+    unseen = [*site(977), ("http://m.bigcasino.invalid/page/1", "block")]
+    unseen.append(("x://town.test/page/" + "1" * 99_999, "allow"))
     assert rows(judge(spark, [url for url, _ in unseen], model=model), "url", "verdict") == sorted(unseen)
     assert judge(spark, [], model=model).count() == 0
 

@@ -9,7 +9,6 @@ reaches into it began. So neither a file nor a document has to fit into a task.
 from functools import partial
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
