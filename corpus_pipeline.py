@@ -25,9 +25,10 @@ def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave each repeated line only in its first document, and count ``n_chars`` anew. Emptied documents stay."""
+    """Leave each repeated line only in its first document, and count ``n_chars`` anew. Emptied documents go."""
     cleaned = drop_repeated_lines(packed(docs, doc_id=F.col("doc_id"), text=F.col("text")))
-    return unpacked(cleaned, text=F.col("text"), n_chars=F.length("text").cast("bigint"))
+    staying = cleaned.where((F.col("n_dropped") == 0) | F.col("text").rlike(r"\S"))
+    return unpacked(staying, text=F.col("text"), n_chars=F.length("text").cast("bigint"))
 
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
