@@ -19,6 +19,7 @@ def corpus_dir(spark, tmp_path_factory):
         f"{prose(3, 80)} {prose(4, 20)}",
         "12345 67890",
         None,
+        f"{prose(2, 80)}\n ",
     ]
     table = [(number, text, "en", None, len(text or "")) for number, text in enumerate(texts)]
     return write_corpus(spark, tmp_path_factory.mktemp("corpus"), documents=table, benchmark=[(1, prose(4, 20))])
@@ -30,7 +31,7 @@ def test_every_stage_takes_effect_and_keeps_the_columns(spark, corpus_dir):
         before, docs = docs.dtypes, materialize(stage(spark, docs, corpus_dir))
         survivors.append([doc_id for (doc_id,) in rows(docs, "doc_id")])
         assert docs.dtypes == before and untouched_columns(docs) == set(CLASHING_NAMES)
-    assert survivors == [[0, 1, 2, 3], [0, 1, 2, 3], [0, 1, 3], [0, 1]]
+    assert survivors == [[0, 1, 2, 3, 6], [0, 1, 2, 3], [0, 1, 3], [0, 1]]
     assert rows(docs.where("doc_id = 1"), "text", "n_chars") == [(prose(2, 80), len(prose(2, 80)))]
 
 
