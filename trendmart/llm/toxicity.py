@@ -47,6 +47,9 @@ _DWELLING_WORDS = 200
 # The likelihood ratio statistic that a term needs; chance gives as much to about one term in a thousand.
 _MIN_EVIDENCE = 10.0
 
+# How many times as common it must be in toxic texts. With many texts, even a difference in length is significant.
+_MIN_LIFT = 3
+
 
 class ToxicityModel(NamedTuple):
     """``terms``, with two ``weights`` in a row for each. A whole word ends with a space; other terms are stems."""
@@ -151,7 +154,7 @@ def _telling_terms(sample: DataFrame, n_toxic: int, n_clean: int, max_terms: int
     toxic, clean = F.col("toxic"), F.col("clean")
     apart = likelihood(toxic, n_toxic) + likelihood(clean, n_clean)
     evidence = 2 * (apart - likelihood(toxic + clean, n_toxic + n_clean))
-    telling = counts.where((toxic * n_clean > clean * n_toxic) & (evidence >= _MIN_EVIDENCE))
+    telling = counts.where((toxic * n_clean > _MIN_LIFT * clean * n_toxic) & (evidence >= _MIN_EVIDENCE))
     return list(dict.fromkeys(row.term for row in telling.orderBy(evidence.desc(), "term").limit(max_terms).collect()))
 
 
