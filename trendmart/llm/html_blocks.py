@@ -7,13 +7,14 @@ from html import unescape
 
 from xxhash import xxh3_64_intdigest
 
-# HTML's elements by how they are laid out. Any other is inline and does not end a run of text.
-_CONTAINERS = frozenset(
-    "address article aside blockquote center details dialog div dl fieldset figure footer form header hgroup main menu "
-    "nav ol section table tbody td tfoot th thead tr ul".split()
+# HTML's block elements: the boxes that lay out a page, and those that give text its form. Others are inline.
+BOXES = frozenset("article aside center dialog div footer form header main menu nav section table tbody td tr".split())
+_BLOCKS = BOXES.union(
+    "address blockquote caption dd details dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hgroup legend li ol p "
+    "pre summary tfoot th thead ul".split()
 )
-_TEXT_BLOCKS = frozenset("caption dd dt figcaption h1 h2 h3 h4 h5 h6 legend li p pre summary".split())
-_BLOCKS = _CONTAINERS | _TEXT_BLOCKS
+
+# The elements whose content is not read as text.
 _UNREAD = "audio|button|canvas|iframe|noscript|object|script|select|style|svg|template|textarea|title|video"
 
 # The open elements that a start tag closes. Any block also closes a paragraph.
@@ -24,7 +25,7 @@ _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 _FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent "
     "contentinfo cookie cookies footer header masthead menu nav navbar navigation newsletter notice popup promo "
-    "related replies reply share sidebar social sponsor sponsored".split()
+    "related replies reply share side sidebar social sponsor sponsored".split()
 )
 
 _MARKUP = re.compile(
@@ -34,8 +35,9 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _NAMES = re.compile(r"""\s(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""")
-# Numbers, and classes that describe a layout rather than the element, such as "has-sidebar".
-_NO_NAME = re.compile(r"\d+|\b(?:has|no|with|without)[-_][\w-]+")
+# Numbers, and classes that describe a layout or a subject rather than the element, such as "has-sidebar".
+_NO_NAME = re.compile(r"\d+|\b(?:category|has|no|tag|with|without)[-_][\w-]+")
+_HIDDEN = re.compile(r"""\shidden(?:=|[^"']*$)|display:\s*none""")
 
 
 @dataclass(eq=False, slots=True)
@@ -47,6 +49,7 @@ class Element:
     parent: "Element | None" = None
     furniture: bool = False
     in_article: bool = False
+    in_main: bool = False
     unnamed_children: dict[str, int] = field(default_factory=dict)
 
 
@@ -67,6 +70,7 @@ def parse_page(html: str) -> list[Element | Run]:
     """The elements and runs of a page in order, beginning with its root.
 
     Comments, scripts, styles and controls are left out. Missing end tags are implied and stray ones ignored.
+    A span that is marked as furniture counts as a block.
     """
     current = Element("html", 0)
     tokens, open_tags, pieces, link_chars, in_link, place = [current], Counter(), [], 0, False, 0
@@ -78,7 +82,7 @@ def parse_page(html: str) -> list[Element | Run]:
             in_link = not closing
         elif tag in ("br", "hr"):
             pieces.append(" ")
-        elif tag in _BLOCKS:
+        elif tag in _BLOCKS or open_tags.get(tag) or tag in ("ins", "span") and _marks(tag, match["attributes"]):
             tokens += _runs(current, pieces, link_chars)
             pieces, link_chars = [], 0
             if closing:
@@ -92,29 +96,35 @@ def parse_page(html: str) -> list[Element | Run]:
     return tokens + _runs(current, [*pieces, html[place:]], link_chars)
 
 
-def is_container(tag: str | None) -> bool:
-    """Whether elements with this tag hold other blocks, rather than being a paragraph or the like."""
-    return tag in _CONTAINERS
-
-
 def _runs(parent: Element, pieces: list[str], link_chars: int) -> list[Run]:
     text = " ".join("".join(map(unescape, pieces)).split())
     return [Run(parent, text, min(link_chars, len(text)))] if text else []
 
 
+def _names(attributes: str) -> list[str]:
+    return re.findall("[a-z]+", _NO_NAME.sub("", " ".join(_NAMES.findall(attributes.lower())))) if attributes else []
+
+
+def _marks(tag: str, attributes: str) -> frozenset[str]:
+    """What in a start tag says that the element is furniture."""
+    marks = _FURNITURE_WORDS.intersection(_names(attributes)) | _FURNITURE_TAGS.intersection([tag])
+    return marks.union(_HIDDEN.findall(attributes))
+
+
 def _open(parent: Element, tag: str, attributes: str) -> Element:
-    names = re.findall("[a-z]+", _NO_NAME.sub("", " ".join(_NAMES.findall(attributes.lower())))) if attributes else []
-    step = " ".join([tag, *names])
-    if not names and tag in ("div", "td"):
+    step = " ".join([tag, *_names(attributes)])
+    if step in ("div", "td"):
         # Boxes of a layout without names differ only by their place.
         parent.unnamed_children[tag] = parent.unnamed_children.get(tag, 0) + 1
         step += str(parent.unnamed_children[tag])
-    marks = _FURNITURE_WORDS.intersection(names) | _FURNITURE_TAGS.intersection([tag])
+    marks = _marks(tag, attributes)
     if parent.in_article:
         # An article's own header holds its headline.
         marks -= {"header"}
-    furniture = tag != "main" and (parent.furniture or bool(marks))
-    return Element(tag, _role(step, parent), parent, furniture, parent.in_article or tag == "article")
+    is_main = tag == "main"
+    furniture = not is_main and (parent.furniture or bool(marks))
+    in_article = parent.in_article or tag == "article"
+    return Element(tag, _role(step, parent), parent, furniture, in_article, parent.in_main or is_main)
 
 
 def _close(current: Element, tag: str, open_tags: Counter) -> Element:

@@ -10,7 +10,7 @@ are never part of it, since their text can vary too.
 """
 
 from collections import Counter, defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh32_intdigest
 
 from trendmart.llm.batches import Batches, chunks
-from trendmart.llm.html_blocks import Element, Run, is_container, parse_page
+from trendmart.llm.html_blocks import BOXES, Element, Run, parse_page
 from trendmart.llm.tables import packed, unpacked
 from trendmart.llm.url_filter import url_host
 from trendmart.operators.joins import lookup
@@ -29,8 +29,8 @@ from trendmart.sources.scratch import materialize
 # A box is taken for the article's if it holds this share of the varying text around it.
 _MAIN_SHARE = 0.6
 
-# How many times over text counts if the markup calls it an article.
-_ARTICLE_WEIGHT = 10
+# How many times over text counts if the markup calls it main, and again if it calls it an article.
+_MARKUP_WEIGHT = 10
 
 _ROOT = 0
 _TOKEN = "host string, page bigint, role bigint, parent bigint, tag string, count bigint, place bigint, mass bigint"
@@ -97,7 +97,7 @@ def main_text(html: str, main: list[int] | None = None, fixed: list[list[int]] |
     page = parse_page(html)
     tokens = _summary(page)
     if not main or main[-1] not in tokens:
-        main = _main_path(tokens.values(), dict.fromkeys(tokens, 1))
+        main = _main_path(tokens, dict.fromkeys(tokens, 1))
     written = {role for roles in fixed or () if _in_order(roles, tokens) for role in roles}
 
     inside = set()
@@ -116,7 +116,8 @@ def _summary(page: list[Element | Run]) -> dict[int, Token]:
     roles, masses = [token.role for token in page], Counter()
     for role, token in zip(roles, page):
         if isinstance(token, Run) and not token.parent.furniture:
-            masses[role] += (len(token.text) - token.link_chars) * (_ARTICLE_WEIGHT if token.parent.in_article else 1)
+            weight = _MARKUP_WEIGHT ** (token.parent.in_main + token.parent.in_article)
+            masses[role] += weight * (len(token.text) - token.link_chars)
     counts, tokens = Counter(roles), {}
     firsts = {role: place for place, role in reversed(list(enumerate(roles)))}
     for role in reversed(counts):
@@ -145,48 +146,52 @@ def _nest_classes(rows: pa.Table) -> pa.Table:
     pages, class_of = (dict(zip(tokens, rows[name].to_pylist())) for name in ("pages", "class_no"))
     fixed = defaultdict(list)
     for run in sorted((token for token in tokens.values() if token.tag is None), key=lambda token: token.place):
-        enclosing, role = [], run.parent
-        while role in tokens:
-            enclosing.append(role)
-            role = tokens[role].parent
+        enclosing = list(_ancestry(run.parent, tokens))
         # A class is valid only if one of its own elements encloses its text. Otherwise the text is merely popular.
         if any(class_of[role] == class_of[run.role] for role in enclosing):
             fixed[class_of[run.role]].append(run.role)
             tokens |= {role: tokens[role]._replace(mass=tokens[role].mass - run.mass) for role in enclosing}
     classes = pa.array([list(fixed.values())], pa.list_(pa.list_(pa.int64())))
-    return pa.table({"host": rows["host"][:1], "main": [_main_path(tokens.values(), pages)], "fixed": classes})
+    return pa.table({"host": rows["host"][:1], "main": [_main_path(tokens, pages)], "fixed": classes})
 
 
-def _main_path(tokens: Iterable[Token], pages: dict[int, int]) -> list[int]:
-    """The roles from the root down to the smallest box that holds most of the varying text, or to an article."""
+def _main_path(tokens: dict[int, Token], pages: dict[int, int]) -> list[int]:
+    """The roles from the root down, always into the box with most of the varying text.
+
+    The path ends at an article, where no box has most of the text, or at a box with paragraphs of its own.
+    """
     children = defaultdict(list)
-    for token in tokens:
+    for token in tokens.values():
         children[token.parent].append(token)
 
-    def own_mass(box: Token) -> int:
-        """Records are boxes of several parts that repeat, such as comments and teasers. They don't count."""
-        records = (
-            child
-            for child in children[box.role]
-            if is_container(child.tag) and child.count > pages[child.role] and _parts(children[child.role]) > 1
-        )
-        return box.mass if box.tag == "article" else box.mass - sum(record.mass for record in records)
-
-    path, current = [_ROOT], children[None][0]
-    while current.tag != "article":
-        boxes = [box for box in children[current.role] if is_container(box.tag) and box.count == pages[box.role]]
-        around = current.mass - sum(box.mass - own_mass(box) for box in boxes)
-        weight = own_mass if around else lambda box: box.mass
-        current = max(boxes, key=lambda box: (weight(box), box.role), default=None) if current.mass else None
-        if current is None or weight(current) < _MAIN_SHARE * (around or sum(map(weight, boxes))):
+    # Records are repeated boxes of several parts, such as comments and teasers. They count only if nothing else does.
+    mass = {role: token.mass for role, token in tokens.items()}
+    for token in tokens.values():
+        parts = {child.tag and child.role for child in children[token.role]}
+        if token.tag in ("article", "div", "li") and token.count > pages[token.role] and len(parts) > 1:
+            share = min(mass[role] for role in _ancestry(token.role, tokens))
+            mass.update({role: mass[role] - share for role in _ancestry(token.role, tokens)})
+    if not mass[_ROOT]:
+        mass = {role: token.mass for role, token in tokens.items()}
+
+    path = [_ROOT]
+    while tokens[path[-1]].tag != "article":
+        inner = [token for token in children[path[-1]] if mass[token.role]]
+        box = next((token for token in inner if mass[token.role] >= _MAIN_SHARE * mass[path[-1]]), None)
+        if box is None or box.tag not in BOXES or box.count > pages[box.role]:
+            break
+        has_paragraphs = len(path) > 1 and any(token.tag == "p" for token in inner)
+        if has_paragraphs and box.tag not in ("article", "main"):
             break
-        path.append(current.role)
+        path.append(box.role)
     return path
 
 
-def _parts(tokens: list[Token]) -> int:
-    """The kinds of things that a box holds: one for each role of element, and one for any text of its own."""
-    return len({token.tag and token.role for token in tokens})
+def _ancestry(role: int, tokens: dict[int, Token]) -> Iterator[int]:
+    """A role and those of the elements around it."""
+    while role in tokens:
+        yield role
+        role = tokens[role].parent
 
 
 def _in_order(roles: list[int], tokens: dict[int, Token]) -> bool:
