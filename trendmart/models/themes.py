@@ -7,7 +7,7 @@ than by chance form one theme. This needs no stop words and no fixed number of c
 """
 
 from datetime import datetime
-from math import log
+from math import log, pi
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,6 +50,8 @@ def discover_themes(articles: DataFrame, tracked_topics: DataFrame, as_of: datet
     tested = words.where(F.col("word").rlike(r"\p{L}.|.\p{L}")).groupBy("word").agg(*figures)
     tested = materialize(tested.where(F.col("story_count") >= min_stories).withColumn("distinctness", distinctness))
     # Each word is a test of its own, so each gets an equal part of the chance of a false alarm (Bonferroni).
+    # Words that are too rare to pass even if all their stories are uncovered need no part (Tarone).
+    tested = tested.where(-log(share) * F.col("story_count") >= log(max(tested.count(), 1) / _FALSE_ALARM))
     is_significant = _surprise(share) >= log(max(tested.count(), 1) / _FALSE_ALARM)
     is_common = (F.col("distinctness") > 0) & (F.col("uncovered_stories") >= min_stories)
     keywords = materialize(tested.where(is_common & is_significant))
@@ -79,10 +81,16 @@ def discover_themes(articles: DataFrame, tracked_topics: DataFrame, as_of: datet
 
 
 def _surprise(share: float) -> Column:
-    """Minus the logarithm of Chernoff's bound on the chance that a word's stories are so unevenly uncovered."""
+    """Minus the logarithm of the chance that so many of a word's stories are uncovered, for more than are expected.
+
+    The binomial tail is bounded closely by Stirling's formula for its first term and a geometric series for the rest.
+    """
     stories, uncovered = F.col("story_count"), F.col("uncovered_stories")
-    kinds = (uncovered, share), (stories - uncovered, 1 - share)
-    return sum(F.when(count > 0, count * F.ln(count / stories / expected)).otherwise(0) for count, expected in kinds)
+    covered = stories - uncovered
+    kinds = (uncovered, share), (covered, 1 - share)
+    exponent = sum(F.when(count > 0, count * F.ln(count / stories / usual)).otherwise(0) for count, usual in kinds)
+    decay = covered / (uncovered + 1) * share / (1 - share)
+    return exponent + F.coalesce(F.ln(F.sqrt(2 * pi * uncovered * covered / stories) * (1 - decay)), F.lit(0))
 
 
 def _tokenized_stories(articles: DataFrame, tracked: DataFrame, as_of: datetime) -> DataFrame:
