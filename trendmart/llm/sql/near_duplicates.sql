@@ -1,18 +1,24 @@
-WITH RECURSIVE texts AS (
+WITH RECURSIVE texts AS MATERIALIZED (
     SELECT row_number() OVER () AS row_no, doc_id, regexp_extract_all(
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x20\x09-\x0D]+') AS words
     FROM documents
 ),
+placed AS (
+    SELECT row_no, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts
+),
+shingles AS MATERIALIZED (
+    SELECT DISTINCT row_no, concat_ws(' ', word, lead(word) OVER onward, lead(word, 2) OVER onward,
+        lead(word, 3) OVER onward, lead(word, 4) OVER onward) AS shingle
+    FROM placed
+    WINDOW onward AS (PARTITION BY row_no ORDER BY place)
+    QUALIFY place <= greatest(n_words - 4, 1)
+),
 sets AS MATERIALIZED (
-    SELECT row_no, doc_id, list_distinct([
-        array_to_string(words[start:start + 4], ' ')
-        FOR start IN range(1, greatest(len(words) - 4, least(len(words), 1)) + 1)
-    ]) AS shingles
-    FROM texts
+    SELECT row_no, doc_id, count(shingle) AS size FROM texts LEFT JOIN shingles USING (row_no) GROUP BY ALL
 ),
 members AS (
-    SELECT row_no, doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets
+    SELECT * FROM sets JOIN shingles USING (row_no)
 ),
 links AS (
     SELECT one.doc_id AS a, other.doc_id AS b
@@ -28,6 +34,6 @@ reached(a, b) AS (
 smallest AS (
     SELECT a AS doc_id, min(b) AS other FROM reached GROUP BY a
 )
-SELECT doc_id, len(shingles) AS n_shingles, least(doc_id, other) AS component_id,
+SELECT doc_id, size AS n_shingles, least(doc_id, other) AS component_id,
     doc_id IS NOT DISTINCT FROM least(doc_id, other) AS kept
 FROM sets LEFT JOIN smallest USING (doc_id)
