@@ -45,7 +45,7 @@ class UrlModel:
         return scored.select(*addresses.columns, vector_to_array(F.col("probability"))[1].alias("block_score"))
 
 
-def train_url_model(labelled: DataFrame, features: int = 2**14, penalty: float = 0.01) -> UrlModel:
+def train_url_model(labelled: DataFrame, features: int = 2**14, penalty: float = 0.0001) -> UrlModel:
     """Learn from every ``url`` and its ``verdict``, with n-grams hashed to ``features`` places.
 
     Rows with a null url, or a verdict other than allow and block, are left out; repeated rows count once. With no
