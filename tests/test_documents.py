@@ -10,7 +10,7 @@ from tests.builders import AS_OF, frame, march
 from tests.support import rows
 from trendmart.jobs.ingestion import ingest
 from trendmart.operators import documents
-from trendmart.session import REPEATED_KEYS_SETTING
+from trendmart.session import REPEATED_KEYS_SETTING, temporary_settings
 
 
 def files(spark, bodies: dict[str, str]):
@@ -68,11 +68,10 @@ def test_valid_json_beyond_the_parser_fails_by_name(spark, body):
 
 
 def test_the_last_repeated_key_counts_and_the_session_keeps_its_settings(spark, tmp_path):
-    session = spark.newSession()
-    session.conf.set(REPEATED_KEYS_SETTING, "false")
-    landed = files(session, {"raw/youtube/a.json": '{"id": "first", "id": "last"}'})
-    assert rows(ingest(landed, AS_OF, str(tmp_path)).observations, "video_id") == [("last",)]
-    assert session.conf.get(REPEATED_KEYS_SETTING) == "false"
+    landed = files(spark, {"raw/youtube/a.json": '{"id": "first", "id": "last"}'})
+    with temporary_settings(spark, {REPEATED_KEYS_SETTING: "false"}):
+        assert rows(ingest(landed, AS_OF, str(tmp_path)).observations, "video_id") == [("last",)]
+        assert spark.conf.get(REPEATED_KEYS_SETTING) == "false"
 
 
 def test_where_the_items_are(spark):

@@ -183,8 +183,12 @@ def _dashboard(spark: SparkSession, args: Arguments) -> DataFrame:
 @_command("sql", "statement", "--warehouse")
 def _sql(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run SQL on the warehouse."""
+    earlier = spark.catalog.currentDatabase()
     open_warehouse(Warehouse(spark, args.warehouse))
-    return spark.sql(args.statement)
+    try:
+        return spark.sql(args.statement)
+    finally:
+        spark.catalog.setCurrentDatabase(earlier)
 
 
 @_command("stream-records", "job", "--inbox", "--output")
