@@ -1,6 +1,8 @@
 """Rules and the learned model. All addresses are made up."""
 
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from tests.builders import frame
 from tests.llm.corpus import CLASHING_NAMES, untouched_columns, with_clashing_columns
@@ -62,6 +64,8 @@ def test_the_model_judges_unseen_urls_by_parts_of_their_host_and_path(spark):
             (f"https://old{number}library.test/maps/{number}", "allow"),
         ]
 
+    # Once a session has observed metrics, it can no longer be serialized with a model.
+    spark.range(1).observe(Observation(), F.count("*")).collect()
     odd = [(None, "block"), ("https://a.test/", None), ("https://a.test/", "maybe")]
     model = train_url_model(frame(spark, LABELLED, [row for number in range(30) for row in site(number)] + odd))
     unseen = [*site(977), ("http://m.bigcasino.invalid/page/1", "block")]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from trendmart.llm.tables import ascii_lower, packed, unpacked
 from trendmart.operators.joins import lookup
 from trendmart.operators.ranking import first_per_group
-from trendmart.sources.scratch import materialize
+from trendmart.sources.scratch import materialize, scratch_folder
 
 ALLOW, BLOCK = "allow", "block"
 RULE_SCHEMA = "verdict string, host string, path string"
@@ -59,7 +59,10 @@ def train_url_model(labelled: DataFrame, features: int = 2**14, penalty: float =
     if blocked_share in (0, 1):
         return UrlModel(None, blocked_share)
     learner = LogisticRegression(regParam=penalty, standardization=False, tol=1e-4)
-    return UrlModel(learner.fit(_with_features(examples, features)))
+    # A freshly fitted model holds the session in its training summary, and cannot always be sent to tasks.
+    folder = scratch_folder(labelled.sparkSession, "url-model")
+    learner.fit(_with_features(examples, features)).save(folder)
+    return UrlModel(LogisticRegressionModel.load(folder))
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, model: UrlModel) -> DataFrame:
