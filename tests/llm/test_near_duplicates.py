@@ -71,7 +71,6 @@ def test_crowded_buckets_lose_no_link_and_are_not_paired_up(spark, monkeypatch):
         return confirmed(pairs, *arguments)
 
     monkeypatch.setattr(near_duplicates, "_confirmed", counting)
-    monkeypatch.setattr(near_duplicates, "_CELL_SIDE", 3)
     passage, draw = prose(1, 100), random.Random(1)
     # These share too much to fall into different buckets, and too little to be linked but for the planted pairs.
     boilerplate = [f"{passage} {prose(seed, draw.randint(25, 40))}" for seed in range(100, 400)]
@@ -79,11 +78,21 @@ def test_crowded_buckets_lose_no_link_and_are_not_paired_up(spark, monkeypatch):
     crowd = [f"{prose(2, 80)} {seed}" for seed in range(300)]
     result = check_against_brute_force(documents(spark, [*boilerplate, *planted, *crowd, *crowd[:1] * 300]))
     assert sum(result["kept"].to_pylist()) == 301
-    assert 0 < compared[-1] and sum(compared) < 15 * 600
+    assert sum(compared) < 15 * 600
+
+
+def test_a_crowd_whose_pairs_lie_on_both_sides_of_the_threshold(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "_CELL_SIDE", 2)
+    draw, texts = random.Random(2), []
+    for _ in range(200):
+        places = draw.sample(range(0, 90, 10), draw.randint(2, 4))
+        edits = {place: draw.choice(["", "the", "of of"]) for place in places}
+        texts.append(" ".join(edits.get(place, word) for place, word in enumerate(words(1, 90))))
+    assert 20 < sum(check_against_brute_force(documents(spark, texts))["kept"].to_pylist()) < 180
 
 
 def test_links_that_no_leader_of_a_bucket_has(spark):
-    # With one coordinate, nearly all texts meet in one bucket, which the shortest of them leads.
+    # With one coordinate, nearly all texts meet in one bucket, which one of them leads.
     passage = prose(1, 400)
     texts = [passage, *(f"{passage} {prose(seed, 80)} {end}" for seed in range(2, 12) for end in "ab")]
     groups = near_duplicate_groups(documents(spark, texts), 85, CirculantMinHash(bands=1, rows=1))

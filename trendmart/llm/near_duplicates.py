@@ -4,16 +4,15 @@ Two documents are linked if they share a MinHash bucket and their full shingle s
 groups that the links make are wanted, so a pair that is in one group already need not be looked at:
 
 1. Documents with equal sets are linked outright, and only one of them goes on.
-2. The smallest document of each bucket leads it and is compared with all the others. That joins a bucket of near
-   copies with one comparison for each.
-3. Where a bucket still holds several groups, a document can overlap with another group by no more than those of its
-   shingles that occur outside its own. This bound rules out documents that only share boilerplate, in linear time.
-4. The pairs that the bound leaves possible are all compared, spread over a grid of tasks.
+2. The most central document of each bucket leads it and is compared with all the others. That joins most of a crowd
+   of near copies with one comparison for each.
+3. The documents of buckets that still hold several groups are paired by a prefix filter with a positional bound
+   (Xiao et al., 2008). It is exact, and rules out pairs that share only boilerplate without enumerating them.
 
 No step loses a link that would join two groups.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendmart.llm.minhash import CirculantMinHash
@@ -23,7 +22,7 @@ from trendmart.operators.joins import lookup
 from trendmart.operators.ranking import first_per_group
 from trendmart.sources.scratch import materialize
 
-# One cell of a bucket's grid has about this many documents on either side.
+# Pairs are formed on a grid of tasks. One cell has about this many documents on either side.
 _CELL_SIDE = 512
 
 
@@ -49,7 +48,8 @@ def near_duplicate_groups(
     candidates = materialize(members.select("doc_id").distinct())
     sets = materialize(hasher.shingle_sets(lookup(texts, candidates, "doc_id", how="left_semi")))
     followers = _with_leaders(members)
-    of_like_size = followers.where(100 * F.col("leader_shingles") >= percent * F.col("n_shingles"))
+    sizes = "leader_shingles", "n_shingles"
+    of_like_size = followers.where(100 * F.least(*sizes) >= percent * F.greatest(*sizes))
     components = _components(links.union(_confirmed(of_like_size.select("doc_id", "leader"), sets, percent)))
 
     further = materialize(_confirmed(_open_pairs(followers, components, sets, percent), sets, percent))
@@ -75,15 +75,20 @@ def _copy_links(sketches: DataFrame) -> DataFrame:
 
 
 def _shared_buckets(sketches: DataFrame) -> DataFrame:
-    """``bucket``, ``doc_id`` and ``n_shingles`` for the buckets that hold more than one set."""
+    """``bucket``, ``doc_id``, ``n_shingles`` and the bucket's ``count`` of sets, where that is more than one."""
     placed = sketches.select(F.explode("buckets").alias("bucket"), "doc_id", "n_shingles")
-    shared = materialize(placed.groupBy("bucket").count().where(F.col("count") > 1).select("bucket"))
-    return materialize(lookup(placed, shared, "bucket", how="left_semi"))
+    shared = materialize(placed.groupBy("bucket").count().where(F.col("count") > 1))
+    return materialize(lookup(placed, shared, "bucket"))
 
 
 def _with_leaders(members: DataFrame) -> DataFrame:
-    """The members that do not lead their bucket, each with its ``leader`` and ``leader_shingles``."""
-    leaders = first_per_group(members, ["bucket"], ["n_shingles", "doc_id"]).toDF("bucket", "leader", "leader_shingles")
+    """The members that do not lead their bucket, each with its ``leader`` and ``leader_shingles``.
+
+    The more company a document has in all its buckets together, the nearer it is to the centre of a crowd.
+    """
+    in_company = members.withColumn("company", F.sum("count").over(Window.partitionBy("doc_id")))
+    leaders = first_per_group(in_company, ["bucket"], [F.desc("company"), "doc_id", "n_shingles"])
+    leaders = leaders.selectExpr("bucket", "doc_id AS leader", "n_shingles AS leader_shingles")
     follows = (F.col("doc_id") != F.col("leader")) | (F.col("n_shingles") != F.col("leader_shingles"))
     return materialize(lookup(members, materialize(leaders), "bucket").where(follows))
 
@@ -106,44 +111,52 @@ def _components(links: DataFrame) -> DataFrame:
 
 
 def _open_pairs(followers: DataFrame, components: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs of followers that share a bucket but no component, and whose overlap could be large enough."""
+    """The pairs from different components that could be links, among the followers in buckets with several."""
     placed = lookup(followers, components, "doc_id", how="left").withColumn("part", F.coalesce("component", "doc_id"))
-    placed = materialize(placed.select("bucket", "doc_id", "n_shingles", "part"))
-    parts = placed.groupBy("bucket", "part").count()
-    mixed = parts.groupBy("bucket").agg(F.count("*").alias("parts"), F.max_by("part", "count").alias("largest"))
-    doubtful = materialize(lookup(placed, materialize(mixed.where(F.col("parts") > 1).drop("parts")), "bucket"))
-
-    hopeful = lookup(doubtful, _shared_counts(doubtful, sets), "doc_id")
-    most_overlap = F.least("shared", "n_shingles")
-    # The most shingles that a partner may have if the overlap is as large as it can be.
-    room = F.floor((100 + percent) * most_overlap / percent) - F.col("n_shingles")
-    hopeful = hopeful.where(100 * most_overlap >= percent * F.col("n_shingles")).withColumn("room", room)
-    return _grid_pairs(materialize(hopeful))
-
-
-def _shared_counts(doubtful: DataFrame, sets: DataFrame) -> DataFrame:
-    """For each ``doc_id``, the number of its shingles ``shared`` with doubtful documents of other components."""
-    parts = materialize(doubtful.select("doc_id", "part").distinct())
-    shingles = lookup(sets, parts, "doc_id").select("doc_id", "part", F.explode("shingles").alias("shingle"))
-    spans = shingles.groupBy("shingle").agg((F.min("part") < F.max("part")).alias("crosses"))
-    crossing = materialize(spans.where("crosses").select("shingle"))
-    counts = lookup(shingles, crossing, "shingle", how="left_semi").groupBy("doc_id").agg(F.count("*").alias("shared"))
-    return materialize(counts)
-
-
-def _grid_pairs(hopeful: DataFrame) -> DataFrame:
-    """Pair each document that could be the smaller of a link with those of its bucket that could be the larger.
-
-    Smaller documents inside and outside the bucket's largest component get separate grids, and that component's
-    documents meet only the second. So its pairs are not even enumerated.
+    mixed = materialize(placed.groupBy("bucket").agg(_is_mixed()).where("is_mixed"))
+    doubtful = lookup(placed, mixed, "bucket", keys_of=followers).select("doc_id", "part").distinct()
+    prefixes = materialize(_prefixes(materialize(lookup(sets, materialize(doubtful), "doc_id")), percent))
+    parts = prefixes.groupBy("token", "part").count()
+    tokens = parts.groupBy("token").agg(_is_mixed(), F.max_by("part", "count").alias("largest"))
+    return _grid_pairs(lookup(prefixes, materialize(tokens.where("is_mixed")), "token"))
+
+
+def _is_mixed() -> Column:
+    """Aggregate: whether the rows come from more than one component."""
+    return (F.min("part") < F.max("part")).alias("is_mixed")
+
+
+def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
+    """Each ``token`` that could be the rarest that a document shares with a partner from another component.
+
+    A token stands for all the shingles that the same documents have. If it is the rarest that two share, they overlap
+    by no more than it and the commoner ones, which leaves ``room`` for a partner of only so many shingles.
+    """
+    size = F.size("shingles").cast("bigint").alias("n_shingles")
+    shingles = sets.select("doc_id", "part", size, F.explode("shingles").alias("shingle"))
+    holders = F.bit_xor(F.xxhash64("doc_id")).alias("token")
+    tokens = shingles.groupBy("shingle").agg(F.count("*").alias("uses"), holders, _is_mixed()).where("is_mixed")
+    held = lookup(shingles, materialize(tokens), "shingle").groupBy("doc_id", "part", "n_shingles", "uses", "token")
+    commonest_first = Window.partitionBy("doc_id", "n_shingles").orderBy(F.desc("uses"), "token")
+    bounded = held.count().withColumn("overlap", F.least(F.sum("count").over(commonest_first), "n_shingles"))
+    room = F.floor((100 + percent) * F.col("overlap") / percent) - F.col("n_shingles")
+    possible = bounded.where(100 * F.col("overlap") >= percent * F.col("n_shingles"))
+    return possible.select("token", "doc_id", "part", "n_shingles", room.alias("room"))
+
+
+def _grid_pairs(prefixes: DataFrame) -> DataFrame:
+    """Pair each document that could be the smaller of a link with those of its token that could be the larger.
+
+    Smaller documents inside and outside the token's ``largest`` component get separate grids, and that component's
+    documents meet only the second. So its own pairs are not even enumerated.
     """
     inside, size = F.col("part") == F.col("largest"), F.col("n_shingles")
-    smaller = hopeful.where(size <= F.col("room")).withColumn("inside", inside)
+    smaller = prefixes.where(size <= F.col("room")).withColumn("inside", inside)
     grids = F.when(inside, F.lit([False])).otherwise(F.lit([False, True]))
-    larger = hopeful.withColumn("inside", F.explode(grids))
+    larger = prefixes.withColumn("inside", F.explode(grids))
 
     sides = smaller.withColumn("is_small", F.lit(True)).union(larger.withColumn("is_small", F.lit(False)))
-    shapes = sides.groupBy("bucket", "inside").agg(
+    shapes = sides.groupBy("token", "inside").agg(
         F.ceil(F.count_if("is_small") / _CELL_SIDE).alias("height"),
         F.ceil(F.count_if(~F.col("is_small")) / _CELL_SIDE).alias("width"),
     )
@@ -151,8 +164,8 @@ def _grid_pairs(hopeful: DataFrame) -> DataFrame:
 
     def in_cells(side: DataFrame, name: str, row: Column, column: Column) -> DataFrame:
         document = F.struct("doc_id", "n_shingles", "room", "part").alias(name)
-        cells = lookup(side, shapes, "bucket", "inside")
-        return cells.select("bucket", "inside", row.alias("row"), column.alias("column"), document)
+        cells = lookup(side, shapes, "token", "inside")
+        return cells.select("token", "inside", row.alias("row"), column.alias("column"), document)
 
     def one_of(count: str) -> Column:
         return F.pmod(F.xxhash64("doc_id"), F.col(count))
@@ -161,7 +174,7 @@ def _grid_pairs(hopeful: DataFrame) -> DataFrame:
         return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
 
     met = in_cells(smaller, "x", one_of("height"), each_of("width")).join(
-        in_cells(larger, "y", each_of("height"), one_of("width")), ["bucket", "inside", "row", "column"]
+        in_cells(larger, "y", each_of("height"), one_of("width")), ["token", "inside", "row", "column"]
     )
     possible = "x.part != y.part AND y.n_shingles BETWEEN x.n_shingles AND x.room AND x.n_shingles <= y.room"
     return met.where(possible).select(F.col("y.doc_id").alias("larger"), F.col("x.doc_id").alias("smaller"))
