@@ -17,7 +17,8 @@ from trendmart.llm.tables import read_table
 
 # Pieces whose tokens depend on their neighbours: runs, contractions, special tokens, marks and Hangul letters.
 PIECES = ["a", "ab", "the", "ing", " ", "\n", "\xa0", "\x1c", "'", "'s", "'ll", "!", "1", "İ", "Σ", "😀", "<|", "|>"]
-PIECES += ["<|endoftext|>", "\u0301", "\u0316", "\u1100", "\u1161", "\u11a8"]
+PIECES += ["<|endoftext|>", "\u0301", "\u0316", "\u1100", "\u1161", "\u11a8", "\x01"]
+RUNS = st.tuples(st.sampled_from(PIECES), st.sampled_from([1, 1, 2, 3, 37, 150]))
 
 
 def library(name: str) -> Tokenizer:
@@ -35,7 +36,7 @@ def pair(request, spark):
 
 
 @settings(max_examples=400, deadline=None, derandomize=True)
-@given(st.lists(st.tuples(st.sampled_from(PIECES), st.sampled_from([1, 1, 2, 3, 37, 150])), min_size=1), st.integers(5, 400))
+@given(st.lists(RUNS, min_size=1), st.integers(5, 400))
 def test_joined_leaves_equal_the_whole_text(pair, runs, leaf_chars):
     (codec, tokenizer), text = pair, "".join(piece * count for piece, count in runs) * 3
     leaves = [Piece(leaf, codec.encode(leaf)) for leaf in halves(text, leaf_chars)]

@@ -8,7 +8,7 @@ doubled until its tokens agree with those of both sides. The result is that of e
 import os
 import unicodedata
 from functools import cached_property, partial
-from itertools import pairwise
+from itertools import batched, pairwise
 from pathlib import Path
 from typing import NamedTuple
 
@@ -25,8 +25,12 @@ from trendmart.llm.tables import texts_by_id
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 
-# A worker remembers the ids of this many words, of at most so many characters.
-_MEMO_WORDS, _MEMO_WORD_CHARS = 500_000, 40
+# A worker remembers the ids of words in about this many bytes.
+_MEMO_BYTES = 32 * 1024 * 1024
+_MEMO = pa.schema({"word": pa.string(), "ids": pa.list_(pa.int32())})
+
+# New words are encoded this many at a time, each followed by a word that hardly any text has.
+_WORDS_PER_CALL, _DIVIDER = 300, "\x01"
 
 # The characters on each side of a cut that are encoded again first, and the tokens that must agree on each side.
 _FIRST_WINDOW, _AGREEING_TOKENS = 64, 8
@@ -45,7 +49,7 @@ class Codec:
         definition = Path(folder or os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
         self._definition = spark.sparkContext.broadcast(definition)
         # A worker keeps its copy of a broadcast from task to task, so each fills its own memo only once.
-        self._memo = spark.sparkContext.broadcast({})
+        self._memo = spark.sparkContext.broadcast([])
         self._special_tokens = special_tokens
 
     def __getstate__(self) -> dict:
@@ -66,12 +70,9 @@ class Codec:
         """The ids of each text. If the tokenizer drops white space, each distinct word is encoded only once."""
         if not self._drops_white_space:
             return list_array([self.encode(text or "") for text in texts.to_pylist()])
-        words, memo = split_words(texts), self._memo.value
-        encoded = [memo.get(word) or self._learn(word) for word in words.distinct.to_numpy(zero_copy_only=False)]
-        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
-        by_word = pa.ListArray.from_arrays(offsets_of(sizes), np.frombuffer(b"".join(encoded), np.int32))
-        offsets = offsets_of(sizes[words.codes])[words.offsets]
-        return pa.ListArray.from_arrays(offsets, by_word.take(words.codes).flatten())
+        words = split_words(texts)
+        by_word = self._word_ids(words.distinct).take(words.codes)
+        return pa.ListArray.from_arrays(by_word.offsets.take(words.offsets), by_word.values)
 
     def decode_all(self, ids: pa.ListArray) -> pa.Array:
         """The text of each list of ids, special tokens included. Null ids and unknown ones are passed over."""
@@ -84,13 +85,32 @@ class Codec:
         decode = partial(self.tokenizer.decode, skip_special_tokens=False)
         return pa.array([decode(flat[start:end].tolist()) for start, end in pairwise(offsets)], pa.string())
 
-    def _learn(self, word: str) -> bytes:
-        ids, memo = self.encode(word).tobytes(), self._memo.value
-        if len(memo) >= _MEMO_WORDS:
-            memo.clear()
-        if len(word) <= _MEMO_WORD_CHARS:
-            memo[word] = ids
-        return ids
+    def _word_ids(self, words: pa.Array) -> pa.ListArray:
+        """The ids of distinct words. The memo is a list of Arrow batches, which take a fifth of a dictionary's room.
+
+        When it is full, it forgets the newest quarter, since common words turn up early.
+        """
+        batches = self._memo.value
+        if sum(batch.nbytes for batch in batches) > _MEMO_BYTES:
+            del batches[len(batches) * 3 // 4 :]
+        memo = pa.Table.from_batches(batches, _MEMO)
+        known = memo.filter(pc.is_in(memo["word"], words))
+        new = words.filter(pc.invert(pc.is_in(words, known["word"]))).to_numpy(zero_copy_only=False)
+        if len(new):
+            batches.append(pa.concat_batches([*map(self._encode_words, batched(new, _WORDS_PER_CALL))]))
+            known = pa.Table.from_batches([*known.to_batches(), batches[-1]])
+        return known["ids"].take(pc.index_in(words, known["word"])).combine_chunks()
+
+    def _encode_words(self, words: tuple[str, ...]) -> pa.RecordBatch:
+        """One call for all words costs about half of one for each, which is needed only if they hold the divider."""
+        ids = self.encode("".join(f"{word} {_DIVIDER} " for word in words))
+        is_divider = np.isin(ids, self.encode(_DIVIDER))
+        if is_divider.sum() == len(words):
+            ends = np.flatnonzero(is_divider) - np.arange(len(words))
+            by_word = pa.ListArray.from_arrays(np.append(0, ends), ids[~is_divider])
+        else:
+            by_word = list_array([self.encode(word) for word in words])
+        return pa.record_batch([pa.array(words), by_word], _MEMO)
 
     @cached_property
     def _drops_white_space(self) -> bool:
