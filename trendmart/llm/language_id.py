@@ -60,7 +60,13 @@ def train_language_model(
     excerpts = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select(
         "lang", F.col("text").substr(start, F.lit(excerpt_chars)).alias("excerpt")
     )
-    sample = top_per_group(excerpts.distinct(), ["lang"], [F.xxhash64("excerpt"), "excerpt"], sample_rows, "place")
+    sizes = materialize(excerpts.groupBy("lang").agg(F.approx_count_distinct("excerpt").alias("excerpts")))
+    if (languages := sizes.count()) > max_languages:
+        raise ValueError(f"The rows have {languages} languages, but max_languages is {max_languages}")
+    # Only about twice the sample passes this filter, so the shuffles after it do not grow with the corpus.
+    draw = F.xxhash64("excerpt") / 2.0**64 + 0.5
+    drawn = excerpts.join(F.broadcast(sizes), "lang").where(draw * F.col("excerpts") < 2 * sample_rows + 20).distinct()
+    sample = top_per_group(drawn, ["lang"], [draw, "excerpt"], sample_rows, "place")
 
     def build(rows: pa.Table) -> pa.Table:
         reference = normalised(rows.sort_by("place")["excerpt"].combine_chunks())[0][:reference_bytes].tobytes()
@@ -68,9 +74,7 @@ def train_language_model(
         columns = {name: [value] for name, value in automaton._asdict().items()}
         return pa.table(columns | {"reference_bytes": pa.array([len(reference)], pa.int32())})
 
-    automata = materialize(sample.groupBy("lang").applyInArrow(build, _AUTOMATON))
-    if (languages := automata.count()) > max_languages:
-        raise ValueError(f"The rows have {languages} languages, but max_languages is {max_languages}")
+    automata = sample.groupBy("lang").applyInArrow(build, _AUTOMATON)
     return [
         Automaton(lang.as_py(), size.as_py(), *(numbers.values.to_numpy() for numbers in edges))
         for lang, size, *edges in zip(*automata.toArrow().sort_by("lang").columns)
