@@ -50,12 +50,13 @@ def nameless_page(seed: int, article_words: int) -> tuple[str, str]:
         ("a<svg/>b<svg><text>t</text></svg><script>never closed", "ab"),
         ("<div class=post><p>a<blockquote>a long quotation</blockquote><p>b</div>", "a a long quotation b"),
         ("<div class=post><p>a<table><tr><td>a very long cell</table></div>", "a a very long cell"),
+        ("<div class=post>a<table><tr><td>a very long cell</table>b</div>", "a a very long cell b"),
         ("<main><section><h2>A</h2><p>a</section><section><h2>B</h2><p>b</section></main><div>else", "A a B b"),
         ('<article class=tag-ads>a <span class=ad>x<span>y</span>z</span> b<p hidden>h</p><p class="x">c', "a b c"),
         ("<div>" * 20_000 + "deep", "deep"),
         ("<a " * 50_000, ""),
     ],
-    ids=range(14),
+    ids=range(15),
 )
 def test_one_page_without_a_template(page, expected):
     assert main_text(page) == expected

@@ -158,7 +158,8 @@ def _nest_classes(rows: pa.Table) -> pa.Table:
 def _main_path(tokens: dict[int, Token], pages: dict[int, int]) -> list[int]:
     """The roles from the root down, always into the box with most of the varying text.
 
-    The path ends at an article, where no box has most of the text, or at a box with paragraphs of its own.
+    The path ends at an article, where no box has most of the text, or at a box with paragraphs of its own. A table
+    that stands in running text is part of that text, not a layout to descend into.
     """
     children = defaultdict(list)
     for token in tokens.values():
@@ -180,6 +181,8 @@ def _main_path(tokens: dict[int, Token], pages: dict[int, int]) -> list[int]:
         box = next((token for token in inner if mass[token.role] >= _MAIN_SHARE * mass[path[-1]]), None)
         if box is None or box.tag not in BOXES or box.count > pages[box.role]:
             break
+        if box.tag == "table" and any(token.tag is None for token in inner):
+            break
         has_paragraphs = len(path) > 1 and any(token.tag == "p" for token in inner)
         if has_paragraphs and box.tag not in ("article", "main"):
             break
