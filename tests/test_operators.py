@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from tests.builders import frame
 from tests.support import assert_same, rows, run_statement
+from trendmart import session
 from trendmart.operators.graphs import connected_components, page_rank
 from trendmart.operators.itemsets import greedy_cover, weigh_sets
 from trendmart.operators.matching import BROADCAST_TOPIC_BYTES, TopicMatcher, substring_join
-from trendmart.operators.ranking import number_rows, with_rank
+from trendmart.operators.ranking import number_by_integers, number_rows, with_rank
 from trendmart.queries.audience import topic_audience_cover
 from trendmart.queries.insights import channel_search_authority
 from trendmart.session import temporary_settings
@@ -29,6 +30,19 @@ def test_rows_are_numbered_across_many_partitions(spark, size):
     assert rows(numbered, "number", "key", "id") == [(n, *row) for n, row in enumerate(rows(keyed, "key", "id"), 1)]
 
 
+@pytest.mark.parametrize(
+    "size, key",
+    [(0, "id"), (3_000, "hash(id) % 50"), (3_000, "xxhash64(id % 50)"), (3_000, "nullif(id % 50, 7)")],
+    ids=["empty", "narrow", "wide", "nulls"],
+)
+def test_rows_are_numbered_by_integers_in_slices_of_bounded_size(spark, monkeypatch, size, key):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 100)
+    keyed = spark.range(size).selectExpr(f"{key} AS key", "id", "hex(id) AS label")
+    numbered = number_by_integers(keyed, ["key", "id"], "number")
+    assert numbered.dtypes[1:] == keyed.dtypes and len(numbered.inputFiles()) >= size / 100
+    assert rows(numbered) == [(n, *row) for n, row in enumerate(rows(keyed), 1)]
+
+
 @pytest.mark.parametrize("band, top", [(None, None), (7, None), (None, 4)])
 def test_ranks_equal_those_of_a_window(spark, band, top):
     value = F.when(F.col("id") % 3 == 0, 20).otherwise(F.hash("id") % 90)

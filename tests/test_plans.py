@@ -61,6 +61,12 @@ def test_scores_are_ranked_without_shuffling_them(spark, data_dir):
     assert "hashpartitioning" not in plan(reports.profile_recommendations(spark, data_dir))
 
 
+def test_scores_are_sorted_by_one_number(spark, odd_dir):
+    steps = all_plans(star.fact_profile_video_recommendations, spark, odd_dir)
+    (order,) = re.findall(r"Sort (.*)\n.*Exchange.*\n.*topical_affinity", steps)
+    assert order.count("NULLS") == 1
+
+
 @pytest.fixture
 def hot_ids(spark):
     """A column ``key`` in which one value holds a third of the rows."""

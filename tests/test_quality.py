@@ -5,10 +5,10 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import article, profile, record, write_feeds
+from tests.builders import article, frame, profile, record, write_feeds
 from tests.support import rows, run_statement
 from trendmart.jobs.gate import GateFailed, run_gate
-from trendmart.operators.quality import constraint_rules, evaluate, integrity_rules
+from trendmart.operators.quality import Rule, constraint_rules, evaluate, integrity_rules
 from trendmart.queries.quality import check_declared_constraints, validate_star_schema
 from trendmart.queries.upkeep import guarded_publish
 from trendmart.schemas import STAR
@@ -52,6 +52,15 @@ def test_dangling_keys(small_tables):
     assert violations(with_rows(small_tables, dangle, copies=3), "reference") == [3] * 12
 
 
+@pytest.mark.parametrize("held", [[1, 2, 3], [1, 1, 3], [1, None, 3], [None], []])
+def test_keys_in_a_gap_or_beyond_the_ends_of_a_dimension_dangle(spark, held):
+    used = [0, 1, 2, 2, 3, 4, None]
+    tables = {"dim_topic": held, "dim_video": used}
+    tables = {name: frame(spark, "topic_key long", list(zip(keys))) for name, keys in tables.items()}
+    report = evaluate(tables, [Rule("dim_video", "reference", ("topic_key",))])
+    assert rows(report, "violations") == [(sum(key is None or key not in held for key in used),)]
+
+
 def test_null_is_missing_and_dangling_but_not_negative(small_tables):
     faulty = with_rows(small_tables, lambda table: dict.fromkeys(table.columns, F.lit(None)))
     assert violations(faulty, "not_null") == [1] * 8
