@@ -3,12 +3,14 @@
 import re
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import assert_same, executed_plans, plan, run_statement
 from trendmart.operators import joins
 from trendmart.operators.graphs import page_rank
 from trendmart.operators.ranking import COUNTER_BAND, with_rank
+from trendmart.operators.recommendations import candidates, rank_for_personas, score_for_personas
 from trendmart.operators.searches import hit_details
 from trendmart.plans.views import evaluate_view
 from trendmart.queries import cleaning, inputs, insights, reports, star
@@ -167,3 +169,27 @@ def test_no_task_of_a_view_gets_a_hot_channel_view_count_or_score(spark, unaided
     shuffles = shuffle_sizes(result._jdf.queryExecution().executedPlan())
     assert result.count() == videos and max(map(sum, shuffles)) == videos
     assert max(map(max, shuffles)) < 0.15 * videos
+
+
+def test_scores_are_not_shuffled_when_their_ranks_cannot_be_broadcast(spark):
+    days = spark.range(600).selectExpr(
+        "id AS video_id",
+        "DATE '2026-03-15' + int(id % 2) AS date_key",
+        "array('tea', 'oak', 'teak')[id % 3] AS video_topic",
+        "id % 7 * 200 AS duration_seconds",
+        "(id % 11 - 5) * 35000 + id % 5 * 100 AS view_count",
+        "0.000000 AS engagement_rate",
+    )
+    personas = spark.range(1, 9).selectExpr(
+        "id AS profile_key",
+        "id * 2 AS available_time_minutes",
+        "array('tea', 'oak;teak', '')[id % 3] AS preferred_topics",
+        "array('ak', 'te')[id % 2] AS interests",
+    )
+    downward = Window.partitionBy("date_key", "profile_key").orderBy(F.desc("recommendation_score"))
+    rank = F.rank().over(downward).cast("long")
+    expected = score_for_personas(candidates(days, "video_id"), personas).withColumn("recommendation_rank", rank)
+    with temporary_settings(spark, UNAIDED | {"spark.sql.shuffle.partitions": "4"}):
+        ranked = rank_for_personas(candidates(days, "video_id"), personas)
+        assert_same(ranked, expected)
+        assert max(map(sum, shuffle_sizes(ranked._jdf.queryExecution().executedPlan()))) == 600

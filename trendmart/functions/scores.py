@@ -1,6 +1,7 @@
 """The trend score of a topic and the recommendation score of a video."""
 
 from decimal import Decimal
+from itertools import product
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,6 +25,9 @@ TOO_LONG_FIT = Decimal("0.65")
 VIEW_CAP = 100_000
 RATE_CAP = Decimal("0.04")
 
+# The affinity and the boost of each kind of taste.
+TASTES = tuple(product((OTHER_TOPIC_AFFINITY, Decimal(1)), (Decimal(0), INTEREST_BOOST)))
+
 SCORE = "decimal(18,2)"
 
 
@@ -34,16 +38,30 @@ def trend_score(videos: Column, mentions: Column, mean_rate: Column) -> Column:
 
 
 def taste(topic: Column, preferred: Column, interests: Column) -> Column:
-    """What a profile's token lists make of a lower-cased topic: a struct of ``affinity`` and ``points``.
+    """What a profile's token lists make of a lower-cased topic: a struct of ``affinity`` and ``points``."""
+    return taste_of_kind(taste_kind(topic, preferred, interests))
+
+
+def taste_kind(topic: Column, preferred: Column, interests: Column) -> Column:
+    """A :func:`taste` in one byte, its place in ``TASTES``.
 
     A preferred topic must equal the topic, whereas an interest need only occur in it.
     """
-    affinity = F.when(F.array_contains(preferred, topic), Decimal(1)).otherwise(OTHER_TOPIC_AFFINITY)
-    boost = F.when(F.exists(interests, lambda word: topic.contains(word)), INTEREST_BOOST).otherwise(Decimal(0))
-    return F.struct(
-        (affinity + boost).cast("decimal(6,2)").alias("affinity"),
-        (affinity * AFFINITY_WEIGHT + boost * BOOST_WEIGHT).alias("points"),
-    )
+    affinity = F.when(F.array_contains(preferred, topic), 2).otherwise(0)
+    boost = F.when(F.exists(interests, lambda word: topic.contains(word)), 1).otherwise(0)
+    return (affinity + boost).cast("tinyint")
+
+
+def taste_of_kind(kind: Column) -> Column:
+    """The :func:`taste` that a :func:`taste_kind` stands for."""
+
+    def terms(affinity: Decimal, boost: Decimal) -> Column:
+        return F.struct(
+            F.lit(affinity + boost).cast("decimal(6,2)").alias("affinity"),
+            F.lit(affinity * AFFINITY_WEIGHT + boost * BOOST_WEIGHT).cast("decimal(6,2)").alias("points"),
+        )
+
+    return F.array(*(terms(*pair) for pair in TASTES))[kind]
 
 
 def reach(views: Column, rate: Column) -> dict[str, Column]:
@@ -65,11 +83,16 @@ def minutes_needed(duration_seconds: Column) -> Column:
     return F.ceil(duration_seconds / 60)
 
 
+def fits_budget() -> Column:
+    """Whether a row's ``minutes_needed`` are within its ``available_time_minutes``."""
+    return F.col("minutes_needed") <= F.col("available_time_minutes")
+
+
 def recommendation_score(taste_points: Column) -> Column:
     """The score of a row with :func:`reach`, ``minutes_needed`` and ``available_time_minutes``.
 
     It is at most 88.75, and at least 25.5 unless a counter is negative.
     """
-    fits = F.col("minutes_needed") <= F.col("available_time_minutes")
+    fits = fits_budget()
     total = taste_points + F.when(fits, Decimal(FIT_WEIGHT)).otherwise(FIT_WEIGHT * TOO_LONG_FIT) + F.col("reach")
     return F.when(F.col("rounds_by_sign") & (total >= 0), total + Decimal("0.01")).otherwise(total).cast(SCORE)

@@ -7,7 +7,16 @@ audience that grows with the data, see :mod:`trendmart.analytics.audience_picks`
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trendmart.functions.scores import OTHER_TOPIC_AFFINITY, minutes_needed, reach, recommendation_score, taste
+from trendmart.functions.scores import (
+    OTHER_TOPIC_AFFINITY,
+    TASTES,
+    fits_budget,
+    minutes_needed,
+    reach,
+    recommendation_score,
+    taste_kind,
+    taste_of_kind,
+)
 from trendmart.functions.text import list_tokens
 from trendmart.operators.joins import lookup
 from trendmart.operators.ranking import value_ranks, with_rank
@@ -16,6 +25,7 @@ from trendmart.sources.scratch import materialize
 
 _RANKING = ("date_key", "profile_key")
 _CLASS = ("date_key", "budgets_missed", "rounds_by_sign")
+_REACH = ("date_key", "reach", "rounds_by_sign")
 
 
 def candidates(video_days: DataFrame, *keep: str) -> DataFrame:
@@ -53,7 +63,7 @@ def _scores(candidates: DataFrame, topics: DataFrame, personas: DataFrame) -> Da
 
 
 def _tastes(topics: DataFrame, personas: DataFrame) -> DataFrame:
-    """The affinity and points of every pair of a topic and a persona: the product of two short lists."""
+    """The kind of taste, affinity and points of every pair of a topic and a persona: the product of two short lists."""
     lists = personas.select(
         "profile_key",
         "available_time_minutes",
@@ -63,8 +73,9 @@ def _tastes(topics: DataFrame, personas: DataFrame) -> DataFrame:
     return (
         topics.withColumn("profile_key", F.explode(F.sequence(F.lit(1), F.lit(personas.count()).cast("bigint"))))
         .join(lists, "profile_key")
-        .withColumn("taste", taste(F.col("video_topic"), F.col("preferred"), F.col("interests")))
-        .select("video_topic", "profile_key", "available_time_minutes", "taste.*")
+        .withColumn("kind", taste_kind(F.col("video_topic"), F.col("preferred"), F.col("interests")))
+        .withColumn("taste", taste_of_kind(F.col("kind")))
+        .select("video_topic", "profile_key", "available_time_minutes", "kind", "taste.*")
     )
 
 
@@ -74,7 +85,7 @@ def rank_for_personas(candidates: DataFrame, personas: DataFrame, top: int | Non
     With ``top``, only ranks up to it are kept, ties included.
     """
     if top is None:
-        return _with_all_ranks(score_for_personas(candidates, personas))
+        return _with_all_ranks(materialize(candidates), personas)
 
     classed, leading = _leaders(candidates, personas, top)
     scores = _scores(lookup(classed, leading, *_CLASS, "video_topic", "reach"), leading, personas)
@@ -97,17 +108,50 @@ def _leaders(candidates: DataFrame, personas: DataFrame, top: int) -> tuple[Data
     return classed, materialize(leading.withColumn("leads_all_topics", overall <= top))
 
 
-def _with_all_ranks(scores: DataFrame) -> DataFrame:
-    """Like ``with_rank``, with the ranks of the hundred scores of each whole point packed into one array.
+def _with_all_ranks(candidates: DataFrame, personas: DataFrame) -> DataFrame:
+    """A candidate gets its tastes and ranks for all personas while it is one row, so its scores are never shuffled.
 
-    That keeps the lookup small enough to broadcast for longer, and the scores then need no shuffle.
+    A persona adds one of only eight bonuses to a reach. The ranks therefore fit into one short map per date and
+    reach, however many videos there are.
     """
-    points = F.floor("recommendation_score").cast("bigint")
-    place = {"points": points, "cents": ((F.col("recommendation_score") - points) * 100).cast("int")}
-    every_cent = F.sequence(F.lit(0), F.lit(99))
-    found = F.map_from_entries(F.collect_list(F.struct("cents", "rank")))
-    by_cent = F.map_values(F.map_zip_with(F.map_from_arrays(every_cent, every_cent), found, lambda key, _, rank: rank))
-    ranks = value_ranks(scores, _RANKING, "recommendation_score").withColumns(place)
-    packed = materialize(ranks.groupBy(*_RANKING, "points").agg(by_cent.alias("ranks")))
-    ranked = lookup(scores.withColumns(place), packed, *_RANKING, "points")
-    return ranked.select(*scores.columns, F.col("ranks")[F.col("cents")].alias("recommendation_rank"))
+    kinds = F.sort_array(F.collect_list(F.struct("profile_key", "kind")))["kind"].alias("kinds")
+    tastes = _tastes(candidates.select("video_topic").distinct(), personas).groupBy("video_topic").agg(kinds)
+    tasted = lookup(candidates, materialize(tastes), "video_topic")
+    budgets = [minutes for _, minutes in sorted(personas.select("profile_key", "available_time_minutes").collect())]
+    ranked = lookup(tasted, materialize(_ranks_by_reach(tasted, budgets)), *_REACH, keys_of=candidates)
+    return _per_persona(ranked, budgets).select(
+        *candidates.columns,
+        "profile_key",
+        "available_time_minutes",
+        "topical_affinity",
+        "recommendation_score",
+        F.col("ranks")[F.col("bonus_no")].alias("recommendation_rank"),
+    )
+
+
+def _ranks_by_reach(tasted: DataFrame, budgets: list[int]) -> DataFrame:
+    """Per date and reach, ``ranks`` maps each ``bonus_no`` that occurs to the rank of its score."""
+    alike = tasted.groupBy(*_REACH, "kinds", "minutes_needed").agg(F.count("*").alias("ties"))
+    # With all rows of a reach in one task, their scores are counted where they are made.
+    scores = _per_persona(alike.repartition(*_REACH), budgets)
+    counts = scores.groupBy(*_REACH, "profile_key", "bonus_no", "recommendation_score").agg(F.sum("ties").alias("ties"))
+    downward = Window.partitionBy(*_RANKING).orderBy(F.desc("recommendation_score"))
+    above = F.sum("ties").over(downward) - F.sum("ties").over(downward.rangeBetween(0, 0))
+    ranks = F.map_from_entries(F.collect_list(F.struct("bonus_no", "rank"))).alias("ranks")
+    return counts.withColumn("rank", above + 1).groupBy(*_REACH).agg(ranks)
+
+
+def _per_persona(tasted: DataFrame, budgets: list[int]) -> DataFrame:
+    """Score each row for all personas, from its ``kinds`` of taste and their ``budgets``, both in order of key.
+
+    ``bonus_no`` stands for the persona, the kind of taste and whether the video fits the budget.
+    """
+    place, kind = F.col("place"), F.col("kind")
+    return (
+        tasted.select("*", F.posexplode("kinds").alias("place", "kind"))
+        .withColumn("profile_key", (place + 1).cast("bigint"))
+        .withColumn("available_time_minutes", F.lit(budgets).cast("array<bigint>")[place])
+        .withColumn("topical_affinity", taste_of_kind(kind)["affinity"])
+        .withColumn("recommendation_score", recommendation_score(taste_of_kind(kind)["points"]))
+        .withColumn("bonus_no", (place * len(TASTES) + kind) * 2 + F.when(fits_budget(), 1).otherwise(0))
+    )
