@@ -7,8 +7,10 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import assert_same, executed_plans, plan, run_statement
+from trendmart import session
 from trendmart.operators import joins
 from trendmart.operators.graphs import page_rank
+from trendmart.operators.quality import Rule, evaluate
 from trendmart.operators.ranking import COUNTER_BAND, with_rank
 from trendmart.operators.recommendations import candidates, rank_for_personas, score_for_personas
 from trendmart.operators.searches import hit_details
@@ -193,3 +195,12 @@ def test_scores_are_not_shuffled_when_their_ranks_cannot_be_broadcast(spark):
         ranked = rank_for_personas(candidates(days, "video_id"), personas)
         assert_same(ranked, expected)
         assert max(map(sum, shuffle_sizes(ranked._jdf.queryExecution().executedPlan()))) == 600
+
+
+def test_no_task_holds_more_than_its_share_of_a_facts_keys(spark, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 500)
+    facts = spark.range(20_003).selectExpr("id % 20 AS profile_key", "id % 20000 * 100 AS video_key")
+    with temporary_settings(spark, UNAIDED | {"spark.sql.shuffle.partitions": "2"}):
+        report = evaluate({"facts": facts}, [Rule("facts", "unique", ("profile_key", "video_key"))])
+        assert max(map(max, shuffle_sizes(report._jdf.queryExecution().executedPlan()))) < 1_000
+        assert report.first().violations == 3
