@@ -204,3 +204,10 @@ def test_no_task_holds_more_than_its_share_of_a_facts_keys(spark, monkeypatch):
         report = evaluate({"facts": facts}, [Rule("facts", "unique", ("profile_key", "video_key"))])
         assert max(map(max, shuffle_sizes(report._jdf.queryExecution().executedPlan()))) < 1_000
         assert report.first().violations == 3
+
+
+def test_a_run_of_keys_is_held_in_few_entries(spark, unaided):
+    facts = spark.range(64_000, numPartitions=2).toDF("fact_key")
+    report = evaluate({"facts": facts}, [Rule("facts", "unique", ("fact_key",))])
+    assert max(map(sum, shuffle_sizes(report._jdf.queryExecution().executedPlan()))) == 1_000
+    assert report.first().violations == 0

@@ -40,6 +40,17 @@ def test_a_key_held_three_times_is_two_violations(small_tables):
     assert violations(with_rows(small_tables, lambda table: {}, copies=2), "unique") == [2] * 15
 
 
+def test_repeats_of_null_negative_extreme_and_neighbouring_keys(spark):
+    numbers = [None, -(2**63), -65, -64, -1, 0, 1, 31, 32, 63, 64, 2**63 - 1]
+    keys = [(text, a, b) for text in (None, "", "a", "A") for a in numbers[::3] for b in numbers]
+    keys += keys[::5]
+    table = frame(spark, "t string, a long, b long", keys)
+    shapes = [("a",), ("a", "b"), ("b",), ("b", "a"), ("t",), ("t", "a", "b")]
+    report = evaluate({"keys": table}, [Rule("keys", "unique", shape) for shape in shapes])
+    expected = [(",".join(shape), len(keys) - len(set(rows(table, *shape)))) for shape in shapes]
+    assert rows(report, "column_names", "violations") == expected
+
+
 def test_negative_values(small_tables):
     faulty = with_rows(small_tables, lambda table: dict.fromkeys([*table.metrics, *table.non_negative], F.lit(-1)))
     assert violations(faulty, "non_negative") == [1] * 15
