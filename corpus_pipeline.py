@@ -2,6 +2,9 @@
 
 Every stage takes the session, the documents that the stage before it kept, and the folder of the corpus. All but
 the last return the columns of the documents.
+
+The stages that pass texts to Python limit the size of the session's Arrow batches. Their results are computed later,
+so a stage that is called alone leaves that limit in place; :func:`run` restores the session at its end.
 """
 
 import argparse
@@ -9,18 +12,24 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendmart.llm.batches import BATCH_BYTES_SETTING, batch_bytes
 from trendmart.llm.bpe import Codec, encode_documents
 from trendmart.llm.decontamination import drop_contaminated
 from trendmart.llm.language_id import keep_known_languages, train_language_model
 from trendmart.llm.line_dedup import drop_repeated_lines
 from trendmart.llm.near_duplicates import drop_near_duplicates
 from trendmart.llm.tables import packed, read_table, unpacked
-from trendmart.session import build_session
+from trendmart.session import build_session, temporary_settings
 from trendmart.sources.scratch import materialize
 
 
+def _limit_batches(spark: SparkSession) -> None:
+    spark.conf.set(BATCH_BYTES_SETTING, batch_bytes(spark))
+
+
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are in one of the corpus's labelled languages. Texts without a letter go."""
+    _limit_batches(spark)
     return keep_known_languages(docs, train_language_model(docs))
 
 
@@ -33,16 +42,19 @@ def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group with a similarity of 80% or more."""
+    _limit_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold at least half of a benchmark item."""
+    _limit_batches(spark)
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id``, ``n_tokens``, the token ``ids`` and the ``decoded`` text, which is what a model will see."""
+    _limit_batches(spark)
     encoded = encode_documents(docs, Codec(spark), with_decoded=True)
     return encoded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"), "ids", "decoded")
 
@@ -59,8 +71,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the corpus's documents. Each result is written as Parquet and read again by the next."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    with temporary_settings(spark, {BATCH_BYTES_SETTING: batch_bytes(spark)}):
+        for _, stage in STAGES:
+            docs = materialize(stage(spark, docs, sf_dir))
     return docs
 
 

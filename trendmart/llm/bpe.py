@@ -48,20 +48,24 @@ class Codec:
     ):
         definition = Path(folder or os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
         self._definition = spark.sparkContext.broadcast(definition)
-        # A worker keeps its copy of a broadcast from task to task, so each fills its own memo only once.
-        self._memo = spark.sparkContext.broadcast([])
+        # A worker keeps its copy of a broadcast from task to task, so each makes its tokenizer and memo only once.
+        self._kept = spark.sparkContext.broadcast({"memo": []})
         self._special_tokens = special_tokens
 
     def __getstate__(self) -> dict:
-        return {name: vars(self)[name] for name in ("_definition", "_memo", "_special_tokens")}
+        return {name: vars(self)[name] for name in ("_definition", "_kept", "_special_tokens")}
 
     @cached_property
     def tokenizer(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_str(self._definition.value)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        tokenizer.encode_special_tokens = not self._special_tokens
-        return tokenizer
+        """One for all tasks of a worker, since every tokenizer that was used leaves some megabytes behind for good."""
+        kept = self._kept.value
+        if "tokenizer" not in kept:
+            tokenizer = Tokenizer.from_str(self._definition.value)
+            tokenizer.no_truncation()
+            tokenizer.no_padding()
+            tokenizer.encode_special_tokens = not self._special_tokens
+            kept["tokenizer"] = tokenizer
+        return kept["tokenizer"]
 
     def encode(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.int32)
@@ -90,7 +94,7 @@ class Codec:
 
         When it is full, it forgets the newest quarter, since common words turn up early.
         """
-        batches = self._memo.value
+        batches = self._kept.value["memo"]
         if sum(batch.nbytes for batch in batches) > _MEMO_BYTES:
             del batches[len(batches) * 3 // 4 :]
         memo = pa.Table.from_batches(batches, _MEMO)
